@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import row_count
 from starloom.functions.text import match_key
-from starloom.operators.validation import repeated_keys, valid_orders
+from starloom.operators.keyed import repeated_keys
+from starloom.operators.validation import valid_orders
 from starloom.scaling import lookup, materialize, settle, spread
 
 ORDER_IDENTITY = ["order_id", "order_date", "address_key"]

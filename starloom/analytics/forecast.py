@@ -40,13 +40,14 @@ def backtest_state_units(
     )
     training, held_out = calendar[:-test_months], calendar[-test_months:]
     held_out_ids = F.lit([month.month_id for month in held_out]).cast("array<string>")
-    factors = F.lit(demand_factors(training, [m.month_no for m in held_out])).cast("array<double>")
+    factors = demand_factors(training, [month.month_no for month in held_out])
+    by_month = F.map_from_arrays(held_out_ids, F.lit(factors).cast("array<double>"))
 
     forecasts = (
         monthly.where(~F.array_contains(held_out_ids, F.col("month_id")))
         .groupBy("state_id")
         .agg(F.try_divide(F.sum("units"), F.lit(len(training))).alias("baseline_units"))
-        .select("*", F.explode(F.map_from_arrays(held_out_ids, factors)).alias("month_id", "factor"))
+        .select("*", F.explode(by_month).alias("month_id", "factor"))
     )
     return forecasts.join(monthly, ["state_id", "month_id"], "left").selectExpr(
         "state_id",

@@ -7,6 +7,7 @@ from starloom.functions.calendar import month_start
 from starloom.functions.measures import billed_total, row_count
 from starloom.operators import validation
 from starloom.operators.cleansing import cleanse_orders
+from starloom.operators.keyed import repeated_keys
 from starloom.scaling import lookup, settle, spread
 from starloom.schemas import ORDER_FIELDS
 
@@ -57,7 +58,7 @@ def file_quality_scorecard(landing: DataFrame) -> DataFrame:
 
 def duplicate_keys(landing: DataFrame) -> DataFrame:
     """The id texts that occur more than once, and whether their rows are copies or differ."""
-    repeated = settle(validation.repeated_keys(landing, ["order_id"]))
+    repeated = settle(repeated_keys(landing, ["order_id"]))
     kind = """CASE distinct_rows WHEN 1 THEN 'copies'
                                  WHEN row_count THEN 'shared_id'
                                  ELSE 'mixed' END"""

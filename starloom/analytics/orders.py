@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.addresses import address_problem, is_placeable
 from starloom.functions.measures import billed_total, row_count
+from starloom.operators.keyed import repeated_keys
 from starloom.operators.normalize import split_address
-from starloom.operators.validation import FREE_TEXT, repeated_keys, trim_text
+from starloom.operators.validation import FREE_TEXT, trim_text
 from starloom.scaling import lookup, settle
 from starloom.schemas import ADDRESS_PARTS, ORDER_FIELDS
 

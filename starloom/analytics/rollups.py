@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import key_number
 from starloom.functions.measures import money_sum, row_count, sales_sum, units
 from starloom.operators.hierarchy import Hierarchy
+from starloom.operators.keyed import repeated_keys
 from starloom.operators.locations import CITY, STATE, ZIP
 from starloom.operators.periods import HALF, MONTH, QUARTER, YEAR
-from starloom.scaling import lookup, materialize, settle, spread
+from starloom.scaling import lookup, materialize, settle
 from starloom.schemas import FACTS, LOCATIONS
 
 FLAT_SALES = FACTS | dict.fromkeys(
@@ -43,13 +44,14 @@ def time_rollup(facts: DataFrame, time: Hierarchy) -> DataFrame:
 def location_rollup(facts: DataFrame, places: Hierarchy) -> DataFrame:
     """Every location member with the facts at or under it, and its share of its parent's sales."""
     own = facts.groupBy("location_id").agg(*_totals())
+    is_parent = F.expr("bool_or(reached != location_id OR reached = parent_id) AS is_parent")
     totals = materialize(
         places.lineage()
         .join(own, "location_id")
         .withColumn("reached", F.explode("lineage.id"))
-        .groupBy(F.col("reached").alias("member_id"))
-        .agg(*_totals_of_totals(), F.expr("bool_or(reached != location_id OR reached = parent_id) AS is_parent"))
-        .withColumnRenamed("member_id", "location_id")
+        .groupBy("reached")
+        .agg(*_totals_of_totals(), is_parent)
+        .withColumnRenamed("reached", "location_id")
     )
     parents = totals.where("is_parent").selectExpr(
         "location_id AS parent_id", "total_sales_sum AS parent_sum"
@@ -64,13 +66,22 @@ def location_rollup(facts: DataFrame, places: Hierarchy) -> DataFrame:
 
 
 def cube_at_grains(facts: DataFrame, time: Hierarchy, places: Hierarchy) -> DataFrame:
-    """The cube of product, month and state, with exact numbers of orders."""
-    lifted = time.lift(places.lift(spread(facts), state_id=STATE), month_id=MONTH)
-    return lifted.cube("product_id", "month_id", "state_id").agg(
-        row_count("fact_rows"),
-        units(),
-        F.count_distinct("order_id").alias("order_count"),
-        sales_sum(),
+    """The cube of product, month and state, with exact numbers of orders.
+
+    Most order ids have one fact, and such orders simply add up. Only the shared ids go through
+    the distinct count, which repeats each of them for all eight groupings.
+    """
+    grains = ("product_id", "month_id", "state_id")
+    lifted = time.lift(places.lift(facts, state_id=STATE), month_id=MONTH)
+    shared = settle(repeated_keys(facts, ["order_id"]))
+    order_count = F.expr("sum(lone_ids) + count(DISTINCT shared_id) AS order_count")
+    return (
+        lookup(lifted, shared, ["order_id"], "left", keys_from=facts)
+        .groupBy(*grains, F.expr("if(occurrences IS NULL, NULL, order_id) AS shared_id"))
+        .agg(*_totals(), F.expr("count(order_id) FILTER (WHERE occurrences IS NULL) AS lone_ids"))
+        .cube(*grains)
+        .agg(*_totals_of_totals(), order_count)
+        .select(*grains, "fact_rows", "units", "order_count", "total_sales_sum")
     )
 
 
@@ -91,16 +102,15 @@ def flat_sales(
     facts: DataFrame, products: DataFrame, time: Hierarchy, places: Hierarchy
 ) -> DataFrame:
     """Each fact, once, with its names and ancestors; null where a member or link is missing."""
-    names = products.groupBy("product_id").agg(
-        F.max_by("product_name", key_number("product_key")).alias("product_name")
-    )
+    latest_name = F.max_by("product_name", key_number("product_key")).alias("product_name")
+    names = settle(products.groupBy("product_id").agg(latest_name))
     addresses = places.flatten({"zip_id": ZIP, "state_id": STATE}, {"city_name": CITY}).selectExpr(
         "location_id", "location_name AS address", "city_name", "zip_id", "state_id"
     )
     levels = {"month_id": MONTH, "quarter_id": QUARTER, "half_id": HALF, "year_id": YEAR}
     days = time.flatten(levels).select("time_id", *levels)
     wide = facts
-    for key, table in (("product_id", settle(names)), ("location_id", addresses), ("time_id", days)):
+    for key, table in {"product_id": names, "location_id": addresses, "time_id": days}.items():
         wide = lookup(wide, table, [key], "left", keys_from=facts)
     return wide.select(*FLAT_SALES)
 

@@ -34,13 +34,9 @@ def segment_zip_codes(
     """Cluster the zip codes by the shares of their facts on the most frequent products."""
     counts = materialize(places.lift(facts, zip_id=ZIP).groupBy("zip_id", "product_id").count())
     popular = counts.groupBy("product_id").agg(F.sum("count").alias("facts"))
-    products = [row.product_id for row in popular.orderBy(F.desc("facts"), "product_id").take(features)]
-    bought = [F.sum(F.when(F.col("product_id") == p, F.col("count")).otherwise(0)) for p in products]
-    zips = materialize(
-        counts.groupBy("zip_id")
-        .agg(F.sum("count").alias("fact_rows"), F.array(*bought).cast("array<bigint>").alias("bought"))
-        .withColumn("shares", F.expr("transform(bought, facts -> facts / fact_rows)"))
-    )
+    leading = popular.orderBy(F.desc("facts"), "product_id").take(features)
+    products = [row.product_id for row in leading]
+    zips = materialize(_vectors(counts, products))
 
     centres = _starting_centres(zips, segments)
     assigned = _assign(zips, centres)
@@ -56,11 +52,26 @@ def segment_zip_codes(
 
     centred = assigned.withColumn("centre", F.expr(f"{_literal(means)}[segment]"))
     shares = F.map_from_arrays(F.lit(products).cast("array<string>"), "centre")
+    distance = f"sqrt({_squared_distance('centre')}) AS distance"
+    distinct_centres = centred.select("segment", "centre").distinct()
     return Segmentation(
-        centred.selectExpr("zip_id", "fact_rows", "segment", f"sqrt({_squared_distance('centre')}) AS distance"),
-        centred.select("segment", "centre")
-        .distinct()
-        .select("segment", F.explode(shares).alias("product_id", "share")),
+        centred.selectExpr("zip_id", "fact_rows", "segment", distance),
+        distinct_centres.select("segment", F.explode(shares).alias("product_id", "share")),
+    )
+
+
+def _vectors(counts: DataFrame, products: list[str]) -> DataFrame:
+    """Per zip, its facts on each of the products, as counts (``bought``) and as ``shares``."""
+    feature = F.array_position(F.lit(products).cast("array<string>"), F.col("product_id")) - 1
+    bought = ", ".join(f"sum(if(feature = {index}, count, 0))" for index in range(len(products)))
+    return (
+        counts.withColumn("feature", feature)
+        .groupBy("zip_id")
+        .agg(
+            F.expr("sum(count) AS fact_rows"),
+            F.expr(f"cast(array({bought}) AS array<bigint>) AS bought"),
+        )
+        .withColumn("shares", F.expr("transform(bought, facts -> facts / fact_rows)"))
     )
 
 
@@ -92,15 +103,16 @@ def _starting_centres(zips: DataFrame, segments: int) -> np.ndarray:
     """The best of several k-means runs on a priority sample of the distinct vectors."""
     vectors = zips.groupBy("shares").agg(F.sum("fact_rows").alias("weight"))
     priority = F.expr("weight * 4294967296D / (pmod(xxhash64(shares), 4294967296) + 1)")
-    drawn = vectors.withColumn("priority", priority).orderBy(F.desc("priority"), "shares").take(SEED_SAMPLE + 1)
+    ranked = vectors.withColumn("priority", priority).orderBy(F.desc("priority"), "shares")
+    drawn = ranked.take(SEED_SAMPLE + 1)
     if not drawn:
         return np.array([])
     # A light vector that was drawn stands for all the light ones that were not.
     floor = drawn.pop().priority if len(drawn) > SEED_SAMPLE else 0.0
     points = np.array([row.shares for row in drawn])
     weights = np.maximum([row.weight for row in drawn], floor)
-    random = np.random.default_rng(0)
-    runs = (_k_means(points, weights, min(segments, len(points)), random) for _ in range(SEED_STARTS))
+    size, random = min(segments, len(points)), np.random.default_rng(0)
+    runs = (_k_means(points, weights, size, random) for _ in range(SEED_STARTS))
     return min(runs, key=lambda run: run[0])[1]
 
 

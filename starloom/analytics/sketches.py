@@ -53,8 +53,8 @@ def line_value_quantiles(facts: DataFrame, places: Hierarchy) -> DataFrame:
     )
     sketch = F.percentile_approx(
         F.expr("double(total_sales)"), list(QUANTILES.values()), QUANTILE_ACCURACY
-    )
-    estimates = materialize(values.groupBy("state_id").agg(row_count("fact_rows"), sketch.alias("at")))
+    ).alias("at")
+    estimates = materialize(values.groupBy("state_id").agg(row_count("fact_rows"), sketch))
     amount = facts.schema["total_sales"].dataType.simpleString()
     if estimates.where(f"exists(at, value -> abs(value) >= {EXACT_AS_DOUBLE})").isEmpty():
         exact = (f"cast(at[{i}] AS {amount}) AS {name}" for i, name in enumerate(QUANTILES))

@@ -52,7 +52,7 @@ def to_moment(text: ColumnOrName, pivot: int = CENTURY_PIVOT) -> Column:
 
 
 def canonical_price(name: str) -> Column:
-    """Plain prices of any length with two decimals (``0600`` gives ``600.00``); other text as is."""
+    """A plain price of any length with two decimals (``0600`` gives ``600.00``), else the text."""
     whole = F.ltrim(F.substring_index(name, ".", 1), F.lit("0"))
     cents = F.rpad(F.split_part(F.col(name), F.lit("."), F.lit(2)), 2, "0")
     rewritten = F.concat_ws(".", F.when(whole == "", "0").otherwise(whole), cents)

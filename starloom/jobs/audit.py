@@ -5,18 +5,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.jobs.load import staged_load_name
+from starloom.jobs.store import quarantine_tag
 from starloom.operators.validation import route_rows
 from starloom.scaling import scratch_scope
 from starloom.sources.warehouse import Warehouse
 
 
-def audit_load(warehouse: Warehouse, landing: DataFrame, load: str = "") -> DataFrame:
+def audit_load(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
     """Count the rows at each stage of the latest load, append them to the log and return them.
 
     The counts come from the tables as stored, so the identity below checks the load itself:
     ``landing = incomplete + header + bad_cast + surplus_copies + cleaned``.
     """
-    own_tags = [f"{load}_rejected", f"{load}_unplaceable"]
+    name = staged_load_name(warehouse)
+    own_tags = [quarantine_tag(kind, name) for kind in ("rejected", "unplaceable")]
     set_aside = warehouse.quarantine.read_tagged("tag").where(F.col("tag").isin(own_tags))
     reasons = ("incomplete", "header", "bad_cast", "unplaceable")
     with scratch_scope(warehouse.spark):

@@ -3,12 +3,13 @@
 from collections.abc import Callable
 from datetime import datetime
 from decimal import Decimal
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from starloom.operators import catalog
 from starloom.scaling import scratch_scope, together
-from starloom.schemas import CATALOG_EDITS, PRODUCTS
+from starloom.schemas import CATALOG_EDITS
 from starloom.sources.warehouse import Warehouse
 
 CORRECTIONS = {
@@ -23,11 +24,20 @@ class EditRejected(ValueError):
     """A single edit was refused; the message gives the reason."""
 
 
-def apply_price_changes(warehouse: Warehouse, edits: DataFrame) -> catalog.Edited:
-    """Apply the ``change`` edits; return the stored dimension and the refused edits."""
+def apply_price_changes(warehouse: Warehouse, edits: DataFrame, tag: str = "") -> catalog.Edited:
+    """Apply the ``change`` edits; return the stored dimension and the refused edits.
+
+    Changes that are sent twice make versions twice. With a ``tag``, running the job again after a
+    stop does not.
+    """
+    table = warehouse.products
+
+    def replace_once(versions: DataFrame) -> None:
+        if not (tag and table.has_tag(tag)):
+            table.replace(versions, tag)
+
     with scratch_scope(warehouse.spark):
-        edited = catalog.change_prices(warehouse.products.read(), edits)
-        return _store(warehouse, edited, warehouse.products.replace)
+        return _store(warehouse, catalog.change_prices(table.read(), edits), replace_once, tag)
 
 
 def apply_additions(warehouse: Warehouse, edits: DataFrame) -> catalog.Edited:
@@ -49,8 +59,8 @@ def apply_corrections(warehouse: Warehouse, edits: DataFrame) -> catalog.Edited:
             edited.versions.where("applied_edit_id IS NOT NULL")
         )
         stored = _store(warehouse, edited, warehouse.products.replace)
-    marked = stored.versions.join(applied.select("product_key", "applied_edit_id"), "product_key", "left")
-    return stored._replace(versions=marked.select(*PRODUCTS, "applied_edit_id"))
+    marks = applied.select("product_key", "applied_edit_id")
+    return stored._replace(versions=stored.versions.join(marks, "product_key", "left"))
 
 
 def log_edit_outcomes(warehouse: Warehouse, products: DataFrame, edits: DataFrame) -> DataFrame:
@@ -79,12 +89,12 @@ def correct_price(warehouse: Warehouse, product_key: str, price: Decimal | str)
 
 
 def _store(
-    warehouse: Warehouse, edited: catalog.Edited, write: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse, edited: catalog.Edited, write: Callable[[DataFrame], Any], tag: str = ""
 ) -> catalog.Edited:
     _, rejected = together(
         warehouse.spark,
         lambda: write(edited.versions),
-        lambda: warehouse.rejected_edits.append(edited.rejected),
+        lambda: warehouse.rejected_edits.append(edited.rejected, tag),
     )
     return catalog.Edited(warehouse.products.read(), rejected)
 
@@ -104,7 +114,8 @@ def _apply_one(
         "price_each": None if price is None else str(price),
         "requested_at": (at or datetime.now()).isoformat(),
     }
-    columns = ", ".join(f"cast(:{name} AS {type_}) AS {name}" for name, type_ in CATALOG_EDITS.items())
-    refusal = apply(warehouse, warehouse.spark.sql(f"SELECT {columns}", args=values)).rejected.first()
+    columns = ", ".join(f"try_cast(:{n} AS {type_}) AS {n}" for n, type_ in CATALOG_EDITS.items())
+    edit = warehouse.spark.sql(f"SELECT {columns}", args=values)
+    refusal = apply(warehouse, edit).rejected.first()
     if refusal:
         raise EditRejected(f"cannot {kind} {', '.join(target.values())}: {refusal.reason}")

@@ -6,12 +6,14 @@
 
 There is no transaction across tables. Instead the order of the writes (dimensions, facts, cube,
 record of files) never leaves a fact without its members, and every step is safe to repeat. After
-a stop, run the same load again, or ``load_cleaned`` if it got as far as the cleaned stage.
+a stop, run the same load again, or call ``load_cleaned`` if it got as far as the cleaned stage,
+which also skips the later steps that were finished.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +21,18 @@ from pyspark.sql import functions as F
 from starloom.jobs import store
 from starloom.operators.cleansing import cleaned_lines, distinct_lines, rejected_lines
 from starloom.operators.facts import build_fact
-from starloom.operators.files import FILE_IDENTITY
-from starloom.operators.keyed import first_per_key
+from starloom.operators.files import sequence_files, unseen_files
 from starloom.operators.normalize import normalize_orders
 from starloom.operators.validation import find_faults, route_rows, trim_text, use_typed
-from starloom.scaling import lookup, materialize, running_totals, scratch_scope, together
+from starloom.scaling import lookup, materialize, scratch_scope, spread, together
+from starloom.schemas import ORDER_FIELDS
 from starloom.sources.csv_files import read_order_files
 from starloom.sources.inbox import list_files
+from starloom.sources.table import Write
 from starloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-ARRIVAL_ORDER = ("upload_no", "file_id", "path")
-
 
 class LoadRefused(ValueError):
     """A strict load met a faulty record. The permanent tables are unchanged."""
@@ -41,10 +42,11 @@ class LoadRefused(ValueError):
 class LoadOptions:
     """How a batch is loaded.
 
-    ``name`` tags the batch's facts and rejected rows; it must be the same only when the same
-    batch is loaded again. A named load keeps the quarantine of earlier loads.
-    ``strict`` refuses the whole batch if any record is faulty.
-    ``every_price_change`` also makes a version when a price returns to an earlier value.
+    Attributes:
+        name: Tags the batch's facts and rejected rows. Use a name again only to repeat the same
+            batch. A named load keeps the quarantine of earlier loads.
+        strict: Refuse the whole batch if any record is faulty.
+        every_price_change: Also make a version when a price returns to an earlier value.
     """
 
     name: str = ""
@@ -78,44 +80,42 @@ def load_listed_files(
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> LoadReport:
     """Load the listed ``files``, found under ``paths``, unless name and size were seen before."""
+    warehouse.create()
     with scratch_scope(warehouse.spark):
-        unseen = lookup(files, warehouse.loaded_files.read(), FILE_IDENTITY, "anti")
-        accepted = sequence_files(first_per_key(unseen, FILE_IDENTITY, ARRIVAL_ORDER))
+        accepted = sequence_files(unseen_files(files, warehouse.loaded_files.read()))
         file_count = accepted.count()
-        if file_count:
-            _begin(warehouse, options)
-            landing = land_files(warehouse, accepted, paths, options)
-            appended = _load_rows(warehouse, landing, options)
-            loaded = warehouse.loaded_files.append(accepted, options.name)
-        else:
-            loaded, appended = warehouse.loaded_files.read_writes([]), warehouse.facts.read_writes([])
-    cube_has_rows = not warehouse.cube.read_writes(warehouse.cube.writes()).isEmpty()
-    log.info("loaded %d new files; the cube %s", file_count, "has rows" if cube_has_rows else "is empty")
-    return LoadReport(loaded, appended, cube_has_rows)
+        if not file_count:
+            log.info("no new files")
+            nothing = (table.read_writes([]) for table in (warehouse.batch_files, warehouse.facts))
+            return LoadReport(*nothing, warehouse.cube.has_rows())
+        _clear_previous_batch(warehouse, options)
+        loaded, landing = together(
+            warehouse.spark,
+            lambda: warehouse.batch_files.replace(accepted),
+            lambda: land_files(warehouse, accepted, paths, options),
+        )
+    appended = _load_records(warehouse, landing, options)
+    report = LoadReport(loaded, appended, warehouse.cube.has_rows())
+    log.info("%d new files loaded; cube has rows: %s", file_count, report.cube_has_rows)
+    return report
 
 
 def load_landing(
     warehouse: Warehouse, landing: DataFrame, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Load rows of order text, ordered by a unique ``src_seq``; return the facts appended."""
-    _begin(warehouse, options)
-    return _load_rows(warehouse, landing.withColumn("is_malformed", F.lit(False)), options)
+    warehouse.create()
+    _clear_previous_batch(warehouse, options)
+    return _load_records(warehouse, landing.withColumn("is_malformed", F.lit(False)), options)
 
 
 def load_cleaned(warehouse: Warehouse, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Finish a load from the cleaned stage; return the facts appended."""
+    """Finish a load from the cleaned stage; return the facts that this batch appended."""
     store_dimensions(warehouse, options)
-    return store_facts(warehouse, options)
-
-
-def sequence_files(files: DataFrame) -> DataFrame:
-    """Give each file a ``seq_offset``, to which its record numbers are added to make ``src_seq``.
-
-    The offsets are spaced by file size, which bounds the number of records without reading any.
-    """
-    room = "file_size * if(path RLIKE '[.](gz|bz2|deflate|lz4|snappy|zst|zstd)$', 1048576, 1)"
-    spaced = running_totals(files, ["file_id", "path"], room_so_far=F.expr(room))
-    return spaced.selectExpr(*files.columns, f"room_so_far - {room} AS seq_offset")
+    appended = store_facts(warehouse)
+    if not warehouse.batch_files.is_blank():
+        warehouse.loaded_files.append(warehouse.batch_files.read(), _batch_tag(warehouse))
+    return appended
 
 
 def land_files(
@@ -126,9 +126,10 @@ def land_files(
 ) -> DataFrame:
     """Read sequenced files into the landing table and quarantine their malformed records."""
     records = lookup(read_order_files(warehouse.spark, paths), files, ["path"])
-    landing = warehouse.landing.replace(records.withColumn("src_seq", F.expr("seq_offset + record_no")))
+    sequenced = records.withColumn("src_seq", F.expr("seq_offset + record_no"))
+    landing = warehouse.landing.replace(sequenced)
     malformed = landing.where("is_malformed").withColumn("reason", F.lit("malformed"))
-    store.quarantine(warehouse, malformed, f"{options.name}_malformed")
+    store.quarantine(warehouse, malformed, store.quarantine_tag("malformed", options.name))
     return landing
 
 
@@ -136,12 +137,10 @@ def stage_routes(warehouse: Warehouse, landing: DataFrame) -> list[DataFrame]:
     """Store a batch's invalid, clean and to-be-repaired rows apart, to inspect it before repair."""
     with scratch_scope(warehouse.spark):
         routed = materialize(route_rows(landing))
-        clean = _unrepaired(use_typed(routed.where("route = 'cleaned'")))
-        warehouse.quarantine.clear()
         return together(
             warehouse.spark,
-            lambda: store.quarantine(warehouse, routed.where("route = 'invalid'"), "_rejected"),
-            lambda: warehouse.cleaned.replace(clean),
+            lambda: warehouse.invalid.replace(routed.where("route = 'invalid'")),
+            lambda: warehouse.already_clean.replace(use_typed(routed.where("route = 'cleaned'"))),
             lambda: warehouse.for_cleaning.replace(routed.where("route = 'for_cleaning'")),
         )
 
@@ -152,62 +151,95 @@ def stage_landing(
     """Cleanse landed rows into the cleaned stage and the quarantine; return the cleaned stage."""
     with scratch_scope(warehouse.spark):
         lines = distinct_lines(landing)
+        tag = store.quarantine_tag("rejected", options.name)
         # The rejects are stored first, because a complete cleaned stage marks the step as done.
         cleaned, _ = together(
             warehouse.spark,
             lambda: cleaned_lines(lines),
-            lambda: store.quarantine(warehouse, rejected_lines(lines), f"{options.name}_rejected"),
+            lambda: store.quarantine(warehouse, rejected_lines(lines), tag),
         )
         warehouse.for_cleaning.clear()
-        return warehouse.cleaned.replace(cleaned)
+        return warehouse.cleaned.replace(cleaned, options.name)
 
 
 def stage_orders(
     warehouse: Warehouse, orders: DataFrame, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Begin a load with orders that are typed already, keeping their ids."""
-    _begin(warehouse, options)
-    return warehouse.cleaned.replace(_unrepaired(trim_text(orders)).withColumn("src_seq", F.lit(None)))
+    warehouse.create()
+    _clear_previous_batch(warehouse, options)
+    unrepaired = ("NULL AS src_seq", "order_id AS source_order_id", "false AS rekeyed")
+    cleaned = trim_text(spread(orders)).selectExpr(*ORDER_FIELDS, *unrepaired)
+    return warehouse.cleaned.replace(cleaned, options.name)
 
 
 def store_dimensions(warehouse: Warehouse, options: LoadOptions = DEFAULT_OPTIONS) -> None:
     """Normalize the cleaned stage and extend the three dimensions with it."""
-    cleaned = warehouse.cleaned.read()
-    normalized = warehouse.normalized.replace(normalize_orders(cleaned))
+    tag, cleaned = _batch_tag(warehouse), warehouse.cleaned.read()
+    if not warehouse.normalized.has_tag(tag):
+        warehouse.normalized.replace(normalize_orders(cleaned), tag)
+    merges = {
+        warehouse.locations: store.merge_locations,
+        warehouse.products: partial(store.merge_products, every_change=options.every_price_change),
+        warehouse.periods: store.merge_periods,
+    }
+    normalized = warehouse.normalized.read()
+    steps = [
+        partial(merge, warehouse, normalized, tag)
+        for table, merge in merges.items()
+        if not table.has_tag(tag)
+    ]
+    name = staged_load_name(warehouse)
+    steps.append(partial(store.quarantine_unplaceable, warehouse, cleaned, name))
     with scratch_scope(warehouse.spark):
-        together(
-            warehouse.spark,
-            lambda: store.merge_locations(warehouse, normalized),
-            lambda: store.merge_products(warehouse, normalized, options.every_price_change),
-            lambda: store.merge_periods(warehouse, normalized),
-            lambda: store.quarantine_unplaceable(warehouse, cleaned, options.name),
-        )
+        together(warehouse.spark, *steps)
     log.info("dimensions stored")
 
 
-def stage_facts(warehouse: Warehouse) -> DataFrame:
-    """Build the batch's facts from the normalized stage and the stored dimensions."""
-    with scratch_scope(warehouse.spark):
-        tables = (warehouse.normalized, warehouse.products, warehouse.locations)
-        return warehouse.batch_facts.replace(build_fact(*(table.read() for table in tables)))
-
-
-def store_facts(warehouse: Warehouse, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
+def store_facts(warehouse: Warehouse) -> DataFrame:
     """Append the batch's new facts and bring the cube up to date; return the facts appended."""
-    appended = store.append_new_facts(warehouse, stage_facts(warehouse), options.name)
+    tag = _batch_tag(warehouse)
+    if not warehouse.batch_facts.has_tag(tag):
+        with scratch_scope(warehouse.spark):
+            inputs = (warehouse.normalized, warehouse.products, warehouse.locations)
+            warehouse.batch_facts.replace(build_fact(*(table.read() for table in inputs)), tag)
+    appended = store.append_new_facts(warehouse, warehouse.batch_facts.read(), tag)
     store.refresh_cube(warehouse)
     log.info("facts and cube stored")
     return appended
 
 
-def _begin(warehouse: Warehouse, options: LoadOptions) -> None:
-    warehouse.create()
+def facts_by_load(warehouse: Warehouse) -> DataFrame:
+    """The stored facts, each with the name of the ``load`` that appended it."""
+    tagged = warehouse.facts.read_tagged("load")
+    return tagged.withColumn("load", F.regexp_extract("load", r"\Abatch[0-9]+_(.*)", 1))
+
+
+def staged_load_name(warehouse: Warehouse) -> str:
+    """The name of the load that wrote the present cleaned stage."""
+    return _cleaned_stage(warehouse).tag
+
+
+def _cleaned_stage(warehouse: Warehouse) -> Write:
+    writes = warehouse.cleaned.writes()
+    if not writes:
+        raise ValueError(f"no load has reached the cleaned stage in {warehouse.folder}")
+    return writes[-1]
+
+
+def _batch_tag(warehouse: Warehouse) -> str:
+    """A tag for what is made from the present cleaned stage. A new stage gives a new tag."""
+    stage = _cleaned_stage(warehouse)
+    return f"batch{stage.number}_{stage.tag}"
+
+
+def _clear_previous_batch(warehouse: Warehouse, options: LoadOptions) -> None:
     warehouse.clear_batch()
     if not options.name:
         warehouse.quarantine.clear()
 
 
-def _load_rows(warehouse: Warehouse, landing: DataFrame, options: LoadOptions) -> DataFrame:
+def _load_records(warehouse: Warehouse, landing: DataFrame, options: LoadOptions) -> DataFrame:
     if options.strict:
         first = find_faults(landing).where("fault IS NOT NULL").orderBy("src_seq").first()
         if first:
@@ -215,7 +247,3 @@ def _load_rows(warehouse: Warehouse, landing: DataFrame, options: LoadOptions) -
     stage_landing(warehouse, landing.where("NOT is_malformed"), options)
     log.info("orders cleansed")
     return load_cleaned(warehouse, options)
-
-
-def _unrepaired(orders: DataFrame) -> DataFrame:
-    return orders.selectExpr("*", "order_id AS source_order_id", "false AS rekeyed")

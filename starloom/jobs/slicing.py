@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.analytics.rollups import FLAT_SALES, flat_sales
 from starloom.operators.cube import slice_cube
-from starloom.operators.hierarchy import leaves_under
+from starloom.operators.hierarchy import both_hierarchies, leaves_under
+from starloom.scaling import scratch_scope
+from starloom.sources.table import Layout
 from starloom.sources.warehouse import Warehouse
 
 
@@ -26,3 +29,12 @@ def slice_warehouse(
     )
     facts = warehouse.facts.read() if days is None else warehouse.facts.read_near(days)
     return slice_cube(facts, days, streets, product_id)
+
+
+def export_flat_sales(warehouse: Warehouse) -> str:
+    """Replace the wide table of all sales; return the folder, split by month, that now holds it."""
+    table = warehouse.table("flat_sales", FLAT_SALES, Layout("month_id"))
+    with scratch_scope(warehouse.spark):
+        time, places = both_hierarchies(warehouse.periods.read(), warehouse.locations.read())
+        table.replace(flat_sales(warehouse.facts.read(), warehouse.products.read(), time, places))
+    return table.writes()[0].path

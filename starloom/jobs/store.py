@@ -14,26 +14,28 @@ from starloom.schemas import QUARANTINE
 from starloom.sources.warehouse import Warehouse
 
 
-def merge_products(warehouse: Warehouse, orders: DataFrame, every_change: bool = False) -> DataFrame:
+def merge_products(
+    warehouse: Warehouse, orders: DataFrame, tag: str = "", every_change: bool = False
+) -> DataFrame:
     """Merge the orders' prices into the product history, and return the whole dimension."""
     table = warehouse.products
-    if not table.writes():
-        return table.replace(product_dimension(orders, every_change))
-    return table.replace(merge_product_versions(table.read(), orders, every_change))
+    if table.is_blank():
+        return table.replace(product_dimension(orders, every_change), tag)
+    return table.replace(merge_product_versions(table.read(), orders, every_change), tag)
 
 
-def merge_locations(warehouse: Warehouse, normalized: DataFrame) -> DataFrame:
+def merge_locations(warehouse: Warehouse, normalized: DataFrame, tag: str = "") -> DataFrame:
     """Store the location members that the orders need and the warehouse lacks; return them."""
     members = location_dimension(normalized)
-    if warehouse.locations.writes() or warehouse.facts.writes():
+    if not (warehouse.locations.is_blank() and warehouse.facts.is_blank()):
         members = new_locations(members, warehouse.locations.read(), warehouse.facts.read())
-    return warehouse.locations.append(members)
+    return warehouse.locations.append(members, tag)
 
 
-def merge_periods(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+def merge_periods(warehouse: Warehouse, orders: DataFrame, tag: str = "") -> DataFrame:
     """Store the time members that the orders need and the warehouse lacks; return them."""
     table = warehouse.periods
-    return table.append(missing_rows(time_dimension(orders), table.read(), ["time_id"]))
+    return table.append(missing_rows(time_dimension(orders), table.read(), ["time_id"]), tag)
 
 
 def append_new_facts(warehouse: Warehouse, facts: DataFrame, tag: str = "") -> DataFrame:
@@ -52,12 +54,17 @@ def refresh_cube(warehouse: Warehouse) -> None:
 
 def quarantine(warehouse: Warehouse, rows: DataFrame, tag: str) -> DataFrame:
     """Add rows with a ``reason`` to the quarantine, once per tag. Columns they lack are null."""
-    blanks = {name: F.lit(None) for name in QUARANTINE} | {"copies": F.lit(1)}
-    lacking = {name: value for name, value in blanks.items() if name not in rows.columns}
-    return warehouse.quarantine.append(rows.withColumns(lacking), tag)
+    defaults = dict.fromkeys(QUARANTINE, "NULL") | {"copies": "1"}
+    lacking = (f"{value} AS {name}" for name, value in defaults.items() if name not in rows.columns)
+    return warehouse.quarantine.append(rows.selectExpr("*", *lacking), tag)
+
+
+def quarantine_tag(kind: str, load: str = "") -> str:
+    """The tag under which a load quarantines one kind of row."""
+    return f"{kind}_{load}"
 
 
 def quarantine_unplaceable(warehouse: Warehouse, orders: DataFrame, load: str = "") -> DataFrame:
     """Set aside the orders whose address gives no location."""
     rows = unplaceable_orders(orders).withColumn("reason", F.lit("unplaceable"))
-    return quarantine(warehouse, rows, f"{load}_unplaceable")
+    return quarantine(warehouse, rows, quarantine_tag("unplaceable", load))

@@ -75,10 +75,11 @@ def change_prices(products: DataFrame, edits: DataFrame) -> Edited:
         "left",
         where="active_status = 'Y'",
     )
+    is_retired = "steps > 1 OR price_each != asked_first"
     updated = stored.withColumns(
         {
             "price_each": F.coalesce("price_each", "asked_first"),
-            "active_status": F.expr("if(steps > 1 OR price_each != asked_first, 'N', active_status)"),
+            "active_status": F.expr(f"if({is_retired}, 'N', active_status)"),
         }
     )
 
@@ -191,9 +192,10 @@ def edit_outcomes(products: DataFrame, edits: DataFrame) -> DataFrame:
         .agg(F.expr("min((requested_at, edit_id)) AS added_at"))
     )
     origins = settle(listed.join(first_additions, "name_key", "full"))
+    found = "coalesce(is_listed, added_at < (requested_at, edit_id), false)"
     effects = (
         lookup(valid, origins, ["name_key"], "left")
-        .withColumn("found", F.expr("coalesce(is_listed, added_at < (requested_at, edit_id), false)"))
+        .withColumn("found", F.expr(found))
         .withColumn("sets", F.expr("if(if(edit_kind = 'add', NOT found, found), price_each, NULL)"))
     )
     outcome = """CASE WHEN edit_kind = 'add' THEN if(found, 'exists', 'added')
@@ -203,7 +205,8 @@ def edit_outcomes(products: DataFrame, edits: DataFrame) -> DataFrame:
     judged = (
         walk_groups(effects, ["name_key"], EDIT_ORDER, previous={"last_set": "sets"})
         .withColumn("price_before", F.coalesce("last_set", "listed_price"))
-        .withColumns({"price_after": F.coalesce("sets", "price_before"), "outcome": F.expr(outcome)})
+        .withColumn("price_after", F.coalesce("sets", "price_before"))
+        .withColumn("outcome", F.expr(outcome))
     )
     invalid = calls.where(~is_valid).withColumn("outcome", F.lit("invalid"))
     return judged.unionByName(invalid, allowMissingColumns=True).select(*EDIT_LOG)

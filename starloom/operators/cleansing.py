@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.casts import canonical_price
-from starloom.operators.validation import TYPED, repeated_keys, screen_rows, trim_text, use_typed
+from starloom.functions.measures import row_count
+from starloom.operators.keyed import repeated_keys
+from starloom.operators.validation import TYPED, screen_rows, trim_text, use_typed
 from starloom.scaling import lookup, materialize, number_rows, settle, spread
 from starloom.schemas import CLEANED, ORDER_FIELDS, REJECTS
 
@@ -18,7 +20,7 @@ def canonical_prices(rows: DataFrame, field: str = "price_each") -> DataFrame:
 
 def collapse_duplicates(rows: DataFrame, fields: Sequence[str] = ORDER_FIELDS) -> DataFrame:
     """One row per combination of the fields, with its first ``src_seq`` and its ``copies``."""
-    return rows.groupBy(*fields).agg(F.expr("min(src_seq) AS src_seq"), F.expr("count(*) AS copies"))
+    return rows.groupBy(*fields).agg(F.expr("min(src_seq) AS src_seq"), row_count("copies"))
 
 
 def distinct_lines(landing: DataFrame, batch_by: Sequence[str] = ()) -> DataFrame:

@@ -8,19 +8,17 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import row_count, sales_sum
 from starloom.operators.hierarchy import Hierarchy
-from starloom.scaling import lookup, settle, spread
+from starloom.scaling import is_small, lookup, settle, spread
 from starloom.schemas import CUBE_KEY, MONEY_SUM
 
 
-def cube_cells(
-    facts: DataFrame, dimensions: Sequence[str] = CUBE_KEY, fixed: Sequence[str] = ()
-) -> GroupedData:
+def cube_cells(facts: DataFrame, fixed: Sequence[str] = ()) -> GroupedData:
     """Group facts by every subset of the dimensions that contains all the ``fixed`` ones."""
-    free = [name for name in dimensions if name not in fixed]
+    free = [name for name in CUBE_KEY if name not in fixed]
     subsets = [
         [*fixed, *chosen] for size in range(len(free) + 1) for chosen in combinations(free, size)
     ]
-    return facts.groupingSets(subsets, *dimensions)
+    return facts.groupingSets(subsets, *CUBE_KEY)
 
 
 def sales_cube(facts: DataFrame) -> DataFrame:
@@ -60,9 +58,9 @@ def slice_cube(
         fixed.append("product_id")
     for dimension, leaves in (("time_id", days), ("location_id", streets)):
         if leaves is not None:
-            facts = lookup(facts, settle(leaves.select(dimension)), [dimension], "semi")
+            facts = _only(facts, settle(leaves.select(dimension)), dimension)
             fixed.append(dimension)
-    return cube_cells(facts, fixed=fixed).agg(sales_sum())
+    return cube_cells(facts, fixed=fixed).agg(sales_sum()) if fixed else sales_cube(facts)
 
 
 def serve_slices(
@@ -94,3 +92,11 @@ def serve_slices(
             name, F.expr(f"explode(if({node} IS NULL, array({name}, NULL), array({name})))")
         )
     return rows.groupBy("request_id", *CUBE_KEY).agg(sales_sum())
+
+
+def _only(facts: DataFrame, leaves: DataFrame, dimension: str) -> DataFrame:
+    """The facts at the leaves. A range on their ids lets a large scan skip row groups."""
+    if not is_small(facts):
+        lowest, highest = leaves.agg(F.min(dimension), F.max(dimension)).first()
+        facts = facts.where(F.col(dimension).between(lowest, highest))
+    return lookup(facts, leaves, [dimension], "semi")

@@ -36,11 +36,12 @@ class Hierarchy:
 
     def lineage(self) -> DataFrame:
         """The members with their ``lineage``: the member itself, then its ancestors in order."""
+        itself = self._itself
         return lookup(self.members, self._parents, ["parent_id"], "left").selectExpr(
             *self.members.columns,
-            f"""CASE WHEN chain IS NULL THEN {self._itself}
-                     WHEN array_contains(chain.id, {self.id}) THEN array_union({self._itself}, chain)
-                     ELSE concat({self._itself}, chain) END AS lineage""",
+            f"""CASE WHEN chain IS NULL THEN {itself}
+                     WHEN array_contains(chain.id, {self.id}) THEN array_union({itself}, chain)
+                     ELSE concat({itself}, chain) END AS lineage""",
         )
 
     def closure(self) -> DataFrame:

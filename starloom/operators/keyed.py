@@ -18,7 +18,12 @@ def first_per_key(
     ranked = [*order_by, *(name for name in rows.columns if name not in (*keys, *order_by))]
     pick = F.max if descending else F.min
     chosen = rows.groupBy(*keys).agg(pick(F.struct(*ranked)).alias("_chosen"))
-    return chosen.selectExpr(*(name if name in keys else f"_chosen.{name}" for name in rows.columns))
+    return chosen.selectExpr(*(n if n in keys else f"_chosen.{n}" for n in rows.columns))
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that occur more than once, with their ``occurrences``."""
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS occurrences")).where("occurrences > 1")
 
 
 def missing_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -25,7 +25,10 @@ def location_dimension(normalized: DataFrame) -> DataFrame:
         .distinct()
         .where(is_placeable())
         .selectExpr(
-            "*", "upper(state) AS state_id", "lower(city) AS city_key", "lower(street) AS street_key"
+            "*",
+            "upper(state) AS state_id",
+            "lower(city) AS city_key",
+            "lower(street) AS street_key",
         )
     )
     state, city = ["state_id"], ["state_id", "city_key"]
@@ -92,8 +95,8 @@ def new_locations(
     )
     everything = placed
     for level, fresh_id in fresh_ids.items():
-        parents = settle(placed.selectExpr("location_id AS parent_id", "final_id AS final_parent_id"))
-        placed = lookup(matched.where(f"location_level = {level}"), parents, ["parent_id"])
+        parents = placed.selectExpr("location_id AS parent_id", "final_id AS final_parent_id")
+        placed = lookup(matched.where(f"location_level = {level}"), settle(parents), ["parent_id"])
         placed = placed.withColumn("final_id", F.coalesce("stored_id", fresh_id))
         everything = everything.unionByName(placed)
     return everything.where("stored_id IS NULL").selectExpr(
@@ -119,7 +122,8 @@ def _with_stored_ids(members: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``stored_id``: members match by level and name, states and zips also by id."""
     name_key = match_key("location_name").alias("name_key")
     by_name = stored.groupBy("location_level", name_key).agg(F.expr("min(location_id) AS by_name"))
-    by_id = stored.where(f"location_level >= {ZIP}").selectExpr("location_id", "location_id AS by_id")
+    states_and_zips = stored.where(f"location_level >= {ZIP}")
+    by_id = states_and_zips.selectExpr("location_id", "location_id AS by_id")
     named = lookup(members.select("*", name_key), settle(by_id), ["location_id"], "left")
     return lookup(named, by_name, ["location_level", "name_key"], "left").selectExpr(
         *LOCATIONS, "least(by_name, by_id) AS stored_id"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.addresses import address_columns, is_placeable
+from starloom.functions.addresses import address_columns, is_placeable, piece
 from starloom.functions.calendar import calendar_columns
 from starloom.operators.validation import trim_text
 from starloom.schemas import NORMALIZED
@@ -32,10 +32,11 @@ def fine_parts(
     rows: DataFrame, moment: str = "order_date", address: str = "purchase_address"
 ) -> DataFrame:
     """Add the parts below day and street level: hour, minute, house number and street word."""
+    trimmed = f"trim({address})"
     return rows.selectExpr(
         "*",
         f"hour({moment}) AS order_hour",
         f"minute({moment}) AS order_minute",
-        f"split_part(trim({address}), ' ', 1) AS house_number",
-        f"split_part(trim({address}), ' ', 2) AS street_word",
+        f"{piece(trimmed, ' ', 1)} AS house_number",
+        f"{piece(trimmed, ' ', 2)} AS street_word",
     )

@@ -7,7 +7,7 @@ from starloom.functions.keys import PRODUCT_PREFIX, VERSION_PREFIX, format_key,
 from starloom.functions.measures import row_count
 from starloom.functions.text import match_key
 from starloom.operators.keyed import first_per_key
-from starloom.scaling import asof_join, lookup, running_totals, settle, walk_groups
+from starloom.scaling import asof_join, lookup, materialize, running_totals, settle, walk_groups
 from starloom.schemas import PRODUCTS
 
 TIMELINE = ("last_update_date", "price_each")
@@ -23,7 +23,7 @@ def first_seen_prices(orders: DataFrame) -> DataFrame:
 def price_changes(orders: DataFrame) -> DataFrame:
     """Every moment at which a product's selling price changed, returns to an old one included."""
     sightings = orders.select(
-        match_key("product").alias("name_key"), F.col("order_date").alias("valid_from"), "price_each"
+        match_key("product").alias("name_key"), F.expr("order_date AS valid_from"), "price_each"
     ).distinct()
     walked = walk_groups(
         sightings,
@@ -156,16 +156,17 @@ def asof_price(orders: DataFrame, products: DataFrame, how: str = "inner") -> Da
 
 def _candidates(orders: DataFrame, every_change: bool) -> DataFrame:
     """A batch's versions without keys, each under the smallest spelling of its product."""
+    spelled = materialize(
+        orders.groupBy("product", "price_each").agg(F.min("order_date").alias("order_date"))
+    )
     if every_change:
         starts = price_changes(orders).withColumnRenamed("valid_from", "last_update_date")
     else:
-        starts = first_seen_prices(orders).withColumnRenamed("first_seen", "last_update_date")
-    # Counting keeps the first step a hash aggregate, so that only distinct spellings are sorted.
-    spellings = orders.groupBy(F.trim("product").alias("spelling")).count().where("count > 0")
-    names = spellings.groupBy(F.lower("spelling").alias("name_key")).agg(
-        F.min("spelling").alias("product_name")
+        starts = first_seen_prices(spelled).withColumnRenamed("first_seen", "last_update_date")
+    names = spelled.groupBy(match_key("product").alias("name_key")).agg(
+        F.expr("min(trim(product)) AS product_name")
     )
-    return lookup(settle(starts.select("name_key", *TIMELINE)), settle(names), ["name_key"])
+    return lookup(settle(starts.select("name_key", *TIMELINE)), names, ["name_key"])
 
 
 def _with_keys(versions: DataFrame, last_version: int, last_product: int) -> DataFrame:
@@ -197,6 +198,6 @@ def _activate_latest(versions: DataFrame, last_stored: int) -> DataFrame:
         )
         .where(f"highest_no > {last_stored}")
     )
-    status = "CASE WHEN active_no IS NULL THEN active_status WHEN key_no = active_no THEN 'Y' ELSE 'N' END"
+    status = "if(active_no IS NULL, active_status, if(key_no = active_no, 'Y', 'N'))"
     marked = lookup(versions, settle(latest), ["product_id"], "left")
     return marked.withColumn("active_status", F.expr(status)).select(*PRODUCTS)

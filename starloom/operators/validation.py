@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import casts
 from starloom.functions.text import matches
+from starloom.operators.keyed import repeated_keys
 from starloom.scaling import lookup, settle, spread
 from starloom.schemas import ORDER_FIELDS
 
@@ -48,7 +49,12 @@ def is_incomplete(required: Sequence[str] = ORDER_FIELDS) -> Column:
 
 def is_header(tokens: Mapping[str, str] = HEADER_TOKENS) -> Column:
     """Whether a field holds its own title, as in a header line repeated inside a file."""
-    return reduce(operator.or_, (F.lower(field) == token for field, token in tokens.items()))
+    # Comparing lengths first spares nearly every value from being lower-cased.
+    tests = (
+        F.expr(f"octet_length({field}) = {len(token.encode())}") & (F.lower(field) == token)
+        for field, token in tokens.items()
+    )
+    return reduce(operator.or_, tests)
 
 
 def has_clean_formats(formats: Mapping[str, str] = CLEAN_FORMATS) -> Column:
@@ -127,11 +133,6 @@ def find_faults(records: DataFrame) -> DataFrame:
     return screen_rows(records).select(*records.columns, fault.alias("fault"))
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that occur more than once, with their ``occurrences``."""
-    return rows.groupBy(*keys).agg(F.expr("count(*) AS occurrences")).where("occurrences > 1")
-
-
 def route_rows(rows: DataFrame) -> DataFrame:
     """Screen a batch and add each row's ``route``: ``invalid``, ``cleaned`` or ``for_cleaning``.
 

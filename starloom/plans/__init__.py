@@ -3,3 +3,35 @@
 A query never changes the dataset. One that stores something works in a new warehouse in the
 session's shared folder and returns rows read back from there.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+QUERY_MODULES = (
+    "loads",
+    "files",
+    "cleansing",
+    "dimensions",
+    "facts",
+    "catalog",
+    "slices",
+    "audits",
+    "prices",
+    "reports",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by name."""
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in QUERY_MODULES)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.analytics import intake, integrity, matching, orders, sketches
-from starloom.plans.workspace import STAR_TABLES
 from starloom.sources.dataset import read_table, read_tables
+from starloom.sources.warehouse import STAR_TABLES
 
 
 def file_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

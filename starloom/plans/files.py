@@ -18,7 +18,7 @@ def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = new_folder(spark, "inbox")
     uploads = unpack_files(read_table(spark, data_dir, "inbox_files"), inbox)
     paths = [upload_folder(inbox, upload_no) for upload_no in uploads]
-    listed = load.sequence_files(list_files(spark, paths))
+    listed = files.sequence_files(list_files(spark, paths))
     landing = load.land_files(empty_warehouse(spark), listed, paths)
     return landing.select("file_id", "record_no", *ORDER_FIELDS, "is_malformed")
 

@@ -8,8 +8,6 @@ from starloom.sources.dataset import read_table, read_tables
 from starloom.sources.table import Layout
 from starloom.sources.warehouse import Warehouse
 
-STAR_TABLES = ("products", "locations", "periods", "facts")
-
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A warehouse in a new folder."""

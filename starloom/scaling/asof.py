@@ -54,4 +54,5 @@ def asof_join(
         )
         span //= page_size
     periods = periods.withColumn("_page", F.expr(f"(_no - 1) div {page_size}"))
-    return lookup(rows, periods, [on, "_page"], "left", where=in_force).drop("_page", "_no", "_until")
+    matched = lookup(rows, periods, [on, "_page"], "left", where=in_force)
+    return matched.drop("_page", "_no", "_until")

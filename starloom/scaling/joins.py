@@ -1,5 +1,6 @@
 """An equi-join that needs neither a small side nor evenly spread keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,10 +8,14 @@ from pyspark.sql import functions as F
 
 from starloom.scaling.sizing import is_small
 
-# Hot keys are the commonest in a sample. Any key beyond them holds under 1% of the rows.
+# Hot keys are found in a sample. Any key beyond the commonest hundred holds under 1% of the rows.
 SAMPLE_FRACTION = 0.01
-HOT_KEYS = 100
 MIN_SAMPLED_ROWS = 20
+HOT_KEYS = 100
+# A key is hot if it fills this part of an average partition, and is cut into pieces of this size.
+# Pieces land in partitions by hash, so they must be small for the load to even out.
+HOT_SIZE = 1 / 4
+PIECE_SIZE = 1 / 16
 
 
 def lookup(
@@ -27,7 +32,7 @@ def lookup(
 
     * A small table is broadcast.
     * If only the rows are small, their keys filter the table, which is never shuffled whole.
-    * Otherwise both are shuffled, with each hot key salted over all partitions.
+    * Otherwise both are shuffled, and each hot key is salted in proportion to its size.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. ``where`` is a further SQL condition.
     ``keys_from`` holds the same keys as ``rows`` but is cheaper to sample.
@@ -39,15 +44,11 @@ def lookup(
         wanted = _join(table, F.broadcast(rows.select(*on).distinct()), on, "semi", nulls_match)
         return _join(rows, wanted, on, how, nulls_match, conditions)
 
-    key_hash = f"xxhash64({', '.join(on)})"
-    hot = _hot_hashes(rows if keys_from is None else keys_from, key_hash)
-    if not hot:
+    salts = _salts_per_key(rows if keys_from is None else keys_from, on)
+    if salts is None:
         return _join(rows, table, on, how, nulls_match, conditions)
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Salting by input partition also splits identical rows, and is the same when a task reruns.
-    rows = rows.withColumn("_salt", F.expr(f"if({is_hot}, spark_partition_id() % {salts}, 0)"))
-    table = table.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
+    rows = rows.withColumn("_salt", F.expr(f"int({_repeatable_counter(rows)} % {salts})"))
+    table = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return _join(rows, table, [*on, "_salt"], how, nulls_match, conditions).drop("_salt")
 
 
@@ -67,14 +68,36 @@ def _join(
     return joined if how in ("semi", "anti") else joined.drop(*theirs.values())
 
 
-def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
-    """Hashes of the commonest keys. They steer the layout of the join, never its result."""
-    commonest = (
-        rows.selectExpr(f"{key_hash} AS key_hash")
-        .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(f"count >= {MIN_SAMPLED_ROWS}")
-        .orderBy(F.desc("count"))
-    )
-    return [row.key_hash for row in commonest.take(HOT_KEYS)]
+def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> str | None:
+    """SQL for the number of pieces to cut a key into, or ``None`` if no key is hot.
+
+    The sample steers only the layout of the join, never its result.
+    """
+    key_hash = f"xxhash64({', '.join(on)})"
+    sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(SAMPLE_FRACTION, seed=0)
+    counted = sample.rollup("key_hash").count().where(f"count >= {MIN_SAMPLED_ROWS}")
+    counts = dict(counted.orderBy(F.desc("count")).take(HOT_KEYS + 1))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_partition = counts.pop(None, 0) / partitions
+    pieces = {
+        f"{value}L": math.ceil(count / (per_partition * PIECE_SIZE))
+        for value, count in counts.items()
+        if count >= per_partition * HOT_SIZE
+    }
+    if not pieces:
+        return None
+    by_hash = ", ".join(f"{value}, {number}" for value, number in pieces.items())
+    return f"if({key_hash} IN ({', '.join(pieces)}), map({by_hash})[{key_hash}], 1)"
+
+
+def _repeatable_counter(rows: DataFrame) -> str:
+    """SQL for a number that tells even identical rows apart, and is the same if a task reruns.
+
+    A random salt would lose or double rows when an executor is lost. A row's place in its task is
+    repeatable straight after a scan; after a shuffle only its partition is.
+    """
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter", "Generate"):
+        step = step.child()
+    is_scan = step.nodeName() in ("LogicalRelation", "Range")
+    return "monotonically_increasing_id()" if is_scan else "spark_partition_id()"

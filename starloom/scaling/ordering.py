@@ -79,8 +79,8 @@ def walk_groups(
 
 
 def _sorted_runs(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    stored = materialize(rows.orderBy(*order_by).withColumn("_row", F.monotonically_increasing_id()))
-    return stored.withColumn("_run", F.shiftright("_row", _ROW_BITS))
+    numbered = rows.orderBy(*order_by).withColumn("_row", F.monotonically_increasing_id())
+    return materialize(numbered).withColumn("_run", F.shiftright("_row", _ROW_BITS))
 
 
 def _total_before_run(per_run: Mapping[int, int]) -> str:

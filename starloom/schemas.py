@@ -22,6 +22,7 @@ FILES: Schema = {
 INBOX_FILES: Schema = FILES | {"csv_text": "string"}
 LOADED_FILES: Schema = {
     "path": "string",
+    "file_id": "bigint",
     "file_name": "string",
     "file_size": "bigint",
     "seq_offset": "bigint",
@@ -36,9 +37,8 @@ LANDING: Schema = (
 )
 REJECTS: Schema = SEQUENCED_TEXT | {"reason": "string", "copies": "bigint"}
 QUARANTINE: Schema = REJECTS | {"file_name": "string", "raw_text": "string"}
-CLEANED: Schema = (
-    {"src_seq": "bigint"} | ORDERS | {"source_order_id": "bigint", "rekeyed": "boolean"}
-)
+SEQUENCED_ORDERS: Schema = {"src_seq": "bigint"} | ORDERS
+CLEANED: Schema = SEQUENCED_ORDERS | {"source_order_id": "bigint", "rekeyed": "boolean"}
 
 CALENDAR_PARTS = ("month", "day", "year", "halfyear", "quarter")
 ADDRESS_PARTS = ("street", "city", "state", "zip_code")

@@ -19,6 +19,7 @@ from starloom.scaling import is_small
 from starloom.schemas import Schema, ddl
 
 _WRITE_FOLDER = re.compile(r"/write=(\d+)\.(full|added|empty)\.([\w-]*)$", re.ASCII)
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Write(NamedTuple):
@@ -90,6 +91,18 @@ class Table:
         if self.writes():
             filesystem.create_file(self.spark, f"{self._next('empty', '').path}/_SUCCESS")
 
+    def is_blank(self) -> bool:
+        """Whether nothing was written since the table was created or emptied. Reads no data."""
+        return not self.writes()
+
+    def has_rows(self) -> bool:
+        """Whether the table holds any row."""
+        return not self._scan(self.writes()).isEmpty()
+
+    def has_tag(self, tag: str) -> bool:
+        """Whether a write with this tag is part of the current contents."""
+        return any(write.tag == tag for write in self.writes())
+
     def writes(self) -> list[Write]:
         """The writes that make up the current contents, oldest first."""
         return [write for write in self._current() if write.kind != "empty"]
@@ -139,7 +152,7 @@ class Table:
             writer = rows.write.partitionBy(column)
         else:
             writer = rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(write.path)
+        writer.option(_MARK_SUCCESS, "true").parquet(write.path)
         return self.read_writes([write])
 
 

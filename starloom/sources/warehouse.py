@@ -1,15 +1,28 @@
 """The tables of a sales warehouse, all in one folder."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom import schemas
+from starloom import filesystem, schemas
 from starloom.functions.calendar import quarter_code
 from starloom.scaling import together
 from starloom.sources.table import Layout, Table, Totals
 
+STAR_TABLES = ("products", "locations", "periods", "facts")
+BATCH_TABLES = (
+    "batch_files",
+    "landing",
+    "invalid",
+    "already_clean",
+    "for_cleaning",
+    "cleaned",
+    "normalized",
+    "batch_facts",
+    "sliced_cube",
+)
+
 FACT_LAYOUT = Layout("quarter_code", partial(quarter_code, "time_id"), sort_by=["time_id"])
 
 
@@ -25,7 +38,10 @@ class Warehouse:
         self.facts = self.table("facts", schemas.FACTS, FACT_LAYOUT)
         self.cube = self.totals("cube", schemas.CUBE, {"total_sales_sum": "sum(total_sales_sum)"})
 
+        self.batch_files = self.table("batch_files", schemas.LOADED_FILES)
         self.landing = self.table("landing", schemas.LANDING)
+        self.invalid = self.table("invalid", schemas.SEQUENCED_TEXT | {"reason": "string"})
+        self.already_clean = self.table("already_clean", schemas.SEQUENCED_ORDERS)
         self.for_cleaning = self.table("for_cleaning", schemas.SEQUENCED_TEXT)
         self.cleaned = self.table("cleaned", schemas.CLEANED)
         self.normalized = self.table("normalized", schemas.NORMALIZED)
@@ -52,39 +68,32 @@ class Warehouse:
 
     def create(self) -> None:
         """Create the tables that are missing."""
-        for table in self.tables().values():
-            table.create()
+        together(self.spark, *(table.create for table in self.tables().values()))
 
     def clear_batch(self) -> None:
         """Empty the stages of the previous load."""
-        for table in (
-            self.landing,
-            self.for_cleaning,
-            self.cleaned,
-            self.normalized,
-            self.batch_facts,
-            self.sliced_cube,
-        ):
-            table.clear()
+        self._clear(BATCH_TABLES)
 
     def reset(self) -> None:
-        """Empty the star schema and the cube, and forget which files were loaded."""
-        for table in (
-            self.loaded_files,
-            self.cube,
-            self.facts,
-            self.products,
-            self.locations,
-            self.periods,
-        ):
-            table.clear()
+        """Empty the star schema and all that holds its keys, and forget which files were loaded."""
+        self._clear(("loaded_files", "sliced_cube", "cube", "batch_facts", *reversed(STAR_TABLES)))
 
     def restore(self, **contents: DataFrame) -> None:
         """Fill tables, given by name, with existing rows, as when moving a warehouse here."""
         tables = self.tables()
-        together(self.spark, *(partial(tables[name].replace, rows) for name, rows in contents.items()))
+        together(self.spark, *(partial(tables[n].replace, rows) for n, rows in contents.items()))
+
+    def superseded(self) -> list[str]:
+        """The folders, of any table here, that a retention job may remove."""
+        folders = filesystem.glob(self.spark, f"{self.folder}/*")
+        return [old for folder in folders for old in Table(self.spark, folder, {}).superseded()]
 
     def register_views(self) -> None:
         """Make the current contents available to ``spark.sql`` under the tables' names."""
         for name, table in self.tables().items():
             table.read().createOrReplaceTempView(name)
+
+    def _clear(self, names: Iterable[str]) -> None:
+        tables = self.tables()
+        for name in names:
+            tables[name].clear()

@@ -9,7 +9,7 @@ from starloom.jobs.store import quarantine
 from starloom.operators.cleansing import canonical_prices
 from starloom.operators.validation import is_incomplete, screen_rows, trim_text, use_typed
 from starloom.scaling import lookup, materialize, scratch_scope, spread, together
-from starloom.schemas import ORDER_FIELDS, ORDER_TEXT, ORDERS
+from starloom.schemas import ORDER_FIELDS, ORDER_TEXT, SEQUENCED_ORDERS
 from starloom.sources.table import Layout, Table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import Schedule, start_stream
@@ -17,7 +17,7 @@ from starloom.streaming.runner import Schedule, start_stream
 
 def accepted_lines(warehouse: Warehouse) -> Table:
     """The table that ``validate_lines`` fills."""
-    return warehouse.table("accepted_lines", {"src_seq": "bigint"} | ORDERS)
+    return warehouse.table("accepted_lines", SEQUENCED_ORDERS)
 
 
 def validate_lines(warehouse: Warehouse, lines: DataFrame, schedule: Schedule) -> StreamingQuery:

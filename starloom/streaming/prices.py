@@ -67,29 +67,34 @@ def current_prices(warehouse: Warehouse) -> Totals:
         "edit_count": "bigint",
         "requested_at": "timestamp_ntz",
     }
-    return warehouse.totals("current_prices", schema, _LATEST_EDIT | {"edit_count": "sum(edit_count)"})
+    merge = _LATEST_EDIT | {"edit_count": "sum(edit_count)"}
+    return warehouse.totals("current_prices", schema, merge)
 
 
 def open_price_list(warehouse: Warehouse, products: DataFrame) -> None:
     """Start the current prices from the active versions, unless they are started already."""
     table = current_prices(warehouse)
-    if not table.writes():
+    if table.is_blank():
         unedited = ("NULL AS last_edit_id", "0 AS edit_count", "NULL AS requested_at")
         table.replace(price_list(products).selectExpr("*", *unedited))
 
 
-def track_price_changes(warehouse: Warehouse, edits: DataFrame, schedule: Schedule) -> StreamingQuery:
+def track_price_changes(
+    warehouse: Warehouse, edits: DataFrame, schedule: Schedule
+) -> StreamingQuery:
     """Apply price changes to the open price list. An older edit never overwrites a newer one."""
     table = current_prices(warehouse)
+    latest_edit = [F.expr(sql).alias(name) for name, sql in _LATEST_EDIT.items()]
 
     def handle(batch: DataFrame, tag: str) -> None:
+        # The names never change, so the table's first write has them all.
         listed = table.read_writes(table.writes()[:1]).select("name_key", "product_id")
         changes = judge_changes(batch, listed)
         latest = (
             changes.where("reason IS NULL")
             .withColumnRenamed("edit_id", "last_edit_id")
             .groupBy("name_key", "product_id")
-            .agg(*(F.expr(f"{sql} AS {name}") for name, sql in _LATEST_EDIT.items()), row_count("edit_count"))
+            .agg(*latest_edit, row_count("edit_count"))
         )
         together(
             warehouse.spark,
