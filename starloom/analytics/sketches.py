@@ -16,10 +16,13 @@ HLL_LOG_REGISTERS = 14
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most the group's size divided by this.
-QUANTILE_ACCURACY = 5000
+QUANTILE_ACCURACY = 2000
 # Amounts below this survive the sketch's conversion to floating point to the cent.
 EXACT_AS_DOUBLE = 10**13
 
+# A floor for clusters that are still scaling up when the plan is made.
+MIN_SUMMARIES = 1000
+
 
 def distinct_addresses(facts: DataFrame, time: Hierarchy) -> DataFrame:
     """About how many addresses bought each product, and any, in each period above a day.
@@ -74,8 +77,11 @@ def frequent_values(rows: DataFrame, fields: Sequence[str], share: float = 0.002
     counts only those, so the result is exact although rare values are never shuffled.
     """
     keyed = rows.select(*(match_key(field).alias(field) for field in fields))
+    # One summary per core, not per input split, reaches the task that merges them. The merged one
+    # holds at most 2 / share values per field, which bounds the broadcast.
     candidates = (
-        keyed.freqItems(list(fields), share / 2)
+        keyed.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, MIN_SUMMARIES))
+        .freqItems(list(fields), share / 2)
         .toDF(*fields)
         .unpivot([], list(fields), "field_name", "field_values")
         .select("field_name", F.explode("field_values").alias("field_value"))

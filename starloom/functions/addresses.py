@@ -3,19 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.text import match_key, matches
+from starloom.functions.text import match_key, matches, piece
 
 # What the state and the zip code must look like for an address to get a location id.
 STATE_TEXT = "[A-Za-z]+"
 ZIP_TEXT = "[0-9]+"
 
 
-def piece(text: str, separator: str, number: int) -> str:
-    """SQL for ``split_part`` that cuts out just the one piece, which is about twice as fast."""
-    padded = f"{text} || '{separator * (number - 1)}'"
-    return f"substring_index(substring_index({padded}, '{separator}', {number}), '{separator}', -1)"
-
-
 def address_columns(address: str) -> dict[str, Column]:
     """Street, city, state and zip code by position. A missing part is the empty string."""
     street, city, region = (piece(f"trim({address})", ",", number) for number in (1, 2, 3))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.text import ColumnOrName, matches
+from starloom.functions.text import ColumnOrName, matches, piece
 
 # The text that each typed order field accepts, once outer spaces are trimmed.
 ORDER_ID_TEXT = r"[+-]?[0-9]{1,18}"
@@ -53,7 +53,7 @@ def to_moment(text: ColumnOrName, pivot: int = CENTURY_PIVOT) -> Column:
 
 def canonical_price(name: str) -> Column:
     """A plain price of any length with two decimals (``0600`` gives ``600.00``), else the text."""
-    whole = F.ltrim(F.substring_index(name, ".", 1), F.lit("0"))
-    cents = F.rpad(F.split_part(F.col(name), F.lit("."), F.lit(2)), 2, "0")
+    whole = F.expr(f"trim(LEADING '0' FROM {piece(name, '.', 1)})")
+    cents = F.expr(f"rpad({piece(name, '.', 2)}, 2, '0')")
     rewritten = F.concat_ws(".", F.when(whole == "", "0").otherwise(whole), cents)
     return F.when(matches(name, PLAIN_PRICE), rewritten).otherwise(F.col(name))

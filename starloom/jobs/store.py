@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from starloom.operators.cube import sales_cube
 from starloom.operators.facts import one_per_sale, unstored_facts
 from starloom.operators.keyed import missing_rows
-from starloom.operators.locations import location_dimension, new_locations
+from starloom.operators.locations import highest_id_numbers, location_dimension, new_locations
 from starloom.operators.normalize import unplaceable_orders
 from starloom.operators.periods import time_dimension
 from starloom.operators.products import merge_product_versions, product_dimension
+from starloom.scaling import together
 from starloom.schemas import QUARANTINE
 from starloom.sources.warehouse import Warehouse
 
@@ -26,10 +27,15 @@ def merge_products(
 
 def merge_locations(warehouse: Warehouse, normalized: DataFrame, tag: str = "") -> DataFrame:
     """Store the location members that the orders need and the warehouse lacks; return them."""
-    members = location_dimension(normalized)
-    if not (warehouse.locations.is_blank() and warehouse.facts.is_blank()):
-        members = new_locations(members, warehouse.locations.read(), warehouse.facts.read())
-    return warehouse.locations.append(members, tag)
+    table = warehouse.locations
+    if table.is_blank() and warehouse.facts.is_blank():
+        return table.append(location_dimension(normalized), tag)
+    members, _ = together(
+        warehouse.spark,
+        lambda: location_dimension(normalized),
+        lambda: warehouse.ids_in_facts.catch_up(warehouse.facts, highest_id_numbers),
+    )
+    return table.append(new_locations(members, table.read(), warehouse.ids_in_facts.read()), tag)
 
 
 def merge_periods(warehouse: Warehouse, orders: DataFrame, tag: str = "") -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.addresses import address_key, is_placeable
 from starloom.functions.text import match_key
-from starloom.scaling import lookup, materialize, settle, walk_groups
+from starloom.scaling import lookup, materialize, settle, together, walk_groups
 from starloom.schemas import ADDRESS_PARTS, LOCATIONS
 
 STREET, CITY, ZIP, STATE = range(4)
@@ -69,26 +69,31 @@ def location_dimension(normalized: DataFrame) -> DataFrame:
 
 
 def new_locations(
-    members: DataFrame, stored: DataFrame, facts: DataFrame | None = None
+    members: DataFrame, stored: DataFrame, reserved: DataFrame | None = None
 ) -> DataFrame:
     """The ``members`` of a batch's own hierarchy that are not ``stored``, with their final ids.
 
-    New cities and streets are numbered above every number that the stored members, their parent
-    links or the ``facts`` use, so they never inherit the children or sales of a lost member.
+    New cities and streets are numbered above every number in the stored ids and parent links, and
+    above the ``reserved`` ones (``highest_id_numbers`` of the facts). So they never inherit the
+    children or the sales of a lost member.
     """
-    matched = materialize(_with_stored_ids(members, stored))
-    used = stored.selectExpr("explode(array(location_id, parent_id)) AS location_id")
-    if facts is not None:
-        used = used.unionByName(facts.select("location_id"))
-    highest = _highest_numbers(used, matched)
+    used = highest_id_numbers(stored.selectExpr("stack(2, location_id, parent_id) AS location_id"))
+    if reserved is not None:
+        used = used.unionByName(reserved)
+    matched, (last_city, last_street) = together(
+        members.sparkSession,
+        lambda: materialize(_with_stored_ids(members, stored)),
+        lambda: used.selectExpr("max(city_no)", "max(street_no)").first(),
+    )
 
     # A zip found under another id may share it with a second zip of the batch, so its cities are
     # numbered apart.
-    city_base = highest.city + F.expr(f"if(final_parent_id = parent_id, 0, {highest.batch_city})")
+    batch_cities = matched.where(f"location_level = {CITY}").selectExpr("count(*)").scalar()
+    apart = F.when(F.expr("final_parent_id = parent_id"), 0).otherwise(batch_cities)
     fresh_ids = {
         ZIP: F.col("location_id"),
-        CITY: _child_id(CITY, city_base),
-        STREET: _child_id(STREET, F.lit(highest.street)),
+        CITY: _child_id(CITY, apart + last_city),
+        STREET: _child_id(STREET, F.lit(last_street)),
     }
     placed = matched.where(f"location_level = {STATE}").selectExpr(
         "*", "string(NULL) AS final_parent_id", "coalesce(stored_id, location_id) AS final_id"
@@ -104,6 +109,14 @@ def new_locations(
     )
 
 
+def highest_id_numbers(rows: DataFrame) -> DataFrame:
+    """One row with the highest ``city_no`` and ``street_no`` in any ``location_id``, or 0."""
+    return rows.agg(
+        F.zeroifnull(F.max(_number_in_id(CITY))).alias("city_no"),
+        F.zeroifnull(F.max(_number_in_id(STREET))).alias("street_no"),
+    )
+
+
 def street_ids(locations: DataFrame) -> DataFrame:
     """The ``location_id`` of each ``address_key``; the smallest if several streets have it."""
     streets = locations.where(f"location_level = {STREET}")
@@ -138,11 +151,3 @@ def _number_in_id(level: int) -> Column:
 def _child_id(level: int, base: Column) -> Column:
     number = (base + _number_in_id(level)).cast("string")
     return F.concat("final_parent_id", F.lit(ID_LETTERS[level]), number)
-
-
-def _highest_numbers(used: DataFrame, members: DataFrame):
-    """The highest ``city`` and ``street`` numbers in use, and the batch's own ``batch_city``."""
-    in_use = used.select(_number_in_id(CITY).alias("city"), _number_in_id(STREET).alias("street"))
-    own = members.where(f"location_level = {CITY}").select(_number_in_id(CITY).alias("batch_city"))
-    numbers = in_use.unionByName(own, allowMissingColumns=True)
-    return numbers.selectExpr(*(f"coalesce(max({n}), 0) AS {n}" for n in numbers.columns)).first()

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.addresses import address_columns, is_placeable, piece
+from starloom.functions.addresses import address_columns, is_placeable
 from starloom.functions.calendar import calendar_columns
+from starloom.functions.text import piece
 from starloom.operators.validation import trim_text
 from starloom.schemas import NORMALIZED
 

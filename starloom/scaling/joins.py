@@ -15,7 +15,7 @@ HOT_KEYS = 100
 # A key is hot if it fills this part of an average partition, and is cut into pieces of this size.
 # Pieces land in partitions by hash, so they must be small for the load to even out.
 HOT_SIZE = 1 / 4
-PIECE_SIZE = 1 / 16
+PIECE_SIZE = 1 / 64
 
 
 def lookup(
@@ -47,7 +47,8 @@ def lookup(
     salts = _salts_per_key(rows if keys_from is None else keys_from, on)
     if salts is None:
         return _join(rows, table, on, how, nulls_match, conditions)
-    rows = rows.withColumn("_salt", F.expr(f"int({_repeatable_counter(rows)} % {salts})"))
+    # Hashed, so that a key that recurs at a fixed stride still reaches all its pieces.
+    rows = rows.withColumn("_salt", F.expr(f"pmod(hash({_repeatable_counter(rows)}), {salts})"))
     table = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return _join(rows, table, [*on, "_salt"], how, nulls_match, conditions).drop("_salt")
 

@@ -37,6 +37,11 @@ class Warehouse:
         self.periods = self.table("periods", schemas.PERIODS)
         self.facts = self.table("facts", schemas.FACTS, FACT_LAYOUT)
         self.cube = self.totals("cube", schemas.CUBE, {"total_sales_sum": "sum(total_sales_sum)"})
+        self.ids_in_facts = self.totals(
+            "ids_in_facts",
+            {"city_no": "bigint", "street_no": "bigint"},
+            {"city_no": "max(city_no)", "street_no": "max(street_no)"},
+        )
 
         self.batch_files = self.table("batch_files", schemas.LOADED_FILES)
         self.landing = self.table("landing", schemas.LANDING)
@@ -76,7 +81,8 @@ class Warehouse:
 
     def reset(self) -> None:
         """Empty the star schema and all that holds its keys, and forget which files were loaded."""
-        self._clear(("loaded_files", "sliced_cube", "cube", "batch_facts", *reversed(STAR_TABLES)))
+        derived = ("loaded_files", "sliced_cube", "cube", "ids_in_facts", "batch_facts")
+        self._clear((*derived, *reversed(STAR_TABLES)))
 
     def restore(self, **contents: DataFrame) -> None:
         """Fill tables, given by name, with existing rows, as when moving a warehouse here."""

@@ -7,7 +7,7 @@ import pytest
 from starloom import schemas
 from starloom.jobs import store
 from starloom.operators.facts import build_fact
-from starloom.operators.locations import location_dimension, new_locations
+from starloom.operators.locations import highest_id_numbers, location_dimension, new_locations
 from starloom.operators.normalize import normalize_orders
 from starloom.operators.products import merge_product_versions, product_dimension
 from starloom.plans import dimensions
@@ -72,7 +72,7 @@ def test_merging_into_an_empty_hierarchy_keeps_the_batch_ids(spark):
 def test_new_members_never_take_an_id_that_orphans_or_facts_point_to(spark):
     stored = frame(spark, schemas.LOCATIONS, [("TX1C3S1", "5 Lost St, Gone, TX 1", 0, "TX1C3")])
     facts = frame(spark, schemas.FACTS, [(1, "PID_0001", "TX1C4S8", "D202301020501", 1, "1")])
-    added = new_locations(members_at(spark, "1 A St, A, TX 1"), stored, facts)
+    added = new_locations(members_at(spark, "1 A St, A, TX 1"), stored, highest_id_numbers(facts))
     assert texts_of(added, "location_id") == [("TX",), ("TX1",), ("TX1C5",), ("TX1C5S9",)]
 
 
