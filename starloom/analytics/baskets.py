@@ -8,6 +8,7 @@ from starloom.functions.text import match_key
 from starloom.operators.keyed import repeated_keys
 from starloom.operators.validation import valid_orders
 from starloom.scaling import lookup, materialize, settle, spread
+from starloom.schemas import ORDER_FIELDS
 
 ORDER_IDENTITY = ["order_id", "order_date", "address_key"]
 TILE_SIDE = 256
@@ -23,7 +24,7 @@ def products_bought_together(landing: DataFrame, tile_side: int = TILE_SIDE) ->
     into tiles of about ``tile_side`` products a side, which different tasks count.
     """
     items = materialize(
-        valid_orders(spread(landing))
+        valid_orders(spread(landing.select(*ORDER_FIELDS)))
         .select(
             "order_id",
             "order_date",

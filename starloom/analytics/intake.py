@@ -106,7 +106,7 @@ def rekey_clashes(landing: DataFrame) -> DataFrame:
 def late_rows_by_upload(landing: DataFrame) -> DataFrame:
     """The order months in each upload, and whether an earlier upload had delivered that month."""
     return (
-        validation.valid_orders(spread(landing))
+        validation.valid_orders(spread(landing.select("upload_no", *ORDER_FIELDS)))
         .groupBy("upload_no", month_start("order_date").alias("order_month"))
         .agg(row_count("order_lines"), billed_total())
         .withColumn("first_upload_no", F.min("upload_no").over(Window.partitionBy("order_month")))

@@ -107,6 +107,7 @@ def superseded(warehouse: Warehouse, _: Arguments) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="starloom", description="Run a sales warehouse on Spark.")
+    parser.add_argument("--master", help="such as 'local[8]'; leave it out under spark-submit")
     parser.add_argument("--rows", type=int, default=50, help="how many result rows to show")
     parser.add_argument("warehouse", help="the warehouse's folder")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -155,7 +156,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
     try:
-        result = args.run(Warehouse(build_session(), args.warehouse), args)
+        result = args.run(Warehouse(build_session(args.master), args.warehouse), args)
     except (ValueError, AnalysisException) as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.locations import STATE
@@ -132,9 +132,8 @@ class Hierarchy:
                     "coalesce(array_union(chain, rest), chain) AS chain",
                     "if(arrays_overlap(chain.id, rest.id), NULL, after_id) AS next_id",
                 )
-            progress = Observation()
-            chains = materialize(chains.observe(progress, F.count("next_id").alias("unfinished")))
-            if not progress.get.get("unfinished"):
+            chains = materialize(chains)
+            if chains.where("next_id IS NOT NULL").isEmpty():
                 return chains.selectExpr("start_id AS parent_id", "chain")
 
 

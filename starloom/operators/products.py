@@ -7,7 +7,16 @@ from starloom.functions.keys import PRODUCT_PREFIX, VERSION_PREFIX, format_key,
 from starloom.functions.measures import row_count
 from starloom.functions.text import match_key
 from starloom.operators.keyed import first_per_key
-from starloom.scaling import asof_join, lookup, materialize, running_totals, settle, walk_groups
+from starloom.scaling import (
+    asof_join,
+    is_small,
+    lookup,
+    materialize,
+    running_totals,
+    settle,
+    together,
+    walk_groups,
+)
 from starloom.schemas import PRODUCTS
 
 TIMELINE = ("last_update_date", "price_each")
@@ -60,18 +69,24 @@ def merge_product_versions(
     Stored keys stay and new ones continue after them. A version is placed by its date, however
     late it arrives, and is dropped if the one before it has the same price.
     """
+    candidates, (last_version, last_product) = together(
+        stored.sparkSession, lambda: _candidates(orders, every_change), lambda: highest_keys(stored)
+    )
     known = products_by_name(stored).selectExpr(
         "name_key", "product_id", "product_name AS stored_name"
     )
-    candidates = lookup(_candidates(orders, every_change), known, ["name_key"], "left").selectExpr(
-        "product_id",
-        "if(product_id IS NULL, name_key, NULL) AS new_name",
-        "coalesce(stored_name, product_name) AS product_name",
-        *TIMELINE,
-        "true AS is_candidate",
+    candidates = settle(
+        lookup(candidates, known, ["name_key"], "left").selectExpr(
+            "product_id",
+            "if(product_id IS NULL, name_key, NULL) AS new_name",
+            "coalesce(stored_name, product_name) AS product_name",
+            *TIMELINE,
+            "true AS is_candidate",
+        )
     )
-    candidates = settle(candidates)
-    history = lookup(stored, candidates.select("product_id").distinct(), ["product_id"], "semi")
+    history = stored
+    if not is_small(stored):
+        history = lookup(stored, candidates.select("product_id").distinct(), ["product_id"], "semi")
     timeline = candidates.unionByName(
         history.selectExpr("product_id", *TIMELINE, "false AS is_candidate", "product_key"),
         allowMissingColumns=True,
@@ -89,7 +104,6 @@ def merge_product_versions(
         *TIMELINE,
         "product_id IS NULL AND before IS NULL AS opens_product",
     )
-    last_version, last_product = highest_keys(stored)
     added = _with_keys(accepted, last_version, last_product).withColumn("active_status", F.lit("N"))
     return _activate_latest(stored.unionByName(added.select(*PRODUCTS)), last_version)
 

@@ -116,7 +116,9 @@ def screen_rows(rows: DataFrame) -> DataFrame:
 
 def valid_orders(rows: DataFrame) -> DataFrame:
     """The rows that screening accepts, typed."""
-    return use_typed(screen_rows(rows).where("reason IS NULL")).drop("reason")
+    # A filter would be pushed below the casts, and every value would then be parsed twice.
+    accepted = f"inline(CASE WHEN reason IS NULL THEN array(struct({', '.join(rows.columns)})) END)"
+    return use_typed(screen_rows(rows)).selectExpr(accepted)
 
 
 def find_faults(records: DataFrame) -> DataFrame:

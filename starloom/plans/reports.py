@@ -86,9 +86,10 @@ def approx_line_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def forecast_state_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each state's last three months from the earlier ones, and log the errors."""
+    """Forecast each state's last three months from the earlier ones, and report the errors."""
     backtest = forecast.backtest_state_units(*stored_star(spark, data_dir))
-    log.info("forecast errors: %s", forecast.forecast_errors(backtest).first().asDict())
+    errors = publish(forecast.forecast_errors(backtest), "forecast_errors")
+    log.info("forecast errors: %s", errors.first().asDict())
     return backtest
 
 

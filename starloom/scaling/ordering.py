@@ -22,8 +22,8 @@ _ROW_BITS = 33
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Add each row's position in the whole table, from 1 and without gaps."""
     runs = _sorted_runs(rows, order_by)
-    sizes = dict(runs.groupBy("_run").count().collect())
-    position = f"{_total_before_run(sizes)} + _row - shiftleft(_run, {_ROW_BITS}) + 1"
+    before = _totals_before_run(runs, {name: F.lit(1)})[name]
+    position = f"{before} + _row - shiftleft(_run, {_ROW_BITS}) + 1"
     return runs.selectExpr(*rows.columns, f"{position} AS {name}")
 
 
@@ -35,13 +35,8 @@ def running_totals(rows: DataFrame, order_by: Sequence[str], **amounts: Column)
         .withColumn("_run", F.spark_partition_id())
         .withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
     )
-    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    per_run = runs.groupBy("_run").agg(*sums).collect()
-    totals = [
-        f"{_total_before_run({run['_run']: run[name] for run in per_run})} + {name} AS {name}"
-        for name in amounts
-    ]
-    return runs.selectExpr(*rows.columns, *totals)
+    before = _totals_before_run(runs, amounts)
+    return runs.selectExpr(*rows.columns, *(f"{before[n]} + {n} AS {n}" for n in amounts))
 
 
 def walk_groups(
@@ -83,10 +78,19 @@ def _sorted_runs(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return materialize(numbered).withColumn("_run", F.shiftright("_row", _ROW_BITS))
 
 
-def _total_before_run(per_run: Mapping[int, int]) -> str:
-    """SQL for the total of all runs before a row's own, given one total per non-empty run."""
-    earlier = (per_run.get(run, 0) for run in range(max(per_run, default=0)))
-    return f"array({', '.join(f'{total}L' for total in accumulate(earlier, initial=0))})[_run]"
+def _totals_before_run(runs: DataFrame, amounts: Mapping[str, Column]) -> dict[str, str]:
+    """For each amount, SQL for its total over all the runs before a row's own."""
+    if len(runs.inputFiles()) <= 1:
+        return dict.fromkeys(amounts, "0L")
+    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    per_run = {row["_run"]: row for row in runs.groupBy("_run").agg(*sums).collect()}
+    earlier = [per_run.get(run) for run in range(max(per_run, default=0))]
+
+    def by_run(name: str) -> str:
+        totals = accumulate((row[name] if row else 0 for row in earlier), initial=0)
+        return f"array({', '.join(f'{total}L' for total in totals)})[_run]"
+
+    return {name: by_run(name) for name in amounts}
 
 
 def _neighbours(

@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit the library."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -12,13 +14,26 @@ DEFAULTS = {
     # Recording the Python call site of every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+
+# In local mode one JVM does all the work, so it needs memory and a collector built for throughput.
+LOCAL_DEFAULTS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+    "spark.driver.memory": "4g",
+}
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. No result depends on these settings; any session will do."""
-    builder = SparkSession.builder.appName("starloom").config(map=DEFAULTS | (settings or {}))
-    spark = (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("starloom").config(map=DEFAULTS)
+    if master:
+        builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_DEFAULTS)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
     context = spark.sparkContext
     if context.master.startswith("local") and not spark.conf.get(_SHUFFLE_PARTITIONS, None):
         spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)

@@ -49,6 +49,7 @@ class Table:
         self, spark: SparkSession, folder: str, schema: Schema, layout: Layout | None = None
     ):
         self.spark, self.folder, self.schema, self.layout = spark, folder, schema, layout
+        self._last_scan: tuple[list[Write], DataFrame] | None = None
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -131,6 +132,13 @@ class Table:
         return Write(number, kind, tag, path)
 
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
+        """Complete writes never change, so their files need not be listed again for each read."""
+        scan = self._last_scan
+        if scan is None or scan[0] != list(writes):
+            scan = self._last_scan = list(writes), self._open(writes)
+        return scan[1]
+
+    def _open(self, writes: Sequence[Write]) -> DataFrame:
         columns = self.schema | {"write": "string"}
         if self.layout and self.layout.derive:
             columns[self.layout.column] = "int"

@@ -13,8 +13,6 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
-# Short jobs finish before the optimizing compiler would pay off.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -26,8 +24,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
-            "spark.driver.memory": "4g",
             # A zone with daylight saving, to catch any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
