@@ -157,7 +157,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("starloom").setLevel(logging.INFO)
     try:
         result = args.run(Warehouse(build_session(args.master), args.warehouse), args)
-    except (ValueError, AnalysisException) as refusal:
+    except (ValueError, FileNotFoundError, AnalysisException) as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1
     if result is not None:

@@ -1,5 +1,7 @@
 """Folder operations through Hadoop, so that they work on every file system Spark can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path, which must exist, is a file."""
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
+def escape(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern."""
     system, location = resolve(spark, pattern)

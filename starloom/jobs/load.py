@@ -27,7 +27,7 @@ from starloom.operators.validation import find_faults, route_rows, trim_text, us
 from starloom.scaling import lookup, materialize, scratch_scope, spread, together
 from starloom.schemas import ORDER_FIELDS
 from starloom.sources.csv_files import read_order_files
-from starloom.sources.inbox import list_files
+from starloom.sources.inbox import distinct_paths, list_files
 from starloom.sources.table import Write
 from starloom.sources.warehouse import Warehouse
 
@@ -70,6 +70,7 @@ def load_csv_files(
     spark: SparkSession, paths: Sequence[str], folder: str, options: LoadOptions = DEFAULT_OPTIONS
 ) -> LoadReport:
     """Load CSV files, or folders of them, as one batch into the warehouse in ``folder``."""
+    paths = distinct_paths(spark, paths)
     return load_listed_files(Warehouse(spark, folder), list_files(spark, paths), paths, options)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.scaling.sizing import is_small
+from starloom.scaling.sizing import is_plain_scan, is_small
 
 # Hot keys are found in a sample. Any key beyond the commonest hundred holds under 1% of the rows.
 SAMPLE_FRACTION = 0.01
@@ -47,8 +47,10 @@ def lookup(
     salts = _salts_per_key(rows if keys_from is None else keys_from, on)
     if salts is None:
         return _join(rows, table, on, how, nulls_match, conditions)
-    # Hashed, so that a key that recurs at a fixed stride still reaches all its pieces.
-    rows = rows.withColumn("_salt", F.expr(f"pmod(hash({_repeatable_counter(rows)}), {salts})"))
+    # The salt must split identical rows, yet be the same when a lost task runs again. A row's place
+    # in its task is that repeatable straight after a scan; after a shuffle only its partition is.
+    place = "monotonically_increasing_id()" if is_plain_scan(rows) else "spark_partition_id()"
+    rows = rows.withColumn("_salt", F.expr(f"pmod(hash({place}), {salts})"))
     table = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return _join(rows, table, [*on, "_salt"], how, nulls_match, conditions).drop("_salt")
 
@@ -89,16 +91,3 @@ def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> str | None:
         return None
     by_hash = ", ".join(f"{value}, {number}" for value, number in pieces.items())
     return f"if({key_hash} IN ({', '.join(pieces)}), map({by_hash})[{key_hash}], 1)"
-
-
-def _repeatable_counter(rows: DataFrame) -> str:
-    """SQL for a number that tells even identical rows apart, and is the same if a task reruns.
-
-    A random salt would lose or double rows when an executor is lost. A row's place in its task is
-    repeatable straight after a scan; after a shuffle only its partition is.
-    """
-    step = rows._jdf.queryExecution().analyzed()
-    while step.nodeName() in ("Project", "Filter", "Generate"):
-        step = step.child()
-    is_scan = step.nodeName() in ("LogicalRelation", "Range")
-    return "monotonically_increasing_id()" if is_scan else "spark_partition_id()"

@@ -43,13 +43,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back as a table.
 
     This cuts the lineage, lets later steps read only the columns they need, and gives the
-    planner the true size instead of an estimate.
+    planner the true size instead of an estimate. The table lasts until its ``scratch_scope`` ends,
+    or without one until the application does.
     """
     spark = rows.sparkSession
     scope = _scope.get()
     path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "step")
     # Without dictionaries the write is faster and the file size says more about size in memory.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    if not scope:
+        system, own_table = filesystem.resolve(spark, path)
+        system.deleteOnExit(own_table)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,4 +1,4 @@
-"""Size checks that choose between the cheap plan for small input and the safe one for large."""
+"""Checks that choose between the cheap plan for small input and the safe one for large."""
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +18,14 @@ def is_small(rows: DataFrame) -> bool:
     return read <= limit or int(execution.optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows come from one table without a shuffle, so that their order is repeatable."""
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter", "Generate"):
+        step = step.child()
+    return step.nodeName() in ("LogicalRelation", "Range")
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Materialize rows that come from large input; small input is cheaper to read again.
 
