@@ -9,8 +9,9 @@ from starloom.functions.measures import billed_total, money_sum, row_count, unit
 from starloom.functions.text import match_key
 from starloom.operators.catalog import correct_prices
 from starloom.operators.periods import MONTH
-from starloom.operators.products import asof_price, first_seen_prices, price_changes
-from starloom.scaling import asof_join, lookup, settle, walk_groups
+from starloom.operators.prices import asof_price
+from starloom.operators.products import first_seen_prices, price_changes
+from starloom.scaling import History, lookup, settle, walk_groups
 from starloom.schemas import MONEY_SUM
 
 # A fitted coefficient smaller than this is rounding noise.
@@ -99,19 +100,14 @@ def price_variance(orders: DataFrame, products: DataFrame) -> DataFrame:
 def version_misvaluation(orders: DataFrame) -> DataFrame:
     """How far each first-sighting version misvalues the sales that it governs."""
     versions = settle(first_seen_prices(orders))
-    valued = asof_join(
-        orders.select(
-            match_key("product").alias("name_key"),
-            "order_date",
-            "quantity_ordered",
-            F.col("price_each").alias("billed_price"),
-        ),
-        versions.drop("order_lines"),
-        "name_key",
-        at="order_date",
-        since="first_seen",
-        tiebreak="price_each",
+    lines = orders.select(
+        match_key("product").alias("name_key"),
+        "order_date",
+        "quantity_ordered",
+        F.col("price_each").alias("billed_price"),
     )
+    history = History(versions.drop("order_lines"), "name_key", "first_seen", tiebreak="price_each")
+    valued = history.join(lines, at="order_date")
     governed = valued.groupBy("name_key", "price_each").agg(
         row_count("valued"),
         F.expr("count_if(billed_price != price_each) AS misvalued"),

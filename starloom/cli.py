@@ -22,6 +22,12 @@ from starloom.streaming.runner import Schedule
 
 Arguments = argparse.Namespace
 
+LOAD_FLAGS = {
+    "strict": "refuse a batch that has any faulty record",
+    "every_price_change": "also make a version when a price returns to an earlier value",
+    "repair_addresses": "replace a garbled address by the stored street, if just one fits it",
+}
+
 
 def load_files(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Load CSV files, or folders of them, as one batch."""
@@ -98,6 +104,12 @@ def reset(warehouse: Warehouse, _: Arguments) -> None:
     warehouse.reset()
 
 
+def compact(warehouse: Warehouse, _: Arguments) -> None:
+    """Rewrite the many small files that frequent loads leave behind."""
+    for table in warehouse.tables().values():
+        table.compact()
+
+
 def superseded(warehouse: Warehouse, _: Arguments) -> None:
     """Print the folders that no table reads any more."""
     for folder in warehouse.superseded():
@@ -122,10 +134,8 @@ def build_parser() -> argparse.ArgumentParser:
     loads[1].add_argument("inbox")
     loads[1].add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     for sub in loads:
-        sub.add_argument("--strict", action="store_true", help="refuse a batch with any fault")
-        sub.add_argument(
-            "--every-price-change", action="store_true", help="version a price that returns, too"
-        )
+        for option, meaning in LOAD_FLAGS.items():
+            sub.add_argument(f"--{option.replace('_', '-')}", action="store_true", help=meaning)
 
     sub = command("slice", slice_cube)
     for option in ("--time", "--location", "--product"):
@@ -145,7 +155,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("price", type=_price)
 
     command("sql", sql).add_argument("query")
-    for run in (audit, check, export, reset, superseded):
+    for run in (audit, check, export, reset, compact, superseded):
         command(run.__name__, run)
     return parser
 
@@ -166,7 +176,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _options(args: Arguments) -> load.LoadOptions:
-    return load.LoadOptions(strict=args.strict, every_price_change=args.every_price_change)
+    return load.LoadOptions(**{option: getattr(args, option) for option in LOAD_FLAGS})
 
 
 def _price(text: str) -> Decimal:

@@ -18,6 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.analytics.matching import repair_addresses, with_repaired_addresses
 from starloom.jobs import store
 from starloom.operators.cleansing import cleaned_lines, distinct_lines, rejected_lines
 from starloom.operators.facts import build_fact
@@ -47,11 +48,13 @@ class LoadOptions:
             batch. A named load keeps the quarantine of earlier loads.
         strict: Refuse the whole batch if any record is faulty.
         every_price_change: Also make a version when a price returns to an earlier value.
+        repair_addresses: Replace a garbled address by the stored street, if just one fits it.
     """
 
     name: str = ""
     strict: bool = False
     every_price_change: bool = False
+    repair_addresses: bool = False
 
 
 DEFAULT_OPTIONS = LoadOptions()
@@ -81,15 +84,13 @@ def load_listed_files(
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> LoadReport:
     """Load the listed ``files``, found under ``paths``, unless name and size were seen before."""
-    warehouse.create()
     with scratch_scope(warehouse.spark):
         accepted = sequence_files(unseen_files(files, warehouse.loaded_files.read()))
-        file_count = accepted.count()
-        if not file_count:
+        if accepted.isEmpty():
             log.info("no new files")
             nothing = (table.read_writes([]) for table in (warehouse.batch_files, warehouse.facts))
             return LoadReport(*nothing, warehouse.cube.has_rows())
-        _clear_previous_batch(warehouse, options)
+        begin_load(warehouse, options)
         loaded, landing = together(
             warehouse.spark,
             lambda: warehouse.batch_files.replace(accepted),
@@ -97,7 +98,7 @@ def load_listed_files(
         )
     appended = _load_records(warehouse, landing, options)
     report = LoadReport(loaded, appended, warehouse.cube.has_rows())
-    log.info("%d new files loaded; cube has rows: %s", file_count, report.cube_has_rows)
+    log.info("%d new files loaded; cube has rows: %s", loaded.count(), report.cube_has_rows)
     return report
 
 
@@ -105,8 +106,7 @@ def load_landing(
     warehouse: Warehouse, landing: DataFrame, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Load rows of order text, ordered by a unique ``src_seq``; return the facts appended."""
-    warehouse.create()
-    _clear_previous_batch(warehouse, options)
+    begin_load(warehouse, options)
     return _load_records(warehouse, landing.withColumn("is_malformed", F.lit(False)), options)
 
 
@@ -119,6 +119,14 @@ def load_cleaned(warehouse: Warehouse, options: LoadOptions = DEFAULT_OPTIONS) -
     return appended
 
 
+def begin_load(warehouse: Warehouse, options: LoadOptions = DEFAULT_OPTIONS) -> None:
+    """Create missing tables and clear the previous batch. The steps below all come after this."""
+    warehouse.create()
+    warehouse.clear_batch()
+    if not options.name:
+        warehouse.quarantine.clear()
+
+
 def land_files(
     warehouse: Warehouse,
     files: DataFrame,
@@ -126,7 +134,10 @@ def land_files(
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Read sequenced files into the landing table and quarantine their malformed records."""
-    records = lookup(read_order_files(warehouse.spark, paths), files, ["path"])
+    # A folder that is loaded again and again holds mostly old files, which need not be opened.
+    (oldest,) = files.agg(F.min("modified")).first()
+    found = read_order_files(warehouse.spark, paths, modified_from=oldest)
+    records = lookup(found, files, ["path"])
     sequenced = records.withColumn("src_seq", F.expr("seq_offset + record_no"))
     landing = warehouse.landing.replace(sequenced)
     malformed = landing.where("is_malformed").withColumn("reason", F.lit("malformed"))
@@ -159,6 +170,10 @@ def stage_landing(
             lambda: cleaned_lines(lines),
             lambda: store.quarantine(warehouse, rejected_lines(lines), tag),
         )
+        if options.repair_addresses:
+            valid = use_typed(lines.where("reason IS NULL"))
+            repairs = repair_addresses(valid, warehouse.locations.read())
+            cleaned = with_repaired_addresses(cleaned, repairs)
         warehouse.for_cleaning.clear()
         return warehouse.cleaned.replace(cleaned, options.name)
 
@@ -167,8 +182,7 @@ def stage_orders(
     warehouse: Warehouse, orders: DataFrame, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Begin a load with orders that are typed already, keeping their ids."""
-    warehouse.create()
-    _clear_previous_batch(warehouse, options)
+    begin_load(warehouse, options)
     unrepaired = ("NULL AS src_seq", "order_id AS source_order_id", "false AS rekeyed")
     cleaned = trim_text(spread(orders)).selectExpr(*ORDER_FIELDS, *unrepaired)
     return warehouse.cleaned.replace(cleaned, options.name)
@@ -234,12 +248,6 @@ def _batch_tag(warehouse: Warehouse) -> str:
     return f"batch{stage.number}_{stage.tag}"
 
 
-def _clear_previous_batch(warehouse: Warehouse, options: LoadOptions) -> None:
-    warehouse.clear_batch()
-    if not options.name:
-        warehouse.quarantine.clear()
-
-
 def _load_records(warehouse: Warehouse, landing: DataFrame, options: LoadOptions) -> DataFrame:
     if options.strict:
         first = find_faults(landing).where("fault IS NOT NULL").orderBy("src_seq").first()

@@ -40,7 +40,7 @@ def price_list(products: DataFrame) -> DataFrame:
     return products_by_name(active).select("name_key", "product_id", "price_each")
 
 
-def judge_changes(edits: DataFrame, listed: DataFrame) -> DataFrame:
+def screen_changes(edits: DataFrame, listed: DataFrame) -> DataFrame:
     """The price changes with their listed ``product_id``, or the ``reason`` to refuse them."""
     names = listed.select("name_key", "product_id")
     reason = """CASE WHEN product_id IS NULL THEN 'product_not_found'
@@ -55,7 +55,7 @@ def change_prices(products: DataFrame, edits: DataFrame) -> Edited:
     Each active version with the edit's name is retired and gets a successor. One that has the
     price already stays as it is, and one without a price takes it in place.
     """
-    changes = judge_changes(edits, settle(price_list(products)))
+    changes = screen_changes(edits, settle(price_list(products)))
     walked = walk_groups(
         changes.where("reason IS NULL").selectExpr("name_key", *EDIT_ORDER, "price_each AS asked"),
         ["name_key"],
@@ -166,12 +166,12 @@ def correct_prices(products: DataFrame, edits: DataFrame) -> Edited:
                      WHEN active_status IS NULL THEN 'key_not_found'
                      WHEN active_status != 'N' THEN 'version_active'
                      WHEN price_each IS NULL THEN 'price_missing' END"""
-    judged = lookup(
+    assessed = lookup(
         corrections, products.select("product_key", "active_status"), ["product_key"], "left"
     ).withColumn("reason", F.expr(reason))
     return Edited(
         versions.select(*PRODUCTS, "old_price", "applied_edit_id"),
-        judged.where("reason IS NOT NULL").select(*REJECTED_EDITS),
+        assessed.where("reason IS NOT NULL").select(*REJECTED_EDITS),
     )
 
 
@@ -202,11 +202,11 @@ def edit_outcomes(products: DataFrame, edits: DataFrame) -> DataFrame:
                       WHEN NOT found THEN 'not_found'
                       WHEN price_before = price_each THEN 'unchanged'
                       ELSE 'changed' END"""
-    judged = (
+    assessed = (
         walk_groups(effects, ["name_key"], EDIT_ORDER, previous={"last_set": "sets"})
         .withColumn("price_before", F.coalesce("last_set", "listed_price"))
         .withColumn("price_after", F.coalesce("sets", "price_before"))
         .withColumn("outcome", F.expr(outcome))
     )
     invalid = calls.where(~is_valid).withColumn("outcome", F.lit("invalid"))
-    return judged.unionByName(invalid, allowMissingColumns=True).select(*EDIT_LOG)
+    return assessed.unionByName(invalid, allowMissingColumns=True).select(*EDIT_LOG)

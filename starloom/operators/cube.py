@@ -33,10 +33,13 @@ def totals_first(cube: DataFrame) -> DataFrame:
 
 def touched_cells(cube: DataFrame, new_facts: DataFrame) -> DataFrame:
     """The cells that new facts fall into, with their sums before and after adding them."""
-    added = cube_cells(spread(new_facts)).agg(row_count("new_facts"), sales_sum())
+    added = settle(cube_cells(spread(new_facts)).agg(row_count("new_facts"), sales_sum()))
     before = cube.withColumnRenamed("total_sales_sum", "previous_sum")
+    if not is_small(before):
+        days = settle(added.select("time_id").distinct())
+        before = lookup(before, days, ["time_id"], "semi", nulls_match=True)
     after = "coalesce(previous_sum + total_sales_sum, previous_sum, total_sales_sum)"
-    return lookup(settle(added), before, CUBE_KEY, "left", nulls_match=True).selectExpr(
+    return lookup(added, before, CUBE_KEY, "left", nulls_match=True).selectExpr(
         *CUBE_KEY, "new_facts", "previous_sum", f"cast({after} AS {MONEY_SUM}) AS total_sales_sum"
     )
 

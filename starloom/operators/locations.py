@@ -125,10 +125,10 @@ def street_ids(locations: DataFrame) -> DataFrame:
     )
 
 
-def lookup_location(rows: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the street's ``location_id`` to rows with a split address."""
+def lookup_location(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """The rows whose split address is a known street, with its ``location_id``."""
     keyed = rows.withColumn("address_key", address_key())
-    return lookup(keyed, street_ids(locations), ["address_key"], how).drop("address_key")
+    return lookup(keyed, street_ids(locations), ["address_key"]).drop("address_key")
 
 
 def _with_stored_ids(members: DataFrame, stored: DataFrame) -> DataFrame:

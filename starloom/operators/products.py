@@ -8,7 +8,6 @@ from starloom.functions.measures import row_count
 from starloom.functions.text import match_key
 from starloom.operators.keyed import first_per_key
 from starloom.scaling import (
-    asof_join,
     is_small,
     lookup,
     materialize,
@@ -131,41 +130,11 @@ def products_by_name(products: DataFrame) -> DataFrame:
     return first_per_key(named.select(*columns), ["name_key"], ["key_no"], descending=True)
 
 
-def lookup_product(orders: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``product_id`` and the stored ``product_name``. Versions never multiply the rows."""
+def lookup_product(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The orders whose product is known, each once, with its id and stored name."""
     names = settle(products_by_name(products).select("name_key", "product_id", "product_name"))
     keyed = orders.withColumn("name_key", match_key("product"))
-    return lookup(keyed, names, ["name_key"], how).drop("name_key")
-
-
-def asof_price(orders: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """Value orders at the version in force when they were placed.
-
-    Adds ``product_id``, ``product_key``, ``list_price`` and ``total_sales``. The last three are
-    null for a sale before the first version. ``how="left"`` keeps unknown products.
-    """
-    versions = products.select(
-        "product_id",
-        "product_key",
-        "last_update_date",
-        F.col("price_each").alias("list_price"),
-        key_number("product_key").alias("key_no"),
-    )
-    priced = asof_join(
-        lookup_product(orders, products, how),
-        versions,
-        "product_id",
-        at="order_date",
-        since="last_update_date",
-        tiebreak="key_no",
-    )
-    return priced.selectExpr(
-        *orders.columns,
-        "product_id",
-        "product_key",
-        "list_price",
-        "quantity_ordered * list_price AS total_sales",
-    )
+    return lookup(keyed, names, ["name_key"]).drop("name_key")
 
 
 def _candidates(orders: DataFrame, every_change: bool) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judging raw order lines: what is invalid, what is clean and what needs repair."""
+"""Screening raw order lines: what is invalid, what is clean and what needs repair."""
 
 import operator
 from collections.abc import Mapping, Sequence
@@ -105,7 +105,7 @@ def cast_columns(rows: DataFrame) -> DataFrame:
 
 
 def screen_rows(rows: DataFrame) -> DataFrame:
-    """Judge each row alone: add its typed values and the ``reason`` to reject it, if any."""
+    """Assess each row alone: add its typed values and the ``reason`` to reject it, if any."""
     reason = (
         F.when(is_incomplete(), "incomplete")
         .when(is_header(), "header")

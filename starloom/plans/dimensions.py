@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.jobs import store
-from starloom.operators import locations, periods, products
+from starloom.operators import locations, periods, prices, products
 from starloom.operators.normalize import split_address
 from starloom.plans.workspace import copied_warehouse, empty_warehouse, publish
 from starloom.scaling import together
@@ -86,7 +86,7 @@ def lookup_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asof_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged orders valued at the stored version in force when each was placed."""
-    valued = products.asof_price(*read_tables(spark, data_dir, "staged_orders", "stored_products"))
+    valued = prices.asof_price(*read_tables(spark, data_dir, "staged_orders", "stored_products"))
     own = ("order_id", "product_id", "order_date", "quantity_ordered", "price_each")
     return valued.select(*own, "product_key", "list_price", "total_sales")
 

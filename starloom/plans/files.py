@@ -25,9 +25,9 @@ def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each file whether to load it or which earlier file it repeats; store the former."""
-    judged = files.dedupe_files(read_table(spark, data_dir, "inbox_files"))
-    publish(judged.where("status = 'load'").select(*FILES), "accepted_files")
-    return judged
+    assessed = files.dedupe_files(read_table(spark, data_dir, "inbox_files"))
+    publish(assessed.where("status = 'load'").select(*FILES), "accepted_files")
+    return assessed
 
 
 def strict_file_check(spark: SparkSession, data_dir: str) -> DataFrame:

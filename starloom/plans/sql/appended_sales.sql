@@ -12,4 +12,5 @@ WHERE NOT EXISTS (
     SELECT 1 FROM stored_facts f
     WHERE f.order_id IS NOT DISTINCT FROM s.order_id AND f.product_id = s.product_id
       AND f.location_id = s.location_id AND f.time_id = s.time_id
-      AND f.quantity_ordered = s.quantity_ordered AND f.total_sales IS NOT DISTINCT FROM s.total_sales)
+      AND f.quantity_ordered = s.quantity_ordered AND f.total_sales IS NOT DISTINCT
+          FROM s.total_sales)

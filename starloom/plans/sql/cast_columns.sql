@@ -5,7 +5,8 @@ WITH typed AS (
            CASE WHEN regexp_full_match(quantity_ordered, ' *[+-]?[0-9]+ *')
                 THEN try_cast(quantity_ordered AS INT) END AS quantity,
            CASE WHEN regexp_full_match(price_each, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *')
-                THEN try_cast(regexp_replace(price_each, '(\.[0-9]{3})[0-9]+', '\1') AS DECIMAL(30, 3))
+                THEN try_cast(regexp_replace(price_each, '(\.[0-9]{3})[0-9]+', '\1')
+                    AS DECIMAL(30, 3))
            END AS price,
            ordered_at
     FROM landing_rows l JOIN {parse_timestamps} USING (src_seq)

@@ -3,7 +3,8 @@ WITH files AS (
     FROM inbox_files
 ), listed AS (
     SELECT file_id,
-           [regexp_replace(line, '\r?\n$', ',') FOR line IN lines IF NOT regexp_full_match(line, '\r?\n')][2:] AS records
+           [regexp_replace(line, '\r?\n$', ',') FOR line IN lines
+               IF NOT regexp_full_match(line, '\r?\n')][2:] AS records
     FROM files
 ), cut AS (
     SELECT file_id, generate_subscripts(records, 1) AS record_no,
@@ -12,7 +13,8 @@ WITH files AS (
 ), unquoted AS (
     SELECT file_id, record_no,
            CASE WHEN len(raw) = 6
-                THEN [if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), nullif(f, '')) FOR f IN raw]
+                THEN [if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), nullif(f, ''))
+                    FOR f IN raw]
            END AS field
     FROM cut
 )

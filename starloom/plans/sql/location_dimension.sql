@@ -8,7 +8,8 @@ WITH shown AS (
 ), paths AS (
     SELECT [state_id, zip_code,
             'C' || dense_rank() OVER (PARTITION BY state_id ORDER BY city_name),
-            'S' || dense_rank() OVER (PARTITION BY state_id, city_name ORDER BY street_name)] AS steps,
+            'S' || dense_rank() OVER (PARTITION BY state_id, city_name ORDER BY street_name)]
+                AS steps,
            [state_name, printf('%s %s', state_name, zip_code),
             printf('%s, %s %s', city_name, state_name, zip_code),
             printf('%s, %s, %s %s', street_name, city_name, state_name, zip_code)] AS labels

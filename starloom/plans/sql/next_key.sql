@@ -1,2 +1,3 @@
-SELECT coalesce(max(key_no), 0) + 1 AS next_version_no, coalesce(max(id_no), 0) + 1 AS next_product_no
+SELECT coalesce(max(key_no), 0) + 1 AS next_version_no, coalesce(max(id_no), 0) + 1
+       AS next_product_no
 FROM {keyed_versions}

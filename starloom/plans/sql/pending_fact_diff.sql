@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT time_id, quantity_ordered, total_sales,
            row_number() OVER (PARTITION BY order_id, product_id, location_id, time_id
                               ORDER BY quantity_ordered DESC, total_sales DESC NULLS LAST) AS place,
@@ -14,5 +14,5 @@ SELECT time_id,
             WHEN NOT is_same THEN 'changed' ELSE 'new' END AS status,
        count(*) AS fact_rows, sum(quantity_ordered)::BIGINT AS units,
        sum(total_sales)::DECIMAL(31, 2) AS total_sales_sum
-FROM judged
+FROM assessed
 GROUP BY ALL

@@ -4,7 +4,8 @@ WITH versions AS (
     FROM {order_parts}
     GROUP BY name_key, price_each
 )
-SELECT printf('PK_%04d', row_number() OVER (ORDER BY product_name, last_update_date, price_each)) AS product_key,
+SELECT printf('PK_%04d', row_number() OVER (ORDER BY product_name, last_update_date, price_each))
+       AS product_key,
        printf('PID_%04d', dense_rank() OVER (ORDER BY product_name)) AS product_id,
        *,
        if(lead(price_each) OVER history IS NULL, 'Y', 'N') AS active_status,

@@ -1,4 +1,4 @@
-WITH above AS {time_ancestors}
+WITH above AS (SELECT * FROM {time_ancestors} WHERE is_nearest_time)
 SELECT product_id, y.time_node AS year_id,
        coalesce(sum(total_sales) FILTER (q.time_node LIKE '%01'), 0)::DECIMAL(31, 2) AS q1_sales,
        coalesce(sum(total_sales) FILTER (q.time_node LIKE '%02'), 0)::DECIMAL(31, 2) AS q2_sales,

@@ -1,2 +1,3 @@
 SELECT * FROM landing_rows
-WHERE order_id || product || quantity_ordered || price_each || order_date || purchase_address IS NULL
+WHERE (order_id || product || quantity_ordered || price_each || order_date || purchase_address)
+      IS NULL

@@ -1,7 +1,8 @@
 WITH lines AS (
     SELECT upload_no, order_id AS id_text, min(src_seq) AS src_seq, count(*) AS copies
     FROM landing_rows JOIN {canonical_prices} c USING (src_seq)
-    GROUP BY upload_no, order_id, product, quantity_ordered, c.price_each, order_date, purchase_address
+    GROUP BY upload_no, order_id, product, quantity_ordered, c.price_each, order_date,
+    purchase_address
 ), survivors AS (
     SELECT src_seq, upload_no, order_id AS source_order_id,
            copies = 1 AND count(*) OVER (PARTITION BY upload_no, id_text, copies = 1) > 1 AS rekeyed
@@ -9,7 +10,8 @@ WITH lines AS (
     WHERE reason IS NULL
 ), cleaned AS (
     SELECT *, if(rekeyed,
-                 coalesce(max(source_order_id) FILTER (NOT rekeyed) OVER (PARTITION BY upload_no), 0)
+                 coalesce(max(source_order_id) FILTER (NOT rekeyed) OVER (PARTITION BY upload_no),
+                     0)
                      + row_number() OVER (PARTITION BY upload_no, rekeyed ORDER BY src_seq),
                  source_order_id) AS order_id
     FROM survivors

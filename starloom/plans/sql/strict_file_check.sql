@@ -4,7 +4,8 @@ WITH landing_rows AS (
     SELECT file_id, record_no,
            CASE WHEN is_malformed THEN 'malformed'
                 WHEN greatest(length(order_id), length(product), length(quantity_ordered),
-                              length(price_each), length(order_date), length(purchase_address)) > 255
+                              length(price_each), length(order_date),
+                              length(purchase_address)) > 255
                 THEN 'too_long'
                 WHEN reason = 'bad_cast' THEN reason END AS fault
     FROM landing_rows JOIN {route_rows} USING (src_seq)

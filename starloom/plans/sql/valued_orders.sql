@@ -7,4 +7,5 @@ WITH named AS (
 )
 SELECT o.*, v.product_key, v.price_each AS list_price,
        (o.quantity_ordered * v.price_each::DECIMAL(21, 2))::DECIMAL(21, 2) AS total_sales
-FROM named o ASOF LEFT JOIN versions v ON o.product_id = v.product_id AND o.order_date >= v.last_update_date
+FROM named o ASOF LEFT JOIN versions v ON o.product_id = v.product_id
+    AND o.order_date >= v.last_update_date

@@ -1,6 +1,7 @@
 WITH versions AS {keyed_versions}, offenders (check_name, subject) AS (
     SELECT 'fact_product', product_id FROM stored_facts ANTI JOIN stored_products USING (product_id)
-    UNION ALL SELECT 'fact_location', location_id FROM stored_facts ANTI JOIN stored_locations USING (location_id)
+    UNION ALL SELECT 'fact_location', location_id FROM stored_facts
+        ANTI JOIN stored_locations USING (location_id)
     UNION ALL SELECT 'fact_time', time_id FROM stored_facts ANTI JOIN stored_periods USING (time_id)
     UNION ALL SELECT m.hierarchy_name || '_parent', m.parent_id
               FROM {hierarchy_members} m ANTI JOIN {hierarchy_members} p

@@ -1,6 +1,6 @@
 """Joins and windows that stay parallel when one key holds a large share of all rows."""
 
-from starloom.scaling.asof import asof_join
+from starloom.scaling.asof import History
 from starloom.scaling.concurrency import together
 from starloom.scaling.joins import lookup
 from starloom.scaling.ordering import number_rows, running_totals, walk_groups
@@ -8,7 +8,7 @@ from starloom.scaling.scratch import materialize, new_folder, scratch_scope
 from starloom.scaling.sizing import is_small, settle, spread
 
 __all__ = [
-    "asof_join",
+    "History",
     "is_small",
     "lookup",
     "materialize",

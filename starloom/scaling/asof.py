@@ -1,4 +1,4 @@
-"""An as-of join whose cost per row does not grow with the length of a history."""
+"""An as-of join whose cost per row barely grows with the length of a history."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,49 +10,52 @@ from starloom.scaling.sizing import settle
 PAGE_SIZE = 64
 
 
-def asof_join(
-    rows: DataFrame,
-    versions: DataFrame,
-    on: str,
-    *,
-    at: str,
-    since: str,
-    tiebreak: str,
-    page_size: int = PAGE_SIZE,
-) -> DataFrame:
-    """Give each row the columns of the version in force for its key, or nulls if none is.
+class History:
+    """Versions of things, prepared once for any number of as-of joins.
 
-    That is the version with the latest ``since`` at or before the row's ``at``; among versions
-    that begin together, the highest ``tiebreak`` wins.
+    A version is in force for its key (``on``) from its ``since`` until the next begins. A null
+    ``since`` means from the start of time. Of versions that begin together, the one with the
+    highest ``tiebreak`` wins.
 
     A plain range join compares a row with every version of its key. Here histories are cut into
     pages, and long ones into pages of pages, and each join narrows a row down by one level. No
     join compares a row with more than ``page_size`` others, and short histories need just one.
     """
-    periods = settle(
-        walk_groups(versions, [on], [since, tiebreak], position="_no", following={"_until": since})
-    )
-    longest = periods.agg(F.max("_no")).first()[0] or 0
-    span = 1
-    while span * page_size < longest:
-        span *= page_size
-
-    in_force = f"{at} >= {since} AND ({at} < _until OR _until IS NULL)"
-    rows = rows.withColumn("_page", F.expr("0L"))
-    while span > 1:
-        # First pages are left out, so only keys with long histories appear here.
-        pages = (
-            periods.where(f"_no > {span}")
-            .groupBy(on, F.expr(f"(_no - 1) div {span} AS _subpage"))
-            .agg(F.min(since).alias(since), F.max_by("_until", "_no").alias("_until"))
-            .withColumn("_page", F.expr(f"_subpage div {page_size}"))
-        )
-        rows = (
-            lookup(rows, settle(pages), [on, "_page"], "left", where=in_force)
-            .withColumn("_page", F.expr("coalesce(_subpage, 0)"))
-            .drop("_subpage", since, "_until")
+
+    def __init__(
+        self, versions: DataFrame, on: str, since: str, tiebreak: str, page_size: int = PAGE_SIZE
+    ):
+        self._on, self._since = on, since
+        periods = walk_groups(
+            versions, [on], [since, tiebreak], position="_no", following={"_until": since}
         )
-        span //= page_size
-    periods = periods.withColumn("_page", F.expr(f"(_no - 1) div {page_size}"))
-    matched = lookup(rows, periods, [on, "_page"], "left", where=in_force)
-    return matched.drop("_page", "_no", "_until")
+        periods = settle(periods)
+        self._periods = periods.withColumn("_page", F.expr(f"(_no - 1) div {page_size}"))
+
+        longest = periods.agg(F.max("_no")).first()[0] or 0
+        self._levels = []
+        span = page_size
+        while span < longest:
+            # First pages are left out, so only the few keys with long histories appear here.
+            pages = (
+                periods.where(f"_no > {span}")
+                .groupBy(on, F.expr(f"(_no - 1) div {span} AS _subpage"))
+                .agg(F.min(since).alias(since), F.max_by("_until", "_no").alias("_until"))
+                .withColumn("_page", F.expr(f"_subpage div {page_size}"))
+            )
+            self._levels.insert(0, settle(pages))
+            span *= page_size
+
+    def join(self, rows: DataFrame, at: str) -> DataFrame:
+        """Give each row the columns of the version in force ``at`` its moment, or nulls."""
+        since, keys = self._since, [self._on, "_page"]
+        in_force = f"({at} >= {since} OR {since} IS NULL) AND ({at} < _until OR _until IS NULL)"
+        rows = rows.withColumn("_page", F.expr("0L"))
+        for pages in self._levels:
+            rows = (
+                lookup(rows, pages, keys, "left", where=in_force)
+                .withColumn("_page", F.expr("coalesce(_subpage, 0)"))
+                .drop("_subpage", since, "_until")
+            )
+        matched = lookup(rows, self._periods, keys, "left", where=in_force)
+        return matched.drop("_page", "_no", "_until")

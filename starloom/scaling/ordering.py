@@ -1,4 +1,4 @@
-"""Window calculations in which no task ever holds a whole table or a whole group.
+"""Window calculations in which no task ever holds a whole table or a large group.
 
 Rows are range-partitioned into *runs* of similar size. Each run is processed alone, and one
 summary row per run carries counts and values across the seams. The order given must be total.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from starloom.scaling.scratch import materialize
-from starloom.scaling.sizing import is_small
+from starloom.scaling.sizing import groups_are_small
 
 # monotonically_increasing_id() counts rows in its lower 33 bits and partitions above them.
 _ROW_BITS = 33
@@ -53,9 +53,11 @@ def walk_groups(
     ``position`` names a column for the row's place in its group, from 1. ``previous`` maps new
     names to columns whose latest non-null value in the earlier rows is wanted, and ``following``
     to columns whose value in the next row is wanted.
+
+    A plain window does this if every group is known to be small.
     """
     previous, following = previous or {}, following or {}
-    if is_small(rows):
+    if groups_are_small(rows, keys):
         whole_group = Window.partitionBy(*keys).orderBy(*order_by)
         return rows.withColumns(_neighbours(whole_group, position, previous, following))
 

@@ -1,9 +1,14 @@
 """Checks that choose between the cheap plan for small input and the safe one for large."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from starloom.scaling.scratch import materialize
 
+# A generous size for one of the narrow rows that the windows work on.
+ROW_BYTES = 100
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows fit under ``spark.sql.autoBroadcastJoinThreshold``. Starts no job.
@@ -11,13 +16,20 @@ def is_small(rows: DataFrame) -> bool:
     They do if all the data that their plan reads does, or if the optimizer's estimate does.
     Materialize a plan first if it multiplies rows by more than a constant.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    limit = _size_limit(rows)
     execution = rows._jdf.queryExecution()
     sources = execution.analyzed().collectLeaves()
     read = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
     return read <= limit or int(execution.optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def groups_are_small(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether even the largest group is small. Unless all rows are, the groups are counted."""
+    if is_small(rows):
+        return True
+    return rows.groupBy(*keys).count().where(f"count * {ROW_BYTES} > {_size_limit(rows)}").isEmpty()
+
+
 def is_plain_scan(rows: DataFrame) -> bool:
     """Whether the rows come from one table without a shuffle, so that their order is repeatable."""
     step = rows._jdf.queryExecution().analyzed()
@@ -40,3 +52,7 @@ def spread(rows: DataFrame) -> DataFrame:
     if not is_small(rows):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _size_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -20,6 +20,8 @@ from starloom.schemas import Schema, ddl
 
 _WRITE_FOLDER = re.compile(r"/write=(\d+)\.(full|added|empty)\.([\w-]*)$", re.ASCII)
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# A row's tag is in the name of its folder, until compaction moves it into a column.
+_ROW_TAG = "coalesce(first_tag, substring_index(write, '.', -1))"
 
 
 class Write(NamedTuple):
@@ -62,9 +64,8 @@ class Table:
         return self.read_writes(self.writes())
 
     def read_tagged(self, column: str) -> DataFrame:
-        """The current contents, with the tag of the write that stored each row."""
-        tag = F.substring_index("write", ".", -1).alias(column)
-        return self._scan(self.writes()).select(*self.schema, tag)
+        """The current contents, with the tag of the write that first stored each row."""
+        return self._scan(self.writes()).selectExpr(*self.schema, f"{_ROW_TAG} AS {column}")
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Only the folders that these rows would be stored in. A small table is read whole."""
@@ -80,12 +81,20 @@ class Table:
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make the rows the table's whole contents, and return them as stored."""
-        return self._store(rows, "full", tag)
+        return self._store(rows, "full", tag, self.schema)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add the rows and return them as stored. A tag that is stored already adds nothing."""
-        earlier = [write for write in self.writes() if write.tag == tag] if tag else []
-        return self.read_writes(earlier) if earlier else self._store(rows, "added", tag)
+        if tag and self.has_tag(tag):
+            return self.read_tagged("first_tag").where(F.col("first_tag") == tag).drop("first_tag")
+        return self._store(rows, "added", tag, self.schema)
+
+    def compact(self) -> None:
+        """Rewrite many small appends as one write. Run it between jobs, not after a stopped one."""
+        writes = self.writes()
+        if len(writes) > 1:
+            columns = self.schema | {"first_tag": "string"}
+            self._store(self.read_tagged("first_tag"), "full", writes[-1].tag, columns)
 
     def clear(self) -> None:
         """Empty the table. It stays readable, with its schema."""
@@ -139,7 +148,7 @@ class Table:
         return scan[1]
 
     def _open(self, writes: Sequence[Write]) -> DataFrame:
-        columns = self.schema | {"write": "string"}
+        columns = self.schema | {"first_tag": "string", "write": "string"}
         if self.layout and self.layout.derive:
             columns[self.layout.column] = "int"
         if not writes:
@@ -148,9 +157,9 @@ class Table:
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.folder)
         return reader.parquet(*(write.path for write in writes))
 
-    def _store(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
+    def _store(self, rows: DataFrame, kind: str, tag: str, columns: Schema) -> DataFrame:
         write = self._next(kind, tag)
-        rows = rows.selectExpr(*(f"cast({n} AS {t}) AS {n}" for n, t in self.schema.items()))
+        rows = rows.selectExpr(*(f"cast({n} AS {t}) AS {n}" for n, t in columns.items()))
         if self.layout:
             column, derive, sort_by = self.layout
             if derive:
@@ -197,6 +206,12 @@ class Totals(Table):
             else:
                 self.append(partial, tag)
 
+    def compact(self) -> None:
+        """Merge the pending updates now."""
+        writes = self.writes()
+        if len(writes) > 1:
+            self.replace(self.read(), writes[-1].tag)
+
     def catch_up(self, source: Table, summarize: Callable[[DataFrame], DataFrame]) -> None:
         """Make the totals equal ``summarize`` of the whole source, reading only what is new.
 

@@ -11,13 +11,14 @@ from starloom.scaling import together
 from starloom.sources.table import Layout, Table, Totals
 
 STAR_TABLES = ("products", "locations", "periods", "facts")
+# The cleaned stage is cleared first, so that a half-cleared batch cannot be resumed.
 BATCH_TABLES = (
+    "cleaned",
     "batch_files",
     "landing",
     "invalid",
     "already_clean",
     "for_cleaning",
-    "cleaned",
     "normalized",
     "batch_facts",
     "sliced_cube",

@@ -8,7 +8,7 @@ from starloom.functions.casts import to_moment
 from starloom.jobs.store import quarantine
 from starloom.operators.cleansing import canonical_prices
 from starloom.operators.validation import is_incomplete, screen_rows, trim_text, use_typed
-from starloom.scaling import lookup, materialize, scratch_scope, spread, together
+from starloom.scaling import lookup, spread
 from starloom.schemas import ORDER_FIELDS, ORDER_TEXT, SEQUENCED_ORDERS
 from starloom.sources.table import Layout, Table
 from starloom.sources.warehouse import Warehouse
@@ -24,14 +24,13 @@ def validate_lines(warehouse: Warehouse, lines: DataFrame, schedule: Schedule) -
     """Store valid lines typed and trimmed, and quarantine the others with their raw text."""
 
     def handle(batch: DataFrame, tag: str) -> None:
-        with scratch_scope(warehouse.spark):
-            screened = materialize(screen_rows(spread(batch)))
+        screened = screen_rows(spread(batch)).persist()
+        try:
             valid = trim_text(use_typed(screened.where("reason IS NULL")))
-            together(
-                warehouse.spark,
-                lambda: accepted_lines(warehouse).append(valid, tag),
-                lambda: quarantine(warehouse, screened.where("reason IS NOT NULL"), tag),
-            )
+            accepted_lines(warehouse).append(valid, tag)
+            quarantine(warehouse, screened.where("reason IS NOT NULL"), tag)
+        finally:
+            screened.unpersist()
 
     return start_stream(lines, handle, schedule)
 

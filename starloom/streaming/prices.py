@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.measures import row_count
 from starloom.functions.text import match_key
-from starloom.operators.catalog import judge_changes, price_list
+from starloom.operators.catalog import screen_changes, price_list
 from starloom.scaling import lookup, settle, together
 from starloom.sources.table import Totals
 from starloom.sources.warehouse import Warehouse
@@ -89,7 +89,7 @@ def track_price_changes(
     def handle(batch: DataFrame, tag: str) -> None:
         # The names never change, so the table's first write has them all.
         listed = table.read_writes(table.writes()[:1]).select("name_key", "product_id")
-        changes = judge_changes(batch, listed)
+        changes = screen_changes(batch, listed)
         latest = (
             changes.where("reason IS NULL")
             .withColumnRenamed("edit_id", "last_edit_id")

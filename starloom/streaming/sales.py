@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions.calendar import day_id
 from starloom.functions.measures import row_count, sales_sum, units
 from starloom.operators.facts import unstored_facts
-from starloom.operators.products import asof_price
+from starloom.operators.prices import PriceBook
 from starloom.scaling import scratch_scope
 from starloom.schemas import MONEY_SUM
 from starloom.sources.table import Totals
@@ -36,11 +36,12 @@ def track_daily_revenue(
     warehouse: Warehouse, products: DataFrame, orders: DataFrame, schedule: Schedule
 ) -> StreamingQuery:
     """Total orders per day and product at the price then in force. Unknown names count as null."""
+    prices = PriceBook(products)
 
     def handle(batch: DataFrame, tag: str) -> None:
         with scratch_scope(warehouse.spark):
             totals = (
-                asof_price(batch, products, "left")
+                prices.value(batch)
                 .groupBy("product_id", day_id("order_date").alias("time_id"))
                 .agg(
                     row_count("order_lines"),

@@ -1,5 +1,6 @@
 """The rules for routing and repairing order lines. The damaged lines are made up for the tests."""
 
+from starloom.jobs.load import stage_landing, stage_routes
 from starloom.operators.cleansing import cleanse_orders, distinct_lines, rejected_lines
 from starloom.operators.validation import route_rows
 from tests.helpers import landing, rows_of, texts_of
@@ -63,3 +64,14 @@ def test_new_ids_start_at_one_if_no_id_is_kept(spark):
 def test_physical_row_order_does_not_matter(spark):
     rows = landing(spark, [line(str(n % 9), f"P{n % 12}") for n in range(50)])
     assert rows_of(cleanse_orders(rows)) == rows_of(cleanse_orders(rows.repartition(7, "product")))
+
+
+def test_routes_are_stored_apart_until_the_batch_is_repaired(spark, warehouse):
+    rows = landing(spark, [line("1"), line("2", price="10"), line("x")])
+    stage_routes(warehouse, rows)
+    assert texts_of(warehouse.invalid.read()) == [(3, *line("x"), "bad_cast")]
+    assert texts_of(warehouse.for_cleaning.read()) == [(2, *line("2", price="10"))]
+    assert texts_of(warehouse.already_clean.read(), "order_date") == [("2019-04-19 08:46:00",)]
+
+    assert texts_of(stage_landing(warehouse, rows), "order_id") == [(1,), (2,)]
+    assert not warehouse.for_cleaning.has_rows()

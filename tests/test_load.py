@@ -229,6 +229,13 @@ def test_a_strict_load_refuses_a_faulty_batch_whole(spark, spring, tmp_path):
     assert contents(warehouse) == contents(spring)
 
 
+def test_a_repaired_address_saves_its_sale(spark, spring, tmp_path):
+    warehouse, paths = copy_of(spring, tmp_path), [upload(tmp_path, "august.csv", AUGUST)]
+    report = load_csv_files(spark, paths, warehouse.folder, LoadOptions(repair_addresses=True))
+    assert (203, "TX75001C2S1") in texts_of(report.facts, "order_id", "location_id")
+    assert texts_of(warehouse.quarantine.read(), "reason") == [("malformed",)]
+
+
 def test_command_line(spark, spring, tmp_path, capsys):
     folder = copy_of(spring, tmp_path).folder
 

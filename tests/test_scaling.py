@@ -113,15 +113,9 @@ def test_asof_join_equals_a_search_through_all_versions(spark, any_size, page_si
         begun = [(since, n) for owner, since, n in versions if owner == key and since <= at]
         return max(begun, default=(None, None))
 
-    joined = scaling.asof_join(
-        frame(spark, {"key": "string", "moment": "int"}, probes),
-        frame(spark, {"key": "string", "since": "int", "n": "int"}, versions),
-        "key",
-        at="moment",
-        since="since",
-        tiebreak="n",
-        page_size=page_size,
-    )
+    table = frame(spark, {"key": "string", "since": "int", "n": "int"}, versions)
+    history = scaling.History(table, "key", "since", tiebreak="n", page_size=page_size)
+    joined = history.join(frame(spark, {"key": "string", "moment": "int"}, probes), at="moment")
     assert rows_of(joined) == bag((*probe, *in_force(*probe)) for probe in probes)
 
 

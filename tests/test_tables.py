@@ -63,6 +63,16 @@ def test_a_tag_is_appended_once(spark, table):
         table.append(table.read(), "../elsewhere")
 
 
+def test_compaction_keeps_rows_and_tags(spark, table):
+    for tag, amount in [("first", 1), ("second", 2), ("second", 9), ("third", 3)]:
+        stored = table.append(frame(spark, PAIRS, [("a", amount)]), tag)
+        assert stored.count() == 1
+        table.compact()
+    assert len(table.writes()) == 1
+    tagged = texts_of(table.read_tagged("tag"), "amount", "tag")
+    assert tagged == [(1, "first"), (2, "second"), (3, "third")]
+
+
 def test_only_the_quarters_of_a_batch_are_read(spark, large, warehouse):
     days = ["D202301010105", "D202301010330", "D202302041231", "nonsense"]
     facts = [(1, "PID_0001", "KV04010C1S1", day, 1, "1.00") for day in days]
@@ -79,7 +89,10 @@ def test_totals_merge_each_update_once_and_stay_in_few_files(spark, any_size, wa
     for batch in [1, 2, 2, 3, 4, 4, 5]:
         totals.upsert(frame(spark, PAIRS, [(None, batch), (f"k{batch % 2}", 1)]), f"b{batch}")
         assert len(totals.writes()) <= 3
-    assert texts_of(totals.read()) == [(None, 15), ("k0", 2), ("k1", 3)]
+    pending = totals.read()
+    totals.compact()
+    assert len(totals.writes()) == 1
+    assert texts_of(pending) == texts_of(totals.read()) == [(None, 15), ("k0", 2), ("k1", 3)]
 
 
 def test_totals_follow_a_source_through_appends_replacements_and_resets(spark, warehouse, table):
