@@ -1,7 +1,8 @@
 """Ready-made queries over a dataset folder. Each takes ``(spark, data_dir)``.
 
-A query never changes the dataset. One that stores something works in a new warehouse in the
-session's shared folder and returns rows read back from there.
+A query never changes the dataset. One that stores something works in a new warehouse and returns
+rows read back from there. That warehouse lasts as long as the application, unless the session
+setting ``spark.starloom.output.dir`` names a folder to keep it in.
 """
 
 import importlib

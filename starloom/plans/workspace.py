@@ -1,5 +1,8 @@
 """What the queries start from: an empty warehouse, a copy of the stored one, or its hierarchies."""
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.hierarchy import Hierarchy, both_hierarchies
@@ -8,10 +11,19 @@ from starloom.sources.dataset import read_table, read_tables
 from starloom.sources.table import Layout
 from starloom.sources.warehouse import Warehouse
 
+OUTPUT_SETTING = "spark.starloom.output.dir"
+
+log = logging.getLogger(__name__)
+
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
-    """A warehouse in a new folder."""
-    return Warehouse(spark, new_folder(spark, "warehouse"))
+    """A warehouse in a new folder, which is kept only if the session names a place for it."""
+    kept_in = spark.conf.get(OUTPUT_SETTING, None)
+    if not kept_in:
+        return Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, f"{kept_in}/{uuid.uuid4().hex}")
+    log.info("tables are kept in %s", warehouse.folder)
+    return warehouse
 
 
 def copied_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:

@@ -15,14 +15,16 @@ from starloom import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER = f"starloom-{uuid.uuid4().hex}"
+_made_run_folders: set[str] = set()
+_making_folders = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
-_choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
-    with _choosing_folder:
+    with _making_folders:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if folder:
             return folder.rstrip("/")
@@ -35,8 +37,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/starloom-{purpose}-{uuid.uuid4().hex}"
+    """An unused path inside a folder that this run makes for itself and removes when it ends."""
+    own_folder = f"{shared_folder(spark)}/{_RUN_FOLDER}"
+    with _making_folders:
+        if own_folder not in _made_run_folders:
+            system, location = filesystem.resolve(spark, own_folder)
+            system.mkdirs(location)
+            system.deleteOnExit(location)
+            _made_run_folders.add(own_folder)
+    return f"{own_folder}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,9 +60,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "step")
     # Without dictionaries the write is faster and the file size says more about size in memory.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    if not scope:
-        system, own_table = filesystem.resolve(spark, path)
-        system.deleteOnExit(own_table)
     return spark.read.schema(rows.schema).parquet(path)
 
 

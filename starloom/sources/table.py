@@ -118,10 +118,10 @@ class Table:
         return [write for write in self._current() if write.kind != "empty"]
 
     def superseded(self) -> list[str]:
-        """The folders from before the table was last replaced or emptied."""
-        current = self._current()
-        oldest = current[0].number if current else 0
-        return [write.path for write in self._list("*") if write.number < oldest]
+        """The folders of replaced contents, and of failed writes that a later one has followed."""
+        current = {write.number for write in self._current()}
+        unused = (write for write in self._list("*") if write.number not in current)
+        return [write.path for write in unused if write.number < max(current, default=0)]
 
     def _current(self) -> list[Write]:
         complete = self._list("*/_SUCCESS")
@@ -129,7 +129,7 @@ class Table:
         return complete[max(fresh_starts, default=0) :]
 
     def _list(self, pattern: str) -> list[Write]:
-        paths = filesystem.glob(self.spark, f"{self.folder}/write={pattern}")
+        paths = filesystem.glob(self.spark, f"{filesystem.escape(self.folder)}/write={pattern}")
         found = (_WRITE_FOLDER.search(path.removesuffix("/_SUCCESS")) for path in paths)
         return sorted(Write(int(m[1]), m[2], m[3], m.string) for m in found if m)
 
@@ -155,7 +155,7 @@ class Table:
             nulls = ", ".join(f"cast(NULL AS {kind}) AS {name}" for name, kind in columns.items())
             return self.spark.sql(f"SELECT {nulls} WHERE false")
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.folder)
-        return reader.parquet(*(write.path for write in writes))
+        return reader.parquet(*(filesystem.escape(write.path) for write in writes))
 
     def _store(self, rows: DataFrame, kind: str, tag: str, columns: Schema) -> DataFrame:
         write = self._next(kind, tag)

@@ -92,7 +92,7 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """The folders, of any table here, that a retention job may remove."""
-        folders = filesystem.glob(self.spark, f"{self.folder}/*")
+        folders = filesystem.glob(self.spark, f"{filesystem.escape(self.folder)}/*")
         return [old for folder in folders for old in Table(self.spark, folder, {}).superseded()]
 
     def register_views(self) -> None:

@@ -45,7 +45,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "sales warehouse"))
+    return Warehouse(spark, str(tmp_path / "sales [test] warehouse"))
 
 
 @pytest.fixture

@@ -120,8 +120,8 @@ def test_asof_join_equals_a_search_through_all_versions(spark, any_size, page_si
 
 
 def test_a_scope_removes_its_own_tables_and_nothing_else(spark):
-    shared = Path(shared_folder(spark))
     lasting = scaling.materialize(spark.range(3))
+    (shared,) = Path(shared_folder(spark)).glob("starloom-*")
     before = set(shared.iterdir())
     with scaling.scratch_scope(spark):
         (inside,) = scaling.together(spark, lambda: scaling.materialize(spark.range(2)))
@@ -137,6 +137,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
 
 
+def test_a_local_session_without_a_shared_folder_gets_its_own():
+    chosen = [None]
+    local = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=local)
+    assert shared_folder(session) == shared_folder(session) == chosen[1]
+    assert Path(chosen[1]).is_dir()
+
+
 def test_a_failing_step_is_raised_after_the_others_end(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -46,6 +46,7 @@ def test_a_failed_write_changes_nothing(spark, table):
     assert texts_of(table.read()) == [("a", 1)]
     table.append(frame(spark, PAIRS, [("b", 2)]), "batch")
     assert texts_of(table.read()) == [("a", 1), ("b", 2)]
+    assert len(table.superseded()) == 2
 
 
 def test_files_without_a_success_marker_do_not_count(spark, table):
