@@ -7,7 +7,7 @@ from starloom.functions.measures import row_count
 from starloom.functions.text import match_key
 from starloom.operators.keyed import repeated_keys
 from starloom.operators.validation import valid_orders
-from starloom.scaling import lookup, materialize, settle, spread
+from starloom.scaling import lookup, materialize, settle, shuffle_partitions, spread
 from starloom.schemas import ORDER_FIELDS
 
 ORDER_IDENTITY = ["order_id", "order_date", "address_key"]
@@ -50,7 +50,7 @@ def products_bought_together(landing: DataFrame, tile_side: int = TILE_SIDE) ->
 
     tile = [*ORDER_IDENTITY, "band_a", "band_b"]
     # A tile's output far exceeds its input, so the partitions must not be merged by input size.
-    tasks = int(landing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(landing.sparkSession)
     pairs = (
         side("product_a", "band_a", "band_b")
         .repartition(tasks, *tile)

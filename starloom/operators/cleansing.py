@@ -32,14 +32,9 @@ def distinct_lines(landing: DataFrame, batch_by: Sequence[str] = ()) -> DataFram
     """
     screened = screen_rows(spread(landing.select("src_seq", *batch_by, *ORDER_FIELDS)))
     is_valid = F.expr("reason IS NULL")
-    comparable = screened.withColumns(
-        {
-            "price_each": F.when(is_valid, canonical_price("price_each")).otherwise(
-                F.col("price_each")
-            ),
-            "_apart": F.when(~is_valid, F.col("src_seq")),
-        }
-    )
+    price = F.when(is_valid, canonical_price("price_each")).otherwise(F.col("price_each"))
+    apart = F.when(~is_valid, F.col("src_seq"))
+    comparable = screened.withColumns({"price_each": price, "_apart": apart})
     fields = [*batch_by, *ORDER_FIELDS, *TYPED, "reason", "_apart"]
     return materialize(collapse_duplicates(comparable, fields).drop("_apart"))
 

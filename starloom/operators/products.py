@@ -71,40 +71,9 @@ def merge_product_versions(
     candidates, (last_version, last_product) = together(
         stored.sparkSession, lambda: _candidates(orders, every_change), lambda: highest_keys(stored)
     )
-    known = products_by_name(stored).selectExpr(
-        "name_key", "product_id", "product_name AS stored_name"
-    )
-    candidates = settle(
-        lookup(candidates, known, ["name_key"], "left").selectExpr(
-            "product_id",
-            "if(product_id IS NULL, name_key, NULL) AS new_name",
-            "coalesce(stored_name, product_name) AS product_name",
-            *TIMELINE,
-            "true AS is_candidate",
-        )
-    )
-    history = stored
-    if not is_small(stored):
-        history = lookup(stored, candidates.select("product_id").distinct(), ["product_id"], "semi")
-    timeline = candidates.unionByName(
-        history.selectExpr("product_id", *TIMELINE, "false AS is_candidate", "product_key"),
-        allowMissingColumns=True,
-    )
-    # The struct keeps a version without a price from being skipped as the predecessor.
-    walked = walk_groups(
-        timeline.withColumn("priced", F.struct("price_each")),
-        ["product_id", "new_name"],
-        [*TIMELINE, "is_candidate", "product_name", "product_key"],
-        previous={"before": "priced"},
-    )
-    accepted = walked.where("is_candidate AND NOT before.price_each <=> price_each").selectExpr(
-        "product_id",
-        "product_name",
-        *TIMELINE,
-        "product_id IS NULL AND before IS NULL AS opens_product",
-    )
-    added = _with_keys(accepted, last_version, last_product).withColumn("active_status", F.lit("N"))
-    return _activate_latest(stored.unionByName(added.select(*PRODUCTS)), last_version)
+    added = _with_keys(_real_changes(candidates, stored), last_version, last_product)
+    added = added.withColumn("active_status", F.lit("N")).select(*PRODUCTS)
+    return _activate_latest(stored.unionByName(added), last_version)
 
 
 def highest_keys(products: DataFrame) -> tuple[int, int]:
@@ -152,6 +121,41 @@ def _candidates(orders: DataFrame, every_change: bool) -> DataFrame:
     return lookup(settle(starts.select("name_key", *TIMELINE)), names, ["name_key"])
 
 
+def _real_changes(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The candidates whose price differs from the one before them in their product's timeline."""
+    known = products_by_name(stored).selectExpr(
+        "name_key", "product_id", "product_name AS stored_name"
+    )
+    candidates = settle(
+        lookup(candidates, known, ["name_key"], "left").selectExpr(
+            "product_id",
+            "if(product_id IS NULL, name_key, NULL) AS new_name",
+            "coalesce(stored_name, product_name) AS product_name",
+            *TIMELINE,
+            "true AS is_candidate",
+        )
+    )
+    if not is_small(stored):
+        stored = lookup(stored, candidates.select("product_id").distinct(), ["product_id"], "semi")
+    timeline = candidates.unionByName(
+        stored.selectExpr("product_id", *TIMELINE, "false AS is_candidate", "product_key"),
+        allowMissingColumns=True,
+    )
+    # The struct keeps a version without a price from being skipped as the predecessor.
+    walked = walk_groups(
+        timeline.withColumn("priced", F.struct("price_each")),
+        ["product_id", "new_name"],
+        [*TIMELINE, "is_candidate", "product_name", "product_key"],
+        previous={"before": "priced"},
+    )
+    return walked.where("is_candidate AND NOT before.price_each <=> price_each").selectExpr(
+        "product_id",
+        "product_name",
+        *TIMELINE,
+        "product_id IS NULL AND before IS NULL AS opens_product",
+    )
+
+
 def _with_keys(versions: DataFrame, last_version: int, last_product: int) -> DataFrame:
     """Number new versions, and the products that they open, after the given numbers."""
     counted = running_totals(

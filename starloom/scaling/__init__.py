@@ -5,7 +5,7 @@ from starloom.scaling.concurrency import together
 from starloom.scaling.joins import lookup
 from starloom.scaling.ordering import number_rows, running_totals, walk_groups
 from starloom.scaling.scratch import materialize, new_folder, scratch_scope
-from starloom.scaling.sizing import is_small, settle, spread
+from starloom.scaling.sizing import is_small, settle, shuffle_partitions, spread
 
 __all__ = [
     "History",
@@ -17,6 +17,7 @@ __all__ = [
     "running_totals",
     "scratch_scope",
     "settle",
+    "shuffle_partitions",
     "spread",
     "together",
     "walk_groups",

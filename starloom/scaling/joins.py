@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.scaling.sizing import is_plain_scan, is_small
+from starloom.scaling.sizing import is_plain_scan, is_small, shuffle_partitions
 
 # Hot keys are found in a sample. Any key beyond the commonest hundred holds under 1% of the rows.
 SAMPLE_FRACTION = 0.01
@@ -80,8 +80,7 @@ def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> str | None:
     sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(SAMPLE_FRACTION, seed=0)
     counted = sample.rollup("key_hash").count().where(f"count >= {MIN_SAMPLED_ROWS}")
     counts = dict(counted.orderBy(F.desc("count")).take(HOT_KEYS + 1))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_partition = counts.pop(None, 0) / partitions
+    per_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
     pieces = {
         f"{value}L": math.ceil(count / (per_partition * PIECE_SIZE))
         for value, count in counts.items()

@@ -11,6 +11,7 @@ NAMES += ["限定", "Phone", "usb-c 4K", 'Screen 27"', "Product Name", "\U0001f5
 PRICES = ["10.00", "12.00", "12.50", "0.00", "99999999.99"]
 MOMENTS = ["2023-03-12 02:30:00", "2023-11-05 01:30:00.250000", "2023-11-05 01:30:00.750000"]
 MOMENTS += ["2023-10-01 00:00:00", "2023-12-31 23:59:59", "2022-11-05 08:00:00", "1970-01-01"]
+MOMENTS += ["0001-01-01", "9999-12-31 23:59:59.999999"]
 ADDRESSES = [
     "1 A St, Town, KV 04010",
     " 1 a st,Town, kv 04010 ",

@@ -7,12 +7,7 @@ import pytest
 
 from starloom import Warehouse, build_session
 from tests.awkward import awkward_tables
-from tests.helpers import settings, write_dataset
-
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.helpers import AS_IF_LARGE, settings, write_dataset
 
 
 @pytest.fixture(scope="session")

@@ -20,6 +20,11 @@ from starloom.plans import sql
 from starloom.sources.dataset import TABLES
 from starloom.sources.table import Table
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _TYPES = {
     "string": (pa.string(), str),
     "int": (pa.int32(), int),
