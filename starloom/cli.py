@@ -124,18 +124,20 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("warehouse", help="the warehouse's folder")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *flags: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
+        for flag in flags:
+            option = f"--{flag.replace('_', '-')}"
+            sub.add_argument(option, action="store_true", help=LOAD_FLAGS[flag])
         return sub
 
-    loads = [command("load", load_files), command("watch", watch), command("resume", resume)]
-    loads[0].add_argument("paths", nargs="+")
-    loads[1].add_argument("inbox")
-    loads[1].add_argument("--every", help="keep watching at this interval, such as '1 minute'")
-    for sub in loads:
-        for option, meaning in LOAD_FLAGS.items():
-            sub.add_argument(f"--{option.replace('_', '-')}", action="store_true", help=meaning)
+    command("load", load_files, *LOAD_FLAGS).add_argument("paths", nargs="+")
+    command("resume", resume, "every_price_change")
+
+    sub = command("watch", watch, *LOAD_FLAGS)
+    sub.add_argument("inbox")
+    sub.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
 
     sub = command("slice", slice_cube)
     for option in ("--time", "--location", "--product"):
@@ -176,7 +178,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _options(args: Arguments) -> load.LoadOptions:
-    return load.LoadOptions(**{option: getattr(args, option) for option in LOAD_FLAGS})
+    return load.LoadOptions(**{flag: getattr(args, flag, False) for flag in LOAD_FLAGS})
 
 
 def _price(text: str) -> Decimal:

@@ -177,7 +177,7 @@ def test_loading_the_same_orders_again_adds_nothing(spark, spring, tmp_path, nam
     assert contents(warehouse) == contents(spring)
 
 
-def test_a_load_that_stops_at_every_write_ends_like_one_that_did_not(spring, august, tmp_path):
+def test_a_load_that_stops_at_each_stage_ends_like_one_that_did_not(spring, august, tmp_path):
     warehouse, paths = copy_of(spring, tmp_path), [upload(tmp_path, "august.csv", AUGUST)]
     for table in ("landing", "cleaned", "normalized"):
         with stop_before_writing(table):
@@ -254,3 +254,9 @@ def test_command_line(spark, spring, tmp_path, capsys):
     assert "fact_" not in run("check")
     assert spark.read.parquet(run("export").strip()).where("month_id = 'MO2019020308'").count() == 2
     assert "/products/write=000001" in run("superseded")
+    run("compact")
+    assert "2 facts added by the batch" in run("resume")
+    grand_total_query = "SELECT max(total_sales_sum) FROM cube"
+    assert "|1301.15 " in run("sql", grand_total_query)
+    run("reset")
+    assert "|NULL " in run("sql", grand_total_query)
