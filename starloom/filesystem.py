@@ -41,12 +41,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [found[index].getPath().toString() for index in range(len(found))]
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+def create_file(spark: SparkSession, path: str, content: str | bytes = b"") -> None:
     """Write a small new file. An existing file is an error."""
     system, location = resolve(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 

@@ -2,13 +2,15 @@
 
 from starloom.scaling.asof import History
 from starloom.scaling.concurrency import together
-from starloom.scaling.joins import lookup
+from starloom.scaling.joins import lookup, sparse_lookup
+from starloom.scaling.membership import KeyFilter
 from starloom.scaling.ordering import number_rows, running_totals, walk_groups
 from starloom.scaling.scratch import materialize, new_folder, scratch_scope
 from starloom.scaling.sizing import is_small, settle, shuffle_partitions, spread
 
 __all__ = [
     "History",
+    "KeyFilter",
     "is_small",
     "lookup",
     "materialize",
@@ -18,6 +20,7 @@ __all__ = [
     "scratch_scope",
     "settle",
     "shuffle_partitions",
+    "sparse_lookup",
     "spread",
     "together",
     "walk_groups",

@@ -1,4 +1,4 @@
-"""An equi-join that needs neither a small side nor evenly spread keys."""
+"""Equi-joins that need neither a small side nor evenly spread keys."""
 
 import math
 from collections.abc import Sequence
@@ -6,7 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.scaling.sizing import is_plain_scan, is_small, shuffle_partitions
+from starloom.functions.names import unused_name
+from starloom.scaling.membership import KeyFilter
+from starloom.scaling.scratch import materialize
+from starloom.scaling.sizing import explodes, is_plain_scan, is_small, shuffle_partitions
 
 # Hot keys are found in a sample. Any key beyond the commonest hundred holds under 1% of the rows.
 SAMPLE_FRACTION = 0.01
@@ -27,6 +30,7 @@ def lookup(
     where: str | None = None,
     nulls_match: bool = False,
     keys_from: DataFrame | None = None,
+    skewed: bool = True,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``table`` of any size.
 
@@ -35,24 +39,46 @@ def lookup(
     * Otherwise both are shuffled, and each hot key is salted in proportion to its size.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. ``where`` is a further SQL condition.
-    ``keys_from`` holds the same keys as ``rows`` but is cheaper to sample.
+    Hot keys are looked for only in a plain scan: in ``keys_from``, which holds the same keys as
+    ``rows``, or else in the rows, stored first if need be. ``skewed=False`` says there are none.
     """
     conditions = [where] if where else []
+    rows, table = (materialize(side) if explodes(side) else side for side in (rows, table))
     if is_small(table):
         return _join(rows, F.broadcast(table), on, how, nulls_match, conditions)
+    if keys_from is None or not is_plain_scan(keys_from):
+        if skewed and not is_small(rows) and not is_plain_scan(rows):
+            rows = materialize(rows)
+        keys_from = rows
     if is_small(rows):
         wanted = _join(table, F.broadcast(rows.select(*on).distinct()), on, "semi", nulls_match)
         return _join(rows, wanted, on, how, nulls_match, conditions)
 
-    salts = _salts_per_key(rows if keys_from is None else keys_from, on)
+    salts = _salts_per_key(keys_from, on) if skewed else None
     if salts is None:
         return _join(rows, table, on, how, nulls_match, conditions)
     # The salt must split identical rows, yet be the same when a lost task runs again. A row's place
     # in its task is that repeatable straight after a scan; after a shuffle only its partition is.
     place = "monotonically_increasing_id()" if is_plain_scan(rows) else "spark_partition_id()"
-    rows = rows.withColumn("_salt", F.expr(f"pmod(hash({place}), {salts})"))
-    table = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
-    return _join(rows, table, [*on, "_salt"], how, nulls_match, conditions).drop("_salt")
+    salt = unused_name("_salt", rows, table)
+    rows = rows.withColumn(salt, F.expr(f"pmod(hash({place}), {salts})"))
+    table = table.withColumn(salt, F.expr(f"explode(sequence(0, {salts} - 1))"))
+    return _join(rows, table, [*on, salt], how, nulls_match, conditions).drop(salt)
+
+
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A ``lookup`` by a key that identifies a row, where few of the rows have a partner.
+
+    Only the rows that pass a Bloom filter of the table's keys are shuffled. Nulls match. Both
+    sides are read more than once, so they should be cheap to read.
+    """
+    if is_small(table):
+        return lookup(rows, table, on, how, nulls_match=True)
+    keys = KeyFilter(table, on)
+    joined = lookup(keys.possible(rows), table, on, how, nulls_match=True, skewed=False)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(keys.absent(rows), allowMissingColumns=True)
 
 
 def _join(
@@ -63,7 +89,7 @@ def _join(
     nulls_match: bool,
     conditions: Sequence[str] = (),
 ) -> DataFrame:
-    theirs = {key: f"_their_{key}" for key in on}
+    theirs = {key: unused_name(f"_their_{key}", rows) for key in on}
     equals = "<=>" if nulls_match else "="
     tests = [f"{ours} {equals} {other}" for ours, other in theirs.items()] + list(conditions)
     condition = F.expr(" AND ".join(f"({test})" for test in tests))

@@ -14,8 +14,11 @@ def is_small(rows: DataFrame) -> bool:
     """Whether the rows fit under ``spark.sql.autoBroadcastJoinThreshold``. Starts no job.
 
     They do if all the data that their plan reads does, or if the optimizer's estimate does.
-    Materialize a plan first if it multiplies rows by more than a constant.
+    Neither says anything about a plan that explodes rows, so that is never small. A join counts
+    as a lookup; materialize one that is many-to-many.
     """
+    if explodes(rows):
+        return False
     limit = _size_limit(rows)
     execution = rows._jdf.queryExecution()
     sources = execution.analyzed().collectLeaves()
@@ -23,6 +26,12 @@ def is_small(rows: DataFrame) -> bool:
     return read <= limit or int(execution.optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def explodes(rows: DataFrame) -> bool:
+    """Whether the plan turns one row into any number of rows, which no size estimate foresees."""
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return rows._jdf.queryExecution().analyzed().containsPattern(patterns.GENERATE())
+
+
 def groups_are_small(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether even the largest group is small. Unless all rows are, the groups are counted."""
     if is_small(rows):
@@ -31,11 +40,21 @@ def groups_are_small(rows: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def is_plain_scan(rows: DataFrame) -> bool:
-    """Whether the rows come from one table without a shuffle, so that their order is repeatable."""
-    step = rows._jdf.queryExecution().analyzed()
-    while step.nodeName() in ("Project", "Filter", "Generate"):
-        step = step.child()
-    return step.nodeName() in ("LogicalRelation", "Range")
+    """Whether the rows come straight from tables, so that they are cheap and in a repeatable order.
+
+    On their way they may be filtered, exploded and joined to a broadcast, but not shuffled.
+    """
+    steps = [rows._jdf.queryExecution().analyzed()]
+    while steps:
+        step = steps.pop()
+        kind, inputs = step.nodeName(), step.children()
+        if kind == "Join" and _is_broadcast(step.right()):
+            steps.append(step.left())
+        elif kind in ("Project", "Filter", "Generate", "Union", "SubqueryAlias"):
+            steps.extend(inputs.apply(index) for index in range(inputs.size()))
+        elif kind not in ("LogicalRelation", "LocalRelation", "OneRowRelation", "Range"):
+            return False
+    return True
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -60,5 +79,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _is_broadcast(step) -> bool:
+    return step.nodeName() == "ResolvedHint" and "broadcast" in step.hints().toString()
+
+
 def _size_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
