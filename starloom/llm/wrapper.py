@@ -67,12 +67,16 @@ class Wrapper:
 
     def extract(self, page: Node) -> str:
         """The main text of one of the pages: its content slots, without their constants."""
-        nodes = [node for node in self._content(page) if node.blocks]
+        beside: list[Node] = []
+        nodes = [node for node in self._content(page, beside) if node.blocks]
         if not nodes:
             return ""
         main = max(nodes, key=lambda node: self._slots[node].weight)
         # If even the main text recurs, the pages are versions of one article.
         are_versions = self._slots[main].recurring > 0.5
+        for node in beside:
+            if self._slots[node].recurring < TEMPLATE_SHARE or (are_versions and node.tag == "h1"):
+                nodes.append(node)
         blocks = [b for node in nodes for b in self._varying(node, node is main, are_versions)]
         return "\n".join(block.text for block in sorted(blocks))
 
@@ -100,8 +104,11 @@ class Wrapper:
             self._weights[node] = weight
         return self._weights[node]
 
-    def _content(self, node: Node) -> Iterator[Node]:
-        """Descend to where the varying text is, and take all that stands there."""
+    def _content(self, node: Node, beside: list[Node]) -> Iterator[Node]:
+        """Descend to where the varying text is, and take all that stands there.
+
+        Headlines and paragraphs that are passed on the way are added to ``beside``.
+        """
         parts = [child for child in node.children if not self._is_paragraph(child, node)]
         heaviest = max(map(self._weight, parts), default=0)
         in_parts = sum(map(self._weight, parts))
@@ -109,15 +116,14 @@ class Wrapper:
         if node.tag == "article" or own >= RIVAL_SHARE * heaviest:
             yield from _inside(node)
             if node.tag == "article":
-                yield from _headlines(child for child in node.children if child.is_furniture)
+                beside += _headlines(child for child in node.children if child.is_furniture)
             return
         has_article = any(inner.tag == "article" for inner in _inside(node))
         for child in node.children:
             if self._weight(child) >= RIVAL_SHARE * heaviest:
-                yield from self._content(child)
+                yield from self._content(child, beside)
             elif not (child.is_furniture or has_article):
-                beside = [child] if child.tag in PARAGRAPHS else _headlines([child])
-                yield from (one for one in beside if self._slots[one].recurring < TEMPLATE_SHARE)
+                beside += [child] if child.tag in PARAGRAPHS else _headlines([child])
 
     def _is_paragraph(self, node: Node, parent: Node) -> bool:
         """Whether the node is prose, or one of several like elements that hold a line each."""
@@ -132,11 +138,12 @@ class Wrapper:
         slot = self._slots[node]
         if node.tag not in PARAGRAPHS and slot.linked > TEMPLATE_SHARE * slot.chars:
             return []
-        if not is_main and (node.name or node.tag not in PROSE | TABLE_PARTS):
-            if slot.recurring >= TEMPLATE_SHARE:
-                return []
-        elif are_versions:
-            return node.blocks
+        is_plain = not node.name and (node.tag in PROSE or node.tag in TABLE_PARTS)
+        if is_main or is_plain or node.tag == "h1":
+            if are_versions:
+                return node.blocks
+        elif slot.recurring >= TEMPLATE_SHARE:
+            return []
         witnesses = max(MIN_WITNESSES, 0.9 * self._root.pages)
         return [block for block in node.blocks if slot.texts[block.text] < witnesses]
 

@@ -10,7 +10,6 @@ import pytest
 from starloom.llm import incidence, jaccard, sparse_product
 from starloom.llm.components import connected_components
 from starloom.llm.jaccard import drop_near_duplicates, similarity_classes
-from tests.helpers import rows_of
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
