@@ -43,18 +43,18 @@ def lookup(
     ``rows``, or else in the rows, stored first if need be. ``skewed=False`` says there are none.
     """
     conditions = [where] if where else []
-    rows, table = (materialize(side) if explodes(side) else side for side in (rows, table))
+    # An exploded side is stored first, or the planner might broadcast it by the size of its input.
+    table = materialize(table) if explodes(table) else table
     if is_small(table):
         return _join(rows, F.broadcast(table), on, how, nulls_match, conditions)
-    if keys_from is None or not is_plain_scan(keys_from):
-        if skewed and not is_small(rows) and not is_plain_scan(rows):
-            rows = materialize(rows)
-        keys_from = rows
+    probes_rows = skewed and (keys_from is None or not is_plain_scan(keys_from))
+    if explodes(rows) or (probes_rows and not is_small(rows) and not is_plain_scan(rows)):
+        rows = materialize(rows)
     if is_small(rows):
         wanted = _join(table, F.broadcast(rows.select(*on).distinct()), on, "semi", nulls_match)
         return _join(rows, wanted, on, how, nulls_match, conditions)
 
-    salts = _salts_per_key(keys_from, on) if skewed else None
+    salts = _salts_per_key(rows if probes_rows else keys_from, on) if skewed else None
     if salts is None:
         return _join(rows, table, on, how, nulls_match, conditions)
     # The salt must split identical rows, yet be the same when a lost task runs again. A row's place
@@ -66,8 +66,10 @@ def lookup(
     return _join(rows, table, [*on, salt], how, nulls_match, conditions).drop(salt)
 
 
-def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A ``lookup`` by a key that identifies a row, where few of the rows have a partner.
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, *, skewed: bool = False
+) -> DataFrame:
+    """A ``lookup`` for when few of the rows have a partner.
 
     Only the rows that pass a Bloom filter of the table's keys are shuffled. Nulls match. Both
     sides are read more than once, so they should be cheap to read.
@@ -75,7 +77,7 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
     if is_small(table):
         return lookup(rows, table, on, how, nulls_match=True)
     keys = KeyFilter(table, on)
-    joined = lookup(keys.possible(rows), table, on, how, nulls_match=True, skewed=False)
+    joined = lookup(keys.possible(rows), table, on, how, nulls_match=True, skewed=skewed)
     if how in ("inner", "semi"):
         return joined
     return joined.unionByName(keys.absent(rows), allowMissingColumns=True)

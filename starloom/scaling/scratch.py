@@ -64,15 +64,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
     """Keep the tables materialized inside the block in one new folder, and remove it afterwards.
 
     For jobs that end by storing their results: nothing that reads those tables may outlive it.
+    The block is given the folder, for any other files that it needs only for that long.
     """
     own_folder = new_folder(spark, "job")
     token = _scope.set(own_folder)
     try:
-        yield
+        yield own_folder
     finally:
         _scope.reset(token)
         system, location = filesystem.resolve(spark, own_folder)

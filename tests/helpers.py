@@ -1,7 +1,7 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starloom import schemas
 from starloom.plans import sql
@@ -96,6 +96,36 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def measured(result: DataFrame, metric: str, operator: str = "") -> int:
+    """Run a plan, and sum one of Spark's metrics over its operators, or those of one name."""
+    result.collect()
+    total, steps = 0, [result._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        name, inputs = step.nodeName(), step.children()
+        if name == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            steps.append(step.plan())
+        elif name.startswith(operator) and step.metrics().contains(metric):
+            total += step.metrics().apply(metric).value()
+        steps.extend(inputs.apply(index) for index in range(inputs.size()))
+    return total
+
+
+@contextmanager
+def watching_writes(observe: Callable[[DataFrame], object]) -> Iterator[list]:
+    """List what ``observe`` says of each table that is written in the block."""
+    write, observed = DataFrameWriter.parquet, []
+
+    def observed_write(writer, *arguments, **options):
+        observed.append(observe(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", observed_write):
+        yield observed
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}
@@ -105,7 +135,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @contextmanager

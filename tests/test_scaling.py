@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom import scaling
 from starloom.scaling.scratch import shared_folder
-from tests.helpers import bag, frame, physical_plan, rows_of, settings
+from tests.helpers import bag, frame, measured, physical_plan, rows_of, settings
 
 
 @pytest.fixture
@@ -61,6 +61,34 @@ def test_few_rows_filter_a_large_table_before_it_is_shuffled(spark):
         assert rows_of(joined) == bag([(-1, None), (0, 0), (1, 2)])
 
 
+def test_a_small_input_that_is_exploded_is_not_broadcast(spark):
+    exploded = spark.range(10).selectExpr("explode(sequence(id * 9000, id * 9000 + 8999)) AS id")
+    other = spark.range(100_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
+        assert scaling.is_small(spark.range(10)) and not scaling.is_small(exploded)
+        for sides in ((exploded, other), (other, exploded)):
+            joined = scaling.lookup(*sides, ["id"])
+            assert "Broadcast" not in physical_plan(joined) and joined.count() == 90_000
+
+
+def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
+    keys = scaling.KeyFilter(spark.range(0, 30_000, 10), ["id"])
+    rows = spark.range(30_000).selectExpr("int(id) AS id")
+    passed = keys.possible(rows)
+    assert passed.where("id % 10 = 0").count() == 3000 and passed.count() < 3150
+    assert rows_of(passed.union(keys.absent(rows))) == rows_of(rows)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_sparse_lookup_equals_a_plain_join_and_shuffles_little(spark, large, skewed, how):
+    rows = skewed.withColumn("seq", F.expr("nullif(seq, 7)"))
+    table = frame(spark, {"seq": "bigint", "label": "int"}, [(None, 1), (5, 2), (5, 3), (-1, 4)])
+    plain = rows.join(table.toDF("other", "label"), F.expr("seq <=> other"), how).drop("other")
+    found = scaling.sparse_lookup(rows, table, ["seq"], how)
+    assert rows_of(found) == rows_of(plain)
+    assert measured(found, "shuffleRecordsWritten") < 100
+
+
 def test_numbers_and_running_totals_equal_a_single_window(any_size, skewed):
     everything = Window.orderBy("key", "seq")
     amount = F.zeroifnull("amount")
