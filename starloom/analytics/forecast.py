@@ -17,16 +17,19 @@ from starloom.operators.locations import STATE
 from starloom.operators.periods import MONTH
 from starloom.scaling import materialize
 
-# Growth is carried forward for at most this many months after the last one seen.
-TREND_HORIZON = 12
-
 
 def backtest_state_units(
-    facts: DataFrame, time: Hierarchy, places: Hierarchy, test_months: int = 3
+    facts: DataFrame,
+    time: Hierarchy,
+    places: Hierarchy,
+    test_months: int = 3,
+    trend_months: int = 12,
 ) -> DataFrame:
     """Hold out the last months, forecast them from the earlier ones, and set both side by side.
 
     ``baseline_units`` is the state's plain monthly average, which the forecast should beat.
+    ``trend_months`` is the model's one assumption: for how long after the last month seen growth
+    goes on. Later months stay at the level then reached, since no growth compounds for ever.
     """
     monthly = materialize(
         time.lift(places.lift(facts, state_id=STATE), month_id=MONTH)
@@ -40,7 +43,7 @@ def backtest_state_units(
     )
     training, held_out = calendar[:-test_months], calendar[-test_months:]
     held_out_ids = F.lit([month.month_id for month in held_out]).cast("array<string>")
-    factors = demand_factors(training, [month.month_no for month in held_out])
+    factors = demand_factors(training, [month.month_no for month in held_out], trend_months)
     by_month = F.map_from_arrays(held_out_ids, F.lit(factors).cast("array<double>"))
 
     forecasts = (
@@ -66,7 +69,9 @@ def forecast_errors(backtest: DataFrame) -> DataFrame:
     ).withColumn("error_ratio", F.try_divide("forecast_error", "baseline_error"))
 
 
-def demand_factors(history: Sequence[Row], month_numbers: Sequence[int]) -> list[float]:
+def demand_factors(
+    history: Sequence[Row], month_numbers: Sequence[int], trend_months: int = 12
+) -> list[float]:
     """The demand expected in some months, relative to the average month of the history.
 
     Log demand is fitted as a level for each month of the year plus one common slope. The slope
@@ -86,6 +91,6 @@ def demand_factors(history: Sequence[Row], month_numbers: Sequence[int]) -> list
     factors = []
     for number in month_numbers:
         like = season == number % 12
-        projected = level + slope * (min(number, when.max() + TREND_HORIZON) - when)
+        projected = level + slope * (min(number, when.max() + trend_months) - when)
         factors.append(float(np.exp(projected[like].mean() if like.any() else projected.mean())))
     return factors

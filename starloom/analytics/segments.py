@@ -1,62 +1,87 @@
 """Grouping zip codes by what they buy, with k-means weighted by their number of facts.
 
-Spark runs the iterations over all zip codes. Only the starting centres come from a bounded sample,
-on which many starts are cheap. Centres are ratios of exact counts and the sample is drawn by hash,
-so the segments do not depend on how the data is partitioned.
+Several starts are seeded and iterated side by side, each step as one Spark aggregate over all zip
+codes, and only centres are collected. Centres are ratios of exact counts and seeds are drawn by
+hash, so the segments do not depend on how the data is partitioned.
 """
 
+import json
+import logging
+from collections.abc import Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.hierarchy import Hierarchy
 from starloom.operators.locations import ZIP
 from starloom.scaling import materialize
 
-SEED_SAMPLE = 2048
-SEED_STARTS = 32
-MAX_ITERATIONS = 30
+# A start has converged when no share of any centre moves by more than this.
 SETTLED_SHIFT = 1e-4
 
+log = logging.getLogger(__name__)
+
 
 class Segmentation(NamedTuple):
     """Each zip code's segment, and each segment's share of facts on each feature product."""
 
     zips: DataFrame
     centres: DataFrame
+    converged: bool
+
+
+class _Step(NamedTuple):
+    """The ``centres`` that divided the zips, and the ``means`` and ``weights`` of the segments."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    weights: np.ndarray
+
+    @property
+    def is_settled(self) -> bool:
+        return np.allclose(self.means, self.centres, rtol=0, atol=SETTLED_SHIFT)
+
+    @property
+    def explained(self) -> float:
+        """The cost of a division is a constant less this."""
+        return float((self.weights * self.means.T**2).sum())
 
 
 def segment_zip_codes(
-    facts: DataFrame, places: Hierarchy, segments: int = 4, features: int = 20
+    facts: DataFrame,
+    places: Hierarchy,
+    segments: int = 4,
+    features: int = 20,
+    starts: int = 16,
+    max_iterations: int = 300,
 ) -> Segmentation:
-    """Cluster the zip codes by the shares of their facts on the most frequent products."""
+    """Cluster the zip codes by the shares of their facts on the most frequent products.
+
+    The best of the starts wins. If it has not converged, the result and a warning say so.
+    """
     counts = materialize(places.lift(facts, zip_id=ZIP).groupBy("zip_id", "product_id").count())
     popular = counts.groupBy("product_id").agg(F.sum("count").alias("facts"))
     leading = popular.orderBy(F.desc("facts"), "product_id").take(features)
     products = [row.product_id for row in leading]
     zips = materialize(_vectors(counts, products))
 
-    centres = _starting_centres(zips, segments)
-    assigned = _assign(zips, centres)
-    means = _means(assigned, len(products))
-    for _ in range(MAX_ITERATIONS):
-        if np.allclose(means, centres, rtol=0, atol=SETTLED_SHIFT):
-            break
-        reassigned = _assign(zips, means)
-        next_means = _means(reassigned, len(products))
-        if len(next_means) < len(means):
-            break
-        centres, assigned, means = means, reassigned, next_means
+    ends = _iterate(zips, _seeds(zips, segments, starts), len(products), max_iterations)
+    best = max(ends, key=lambda step: step.explained, default=_Step(*np.empty((3, 0))))
+    if not best.is_settled:
+        log.warning("the zip code segments have not converged")
 
-    centred = assigned.withColumn("centre", F.expr(f"{_literal(means)}[segment]"))
+    centre = _literal([best.means])[0][F.col("segment")]
+    centred = _assign(zips, [best.centres]).withColumn("centre", centre)
     shares = F.map_from_arrays(F.lit(products).cast("array<string>"), "centre")
     distance = f"sqrt({_squared_distance('centre')}) AS distance"
     distinct_centres = centred.select("segment", "centre").distinct()
     return Segmentation(
         centred.selectExpr("zip_id", "fact_rows", "segment", distance),
         distinct_centres.select("segment", F.explode(shares).alias("product_id", "share")),
+        best.is_settled,
     )
 
 
@@ -75,68 +100,71 @@ def _vectors(counts: DataFrame, products: list[str]) -> DataFrame:
     )
 
 
-def _literal(centres: np.ndarray) -> str:
-    rows = (f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres.tolist())
-    return f"cast(array({', '.join(rows)}) AS array<array<double>>)"
+def _seeds(zips: DataFrame, segments: int, starts: int) -> list[np.ndarray]:
+    """The k-means++ centres of each start; fewer if there are fewer distinct vectors.
+
+    Every zip waits a random time that shortens with its odds, and the first to finish is drawn.
+    """
+    seeds: list[list] = [[] for _ in range(starts)]
+    for turn in range(segments):
+        uniform = f"(pmod(xxhash64(zip_id, start, {turn}), 4294967296) + 0.5D) / 4294967296"
+        drawn = (
+            _assign(zips, [np.array(own) for own in seeds])
+            .withColumn("odds", F.expr("fact_rows * coalesce(array_min(distances), 1)"))
+            .withColumn("wait", F.expr(f"try_divide(-ln({uniform}), odds)"))
+            .groupBy("start")
+            .agg(F.expr("min(if(wait IS NULL, NULL, (wait, shares))).shares AS shares"))
+        )
+        for start, shares in drawn.dropna().collect():
+            seeds[start].append(shares)
+    return [np.array(own) for own in seeds if own]
+
+
+def _iterate(
+    zips: DataFrame, seeds: list[np.ndarray], features: int, max_iterations: int
+) -> list[_Step]:
+    """The last step of each start. One that would lose a segment ends before it does."""
+    steps = _step(zips, seeds, features)
+    moving = range(len(steps))
+    for _ in range(max_iterations):
+        moving = [start for start in moving if not steps[start].is_settled]
+        if not moving:
+            break
+        further = zip(moving, _step(zips, [steps[start].means for start in moving], features))
+        moving = []
+        for start, step in further:
+            if len(step.means) == len(step.centres):
+                steps[start] = step
+                moving.append(start)
+    return steps
 
 
-def _squared_distance(centre: str) -> str:
-    gaps = f"zip_with(shares, {centre}, (own, other) -> own - other)"
-    return f"aggregate({gaps}, 0D, (total, gap) -> total + gap * gap)"
+def _step(zips: DataFrame, centres: list[np.ndarray], features: int) -> list[_Step]:
+    """One assignment and update for each set of centres."""
+    shares = ", ".join(f"sum(bought[{index}]) / sum(fact_rows)" for index in range(features))
+    means = _assign(zips, centres).groupBy("start", "segment")
+    found = sorted(means.agg(F.expr(f"array({shares})"), F.sum("fact_rows")).collect())
+    return [
+        _Step(centres[start], *map(np.array, zip(*(row[2:] for row in rows))))
+        for start, rows in groupby(found, lambda row: row.start)
+    ]
 
 
-def _assign(zips: DataFrame, centres: np.ndarray) -> DataFrame:
-    distances = f"transform({_literal(centres)}, centre -> {_squared_distance('centre')})"
-    return zips.withColumn("distances", F.expr(distances)).withColumn(
-        "segment", F.expr("int(array_position(distances, array_min(distances)) - 1)")
+def _assign(zips: DataFrame, centres: Sequence[np.ndarray]) -> DataFrame:
+    """Each zip once per ``start``, with its ``distances`` to those centres and the nearest."""
+    distances = f"transform(centres, centre -> {_squared_distance('centre')})"
+    return (
+        zips.select("*", F.posexplode(_literal(centres)).alias("start", "centres"))
+        .withColumn("distances", F.expr(distances))
+        .withColumn("segment", F.expr("int(array_position(distances, array_min(distances)) - 1)"))
     )
 
 
-def _means(assigned: DataFrame, features: int) -> np.ndarray:
-    """The weighted mean of each non-empty segment, in the order of the segments."""
-    shares = ", ".join(f"sum(bought[{index}]) / sum(fact_rows)" for index in range(features))
-    means = assigned.groupBy("segment").agg(F.expr(f"array({shares}) AS centre")).collect()
-    return np.array([row.centre for row in sorted(means)])
-
-
-def _starting_centres(zips: DataFrame, segments: int) -> np.ndarray:
-    """The best of several k-means runs on a priority sample of the distinct vectors."""
-    vectors = zips.groupBy("shares").agg(F.sum("fact_rows").alias("weight"))
-    priority = F.expr("weight * 4294967296D / (pmod(xxhash64(shares), 4294967296) + 1)")
-    ranked = vectors.withColumn("priority", priority).orderBy(F.desc("priority"), "shares")
-    drawn = ranked.take(SEED_SAMPLE + 1)
-    if not drawn:
-        return np.array([])
-    # A light vector that was drawn stands for all the light ones that were not.
-    floor = drawn.pop().priority if len(drawn) > SEED_SAMPLE else 0.0
-    points = np.array([row.shares for row in drawn])
-    weights = np.maximum([row.weight for row in drawn], floor)
-    size, random = min(segments, len(points)), np.random.default_rng(0)
-    runs = (_k_means(points, weights, size, random) for _ in range(SEED_STARTS))
-    return min(runs, key=lambda run: run[0])[1]
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, size: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one run from a k-means++ start. No centre is left without points."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    chosen, odds = [], weights
-    for _ in range(size):
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * squared_distances(points[chosen]).min(axis=1)
-    centres = points[chosen]
-    labels = squared_distances(centres).argmin(axis=1)
-    for _ in range(MAX_ITERATIONS):
-        members = (labels == np.arange(size)[:, None]) * weights
-        moved = members @ points / members.sum(axis=1, keepdims=True)
-        next_labels = squared_distances(moved).argmin(axis=1)
-        if len(np.unique(next_labels)) < size:
-            break
-        centres, settled, labels = moved, np.array_equal(labels, next_labels), next_labels
-        if settled:
-            break
-    return float(weights @ squared_distances(centres).min(axis=1)), centres
+def _literal(centres: Sequence[np.ndarray]) -> Column:
+    values = json.dumps([own.tolist() for own in centres])
+    return F.from_json(F.lit(values), "array<array<array<double>>>")
+
+
+def _squared_distance(centre: str) -> str:
+    gaps = f"zip_with(shares, {centre}, (own, other) -> own - other)"
+    return f"aggregate({gaps}, 0D, (total, gap) -> total + gap * gap)"

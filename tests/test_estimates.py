@@ -125,10 +125,25 @@ def test_elasticity_equals_a_least_squares_fit(spark, request, source):
     assert not points
 
 
-@pytest.mark.parametrize("sample", [segments.SEED_SAMPLE, 25])
-def test_segments_are_about_as_tight_as_the_best_of_ten_runs(folder, star, monkeypatch, sample):
-    monkeypatch.setattr(segments, "SEED_SAMPLE", sample)
-    sales = np.array(facts_by_location(folder, 2, "product_id"))
+@pytest.fixture(params=["sample", "many_zips"])
+def zip_sales(request, spark, folder, star) -> tuple:
+    """Each fact's zip and product, with the facts and their hierarchy."""
+    if request.param == "sample":
+        return np.array(facts_by_location(folder, 2, "product_id")), star[0], star[2]
+    random = np.random.default_rng(0)
+    tastes = random.dirichlet(np.ones(24), 4)
+    sales = [
+        (f"Z{number}", f"P{product:02d}")
+        for number in range(2500)
+        for product in random.choice(24, 12 + number % 20, p=tastes[number % 7 % 4])
+    ]
+    zips = frame(spark, schemas.LOCATIONS, [(name, name, 2, None) for name in dict(sales)])
+    facts = frame(spark, {"location_id": "string", "product_id": "string"}, sales)
+    return np.array(sales), facts, Hierarchy.of_locations(zips)
+
+
+def test_segments_are_about_as_tight_as_the_best_of_ten_runs(zip_sales):
+    sales, facts, places = zip_sales
     (zips, zip_no), (_, product_no) = (np.unique(ids, return_inverse=True) for ids in sales.T)
     counts = np.zeros((zip_no.max() + 1, product_no.max() + 1))
     np.add.at(counts, (zip_no, product_no), 1)
@@ -146,14 +161,18 @@ def test_segments_are_about_as_tight_as_the_best_of_ten_runs(folder, star, monke
             centres = centres_of(distances.argmin(axis=1))
         return weights @ distances.min(axis=1)
 
-    facts, _, places = star
     found = segments.segment_zip_codes(facts, places)
 
     ids, fact_rows, labels, distances = map(np.array, zip(*sorted(found.zips.collect())))
     assert (list(ids), list(fact_rows), set(labels)) == (list(zips), list(weights), {0, 1, 2, 3})
     assert distances == pytest.approx(np.linalg.norm(vectors - centres_of(labels)[labels], axis=1))
     assert weights @ distances**2 <= 1.25 * min(map(cost_of_a_run, range(10)))
-    assert found.centres.count() == 4 * 20
+    assert found.converged and found.centres.count() == 4 * 20
+
+
+def test_segments_say_when_they_have_not_converged(star):
+    facts, _, places = star
+    assert not segments.segment_zip_codes(facts, places, starts=1, max_iterations=0).converged
 
 
 def test_segments_do_not_depend_on_partitioning(spark, folder, star):
