@@ -14,6 +14,7 @@ from starloom.analytics.integrity import find_violations
 from starloom.jobs import catalog, load
 from starloom.jobs.audit import audit_load
 from starloom.jobs.slicing import export_flat_sales, slice_warehouse
+from starloom.operators.files import FILE_MEASURES
 from starloom.operators.hierarchy import Hierarchy
 from starloom.session import build_session
 from starloom.sources.warehouse import Warehouse
@@ -29,13 +30,15 @@ LOAD_FLAGS = {
 }
 
 
-def load_files(warehouse: Warehouse, args: Arguments) -> DataFrame:
+def load_files(warehouse: Warehouse, args: Arguments) -> None:
     """Load CSV files, or folders of them, as one batch."""
     report = load.load_csv_files(warehouse.spark, args.paths, warehouse.folder, _options(args))
     files, facts = report.files.count(), report.facts.count()
     cube = "has rows" if report.cube_has_rows else "is empty"
     print(f"{files} files loaded, {facts} facts added; the cube {cube}.")
-    return report.files.select("file_name", "file_size")
+    report.files.select("file_name", *FILE_MEASURES).show(args.rows, truncate=False)
+    if args.clear:
+        clear(warehouse, args)
 
 
 def resume(warehouse: Warehouse, args: Arguments) -> None:
@@ -104,6 +107,13 @@ def reset(warehouse: Warehouse, _: Arguments) -> None:
     warehouse.reset()
 
 
+def clear(warehouse: Warehouse, _: Arguments) -> None:
+    """Empty the batch tables, and print the folders of earlier runs that may now be removed."""
+    warehouse.clear_batch()
+    for folder in warehouse.free():
+        print(folder)
+
+
 def compact(warehouse: Warehouse, _: Arguments) -> None:
     """Rewrite the many small files that frequent loads leave behind."""
     for table in warehouse.tables().values():
@@ -132,7 +142,9 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(option, action="store_true", help=LOAD_FLAGS[flag])
         return sub
 
-    command("load", load_files, *LOAD_FLAGS).add_argument("paths", nargs="+")
+    sub = command("load", load_files, *LOAD_FLAGS)
+    sub.add_argument("paths", nargs="+")
+    sub.add_argument("--clear", action="store_true", help="afterwards remove this load's stages")
     command("resume", resume, "every_price_change")
 
     sub = command("watch", watch, *LOAD_FLAGS)
@@ -157,7 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("price", type=_price)
 
     command("sql", sql).add_argument("query")
-    for run in (audit, check, export, reset, compact, superseded):
+    for run in (audit, check, export, reset, clear, compact, superseded):
         command(run.__name__, run)
     return parser
 

@@ -1,10 +1,29 @@
 """Folder operations through Hadoop, so that they work on every file system Spark can read."""
 
+import posixpath
 import re
+from collections.abc import Iterable
+from string import punctuation
+from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder. ``uri`` and ``modified``, in microseconds, are as a scan reports them."""
+
+    path: str
+    uri: str
+    size: int
+    modified: int
+    is_folder: bool
+
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self.path)
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as a Hadoop object."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -14,7 +33,7 @@ def resolve(spark: SparkSession, path: str):
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI."""
     system, location = resolve(spark, path)
-    return system.makeQualified(location).toUri().toString()
+    return quote(system.makeQualified(location).toUri().toString(), safe=punctuation)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -23,10 +42,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path, which must exist, is a file."""
+def entry(spark: SparkSession, path: str) -> Entry:
+    """The file or folder at exactly this path."""
     system, location = resolve(spark, path)
-    return system.getFileStatus(location).isFile()
+    if not system.exists(location):
+        raise FileNotFoundError(f"nothing found at {path}")
+    return _entries(spark, [system.getFileStatus(location)])[0]
+
+
+def entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """What lies directly in a folder, by name."""
+    system, location = resolve(spark, folder)
+    found = system.listStatus(location)
+    return sorted(_entries(spark, (found[index] for index in range(len(found)))))
 
 
 def escape(path: str) -> str:
@@ -58,3 +86,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(origin, destination):
         raise OSError(f"cannot move {source} to {target}")
+
+
+def _entries(spark: SparkSession, statuses: Iterable) -> list[Entry]:
+    hadoop_path, found = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), []
+    for status in statuses:
+        path, modified = status.getPath().toString(), status.getModificationTime() * 1000
+        uri = hadoop_path(path).toUri().toString()
+        found.append(Entry(path, uri, status.getLen(), modified, status.isDirectory()))
+    return found

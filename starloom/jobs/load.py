@@ -11,8 +11,8 @@ which also skips the later steps that were finished.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 
 from starloom.analytics.matching import repair_addresses, with_repaired_addresses
 from starloom.jobs import store
-from starloom.operators.cleansing import cleaned_lines, distinct_lines, rejected_lines
+from starloom.operators.cleansing import cleaned_lines, distinct_lines, rejected_lines, with_origins
 from starloom.operators.facts import build_fact
-from starloom.operators.files import sequence_files, unseen_files
+from starloom.operators.files import account_for_records, sequence_files, unseen_files
 from starloom.operators.normalize import normalize_orders
 from starloom.operators.validation import find_faults, route_rows, trim_text, use_typed
 from starloom.scaling import lookup, materialize, scratch_scope, spread, together
-from starloom.schemas import ORDER_FIELDS
+from starloom.schemas import LANDING, ORDER_FIELDS
 from starloom.sources.csv_files import read_order_files
-from starloom.sources.inbox import distinct_paths, list_files
+from starloom.sources.inbox import find_files
 from starloom.sources.table import Write
 from starloom.sources.warehouse import Warehouse
 
@@ -62,19 +62,35 @@ DEFAULT_OPTIONS = LoadOptions()
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The files that a load accepted, the facts that it appended, and the state of the cube."""
+    """What a load did.
+
+    Attributes:
+        files: The files loaded, empty ones included, with counts of where their records went.
+        facts: The facts appended.
+        cube_has_rows: Whether the cube holds anything now.
+        skipped: What lay in the given folders but was not read, each path with the reason.
+    """
 
     files: DataFrame
     facts: DataFrame
     cube_has_rows: bool
+    skipped: Mapping[str, str] = field(default_factory=dict)
 
 
 def load_csv_files(
     spark: SparkSession, paths: Sequence[str], folder: str, options: LoadOptions = DEFAULT_OPTIONS
 ) -> LoadReport:
-    """Load CSV files, or folders of them, as one batch into the warehouse in ``folder``."""
-    paths = distinct_paths(spark, paths)
-    return load_listed_files(Warehouse(spark, folder), list_files(spark, paths), paths, options)
+    """Load CSV files, or folders of them, as one batch into the warehouse in ``folder``.
+
+    Paths are literal, and records count in the order of the paths. If one does not exist,
+    ``FileNotFoundError`` names it and nothing is stored.
+    """
+    with scratch_scope(spark) as scratch:
+        found = find_files(spark, paths, f"{scratch}/copies")
+        for path, reason in found.skipped.items():
+            log.warning("not loaded (%s): %s", reason, path)
+        report = load_listed_files(Warehouse(spark, folder), found.files, found.paths, options)
+    return replace(report, skipped=found.skipped)
 
 
 def load_listed_files(
@@ -85,11 +101,13 @@ def load_listed_files(
 ) -> LoadReport:
     """Load the listed ``files``, found under ``paths``, unless name and size were seen before."""
     with scratch_scope(warehouse.spark):
-        accepted = sequence_files(unseen_files(files, warehouse.loaded_files.read()))
+        known = warehouse.loaded_files.read()
+        last_id = 0 if warehouse.loaded_files.is_blank() else known.agg(F.max("file_id")).first()[0]
+        accepted = sequence_files(unseen_files(files, known), last_id or 0)
         if accepted.isEmpty():
             log.info("no new files")
-            nothing = (table.read_writes([]) for table in (warehouse.batch_files, warehouse.facts))
-            return LoadReport(*nothing, warehouse.cube.has_rows())
+            no_facts = warehouse.facts.read_writes([])
+            return LoadReport(file_report(warehouse).limit(0), no_facts, warehouse.cube.has_rows())
         begin_load(warehouse, options)
         loaded, landing = together(
             warehouse.spark,
@@ -97,7 +115,7 @@ def load_listed_files(
             lambda: land_files(warehouse, accepted, paths, options),
         )
     appended = _load_records(warehouse, landing, options)
-    report = LoadReport(loaded, appended, warehouse.cube.has_rows())
+    report = LoadReport(file_report(warehouse), appended, warehouse.cube.has_rows())
     log.info("%d new files loaded; cube has rows: %s", loaded.count(), report.cube_has_rows)
     return report
 
@@ -107,7 +125,8 @@ def load_landing(
 ) -> DataFrame:
     """Load rows of order text, ordered by a unique ``src_seq``; return the facts appended."""
     begin_load(warehouse, options)
-    return _load_records(warehouse, landing.withColumn("is_malformed", F.lit(False)), options)
+    records = store.padded(spread(landing), LANDING, is_malformed="false")
+    return _load_records(warehouse, warehouse.landing.replace(records), options)
 
 
 def load_cleaned(warehouse: Warehouse, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -151,7 +170,7 @@ def stage_routes(warehouse: Warehouse, landing: DataFrame) -> list[DataFrame]:
         routed = materialize(route_rows(landing))
         return together(
             warehouse.spark,
-            lambda: warehouse.invalid.replace(routed.where("route = 'invalid'")),
+            lambda: store.replace_invalid(warehouse, routed.where("route = 'invalid'")),
             lambda: warehouse.already_clean.replace(use_typed(routed.where("route = 'cleaned'"))),
             lambda: warehouse.for_cleaning.replace(routed.where("route = 'for_cleaning'")),
         )
@@ -160,16 +179,19 @@ def stage_routes(warehouse: Warehouse, landing: DataFrame) -> list[DataFrame]:
 def stage_landing(
     warehouse: Warehouse, landing: DataFrame, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Cleanse landed rows into the cleaned stage and the quarantine; return the cleaned stage."""
+    """Cleanse landed rows into the cleaned stage, and return that.
+
+    The rejects, with their origins, replace the ``invalid`` table and join the quarantine.
+    """
+
+    def store_rejects() -> None:
+        invalid = store.replace_invalid(warehouse, with_origins(rejected_lines(lines), landing))
+        store.quarantine(warehouse, invalid, store.quarantine_tag("rejected", options.name))
+
     with scratch_scope(warehouse.spark):
         lines = distinct_lines(landing)
-        tag = store.quarantine_tag("rejected", options.name)
         # The rejects are stored first, because a complete cleaned stage marks the step as done.
-        cleaned, _ = together(
-            warehouse.spark,
-            lambda: cleaned_lines(lines),
-            lambda: store.quarantine(warehouse, rejected_lines(lines), tag),
-        )
+        cleaned, _ = together(warehouse.spark, lambda: cleaned_lines(lines), store_rejects)
         if options.repair_addresses:
             valid = use_typed(lines.where("reason IS NULL"))
             repairs = repair_addresses(valid, warehouse.locations.read())
@@ -224,6 +246,12 @@ def store_facts(warehouse: Warehouse) -> DataFrame:
     return appended
 
 
+def file_report(warehouse: Warehouse) -> DataFrame:
+    """The files of the latest load, with how many records each had and where they went."""
+    stages = (warehouse.batch_files, warehouse.landing, warehouse.invalid, warehouse.cleaned)
+    return account_for_records(*(table.read() for table in stages))
+
+
 def facts_by_load(warehouse: Warehouse) -> DataFrame:
     """The stored facts, each with the name of the ``load`` that appended it."""
     tagged = warehouse.facts.read_tagged("load")

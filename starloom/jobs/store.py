@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.cube import sales_cube
-from starloom.operators.facts import one_per_sale, unstored_facts
-from starloom.operators.keyed import missing_rows
+from starloom.operators.facts import one_per_sale
+from starloom.operators.keyed import missing_rows, unstored_rows
 from starloom.operators.locations import highest_id_numbers, location_dimension, new_locations
 from starloom.operators.normalize import unplaceable_orders
 from starloom.operators.periods import time_dimension
 from starloom.operators.products import merge_product_versions, product_dimension
-from starloom.scaling import together
-from starloom.schemas import QUARANTINE
+from starloom.scaling import settle, sparse_lookup, together
+from starloom.schemas import FACTS, QUARANTINE, Schema
 from starloom.sources.warehouse import Warehouse
 
 
@@ -47,10 +47,11 @@ def merge_periods(warehouse: Warehouse, orders: DataFrame, tag: str = "") -> Dat
 def append_new_facts(warehouse: Warehouse, facts: DataFrame, tag: str = "") -> DataFrame:
     """Store one fact per sale unless it is stored already, and return those appended.
 
-    Only the quarters that the batch touches are compared.
+    A changed measure makes a new fact. Only the quarters that the batch touches are read.
     """
     stored = warehouse.facts.read_near(facts)
-    return warehouse.facts.append(unstored_facts(one_per_sale(facts), stored), tag)
+    new = unstored_rows(one_per_sale(facts), stored, list(FACTS), keys_from=facts)
+    return warehouse.facts.append(new, tag)
 
 
 def refresh_cube(warehouse: Warehouse) -> None:
@@ -58,11 +59,20 @@ def refresh_cube(warehouse: Warehouse) -> None:
     warehouse.cube.catch_up(warehouse.facts, sales_cube)
 
 
+def padded(rows: DataFrame, schema: Schema, **defaults: str) -> DataFrame:
+    """Add the schema's columns that the rows lack, as null or as the SQL given for them."""
+    lacking = (name for name in schema if name not in rows.columns)
+    return rows.selectExpr("*", *(f"{defaults.get(name, 'NULL')} AS {name}" for name in lacking))
+
+
+def replace_invalid(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Make rows with a ``reason`` the rejects of the latest batch. Columns they lack are null."""
+    return warehouse.invalid.replace(padded(rows, QUARANTINE, copies="1"))
+
+
 def quarantine(warehouse: Warehouse, rows: DataFrame, tag: str) -> DataFrame:
     """Add rows with a ``reason`` to the quarantine, once per tag. Columns they lack are null."""
-    defaults = dict.fromkeys(QUARANTINE, "NULL") | {"copies": "1"}
-    lacking = (f"{value} AS {name}" for name, value in defaults.items() if name not in rows.columns)
-    return warehouse.quarantine.append(rows.selectExpr("*", *lacking), tag)
+    return warehouse.quarantine.append(padded(rows, QUARANTINE, copies="1"), tag)
 
 
 def quarantine_tag(kind: str, load: str = "") -> str:
@@ -71,6 +81,10 @@ def quarantine_tag(kind: str, load: str = "") -> str:
 
 
 def quarantine_unplaceable(warehouse: Warehouse, orders: DataFrame, load: str = "") -> DataFrame:
-    """Set aside the orders whose address gives no location."""
-    rows = unplaceable_orders(orders).withColumn("reason", F.lit("unplaceable"))
+    """Set aside the orders whose address gives no location: as they landed, if they did."""
+    rows = unplaceable_orders(orders)
+    if not warehouse.landing.is_blank():
+        positions = settle(rows.select("src_seq"))
+        rows = sparse_lookup(warehouse.landing.read(), positions, ["src_seq"], "semi")
+    rows = rows.withColumn("reason", F.lit("unplaceable"))
     return quarantine(warehouse, rows, quarantine_tag("unplaceable", load))

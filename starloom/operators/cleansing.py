@@ -9,8 +9,8 @@ from starloom.functions.casts import canonical_price
 from starloom.functions.measures import row_count
 from starloom.operators.keyed import repeated_keys
 from starloom.operators.validation import TYPED, screen_rows, trim_text, use_typed
-from starloom.scaling import lookup, materialize, number_rows, settle, spread
-from starloom.schemas import CLEANED, ORDER_FIELDS, REJECTS
+from starloom.scaling import lookup, materialize, number_rows, settle, sparse_lookup, spread
+from starloom.schemas import CLEANED, ORDER_FIELDS, ORIGIN, REJECTS
 
 
 def canonical_prices(rows: DataFrame, field: str = "price_each") -> DataFrame:
@@ -45,33 +45,37 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return rejected.withColumn("reason", F.expr("coalesce(reason, 'duplicate')")).select(*REJECTS)
 
 
-def colliding_lines(lines: DataFrame, batch_by: Sequence[str] = ()) -> DataFrame:
-    """Of ``distinct_lines``, those without copies whose id text another such line has too."""
-    single = lines.where("reason IS NULL AND copies = 1")
-    identity = [*batch_by, "order_id"]
-    return lookup(single, settle(repeated_keys(single, identity)), identity, "semi")
+def with_origins(rejects: DataFrame, landing: DataFrame) -> DataFrame:
+    """Add the upload, file and record that each row came from, as far as the landed rows say."""
+    origins = landing.select("src_seq", *(name for name in ORIGIN if name in landing.columns))
+    return sparse_lookup(origins, settle(rejects), ["src_seq"], "inner")
 
 
 def cleaned_lines(lines: DataFrame, batch_by: Sequence[str] = ()) -> DataFrame:
     """Of ``distinct_lines``, the valid ones, typed and trimmed, with colliding ids replaced.
 
-    New ids follow the highest id that the batch keeps, in arrival order.
+    Lines collide if they have no copies and share their id text. New ids follow the highest id
+    that the batch keeps, in arrival order. Lines that keep their id are not shuffled.
     """
-    colliding = colliding_lines(lines, batch_by).select(*batch_by, "src_seq")
-    numbered = number_rows(colliding, [*batch_by, "src_seq"], "_no")
-    valid = use_typed(lines.where("reason IS NULL"))
-    kept = valid.join(numbered, "src_seq", "anti")
-    rows = valid.join(numbered.drop(*batch_by), "src_seq", "left")
+    identity = [*batch_by, "order_id"]
+    single = lines.where("reason IS NULL AND copies = 1")
+    shared = materialize(repeated_keys(single, identity).select(*identity))
+    colliding, alone = (
+        sparse_lookup(single, shared, identity, how, skewed=True) for how in ("semi", "anti")
+    )
+    kept = use_typed(alone.unionByName(lines.where("reason IS NULL AND copies > 1")))
+    numbered = number_rows(settle(use_typed(colliding)), [*batch_by, "src_seq"], "_no")
     if batch_by:
         highest = kept.groupBy(*batch_by).agg(F.expr("max(order_id) AS highest"))
         starts = numbered.groupBy(*batch_by).agg(F.expr("min(_no) - 1 AS earlier"))
         bases = starts.join(highest, list(batch_by), "left").selectExpr(
             *batch_by, "coalesce(highest, 0) - earlier AS _base"
         )
-        rows = lookup(rows, settle(bases), batch_by, "left")
+        numbered = lookup(numbered, settle(bases), batch_by)
     else:
-        rows = rows.withColumn("_base", kept.selectExpr("coalesce(max(order_id), 0)").scalar())
-    repaired = rows.withColumns(
+        base = kept.selectExpr("coalesce(max(order_id), 0)").scalar()
+        numbered = numbered.withColumn("_base", base)
+    repaired = kept.unionByName(numbered, allowMissingColumns=True).withColumns(
         {
             "order_id": F.expr("coalesce(_base + _no, order_id)"),
             "source_order_id": F.col("order_id"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.scaling import lookup
+from starloom.scaling import KeyFilter, is_small, lookup, materialize
 
 
 def first_per_key(
@@ -28,5 +28,21 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def missing_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One incoming row for each key that is not stored yet. Nulls equal each other."""
-    absent = lookup(incoming, stored.select(*keys), keys, "anti", nulls_match=True)
-    return first_per_key(absent, keys, [])
+    return unstored_rows(first_per_key(incoming, keys, []), stored, keys)
+
+
+def unstored_rows(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], keys_from: DataFrame | None = None
+) -> DataFrame:
+    """The rows of a batch with distinct keys whose key is not stored. Nulls equal each other.
+
+    The stored rows are scanned, but only those that pass a Bloom filter of the batch are shuffled,
+    so the shuffle does not grow with the history. ``keys_from`` is cheap to read and holds at
+    least the batch's keys.
+    """
+    stored = stored.select(*keys)
+    if not is_small(stored) and not is_small(batch):
+        if keys_from is None:
+            batch = keys_from = materialize(batch)
+        stored = KeyFilter(keys_from, keys).possible(stored)
+    return lookup(batch, stored, keys, "anti", nulls_match=True, skewed=False)

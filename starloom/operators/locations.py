@@ -41,9 +41,9 @@ def location_dimension(normalized: DataFrame) -> DataFrame:
         return spellings.select(*identity, "zip_code").distinct()
 
     cities = walk_groups(shown(city, "city"), state, ["city"], position="city_no")
-    cities = lookup(cities, shown(state, "state"), state)
+    cities = lookup(cities, shown(state, "state"), state, keys_from=spellings)
     cities = settle(
-        lookup(per_zip(city), cities, city).selectExpr(
+        lookup(per_zip(city), cities, city, keys_from=spellings).selectExpr(
             "*",
             "state_id || zip_code AS zip_id",
             "state || ' ' || zip_code AS zip_name",
@@ -137,8 +137,9 @@ def _with_stored_ids(members: DataFrame, stored: DataFrame) -> DataFrame:
     by_name = stored.groupBy("location_level", name_key).agg(F.expr("min(location_id) AS by_name"))
     states_and_zips = stored.where(f"location_level >= {ZIP}")
     by_id = states_and_zips.selectExpr("location_id", "location_id AS by_id")
-    named = lookup(members.select("*", name_key), settle(by_id), ["location_id"], "left")
-    return lookup(named, by_name, ["location_level", "name_key"], "left").selectExpr(
+    named = members.select("*", name_key)
+    named = lookup(named, settle(by_id), ["location_id"], "left", skewed=False)
+    return lookup(named, by_name, ["location_level", "name_key"], "left", skewed=False).selectExpr(
         *LOCATIONS, "least(by_name, by_id) AS stored_id"
     )
 

@@ -10,16 +10,16 @@ from starloom.scaling import new_folder, spread
 from starloom.schemas import FILES, ORDER_FIELDS
 from starloom.sources.csv_files import parse_records, split_records
 from starloom.sources.dataset import read_table
-from starloom.sources.inbox import list_files, unpack_files, upload_folder
+from starloom.sources.inbox import find_files, unpack_files, upload_folder
 
 
 def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every uploaded file from a folder into the landing table, marking malformed records."""
     inbox = new_folder(spark, "inbox")
     uploads = unpack_files(read_table(spark, data_dir, "inbox_files"), inbox)
-    paths = [upload_folder(inbox, upload_no) for upload_no in uploads]
-    listed = files.sequence_files(list_files(spark, paths))
-    landing = load.land_files(empty_warehouse(spark), listed, paths)
+    folders = [upload_folder(inbox, upload_no) for upload_no in uploads]
+    listed, paths, _ = find_files(spark, folders, new_folder(spark, "copies"))
+    landing = load.land_files(empty_warehouse(spark), files.sequence_files(listed), paths)
     return landing.select("file_id", "record_no", *ORDER_FIELDS, "is_malformed")
 
 

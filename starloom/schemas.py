@@ -30,13 +30,17 @@ LOADED_FILES: Schema = {
 
 SEQUENCED_TEXT: Schema = {"src_seq": "bigint"} | ORDER_TEXT
 LANDING_ROWS: Schema = {"src_seq": "bigint", "upload_no": "int", "file_name": "string"} | ORDER_TEXT
+ORIGIN: Schema = {
+    "upload_no": "int",
+    "file_id": "bigint",
+    "file_name": "string",
+    "record_no": "bigint",
+}
 LANDING: Schema = (
-    {"src_seq": "bigint", "file_id": "bigint", "file_name": "string", "record_no": "bigint"}
-    | ORDER_TEXT
-    | {"is_malformed": "boolean", "raw_text": "string"}
+    {"src_seq": "bigint"} | ORIGIN | ORDER_TEXT | {"is_malformed": "boolean", "raw_text": "string"}
 )
 REJECTS: Schema = SEQUENCED_TEXT | {"reason": "string", "copies": "bigint"}
-QUARANTINE: Schema = REJECTS | {"file_name": "string", "raw_text": "string"}
+QUARANTINE: Schema = REJECTS | ORIGIN | {"raw_text": "string"}
 SEQUENCED_ORDERS: Schema = {"src_seq": "bigint"} | ORDERS
 CLEANED: Schema = SEQUENCED_ORDERS | {"source_order_id": "bigint", "rekeyed": "boolean"}
 

@@ -3,10 +3,12 @@
 Each write goes to a new numbered subfolder and counts once Spark has put its ``_SUCCESS`` marker
 there. A table's contents are its latest complete ``full`` write and the ``added`` ones after it.
 So a stopped job damages nothing, a table can be rewritten from itself, and running readers keep
-their files. Nothing is ever deleted here; ``superseded`` lists what a retention job may remove.
+their files. ``superseded`` lists the folders that no longer count; ``free`` removes those of them
+that this very run wrote, and the others are left to a retention job.
 There must be one writer per table at a time.
 """
 
+import posixpath
 import re
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
@@ -23,6 +25,8 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # A row's tag is in the name of its folder, until compaction moves it into a column.
 _ROW_TAG = "coalesce(first_tag, substring_index(write, '.', -1))"
 
+_written_in_this_run: set[str] = set()
+
 
 class Write(NamedTuple):
     """One write to a table. The ``tag`` lets a job recognize its own write after a restart."""
@@ -37,9 +41,10 @@ class Layout(NamedTuple):
     """How a table's files are split into folders and sorted inside them.
 
     ``column`` is one of the table's own, or a hidden integer column that ``derive`` computes.
+    Without one, each file is only sorted, which needs no shuffle and lets readers skip its pages.
     """
 
-    column: str
+    column: str | None = None
     derive: Callable[[], Column] | None = None
     sort_by: Sequence[str] = ()
 
@@ -123,6 +128,18 @@ class Table:
         unused = (write for write in self._list("*") if write.number not in current)
         return [write.path for write in unused if write.number < max(current, default=0)]
 
+    def free(self) -> None:
+        """Remove the superseded folders that this run wrote. Nobody may still be reading them."""
+        unused = {f"{self.folder}/{posixpath.basename(path)}" for path in self.superseded()}
+        for own in unused & _written_in_this_run:
+            system, location = filesystem.resolve(self.spark, own)
+            system.delete(location, True)
+            _written_in_this_run.remove(own)
+
+    def read_storage(self) -> DataFrame:
+        """The rows in all of the table's files, superseded ones included."""
+        return self.read_writes([write for write in self._list("*") if write.kind != "empty"])
+
     def _current(self) -> list[Write]:
         complete = self._list("*/_SUCCESS")
         fresh_starts = [index for index, write in enumerate(complete) if write.kind != "added"]
@@ -160,23 +177,26 @@ class Table:
     def _store(self, rows: DataFrame, kind: str, tag: str, columns: Schema) -> DataFrame:
         write = self._next(kind, tag)
         rows = rows.selectExpr(*(f"cast({n} AS {t}) AS {n}" for n, t in columns.items()))
-        if self.layout:
-            column, derive, sort_by = self.layout
+        column, derive, sort_by = self.layout or Layout()
+        if column:
             if derive:
                 rows = rows.withColumn(column, derive())
             # Rebalancing gives each folder few, full files and splits the folders that are large.
             rows = rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by)
             writer = rows.write.partitionBy(column)
         else:
-            writer = rows.write
+            writer = (rows.sortWithinPartitions(*sort_by) if sort_by else rows).write
         writer.option(_MARK_SUCCESS, "true").parquet(write.path)
+        _written_in_this_run.add(write.path)
         return self.read_writes([write])
 
 
 class Totals(Table):
     """A table of aggregates that is kept current by merging in partial aggregates.
 
-    ``merge`` gives the SQL aggregate that combines each measure; the other columns are the key.
+    ``merge`` gives the SQL aggregate that combines each measure; the other columns are the key,
+    by which the files are sorted.
+
     A small table is rewritten with each update. A large one takes updates as extra files, which
     readers merge, and is rewritten only when ``MAX_PENDING`` of them have gathered. So the usual
     update costs as much as its batch, not as the table.
@@ -185,7 +205,8 @@ class Totals(Table):
     MAX_PENDING = 16
 
     def __init__(self, spark: SparkSession, folder: str, schema: Schema, merge: Mapping[str, str]):
-        super().__init__(spark, folder, schema)
+        keys = [name for name in schema if name not in merge]
+        super().__init__(spark, folder, schema, Layout(sort_by=keys))
         self.merge = merge
 
     def read(self) -> DataFrame:
@@ -230,6 +251,6 @@ class Totals(Table):
             self.upsert(summarize(source.read_writes(pending)), tags[-1])
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        keys = [name for name in self.schema if name not in self.merge]
         measures = (f"cast({sql} AS {self.schema[n]}) AS {n}" for n, sql in self.merge.items())
-        return rows.groupBy(*keys).agg(*map(F.expr, measures)).selectExpr(*self.schema)
+        merged = rows.groupBy(*self.layout.sort_by).agg(*map(F.expr, measures))
+        return merged.selectExpr(*self.schema)

@@ -46,7 +46,7 @@ class Warehouse:
 
         self.batch_files = self.table("batch_files", schemas.LOADED_FILES)
         self.landing = self.table("landing", schemas.LANDING)
-        self.invalid = self.table("invalid", schemas.SEQUENCED_TEXT | {"reason": "string"})
+        self.invalid = self.table("invalid", schemas.QUARANTINE)
         self.already_clean = self.table("already_clean", schemas.SEQUENCED_ORDERS)
         self.for_cleaning = self.table("for_cleaning", schemas.SEQUENCED_TEXT)
         self.cleaned = self.table("cleaned", schemas.CLEANED)
@@ -95,6 +95,16 @@ class Warehouse:
         folders = filesystem.glob(self.spark, f"{filesystem.escape(self.folder)}/*")
         return [old for folder in folders for old in Table(self.spark, folder, {}).superseded()]
 
+    def free(self) -> list[str]:
+        """Remove what this run wrote and has since emptied or replaced.
+
+        Earlier reads of those contents stop working. Nothing that another run wrote is touched;
+        such folders are returned, for a retention job.
+        """
+        for table in self.tables().values():
+            table.free()
+        return self.superseded()
+
     def register_views(self) -> None:
         """Make the current contents available to ``spark.sql`` under the tables' names."""
         for name, table in self.tables().items():

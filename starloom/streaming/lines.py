@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions.casts import to_moment
 from starloom.jobs.store import quarantine
 from starloom.operators.cleansing import canonical_prices
+from starloom.operators.keyed import unstored_rows
 from starloom.operators.validation import is_incomplete, screen_rows, trim_text, use_typed
-from starloom.scaling import lookup, spread
+from starloom.scaling import spread
 from starloom.schemas import ORDER_FIELDS, ORDER_TEXT, SEQUENCED_ORDERS
 from starloom.sources.table import Layout, Table
 from starloom.sources.warehouse import Warehouse
@@ -51,7 +52,7 @@ def drop_duplicate_lines(
 
     def handle(batch: DataFrame, tag: str) -> None:
         seen = table.read_near(batch)
-        table.append(lookup(batch.distinct(), seen, ORDER_FIELDS, "anti"), tag)
+        table.append(unstored_rows(batch.distinct(), seen, ORDER_FIELDS, batch), tag)
 
     complete = canonical_prices(lines.where(~is_incomplete()).select(*ORDER_FIELDS))
     return start_stream(complete, handle, schedule)

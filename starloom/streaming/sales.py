@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.calendar import day_id
 from starloom.functions.measures import row_count, sales_sum, units
-from starloom.operators.facts import unstored_facts
+from starloom.operators.keyed import unstored_rows
 from starloom.operators.prices import PriceBook
 from starloom.scaling import scratch_scope
-from starloom.schemas import MONEY_SUM
+from starloom.schemas import FACTS, MONEY_SUM
 from starloom.sources.table import Totals
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import Schedule, start_stream
@@ -75,7 +75,7 @@ def append_facts(warehouse: Warehouse, facts: DataFrame, schedule: Schedule) ->
 
     def handle(batch: DataFrame, tag: str) -> None:
         stored = warehouse.facts.read_near(batch)
-        warehouse.facts.append(unstored_facts(batch.distinct(), stored), tag)
+        warehouse.facts.append(unstored_rows(batch.distinct(), stored, list(FACTS), batch), tag)
         refresh_product_day_cube(warehouse)
 
     return start_stream(facts, handle, schedule)

@@ -19,6 +19,7 @@ from starloom import (
 )
 from starloom.jobs.audit import audit_load
 from starloom.operators.cube import sales_cube, totals_first
+from starloom.operators.files import FILE_MEASURES
 from starloom.sources.warehouse import STAR_TABLES
 from starloom.streaming.inbox import facts_by_upload
 from tests.helpers import rows_of, stop_before_writing, texts_of
@@ -165,10 +166,45 @@ def test_a_second_load_keeps_stored_keys(spring, august):
     assert grand_total(august) == Decimal("1301.15")
     assert texts_of(august.quarantine.read(), "reason", "order_id", "file_name", "raw_text") == [
         ("malformed", None, "august.csv", "204,Cable,1"),
-        ("unplaceable", "203", None, None),
+        ("unplaceable", "203", "august.csv", None),
     ]
 
 
+def test_every_reject_is_traced_to_its_record(spring, august):
+    origin = ("file_id", "file_name", "record_no", "reason", "copies")
+    assert texts_of(spring.invalid.read(), *origin) == [
+        (1, "spring.csv", 2, "incomplete", 1),
+        (1, "spring.csv", 4, "header", 1),
+        (1, "spring.csv", 5, "duplicate", 2),
+        (1, "spring.csv", 10, "incomplete", 1),
+    ]
+    assert rows_of(spring.quarantine.read()) == rows_of(spring.invalid.read())
+    assert august.invalid.read().isEmpty()
+    assert texts_of(august.quarantine.read(), *origin, "order_date") == [
+        (2, "august.csv", 3, "unplaceable", 1, "08/02/19 12:00"),
+        (2, "august.csv", 4, "malformed", 1, None),
+    ]
+
+
+def test_named_files_load_whatever_they_are_called_and_are_accounted_for(warehouse, tmp_path):
+    files = {"_april.csv": SPRING, "sales[1].csv": SPRING, "ж" * 99: AUGUST, "empty.csv": ""}
+    paths = [upload(tmp_path / "in", name, content) for name, content in files.items()]
+    with pytest.raises(FileNotFoundError, match="gone.csv"):
+        load_csv_files(warehouse.spark, [*paths, str(tmp_path / "gone.csv")], warehouse.folder)
+    assert warehouse.landing.is_blank()
+
+    report = load_csv_files(warehouse.spark, paths, warehouse.folder)
+
+    assert texts_of(report.files, "file_name", *FILE_MEASURES) == [
+        ("_april.csv", 10, 0, 3, 1, 0, 6),
+        ("empty.csv", 0, 0, 0, 0, 0, 0),
+        ("sales[1].csv", 10, 0, 3, 7, 0, 0),
+        ("ж" * 99, 4, 1, 0, 0, 1, 2),
+    ]
+    assert {name for (name,) in texts_of(warehouse.loaded_files.read(), "file_name")} == set(files)
+    assert ("ж" * 99, "malformed") in texts_of(warehouse.quarantine.read(), "file_name", "reason")
+
+
 @pytest.mark.parametrize("name, files_loaded", [("spring.csv", 0), ("renamed.csv", 1)])
 def test_loading_the_same_orders_again_adds_nothing(spark, spring, tmp_path, name, files_loaded):
     warehouse = copy_of(spring, tmp_path)
@@ -258,5 +294,7 @@ def test_command_line(spark, spring, tmp_path, capsys):
     assert "2 facts added by the batch" in run("resume")
     grand_total_query = "SELECT max(total_sales_sum) FROM cube"
     assert "|1301.15 " in run("sql", grand_total_query)
+    assert "/landing/write=000001" in run("clear")
+    assert "|0 " in run("sql", "SELECT count(*) FROM landing")
     run("reset")
     assert "|NULL " in run("sql", grand_total_query)

@@ -36,6 +36,16 @@ def test_a_table_can_be_rewritten_from_itself_while_readers_keep_their_view(spar
     assert [Path(folder).name for folder in table.superseded()] == ["write=000001.full."]
 
 
+def test_only_superseded_folders_that_this_run_wrote_are_freed(spark, table):
+    frame(spark, PAIRS, [("earlier run", 1)]).write.parquet(f"{table.folder}/write=000001.full.")
+    for key in ("replaced", "current"):
+        table.replace(frame(spark, PAIRS, [(key, 1)]))
+    assert table.read_storage().count() == 3
+    for _ in range(2):
+        table.free()
+        assert texts_of(table.read_storage(), "key") == [("current",), ("earlier run",)]
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     table.replace(frame(spark, PAIRS, [("a", 1)]))
     fails_at_the_end = "if(id = 7, raise_error('stop'), id) AS amount"
