@@ -39,7 +39,7 @@ def touched_cells(cube: DataFrame, new_facts: DataFrame) -> DataFrame:
         days = settle(added.select("time_id").distinct())
         before = lookup(before, days, ["time_id"], "semi", nulls_match=True)
     after = "coalesce(previous_sum + total_sales_sum, previous_sum, total_sales_sum)"
-    return lookup(added, before, CUBE_KEY, "left", nulls_match=True).selectExpr(
+    return lookup(added, before, CUBE_KEY, "left", nulls_match=True, skewed=False).selectExpr(
         *CUBE_KEY, "new_facts", "previous_sum", f"cast({after} AS {MONEY_SUM}) AS total_sales_sum"
     )
 
@@ -72,7 +72,7 @@ def serve_slices(
     """The slice for every ``time_node``, ``location_node`` and ``product_id`` in ``requests``.
 
     The facts are read once. Each lists the filters it would pass, which are bounded by the depth
-    of the hierarchies, and meets its requests in an equi-join on them.
+    of the hierarchies, and keeps those that are asked for. Equal requests share one aggregate.
     """
     filters = {"location_id": "location_node", "time_id": "time_node", "product_id": "product_node"}
     facts = spread(facts.select(*CUBE_KEY, "total_sales"))
@@ -88,13 +88,15 @@ def serve_slices(
             node, F.expr(f"explode(array_append(coalesce({node}, array()), string(NULL)))")
         )
 
-    requests = requests.withColumnRenamed("product_id", "product_node")
-    rows = lookup(rows, requests, list(filters.values()), nulls_match=True)
+    requests, nodes = requests.withColumnRenamed("product_id", "product_node"), [*filters.values()]
+    rows = lookup(rows, requests.select(*nodes), nodes, "semi", nulls_match=True)
     for name, node in filters.items():
         rows = rows.withColumn(
             name, F.expr(f"explode(if({node} IS NULL, array({name}, NULL), array({name})))")
         )
-    return rows.groupBy("request_id", *CUBE_KEY).agg(sales_sum())
+    cells = rows.groupBy(*nodes, *CUBE_KEY).agg(sales_sum())
+    answers = lookup(cells, requests, nodes, nulls_match=True)
+    return answers.select("request_id", *CUBE_KEY, "total_sales_sum")
 
 
 def _only(facts: DataFrame, leaves: DataFrame, dimension: str) -> DataFrame:

@@ -22,7 +22,7 @@ class Hierarchy:
         self.members = members
         self.id, self.name, self.level, self.top_level = id, name, level, top_level
         self._itself = f"array(struct({id} AS id, {name} AS name, {level} AS level))"
-        self._parents = self._trace_parents()
+        self._traced: DataFrame | None = None
 
     @classmethod
     def of_time(cls, periods: DataFrame) -> "Hierarchy":
@@ -34,6 +34,16 @@ class Hierarchy:
         """Streets, cities, zip codes and states."""
         return cls(locations, "location_id", "location_name", "location_level", STATE)
 
+    def traced(self) -> "Hierarchy":
+        """Follow the links now, rather than when they are first needed."""
+        if self._traced is None:
+            self._traced = self._trace_parents()
+        return self
+
+    @property
+    def _parents(self) -> DataFrame:
+        return self.traced()._traced
+
     def lineage(self) -> DataFrame:
         """The members with their ``lineage``: the member itself, then its ancestors in order."""
         itself = self._itself
@@ -120,7 +130,7 @@ class Hierarchy:
         """
         in_use = settle(self.members.selectExpr(f"parent_id AS {self.id}").distinct())
         chains = settle(
-            lookup(self.members, in_use, [self.id], "semi").selectExpr(
+            lookup(self.members, in_use, [self.id], "semi", skewed=False).selectExpr(
                 f"{self.id} AS start_id", f"{self._itself} AS chain", "parent_id AS next_id"
             )
         )
@@ -141,8 +151,8 @@ def both_hierarchies(periods: DataFrame, locations: DataFrame) -> list[Hierarchy
     """The time and the location hierarchy, traced at the same time."""
     return together(
         periods.sparkSession,
-        lambda: Hierarchy.of_time(periods),
-        lambda: Hierarchy.of_locations(locations),
+        Hierarchy.of_time(periods).traced,
+        Hierarchy.of_locations(locations).traced,
     )
 
 

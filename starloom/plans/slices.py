@@ -13,6 +13,7 @@ from starloom.plans.workspace import (
     stored_star,
     stored_time,
 )
+from starloom.scaling import together
 from starloom.sources.dataset import read_table, read_tables
 from starloom.sources.table import Layout
 
@@ -114,5 +115,9 @@ def _from_both(
         rows = choose(tree, node).withColumnsRenamed(common)
         return rows.selectExpr(f"'{name}' AS hierarchy_name", "*")
 
-    _, time, places = stored_star(spark, data_dir)
-    return chosen("time", time, "Y2023").unionByName(chosen("location", places, "KV"))
+    periods, locations = together(
+        spark,
+        lambda: chosen("time", stored_time(spark, data_dir), "Y2023"),
+        lambda: chosen("location", stored_places(spark, data_dir), "KV"),
+    )
+    return periods.unionByName(locations)
