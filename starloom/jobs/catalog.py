@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -30,14 +31,27 @@ def apply_price_changes(warehouse: Warehouse, edits: DataFrame, tag: str = "") -
     Changes that are sent twice make versions twice. With a ``tag``, running the job again after a
     stop does not.
     """
-    table = warehouse.products
+    with scratch_scope(warehouse.spark):
+        edited = catalog.change_prices(warehouse.products.read(), edits)
+        return _store(warehouse, edited, partial(_replace_once, warehouse, tag), tag)
+
 
-    def replace_once(versions: DataFrame) -> None:
-        if not (tag and table.has_tag(tag)):
-            table.replace(versions, tag)
+def apply_edits(warehouse: Warehouse, edits: DataFrame, tag: str = "") -> catalog.Edited:
+    """Apply edits of all kinds in their order; return the stored dimension and the refused edits.
 
+    The dimension is replaced in one write, after the logs. With a ``tag``, running the job again
+    after a stop changes nothing twice.
+    """
     with scratch_scope(warehouse.spark):
-        return _store(warehouse, catalog.change_prices(table.read(), edits), replace_once, tag)
+        versions, rejected = catalog.apply_edits(warehouse.products.read(), edits)
+        corrected = versions.where("applied_edit_id IS NOT NULL")
+        rejected, _ = together(
+            warehouse.spark,
+            lambda: warehouse.rejected_edits.append(rejected, tag),
+            lambda: warehouse.table("price_corrections", CORRECTIONS).append(corrected, tag),
+        )
+        _replace_once(warehouse, tag, versions)
+    return catalog.Edited(warehouse.products.read(), rejected)
 
 
 def apply_additions(warehouse: Warehouse, edits: DataFrame) -> catalog.Edited:
@@ -88,6 +102,11 @@ def correct_price(warehouse: Warehouse, product_key: str, price: Decimal | str)
     _apply_one(warehouse, apply_corrections, "correct", price, None, product_key=product_key)
 
 
+def _replace_once(warehouse: Warehouse, tag: str, versions: DataFrame) -> None:
+    if not (tag and warehouse.products.has_tag(tag)):
+        warehouse.products.replace(versions, tag)
+
+
 def _store(
     warehouse: Warehouse, edited: catalog.Edited, write: Callable[[DataFrame], Any], tag: str = ""
 ) -> catalog.Edited:

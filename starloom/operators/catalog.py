@@ -14,8 +14,8 @@ from starloom.functions.keys import PRODUCT_PREFIX, VERSION_PREFIX, format_key,
 from starloom.functions.text import match_key, title_case
 from starloom.operators.keyed import first_per_key
 from starloom.operators.products import highest_keys, products_by_name
-from starloom.scaling import lookup, number_rows, settle, walk_groups
-from starloom.schemas import EDIT_LOG, PRODUCTS, REJECTED_EDITS
+from starloom.scaling import lookup, materialize, number_rows, settle, walk_groups
+from starloom.schemas import CATALOG_EDITS, EDIT_LOG, PRODUCTS, REJECTED_EDITS
 
 EDIT_ORDER = ("requested_at", "edit_id")
 
@@ -55,65 +55,17 @@ def change_prices(products: DataFrame, edits: DataFrame) -> Edited:
     Each active version with the edit's name is retired and gets a successor. One that has the
     price already stays as it is, and one without a price takes it in place.
     """
-    changes = screen_changes(edits, settle(price_list(products)))
-    walked = walk_groups(
-        changes.where("reason IS NULL").selectExpr("name_key", *EDIT_ORDER, "price_each AS asked"),
-        ["name_key"],
-        EDIT_ORDER,
-        previous={"asked_before": "asked"},
-    )
-    steps = settle(walked.where("asked_before IS NULL OR asked_before != asked"))
-    per_name = steps.groupBy("name_key").agg(
-        F.expr("count(*) AS steps"),
-        F.expr("max(if(asked_before IS NULL, asked, NULL)) AS asked_first"),
-        F.expr("max((requested_at, edit_id)).edit_id AS last_edit_id"),
-    )
-    stored = lookup(
-        products.withColumn("name_key", match_key("product_name")),
-        settle(per_name),
-        ["name_key"],
-        "left",
-        where="active_status = 'Y'",
-    )
-    is_retired = "steps > 1 OR price_each != asked_first"
-    updated = stored.withColumns(
-        {
-            "price_each": F.coalesce("price_each", "asked_first"),
-            "active_status": F.expr(f"if({is_retired}, 'N', active_status)"),
-        }
-    )
-
-    successors = lookup(
-        steps,
-        settle(stored.where("steps IS NOT NULL")),
-        ["name_key"],
-        where="asked_before IS NOT NULL OR price_each != asked",
-    ).select(
-        *EDIT_ORDER,
-        key_number("product_key").alias("origin_no"),
-        "product_id",
-        "product_name",
-        F.expr("asked AS price_each"),
-        F.expr("if(edit_id = last_edit_id, 'Y', 'N') AS active_status"),
-    )
+    updated, successors, rejected = _follow_changes(products, edits)
     last_version, _ = highest_keys(products)
-    successors = number_rows(successors, [*EDIT_ORDER, "origin_no"], "new_no").withColumns(
-        {
-            "product_key": format_key(VERSION_PREFIX, F.expr(f"new_no + {last_version}")),
-            "last_update_date": whole_seconds("requested_at"),
-            "action_flag": F.lit("U"),
-        }
-    )
-    return Edited(
-        updated.select(*PRODUCTS).unionByName(successors.select(*PRODUCTS)),
-        changes.where("reason IS NOT NULL").select(*REJECTED_EDITS),
-    )
+    versions = updated.unionByName(_with_next_keys(successors, last_version), True)
+    return Edited(versions.select(*PRODUCTS), rejected)
 
 
 def add_products(products: DataFrame, edits: DataFrame) -> Edited:
     """Apply the ``add`` edits and return only the new versions, with names in title case.
 
-    The first complete edit for a name that is not active wins.
+    The first complete edit for a name that is not active wins. Each version also carries the edit
+    that it was ``made_by``.
     """
     additions = edits_of_kind(edits, "add").withColumn(
         "is_complete", F.expr("coalesce(name_key != '' AND price_each IS NOT NULL, false)")
@@ -141,7 +93,8 @@ def add_products(products: DataFrame, edits: DataFrame) -> Edited:
     rejected = additions.join(accepted.select("edit_id"), "edit_id", "anti").withColumn(
         "reason", F.expr("if(is_complete, 'already_exists', 'incomplete')")
     )
-    return Edited(versions.select(*PRODUCTS), rejected.select(*REJECTED_EDITS))
+    made_by = F.struct(*EDIT_ORDER).alias("made_by")
+    return Edited(versions.select(*PRODUCTS, made_by), rejected.select(*REJECTED_EDITS))
 
 
 def correct_prices(products: DataFrame, edits: DataFrame) -> Edited:
@@ -175,6 +128,40 @@ def correct_prices(products: DataFrame, edits: DataFrame) -> Edited:
     )
 
 
+def apply_edits(products: DataFrame, edits: DataFrame) -> Edited:
+    """Apply edits of all kinds as one sequence, and return the whole dimension.
+
+    Additions depend on no other kind, changes only on when a name was added, and corrections only
+    on when a version was retired. So the kinds are applied in turn, each without its edits that
+    came too early. Additions and changes draw their keys from one sequence.
+    """
+    added, refused_additions = add_products(products, edits)
+    addition_times = added.select(match_key("product_name").alias("name_key"), "made_by")
+    changes = lookup(edits_of_kind(edits, "change"), addition_times, ["name_key"], "left")
+    changes, early_changes = _set_aside(changes, {"product_not_found": "made_by"})
+
+    known = products.unionByName(added, allowMissingColumns=True)
+    updated, successors, refused_changes = _follow_changes(known, changes)
+    updated = materialize(updated.withColumn("origin_no", key_number("product_key")))
+    new = updated.where("made_by IS NOT NULL").drop("product_key").unionByName(successors)
+    keyed = _with_next_keys(new, highest_keys(products)[0])
+    versions = updated.where("made_by IS NULL").unionByName(keyed)
+
+    lives = walk_groups(versions, ["origin_no"], ["made_by"], following={"retired_by": "made_by"})
+    lives = settle(lives.select("product_key", "made_by", "retired_by"))
+    corrections = lookup(edits.where("edit_kind = 'correct'"), lives, ["product_key"], "left")
+    corrections, early_corrections = _set_aside(
+        corrections, {"key_not_found": "made_by", "version_active": "retired_by"}
+    )
+    corrected, refused_corrections = correct_prices(versions, corrections)
+
+    unknown = edits.where("edit_kind NOT IN ('add', 'change', 'correct')")
+    rejected = unknown.selectExpr(*CATALOG_EDITS, "'unknown_kind' AS reason")
+    for more in (refused_additions, early_changes, refused_changes):
+        rejected = rejected.union(more)
+    return Edited(corrected, rejected.union(early_corrections).union(refused_corrections))
+
+
 def edit_outcomes(products: DataFrame, edits: DataFrame) -> DataFrame:
     """What each addition and price change does when both kinds are applied in one sequence."""
     calls = edits_of_kind(edits, "add", "change").select(
@@ -210,3 +197,74 @@ def edit_outcomes(products: DataFrame, edits: DataFrame) -> DataFrame:
     )
     invalid = calls.where(~is_valid).withColumn("outcome", F.lit("invalid"))
     return assessed.unionByName(invalid, allowMissingColumns=True).select(*EDIT_LOG)
+
+
+def _follow_changes(products: DataFrame, edits: DataFrame) -> tuple[DataFrame, ...]:
+    """The versions as the changes leave them, their successors without keys, and the refusals.
+
+    A successor has the edit that it was ``made_by``, and the ``origin_no`` of the given version
+    that it descends from.
+    """
+    changes = screen_changes(edits, settle(price_list(products)))
+    walked = walk_groups(
+        changes.where("reason IS NULL").selectExpr("name_key", *EDIT_ORDER, "price_each AS asked"),
+        ["name_key"],
+        EDIT_ORDER,
+        previous={"asked_before": "asked"},
+    )
+    steps = settle(walked.where("asked_before IS NULL OR asked_before != asked"))
+    per_name = steps.groupBy("name_key").agg(
+        F.expr("count(*) AS steps"),
+        F.expr("max(if(asked_before IS NULL, asked, NULL)) AS asked_first"),
+        F.expr("max((requested_at, edit_id)).edit_id AS last_edit_id"),
+    )
+    stored = lookup(
+        products.withColumn("name_key", match_key("product_name")),
+        settle(per_name),
+        ["name_key"],
+        "left",
+        where="active_status = 'Y'",
+    )
+    is_retired = "steps > 1 OR price_each != asked_first"
+    updated = stored.withColumns(
+        {
+            "price_each": F.coalesce("price_each", "asked_first"),
+            "active_status": F.expr(f"if({is_retired}, 'N', active_status)"),
+        }
+    )
+
+    successors = lookup(
+        steps,
+        settle(stored.where("steps IS NOT NULL")),
+        ["name_key"],
+        where="asked_before IS NOT NULL OR price_each != asked",
+    ).select(
+        F.struct(*EDIT_ORDER).alias("made_by"),
+        key_number("product_key").alias("origin_no"),
+        "product_id",
+        "product_name",
+        F.expr("asked AS price_each"),
+        F.expr("if(edit_id = last_edit_id, 'Y', 'N') AS active_status"),
+        whole_seconds("requested_at").alias("last_update_date"),
+        F.expr("'U' AS action_flag"),
+    )
+    rejected = changes.where("reason IS NOT NULL").select(*REJECTED_EDITS)
+    return updated.select(*products.columns), successors, rejected
+
+
+def _with_next_keys(versions: DataFrame, last_version: int) -> DataFrame:
+    """Give new versions the keys after the last one, in the order of their edits."""
+    numbered = number_rows(versions, ["made_by", "origin_no"], "new_no")
+    key = format_key(VERSION_PREFIX, F.expr(f"new_no + {last_version}"))
+    return numbered.withColumn("product_key", key).drop("new_no")
+
+
+def _set_aside(edits: DataFrame, needs: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """The edits that come after all the edits they need, and the others with a ``reason``.
+
+    ``needs`` maps each reason to the column that holds the edit needed, if there is one.
+    """
+    own = F.struct(*EDIT_ORDER)
+    early = (F.when(own < F.col(needed), reason) for reason, needed in needs.items())
+    assessed = settle(edits.select(*CATALOG_EDITS, F.coalesce(*early).alias("reason")))
+    return assessed.where("reason IS NULL").drop("reason"), assessed.where("reason IS NOT NULL")

@@ -28,6 +28,12 @@ def correct_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.apply_corrections(warehouse, edits).versions
 
 
+def apply_catalog_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply additions, price changes and corrections as one sequence, each seeing those before."""
+    edits = read_table(spark, data_dir, "catalog_edits")
+    return catalog.apply_edits(copied_warehouse(spark, data_dir, "products"), edits).versions
+
+
 def catalog_edit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log whether each addition and price change succeeds, with the price before and after."""
     products, edits = read_tables(spark, data_dir, "stored_products", "catalog_edits")

@@ -27,6 +27,12 @@ def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(products.product_dimension(orders), "batch_products")
 
 
+def product_dimension_every_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a version for every price change in the staged orders, a return to a price included."""
+    orders = read_table(spark, data_dir, "staged_orders")
+    return publish(products.product_dimension(orders, every_change=True), "batch_products")
+
+
 def location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the states, zips, cities and streets of the staged orders; set odd addresses aside."""
     orders, warehouse = read_table(spark, data_dir, "staged_orders"), empty_warehouse(spark)

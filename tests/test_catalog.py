@@ -1,6 +1,7 @@
 """Catalog edits, against applying them one at a time in Python."""
 
 from datetime import datetime
+from random import Random
 
 import pytest
 
@@ -100,6 +101,55 @@ def test_outcomes_equal_applying_the_edits_one_by_one(spark, any_size, seed):
     assert rows_of(outcomes.drop("edit_kind", "name_key")) == bag(expected)
 
 
+def test_a_mixed_log_equals_applying_its_edits_one_by_one(spark, any_size):
+    random, names = Random(5), ["cable", " Phone", "hub", "HUB ", "lamp", "desk", " ", None]
+    stored = STORED + [("PK_0005", "PID_0003", "PHONE", None, "2019-01-01", "Y", "I")]
+    log = [
+        (
+            number,
+            random.choices(["add", "change", "correct", "other"], [3, 8, 12, 1])[0],
+            random.choice(names),
+            f"PK_{random.randrange(40):04d}",
+            random.choice([1, 2, 3, None]),
+            NOON.replace(minute=random.randrange(40)),
+        )
+        for number in range(240)
+    ]
+    products = frame(spark, schemas.PRODUCTS, stored)
+    edits = frame(spark, schemas.CATALOG_EDITS, log)
+    versions = by_key_number(products)
+    heads = [version for version in versions if version["active_status"] == "Y"]
+
+    def new_version(edit, product_id: str, name: str, flag: str) -> dict:
+        moment = edit.requested_at.replace(microsecond=0)
+        values = f"PK_{len(versions) + 2:04d}", product_id, name, edit.price_each, moment, "Y", flag
+        versions.append(dict(zip(schemas.PRODUCTS, values)))
+        return versions[-1]
+
+    refused = []
+    for edit in edits.orderBy(*catalog.EDIT_ORDER).collect():
+        name, price = key_of(edit.product_name), edit.price_each
+        targets = [n for n, head in enumerate(heads) if key_of(head["product_name"]) == name]
+        retired = {v["product_key"]: v for v in versions if v["active_status"] == "N"}
+        if edit.edit_kind == "add" and price and name and not targets:
+            heads.append(new_version(edit, f"PID_{len(heads) + 1:04d}", name.title(), "I"))
+        elif edit.edit_kind == "correct" and price and edit.product_key in retired:
+            retired[edit.product_key]["price_each"] = price
+        elif edit.edit_kind == "change" and price and targets:
+            for n, head in ((n, heads[n]) for n in targets):
+                head["price_each"] = head["price_each"] or price
+                if head["price_each"] != price:
+                    head["active_status"] = "N"
+                    heads[n] = new_version(edit, head["product_id"], head["product_name"], "U")
+        else:
+            refused.append((edit.edit_id,))
+
+    edited = catalog.apply_edits(products, edits)
+
+    assert rows_of(edited.versions, *schemas.PRODUCTS) == bag(v.values() for v in versions)
+    assert rows_of(edited.rejected, "edit_id") == bag(refused)
+
+
 def test_single_edits(stocked):
     change_price(stocked, " phone ", "650", NOON)
     change_price(stocked, "Phone", "650.004")
