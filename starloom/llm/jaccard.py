@@ -6,33 +6,21 @@ intersection. Bounds derived from the set sizes leave only a few blocks of it to
 1. Equal sets become one row.
 2. ``incidence`` drops the columns that only one row holds, and orders the others rarest first.
 3. A row that has too few columns left to reach the threshold is dropped.
-4. Two similar rows must share one of their first few columns. Each such column belongs to the
-   block of its smallest row, so every similar pair meets in a block.
-5. Blocks are cut into tiles of bounded size and multiplied. A tile reports only link counts and a
-   spanning forest, so a large group of near copies is never written out pair by pair.
+4. ``tiles`` multiplies the blocks of rows that share one of their rarest columns.
 
 Shingles are compared by hash. Nothing is sampled or capped.
 """
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.names import unused_name
 from starloom.llm import incidence
 from starloom.llm.columns import column, text_of
-from starloom.llm.components import connected_components, local_components
-from starloom.llm.sparse_product import overlaps
-from starloom.llm.tasks import flattened, map_groups
+from starloom.llm.components import connected_components
+from starloom.llm.tiles import spanning_forests
 from starloom.scaling import KeyFilter, lookup, materialize
 
-# A tile multiplies two strips of a block, each with about this many rows or entries at most.
-STRIP_ROWS = 1024
-STRIP_ENTRIES = 500_000
-
 
 def similarity_classes(
     docs: DataFrame,
@@ -53,7 +41,7 @@ def similarity_classes(
     on the threshold links. Ids are integers; rows without one are left out, and of rows that share
     one, the text with most shingles counts. Other columns are ignored. No rows give no rows.
     """
-    classes = _classes(docs, id_col, text_col, width, percent)
+    classes = _classes(docs, id_col, text_col, width, percent, count_links=True)
     return classes.select(F.col("doc_id").alias(id_col), "n_shingles", "component_id", "n_links")
 
 
@@ -67,13 +55,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, that with the smallest id, of each class of ``similarity_classes``.
 
-    All columns stay as they are. Rows without an id are not compared, and stay.
+    All columns stay as they are. Rows without an id are not compared, and stay. As no links need
+    counting, the work for a crowd of near copies grows only in step with its size.
     """
-    classes = _classes(docs, id_col, text_col, width, percent)
+    classes = _classes(docs, id_col, text_col, width, percent, count_links=False)
     return _keep_leaders(docs, id_col, text_col, classes, "component_id")
 
 
-def _classes(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
+def _classes(
+    docs: DataFrame, id_col: str, text_col: str, width: int, percent: int, count_links: bool
+) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent between 1 and 100")
     texts = docs.select(
@@ -88,9 +79,7 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
     spare = F.expr(f"size(columns) - (n_shingles * {percent} + 99) div 100")
     rows = materialize(sized.withColumn("prefix", spare + 1).where("prefix > 0"))
 
-    multiply = partial(_multiply_tile, percent=percent)
-    schema = "set_id bigint, root bigint, n_links bigint"
-    forests = materialize(map_groups(_tiles(rows), ["block", "low", "high"], multiply, schema))
+    forests = spanning_forests(rows, percent, count_links)
     roots = connected_components(forests.select("set_id", "root")).toDF("set_id", "root")
     linked = materialize(
         forests.drop("root")
@@ -147,65 +136,3 @@ def _keep_leaders(
     )
     unlisted = listed.absent(keyed).where(F.col(key).isNotNull())
     return unlisted.union(keyed.where(F.col(key).isNull())).union(kept).drop(key)
-
-
-def _tiles(rows: DataFrame) -> DataFrame:
-    """Each row once for every tile ``(block, low, high)`` that its ``strip`` takes part in."""
-    entries = materialize(
-        rows.selectExpr(
-            "set_id", "size(columns) AS length", "explode(slice(columns, 1, int(prefix))) AS column"
-        )
-    )
-    homes = materialize(
-        entries.groupBy("column")
-        .agg(F.min("set_id").alias("block"), F.count("*").alias("holders"))
-        .where("holders > 1")
-        .drop("holders")
-    )
-    placed = materialize(
-        lookup(entries, homes, ["column"])
-        .groupBy("set_id", "length")
-        .agg(F.collect_set("block").alias("blocks"))
-    )
-    strips = F.expr(f"int(ceil(greatest(count(*) / {STRIP_ROWS}, sum(length) / {STRIP_ENTRIES})))")
-    large = materialize(
-        placed.select("length", F.explode("blocks").alias("block"))
-        .groupBy("block")
-        .agg(F.least(strips, F.count("*").cast("int")).alias("strips"))
-        .where("strips > 1")
-    )
-    visits = placed.selectExpr("set_id", "blocks", "explode(blocks) AS block").selectExpr(
-        "set_id", "block", "filter(blocks, other -> other < block) AS earlier_blocks"
-    )
-    return (
-        lookup(visits, large, ["block"], "left")
-        .fillna({"strips": 1})
-        .join(rows.drop("prefix"), "set_id")
-        .withColumn("strip", F.expr("int(pmod(xxhash64(set_id), strips))"))
-        .withColumn("other", F.expr("explode(sequence(0, strips - 1))"))
-        .withColumns({"low": F.least("strip", "other"), "high": F.greatest("strip", "other")})
-    )
-
-
-def _multiply_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """The rows that have links in a tile, each with a root that stands for those it can reach."""
-    ids, sizes, copies, strips = (
-        tile[name].to_numpy() for name in ("set_id", "n_shingles", "copies", "strip")
-    )
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, right = np.flatnonzero(strips == low), np.flatnonzero(strips == high)
-
-    def product(name: str) -> np.ndarray:
-        return overlaps(flattened(tile[name].take(left)), flattened(tile[name].take(right)))
-
-    size_sums = np.add.outer(sizes[left], sizes[right])
-    linked = (100 + percent) * product("columns") >= percent * size_sums
-    # A pair that meets in several blocks is counted in the first of them.
-    linked &= product("earlier_blocks") == 0
-    one, other = np.nonzero(np.triu(linked, 1) if low == high else linked)
-    one, other = left[one], right[other]
-    links = np.zeros(len(ids), np.int64)
-    np.add.at(links, one, copies[other])
-    np.add.at(links, other, copies[one])
-    roots = ids[local_components(len(ids), one, other)]
-    return pa.table({"set_id": ids, "root": roots, "n_links": links}).filter(links > 0)

@@ -7,7 +7,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from starloom.llm import incidence, jaccard, sparse_product
+from starloom.llm import incidence, sparse_product, tiles
 from starloom.llm.components import connected_components
 from starloom.llm.jaccard import drop_near_duplicates, similarity_classes
 from tests.llm.corpus import (
@@ -70,11 +70,18 @@ def test_classes_and_link_counts_equal_brute_force(spark):
 
 def test_tiles_and_hot_columns_do_not_change_the_result(spark, large):
     texts = tangled_corpus(2)
-    with patch.object(jaccard, "STRIP_ROWS", 12), patch.object(incidence, "MIN_PROBES", 1):
+    with patch.object(tiles, "STRIP_ROWS", 12), patch.object(incidence, "MIN_PROBES", 1):
         found = by_id(similarity_classes(documents(spark, texts), width=3, percent=60))
     assert list(map(tuple, found)) == brute_force(texts, 3, 60)
 
 
+def test_crowds_are_spanned_without_losing_a_link(spark):
+    texts = tangled_corpus(3)
+    with patch.object(tiles, "STRIP_ROWS", 5), patch.object(tiles, "FEW_STRIPS", 1):
+        kept = by_id(drop_near_duplicates(documents(spark, texts)))
+    assert [row.doc_id for row in kept] == sorted({row[2] for row in brute_force(texts, 5, 80)})
+
+
 @pytest.mark.parametrize("shape", [(1, 1), (3, 40), (90, 70)])
 def test_the_sparse_product_equals_the_dense_one(shape):
     rng = np.random.default_rng(shape[0])
