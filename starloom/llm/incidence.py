@@ -6,7 +6,7 @@ beforehand and dealt out by row, which changes the layout but never the result.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -28,7 +28,7 @@ PROBE_SPACING = 1024
 MIN_PROBES = 4
 HOT_COLUMNS = 1 << 16
 
-_BLOCKS = "bucket bigint, keys array<bigint>, values array<bigint>"
+_BLOCKS = "bucket int, keys array<bigint>, values array<bigint>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -73,12 +73,18 @@ def shared_columns(texts: DataFrame, profiles: DataFrame, width: int) -> DataFra
     Column ids ascend in every row, and a rarer column has a smaller id.
     """
     entries = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(entries // BUCKET_ENTRIES + 1, shuffle_partitions(texts.sparkSession))
+    tasks = shuffle_partitions(texts.sparkSession)
+    buckets = tasks * (entries // (tasks * BUCKET_ENTRIES) + 1)
     hot = texts.sparkSession.sparkContext.broadcast(_hot_columns(profiles))
     to_columns = partial(_to_columns, width=width, hot=hot, buckets=buckets)
     by_column = map_batches(texts, to_columns, _BLOCKS)
-    by_row = map_groups(by_column, ["bucket"], partial(_to_rows, hot=hot, buckets=buckets), _BLOCKS)
-    return map_groups(by_row, ["bucket"], _assemble, "set_id bigint, columns array<bigint>")
+
+    def each_bucket(blocks: DataFrame, function: Callable, schema: str) -> DataFrame:
+        # Hashing so few keys would leave some tasks with several times the work of others.
+        return map_groups(blocks.repartitionById(tasks, "bucket"), ["bucket"], function, schema)
+
+    by_row = each_bucket(by_column, partial(_to_rows, hot=hot, buckets=buckets), _BLOCKS)
+    return each_bucket(by_row, _assemble, "set_id bigint, columns array<bigint>")
 
 
 def _hot_columns(profiles: DataFrame) -> pd.Series:
@@ -134,7 +140,7 @@ def _packed(by: np.ndarray, buckets: int, keys: np.ndarray, values: np.ndarray)
     bounds = bounds_of(lengths)
     return pa.record_batch(
         {
-            "bucket": bucket[order[starts]].astype(np.int64),
+            "bucket": bucket[order[starts]].astype(np.int32),
             "keys": as_lists(bounds, keys[order]),
             "values": as_lists(bounds, values[order]),
         }
