@@ -2,7 +2,7 @@
 
 Self-joins double the reach of each message's pointer to its ancestors, so a tree of depth ``d``
 takes ``log2(d)`` rounds, on ids and scores only. That gives every root-to-leaf path its score. The
-same pointers then unfold the best paths, and only their messages' texts are fetched and formatted.
+same pointers then unfold the best paths, and only then are the texts fetched and formatted.
 """
 
 from collections.abc import Sequence
@@ -13,26 +13,12 @@ from pyspark.sql import functions as F
 
 from starloom.llm.chat_template import ChatTemplate
 from starloom.llm.columns import text_of
-from starloom.scaling import lookup, materialize, walk_groups
+from starloom.operators.keyed import first_per_key, repeated_keys
+from starloom.scaling import lookup, materialize, sparse_lookup, walk_groups
+from starloom.scaling.sizing import groups_are_small
 
-
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Rows of ``(conv_id, turn, role, text)`` as messages that each reply to the one before.
-
-    Rows without a turn number come last, and ties go by role and then text. Repeated rows stay
-    separate messages. Null roles and texts are empty, and other columns are ignored.
-    """
-    rows = turns.select(
-        "conv_id",
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        text_of("role").alias("role"),
-        text_of("text").alias("text"),
-    )
-    order = ["unnumbered", "turn", "role", "text"]
-    numbered = walk_groups(rows, ["conv_id"], order, position="message_id")
-    reply = ["message_id", "nullif(message_id - 1, 0) AS parent_id", "0.0d AS score"]
-    return materialize(numbered.selectExpr("conv_id", *reply, "role", "text"))
+_MESSAGE = ["conv_id", "message_id"]
+_TEXT = ["conv_id", "text_key"]
 
 
 def format_reply_trees(
@@ -55,24 +41,50 @@ def format_reply_trees(
     that share an id, the one with the highest score counts. Messages on or under a cycle reach no
     root and are left out. Nothing is truncated. No rows give no rows.
     """
-    version = F.struct(
+    texts = _with_text_key(messages.where("message_id IS NOT NULL"), "message_id")
+    links = texts.select(
+        *_MESSAGE,
         F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
         F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("parent_id"),
-        text_of("role").alias("role"),
-        text_of("text").alias("text"),
+        "text_key",
     )
-    messages = materialize(
-        messages.where("message_id IS NOT NULL")
-        .groupBy("conv_id", "message_id")
-        .agg(F.max(version).alias("version"))
-        .select("conv_id", "message_id", "version.*")
+    tree = materialize(first_per_key(links, _MESSAGE, ["score"], descending=True))
+    return _format(_with_texts(_best_paths(tree, branches), tree, texts), template, loss_roles)
+
+
+def format_conversations(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    *,
+    loss_roles: Sequence[str] = ("assistant",),
+) -> DataFrame:
+    """``format_reply_trees`` for rows of ``(conv_id, turn, role, text)``, each a reply to the last.
+
+    Rows without a turn number come last, and ties go by role and then text. Repeated rows stay
+    separate turns.
+    """
+    texts = _with_text_key(turns.select("conv_id", "turn", "role", "text"), "turn")
+    place = ["conv_id", "turn", "role"]
+    tied = sparse_lookup(texts, materialize(repeated_keys(texts, place)), place, "left")
+    keyed = tied.selectExpr(
+        *place, "text_key", "turn IS NULL AS is_last", "if(occurrences > 1, text, NULL) AS tiebreak"
     )
-    paths, jumps = _climb(messages)
-    chosen = _rank(_leaves(paths, messages), branches)
-    steps = _unfold(chosen, jumps)
-    said = messages.select("conv_id", "message_id", "role", "text")
-    turns = lookup(steps, said, ["conv_id", "message_id"], nulls_match=True)
-    return _format(turns, template, loss_roles)
+    order = ["is_last", "turn", "role", "tiebreak"]
+    numbered = walk_groups(materialize(keyed), ["conv_id"], order, position="message_id")
+    reply = "0.0d AS score", "nullif(message_id - 1, 0) AS parent_id", "text_key"
+    tree = materialize(numbered.selectExpr(*_MESSAGE, *reply))
+    return _format(_with_texts(_best_paths(tree, 1), tree, texts), template, loss_roles)
+
+
+def _with_text_key(rows: DataFrame, id_col: str) -> DataFrame:
+    """Add the hash by which a message finds its role and text again within its conversation."""
+    rows = rows.withColumns({"role": text_of("role"), "text": text_of("text")})
+    return rows.withColumn("text_key", F.xxhash64(id_col, "role", "text"))
+
+
+def _best_paths(tree: DataFrame, branches: int | None) -> DataFrame:
+    paths, jumps = _climb(tree)
+    return _unfold(_rank(_leaves(paths, tree), branches), jumps)
 
 
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -106,8 +118,7 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
 def _leaves(paths: DataFrame, messages: DataFrame) -> DataFrame:
     answered = messages.selectExpr("conv_id", "parent_id AS message_id").distinct()
-    key = ["conv_id", "message_id"]
-    return lookup(paths, answered, key, "anti", nulls_match=True, skewed=False).selectExpr(
+    return lookup(paths, answered, _MESSAGE, "anti", nulls_match=True, skewed=False).selectExpr(
         "conv_id", "message_id AS leaf_id", "total / n_turns AS branch_score", "n_turns"
     )
 
@@ -125,13 +136,28 @@ def _unfold(chosen: DataFrame, jumps: Sequence[DataFrame]) -> DataFrame:
     for power, jump in enumerate(jumps):
         distance = 1 << power
         far_enough = steps.where(F.col("position") > distance)
-        higher = lookup(far_enough, jump, ["conv_id", "message_id"], nulls_match=True).withColumns(
+        higher = lookup(far_enough, jump, _MESSAGE, nulls_match=True).withColumns(
             {"message_id": F.col("above"), "position": F.col("position") - distance}
         )
         steps = steps.union(materialize(higher.select(steps.columns)))
     return steps
 
 
+def _with_texts(steps: DataFrame, tree: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each step its role and text.
+
+    Unless a tree is too large for a task, one shuffle by conversation serves the formatting too.
+    """
+    steps = lookup(steps, tree.select(*_MESSAGE, "text_key"), _MESSAGE, nulls_match=True)
+    texts = texts.select(*_TEXT, "role", "text")
+    if not groups_are_small(texts, ["conv_id"]):
+        return lookup(steps, texts.dropDuplicates(_TEXT), _TEXT, nulls_match=True)
+    together = steps.unionByName(texts, allowMissingColumns=True).repartition("conv_id")
+    same = Window.partitionBy(_TEXT)
+    said = {name: F.first(name, ignorenulls=True).over(same) for name in ("role", "text")}
+    return together.withColumns(said).where("position IS NOT NULL")
+
+
 def _format(turns: DataFrame, template: ChatTemplate, loss_roles: Sequence[str]) -> DataFrame:
     branch = ["conv_id", "branch_rank", "leaf_id", "branch_score", "n_turns"]
     so_far = Window.partitionBy("conv_id", "branch_rank").orderBy("position")

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm.chat import as_reply_chains, format_reply_trees
+from starloom.llm.chat import format_conversations, format_reply_trees
 from starloom.llm.chat_template import COMMON_CONTROLS, ChatTemplate
 from tests.llm.corpus import ODD_TEXTS, runs_python, table, with_clashes
 
@@ -56,7 +56,7 @@ def test_any_text_comes_back_and_none_can_pose_as_a_marker(spark):
     texts = ODD_TEXTS + ["$1"] + ["".join(rng.choices(parts, k=6)) for _ in range(289)]
     turns = [(rng.choice(["user", "assistant", "assistant", None, text]), text) for text in texts]
     rows = [(number // 3, number, *turn) for number, turn in enumerate(turns)]
-    formatted = format_reply_trees(as_reply_chains(table(spark, TURNS, rows)))
+    formatted = format_conversations(table(spark, TURNS, rows))
     assert read_back(formatted) == {(n, 1): expected(turns[3 * n : 3 * n + 3]) for n in range(100)}
     for (text,) in formatted.select("formatted").collect():
         assert {text.count(f"<|im_{marker}|>") for marker in ("start", "sep", "end")} == {3}
@@ -68,7 +68,7 @@ def test_a_long_conversation_with_tied_repeated_and_unnumbered_turns(spark):
     rows += [(None, 2 * (n // 2) + 2, "assistant", "again") for n in range(70)]
     rows += [(None, None, "assistant", "last")]
     turns = with_clashes(table(spark, TURNS, rows[::-1]), "message_id", "score", "position")
-    assert read_back(format_reply_trees(as_reply_chains(turns))) == {
+    assert read_back(format_conversations(turns)) == {
         (None, 1): expected([row[2:] for row in rows])
     }
 
@@ -90,7 +90,7 @@ def test_orphans_cycles_and_repeated_ids(spark):
     (row,) = format_reply_trees(messages, template).collect()
     assert row.formatted == "[INST]user[/INST]orphan</s>[INST]assistant[/INST]better</s>"
     assert (row.leaf_id, row.branch_score, row.n_turns, row.loss_spans) == (2, 1, 2, [(49, 55)])
-    assert format_reply_trees(as_reply_chains(table(spark, TURNS, []))).collect() == []
+    assert format_conversations(table(spark, TURNS, [])).collect() == []
 
 
 @pytest.mark.parametrize("markers", [("<", "<b>", "<c>"), ("##", "<b>", "<c>"), ("<a>",) * 3])
