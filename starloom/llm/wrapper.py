@@ -34,6 +34,10 @@ class Slot:
             self.chars += sum(len(block.text) for block in node.blocks)
             self.linked += sum(block.linked for block in node.blocks)
 
+    @property
+    def is_menu(self) -> bool:
+        return self.linked > TEMPLATE_SHARE * self.chars
+
     @cached_property
     def recurring(self) -> float:
         """The share of the slot's text that more than one page has."""
@@ -75,7 +79,10 @@ class Wrapper:
         # If even the main text recurs, the pages are versions of one article.
         are_versions = self._slots[main].recurring > 0.5
         for node in beside:
-            if self._slots[node].recurring < TEMPLATE_SHARE or (are_versions and node.tag == "h1"):
+            slot = self._slots[node]
+            if node.tag == "h1" and are_versions:
+                nodes.append(node)
+            elif slot.recurring < TEMPLATE_SHARE and (node.tag == "h1" or not slot.is_menu):
                 nodes.append(node)
         blocks = [b for node in nodes for b in self._varying(node, node is main, are_versions)]
         return "\n".join(block.text for block in sorted(blocks))
@@ -107,7 +114,7 @@ class Wrapper:
     def _content(self, node: Node, beside: list[Node]) -> Iterator[Node]:
         """Descend to where the varying text is, and take all that stands there.
 
-        Headlines and paragraphs that are passed on the way are added to ``beside``.
+        Headlines and prose that are passed on the way are added to ``beside``.
         """
         parts = [child for child in node.children if not self._is_paragraph(child, node)]
         heaviest = max(map(self._weight, parts), default=0)
@@ -115,7 +122,7 @@ class Wrapper:
         own = self._slots[node].weight + sum(map(self._weight, node.children)) - in_parts
         if node.tag == "article" or own >= RIVAL_SHARE * heaviest:
             yield from _inside(node)
-            if node.tag == "article":
+            if node.tag != "body":
                 beside += _headlines(child for child in node.children if child.is_furniture)
             return
         has_article = any(inner.tag == "article" for inner in _inside(node))
@@ -123,7 +130,7 @@ class Wrapper:
             if self._weight(child) >= RIVAL_SHARE * heaviest:
                 yield from self._content(child, beside)
             elif not (child.is_furniture or has_article):
-                beside += [child] if child.tag in PARAGRAPHS else _headlines([child])
+                beside += _inside(child) if child.tag in PROSE else _headlines([child])
 
     def _is_paragraph(self, node: Node, parent: Node) -> bool:
         """Whether the node is prose, or one of several like elements that hold a line each."""
@@ -136,7 +143,7 @@ class Wrapper:
 
     def _varying(self, node: Node, is_main: bool, are_versions: bool) -> list[Block]:
         slot = self._slots[node]
-        if node.tag not in PARAGRAPHS and slot.linked > TEMPLATE_SHARE * slot.chars:
+        if node.tag not in PARAGRAPHS and slot.is_menu:
             return []
         is_plain = not node.name and (node.tag in PROSE or node.tag in TABLE_PARTS)
         if is_main or is_plain or node.tag == "h1":
