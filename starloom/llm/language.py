@@ -145,10 +145,14 @@ def _gram_buckets(letters: Letters) -> Iterator[np.ndarray]:
 
 def _word_scores(model: LanguageModel, letters: Letters, penalty: int) -> np.ndarray:
     """By language and word, how much worse than the best language it explains the word."""
-    by_letter = sum(model.weights.take(buckets, axis=0) for buckets in _gram_buckets(letters))
-    firsts = bounds_of(letters.ends - letters.starts)[:-1]
-    scores = np.add.reduceat(by_letter.astype(np.int32), firsts, dtype=np.int32).T.copy()
-    scores = np.maximum(scores - scores.max(axis=0), -MAX_WORD_EVIDENCE * NAT)
+    grams, lengths = list(_gram_buckets(letters)), letters.ends - letters.starts
+    bounds = bounds_of(lengths)
+    sums = np.empty((len(model.languages), len(lengths)), np.int64)
+    for words in chunks(lengths, WORKSPACE_BYTES // len(model.languages)):
+        own = slice(bounds[words.start], bounds[words.stop])
+        by_letter = sum(model.weights.take(buckets[own], axis=0) for buckets in grams)
+        sums[:, words] = np.add.reduceat(by_letter.astype(np.int64), bounds[words] - own.start).T
+    scores = np.maximum(sums - sums.max(axis=0), -MAX_WORD_EVIDENCE * NAT).astype(np.int32)
     # Any candidate beats a language that the script rules out, even if it takes two switches.
     ruled_out = -(2 * penalty + MAX_WORD_EVIDENCE * NAT + 1)
     return np.where(model.writes.T[:, letters.scripts], scores, ruled_out)
