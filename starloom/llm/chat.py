@@ -1,7 +1,7 @@
 """Turning reply trees into training conversations, with DataFrame operations alone.
 
 Self-joins double the reach of each message's pointer to its ancestors, so a tree of depth ``d``
-takes ``log2(d)`` rounds, on ids and scores only. That gives every root-to-leaf path its score. The
+takes ``log2(d)`` passes, on ids and scores only. That gives every root-to-leaf path its score. The
 same pointers then unfold the best paths, and only then are the texts fetched and formatted.
 """
 
@@ -97,7 +97,7 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         climbing = stretches.where("above IS NOT NULL")
         whole.append(stretches.where("above IS NULL"))
         everyone, unfinished = stretches.agg(F.count("*"), F.count("above")).first()
-        # Under a root some message finishes in every round, so without one only cycles are left.
+        # Under a root some message finishes in every pass, so without one only cycles are left.
         if not unfinished or (jumps and unfinished == everyone):
             return reduce(DataFrame.union, whole), jumps
         jumps.append(climbing.select("conv_id", "message_id", "above"))
@@ -131,7 +131,7 @@ def _rank(leaves: DataFrame, branches: int | None) -> DataFrame:
 
 
 def _unfold(chosen: DataFrame, jumps: Sequence[DataFrame]) -> DataFrame:
-    """A row for each message of each chosen branch. Every round doubles the known part."""
+    """A row for each message of each chosen branch. Every pass doubles the known part."""
     steps = materialize(chosen.selectExpr("*", "leaf_id AS message_id", "n_turns AS position"))
     for power, jump in enumerate(jumps):
         distance = 1 << power

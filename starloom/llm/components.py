@@ -10,8 +10,8 @@ from starloom.scaling import lookup, materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for each node that can reach a smaller one; the root is the smallest.
 
-    ``edges`` has two columns of ids. In each round a node introduces its smaller neighbours to the
-    least of them, and every edge then skips a generation, so even long chains need few rounds.
+    ``edges`` has two columns of ids. In each pass a node introduces its smaller neighbours to the
+    least of them, and every edge then skips a generation, so even long chains need few passes.
     Nothing gathers the edges of a node or of a component in one place.
     """
     ends = edges.toDF("one", "other").where("one <> other")

@@ -68,11 +68,11 @@ class TextModel:
     softmax: FactoredSoftmax
 
 
-def train_text_model(docs: DataFrame, *, text_col: str = "text", rounds: int = 4) -> TextModel:
+def train_text_model(docs: DataFrame, *, text_col: str = "text", steps: int = 4) -> TextModel:
     """Count all tokens, and then fit the weights in one pass over all texts.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text,
-    even a null or empty one. Texts are dealt by hash into ``rounds`` batches. Spark sums a batch's
+    even a null or empty one. Texts are dealt by hash into ``steps`` batches. Spark sums a batch's
     gradient over all partitions before the weights take a step, so the model does not depend on
     the partitioning, apart from rounding, and a lost task can simply run again.
     """
@@ -88,12 +88,12 @@ def train_text_model(docs: DataFrame, *, text_col: str = "text", rounds: int = 4
     class_masses = totals @ [1, PSEUDO_COUNT]
     lexicon = Lexicon(frequent["word"].to_numpy(), frequent["n"].to_numpy(), class_masses)
 
-    # Each task sends a whole gradient, so a round's tasks are made as large as those of a scan.
+    # Each task sends a whole gradient, so a step's tasks are made as large as those of a scan.
     context = docs.sparkSession.sparkContext
-    tasks = max(texts.rdd.getNumPartitions() // max(rounds, 1), context.defaultParallelism)
+    tasks = max(texts.rdd.getNumPartitions() // max(steps, 1), context.defaultParallelism)
     softmax = FactoredSoftmax(lexicon.masses)
-    for turn in range(rounds):
-        batch = texts.where(F.pmod(F.xxhash64("text"), rounds) == turn).coalesce(tasks)
+    for step in range(steps):
+        batch = texts.where(F.pmod(F.xxhash64("text"), steps) == step).coalesce(tasks)
         softmax = softmax.updated(*_gradient(batch, lexicon, softmax))
     return TextModel(vocabulary, n_tokens, n_distinct, lexicon, softmax)
 

@@ -69,7 +69,8 @@ def with_tokens_and_topic(
 ) -> DataFrame:
     """Add ``n_tokens``, the number of words, and the ``topic`` of which most marker words occur.
 
-    A tie goes to the first topic by name. A text without markers, or without text, is ``general``.
+    Words must equal a marker as it is written. A tie goes to the first topic by name. A text
+    without markers, null included, is ``general``. Columns of the two names are replaced.
     """
 
     def topic(found: Column) -> Column:

@@ -67,7 +67,7 @@ def test_unigram_scores_are_exact_whichever_words_are_broadcast(spark, large, fr
     total = counts.total() + 0.5 * (len(counts) + 1)
     docs = documents(spark, texts)
     with patch.object(lm_scoring, "MAX_FREQUENT_WORDS", frequent):
-        model = train_text_model(docs.where("doc_id < 40"), rounds=0)
+        model = train_text_model(docs.where("doc_id < 40"), steps=0)
     assert (model.n_tokens, model.n_distinct) == (counts.total(), len(counts))
     for row, own in zip(by_id(score_texts(docs, model)), map(tokens, texts), strict=True):
         assert (row.n_tokens, row.n_known) == (len(own), sum(token in counts for token in own))
@@ -91,14 +91,14 @@ def test_word_order_is_learned_even_across_a_gap(spark, lag):
 
 def test_the_model_does_not_depend_on_partitioning(spark):
     docs = documents(spark, chained_texts(random.Random(4), 60, 1))
-    one, many = (train_text_model(docs.repartition(count), rounds=2) for count in (1, 4))
+    one, many = (train_text_model(docs.repartition(count), steps=2) for count in (1, 4))
     assert np.allclose(one.softmax.weights, many.softmax.weights, atol=1e-4)
 
 
 def test_odd_rows_under_a_model_of_no_rows(spark):
     docs = table(spark, "doc_id int, text string", [(1, "a b"), (1, "a b"), (1, "c"), (None, None)])
     docs = with_clashes(docs, "score", "row", "word", "n")
-    model = train_text_model(docs.limit(0), rounds=1)
+    model = train_text_model(docs.limit(0), steps=1)
     scored = score_texts(docs, model).collect()
     assert Counter(row[:3] for row in scored) == {(1, 3, 0): 2, (1, 2, 0): 1, (None, 1, 0): 1}
     assert all(math.isfinite(row.score) for row in scored)
