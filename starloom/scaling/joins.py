@@ -77,7 +77,8 @@ def sparse_lookup(
     if is_small(table):
         return lookup(rows, table, on, how, nulls_match=True)
     keys = KeyFilter(table, on)
-    joined = lookup(keys.possible(rows), table, on, how, nulls_match=True, skewed=skewed)
+    suspects = keys.possible(rows)
+    joined = lookup(suspects, table, on, how, nulls_match=True, keys_from=rows, skewed=skewed)
     if how in ("inner", "semi"):
         return joined
     return joined.unionByName(keys.absent(rows), allowMissingColumns=True)
