@@ -69,7 +69,7 @@ def test_physical_row_order_does_not_matter(spark):
 def test_routes_are_stored_apart_until_the_batch_is_repaired(spark, warehouse):
     rows = landing(spark, [line("1"), line("2", price="10"), line("x")])
     stage_routes(warehouse, rows)
-    assert texts_of(warehouse.invalid.read()) == [(3, *line("x"), "bad_cast")]
+    assert texts_of(warehouse.invalid.read()) == [(3, *line("x"), "bad_cast", 1, *[None] * 5)]
     assert texts_of(warehouse.for_cleaning.read()) == [(2, *line("2", price="10"))]
     assert texts_of(warehouse.already_clean.read(), "order_date") == [("2019-04-19 08:46:00",)]
 
