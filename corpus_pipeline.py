@@ -13,7 +13,7 @@ from starloom.llm.language import keep_languages, train_language_model
 from starloom.llm.mixing import mix, with_tokens_and_topic
 from starloom.llm.queries import read_corpus_table
 from starloom.llm.secret_scan import redact_secrets
-from starloom.scaling import materialize
+from starloom.scaling import new_folder, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,6 +67,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Texts of any length are read whole, further columns are carried along, and no rows give no rows.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
