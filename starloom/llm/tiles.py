@@ -6,7 +6,6 @@ size, and a tile multiplies two of them. It reports only link counts and a spann
 large group of near copies is never written out pair by pair.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -23,7 +22,9 @@ from starloom.scaling import lookup, materialize
 STRIP_ROWS = 1024
 STRIP_ENTRIES = 500_000
 # Up to this many strips, multiplying all tiles of a block is cheaper than choosing among them.
-FEW_STRIPS = 6
+FEW_STRIPS = 16
+
+_VISIT = ("set_id", "length", "block", "earlier_blocks")
 
 
 def spanning_forests(rows: DataFrame, percent: int, count_links: bool) -> DataFrame:
@@ -33,54 +34,30 @@ def spanning_forests(rows: DataFrame, percent: int, count_links: bool) -> DataFr
     their ``prefix``. With ``count_links``, the ``n_links`` of a set add up to the copies of all
     sets that it links with. That takes every tile, which is work of the square of a block's size.
     """
+    visits = _in_strips(_visits(rows).withColumn("group", F.array_min("earlier_blocks")))
+    if count_links:
+        return _multiply(visits, rows, percent)
+    is_crowd = F.col("outer_strips") > FEW_STRIPS
+    forests = _multiply(visits.where(~is_crowd), rows, percent)
+    crowds = visits.where(is_crowd)
+    return forests if crowds.isEmpty() else _span_crowds(crowds, forests, rows, percent)
 
-    def multiply(visits: DataFrame, strip: str, others: str) -> DataFrame:
-        """Put each visit into a ``strip``, and multiply that with some ``others``; both are SQL."""
-        tiles = (
-            visits.select("set_id", "block", "earlier_blocks", F.expr(strip), F.expr(others))
-            .toDF("set_id", "block", "earlier_blocks", "strip", "others")
-            .join(rows.drop("prefix"), "set_id")
-            .withColumn("others", F.explode("others"))
-            .withColumns({"low": F.least("strip", "others"), "high": F.greatest("strip", "others")})
-        )
-        schema = "set_id bigint, root bigint, n_links bigint"
-        each = partial(_multiply_tile, percent=percent)
-        return materialize(map_groups(tiles, ["block", "low", "high"], each, schema))
-
-    visits = _visits(rows)
-    is_crowd = F.lit(not count_links) & (F.col("strips") > FEW_STRIPS)
-    forests = multiply(visits.where(~is_crowd), _dealt("strips"), "sequence(0, strips - 1)")
-    if visits.where(is_crowd).isEmpty():
-        return forests
-    return _span_crowds(visits.where(is_crowd), forests, multiply)
 
-
-def _span_crowds(crowds: DataFrame, forests: DataFrame, multiply: Callable) -> DataFrame:
+def _span_crowds(crowds: DataFrame, forests: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """Add the edges of large blocks, without comparing rows that are known to be connected.
 
     Two random dealings, in which each strip meets only itself, connect the core of a crowd of near
     copies. Only the rows left outside the core are then compared with all others.
     """
-    twice = crowds.withColumn("deal", F.lit(0)).union(crowds.withColumn("deal", F.lit(1)))
-    strip = "deal * strips + pmod(xxhash64(set_id, deal), strips)"
-    forests = forests.union(multiply(twice, strip, f"array({strip})"))
-
+    strips = F.col("outer_strips") + F.col("core_strips")
+    for deal in range(2):
+        strip = F.pmod(F.xxhash64("set_id", F.lit(deal)), strips)
+        dealt = crowds.withColumns({"strip": strip, "others": F.array(strip)})
+        forests = forests.union(_multiply(dealt, rows, percent))
     roots = connected_components(forests.select("set_id", "root")).toDF("set_id", "root")
     rooted = lookup(crowds, roots, ["set_id"], "left", skewed=False)
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "set_id")))
-    sizes = rooted.groupBy("block", "strips", "root").count()
-    cores = sizes.groupBy("block").agg(
-        F.expr("max((count, root)).root AS core"),
-        F.expr("ceil(max(strips) * (sum(count) - max(count)) / sum(count)) AS outer_strips"),
-    )
-    divided = lookup(rooted, materialize(cores.where("outer_strips > 0")), ["block"])
-    strip = f"if(root = core, outer_strips + {_dealt('strips')}, {_dealt('outer_strips')})"
-    others = "sequence(0, outer_strips + if(root = core, 0, strips) - 1)"
-    return forests.union(multiply(divided, strip, others))
-
-
-def _dealt(strips: str) -> str:
-    return f"pmod(xxhash64(set_id), {strips})"
+    grouped = materialize(rooted.selectExpr(*_VISIT, "coalesce(root, set_id) AS group"))
+    return forests.union(_multiply(_in_strips(grouped), rows, percent))
 
 
 def _visits(rows: DataFrame) -> DataFrame:
@@ -93,18 +70,57 @@ def _visits(rows: DataFrame) -> DataFrame:
         .where("holders > 1")
         .drop("holders")
     )
-    visits = materialize(
+    return materialize(
         lookup(entries, homes, ["column"])
         .groupBy("set_id", "length")
         .agg(F.collect_set("block").alias("blocks"))
         .withColumn("block", F.explode("blocks"))
         .withColumn("earlier_blocks", F.expr("filter(blocks, other -> other < block)"))
-        .drop("blocks")
+        .select(*_VISIT)
+    )
+
+
+def _in_strips(visits: DataFrame) -> DataFrame:
+    """Give each visit its ``strip`` and the ``others`` that this must be multiplied with.
+
+    Rows of one non-null ``group`` need not be compared. So a block's largest group, its core, gets
+    strips that meet only those of the outer rows, and a block that is all core is left out.
+    """
+    load = f"sum(least(greatest(length, {STRIP_ENTRIES // STRIP_ROWS}), {STRIP_ENTRIES})) AS load"
+    core = F.expr("max(if(group IS NULL, NULL, (load, group))) AS core")
+    groups = visits.groupBy("block", "group").agg(F.expr(load))
+    plans = materialize(
+        groups.groupBy("block")
+        .agg(core, F.sum("load").alias("total"))
+        .where(f"total > {STRIP_ENTRIES} OR total = core.load")
+        .selectExpr(
+            "block",
+            "core.group AS core",
+            f"ceil(coalesce(core.load, 0) / {STRIP_ENTRIES}) AS core_strips",
+            f"ceil((total - coalesce(core.load, 0)) / {STRIP_ENTRIES}) AS outer_strips",
+        )
+    )
+    strip = """if(group = core, outer_strips + pmod(xxhash64(set_id), core_strips),
+                  pmod(xxhash64(set_id), outer_strips))"""
+    others = "sequence(0, outer_strips + if(group = core, 0, core_strips) - 1)"
+    return (
+        lookup(visits, plans, ["block"], "left")
+        .fillna({"outer_strips": 1, "core_strips": 0})
+        .where("outer_strips > 0")
+        .withColumns({"strip": F.expr(strip), "others": F.expr(others)})
+    )
+
+
+def _multiply(visits: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Send each row to the tiles ``(block, low, high)`` of its strips, and multiply those."""
+    tiles = (
+        visits.select("set_id", "block", "earlier_blocks", "strip", "others")
+        .join(rows.drop("prefix"), "set_id")
+        .withColumn("others", F.explode("others"))
+        .withColumns({"low": F.least("strip", "others"), "high": F.greatest("strip", "others")})
     )
-    needed = f"ceil(greatest(count(*) / {STRIP_ROWS}, sum(length) / {STRIP_ENTRIES}))"
-    strips = F.expr(f"least({needed}, count(*)) AS strips")
-    large = materialize(visits.groupBy("block").agg(strips).where("strips > 1"))
-    return lookup(visits, large, ["block"], "left").fillna({"strips": 1})
+    each, schema = partial(_multiply_tile, percent=percent), "set_id long, root long, n_links long"
+    return materialize(map_groups(tiles, ["block", "low", "high"], each, schema))
 
 
 def _multiply_tile(tile: pa.Table, percent: int) -> pa.Table:
