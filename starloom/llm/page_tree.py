@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Elements nested deeper add their text to the deepest node.
@@ -20,9 +20,9 @@ _FURNITURE = frozenset("nav aside header footer form menu dialog".split())
 _SECTIONS = frozenset("div section article main center address fieldset hgroup".split())
 _BLOCKS = PROSE | TABLE_PARTS | _FURNITURE | _SECTIONS
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_RAW_TEXT = frozenset("script style title textarea".split())
 _NEVER_TEXT = frozenset(
-    "script style title template noscript svg iframe object canvas audio video"
-    " select textarea button".split()
+    "template noscript svg iframe object canvas audio video select button".split()
 )
 # What each start tag closes besides an open paragraph.
 _CLOSES = {
@@ -50,6 +50,16 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
 _INCIDENTAL_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _HUGE_REFERENCE = re.compile(r"&#\d{100,}")
 
+# A comment, tag or declaration. As in a browser, one that is left open runs to the end of the page,
+# so nothing is read twice; html.parser needs quadratic time for such pages.
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z)
+      | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+)?+)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*(?:=\s*("[^"]*"?|'[^']*'?|\S*))?""")
+
 
 class Block(NamedTuple):
     """A run of text between block boundaries, and how many of its characters are links."""
@@ -77,9 +87,20 @@ class Node:
 
 def parse_page(html: str) -> Node:
     """The tree of a page, however malformed. Character references are decoded."""
-    builder = _TreeBuilder()
-    builder.feed(_HUGE_REFERENCE.sub("&#65533", html))
-    builder.close()
+    builder, position = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        builder.add_text(html[position : markup.start()])
+        (is_end, tag, attributes), position = markup.groups(""), markup.end()
+        tag = tag.lower()
+        if is_end:
+            builder.end(tag)
+        elif (tag in _RAW_TEXT or tag in _NEVER_TEXT) and attributes.endswith("/"):
+            continue
+        elif tag in _RAW_TEXT:
+            position = re.compile(rf"</{tag}|\Z", re.IGNORECASE).search(html, position).start()
+        elif tag:
+            builder.start(tag, attributes)
+    builder.add_text(html[position:])
     builder.end_block()
     return _folded(builder.root)
 
@@ -91,20 +112,19 @@ class _Open(NamedTuple):
     is_link: bool
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.root = Node("body")
         self._open = [_Open("", self.root, False, False)]
         self._open_tags = Counter()
         self._text, self._linked, self._position = [], 0, 0
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag in ("html", "head", "body"):
             if tag in ("br", "hr"):
                 self.end_block()
             return
-        name, is_marked, is_hidden = _describe(tag, tuple(attrs)) if attrs else ("", False, False)
+        name, is_marked, is_hidden = _describe(tag, attributes)
         is_block, is_furniture = tag in _BLOCKS, is_marked or tag in _FURNITURE
         is_hidden |= tag in _NEVER_TEXT
         if is_block:
@@ -120,21 +140,19 @@ class _TreeBuilder(HTMLParser):
         self._open.append(_Open(tag, node, is_muted, tag == "a" or (is_link and not is_block)))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
         if self._open_tags[tag]:
             while self._close() != tag:
                 pass
 
-    def handle_data(self, data):
+    def add_text(self, text: str) -> None:
         current = self._open[-1]
-        if not current.is_muted:
-            self._text.append(data)
-            self._linked += len(data) if current.is_link else 0
-
-    def parse_marked_section(self, i, report=1):
-        return self.parse_bogus_comment(i, report)
+        if text and not current.is_muted:
+            text = unescape(_HUGE_REFERENCE.sub("&#65533", text)) if "&" in text else text
+            self._text.append(text)
+            self._linked += len(text) if current.is_link else 0
 
     def end_block(self) -> None:
         if self._text and not self._open[-1].is_muted:
@@ -158,9 +176,9 @@ class _TreeBuilder(HTMLParser):
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attrs: tuple) -> tuple[str, bool, bool]:
+def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """An element's name without numbers, whether it is marked as furniture, and if it is hidden."""
-    values = {key: (value or "").lower() for key, value in attrs}
+    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     naming = " ".join(values.get(key, "") for key in ("class", "id", "role"))
     words = re.findall("[a-z]+", _INCIDENTAL_CLASS.sub("", naming))
     is_marked = not (_FURNITURE_WORDS if tag in _BLOCKS else _ADVERT_WORDS).isdisjoint(words)
