@@ -11,6 +11,8 @@ from typing import NamedTuple
 MAX_DEPTH = 100
 # More siblings of one kind than this are a list, even if nothing names them as such.
 MAX_POSITIONAL = 8
+# More names among siblings than this identify single items, and say nothing about their kind.
+MAX_NAMES = 64
 
 # Kinds of HTML elements.
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre figcaption caption summary".split())
@@ -190,6 +192,9 @@ def _folded(node: Node) -> Node:
     """Merge siblings that repeat, so that an article's length does not change its page's shape."""
     if not node.children:
         return node
+    if len({child.name for child in node.children}) > MAX_NAMES:
+        for child in node.children:
+            child.name = ""
     counts = Counter(child.label for child in node.children)
     firsts, children = {}, []
     for child in node.children:
