@@ -125,8 +125,7 @@ def load_landing(
 ) -> DataFrame:
     """Load rows of order text, ordered by a unique ``src_seq``; return the facts appended."""
     begin_load(warehouse, options)
-    records = store.padded(spread(landing), LANDING, is_malformed="false")
-    return _load_records(warehouse, warehouse.landing.replace(records), options)
+    return _load_records(warehouse, landing.withColumn("is_malformed", F.lit(False)), options)
 
 
 def load_cleaned(warehouse: Warehouse, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -181,15 +180,20 @@ def stage_landing(
 ) -> DataFrame:
     """Cleanse landed rows into the cleaned stage, and return that.
 
-    The rejects, with their origins, replace the ``invalid`` table and join the quarantine.
+    The rows are kept as the ``landing`` table, unless the batch has one. The rejects, with their
+    origins, replace the ``invalid`` table and join the quarantine.
     """
 
+    def store_landing() -> None:
+        if warehouse.landing.is_blank():
+            warehouse.landing.replace(store.padded(landing, LANDING, is_malformed="false"))
+
     def store_rejects() -> None:
         invalid = store.replace_invalid(warehouse, with_origins(rejected_lines(lines), landing))
         store.quarantine(warehouse, invalid, store.quarantine_tag("rejected", options.name))
 
     with scratch_scope(warehouse.spark):
-        lines = distinct_lines(landing)
+        lines, _ = together(warehouse.spark, lambda: distinct_lines(landing), store_landing)
         # The rejects are stored first, because a complete cleaned stage marks the step as done.
         cleaned, _ = together(warehouse.spark, lambda: cleaned_lines(lines), store_rejects)
         if options.repair_addresses:
