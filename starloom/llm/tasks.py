@@ -20,6 +20,9 @@ from starloom.scaling import new_folder
 
 # Work on this much text at a time keeps the intermediate arrays in the processor's cache.
 PIECE_BYTES = 1 << 20
+# Each task holds several copies of an Arrow batch outside the heap, so batches are kept small.
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000
 # Arrays are summed in slices of this many numbers, so that many tasks share the summing.
 SLICE_LENGTH = 1 << 14
 
@@ -44,7 +47,7 @@ def annotate(
         parts = [pa.record_batch(describe(texts[rows])) for rows in pieces(texts, piece_bytes)]
         return pa.concat_batches(parts).to_struct_array()
 
-    _supply_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     # Otherwise the optimizer runs the function a second time for a filter on its result.
     function = F.arrow_udf(describe_batch, schema).asNondeterministic()
     return with_fields(docs, function(text_of(text_col)))
@@ -56,7 +59,7 @@ def map_batches(
     schema: str | StructType,
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -67,7 +70,7 @@ def map_groups(
     schema: str | StructType,
 ) -> DataFrame:
     """``applyInArrow`` for a function of this package. The caller keeps the groups bounded."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
@@ -112,6 +115,13 @@ def as_lists(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Make a session ready for these tasks. A batch size that the user has chosen stays."""
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, BATCH_BYTES)
+    _supply_package(spark)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send the library's code to the executors, once, so that they need not have it installed."""
     context = spark.sparkContext
