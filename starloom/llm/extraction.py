@@ -1,9 +1,9 @@
 """Extracting the main text of web pages by wrapper induction.
 
 The pages of a host are aligned, tree against tree, into a wrapper. Nodes whose text is constant
-across pages are template; the article is where most of the varying text is. Menus, adverts and
-comments vary too, so the markup's own names for them count as well, and a page with no other of
-its host is extracted by those and by the density of its text.
+across pages are template; the article is the varying text under the headline. Menus, adverts and
+comments vary too, so their shape in the wrapper and the markup's own names for them count as well.
+A page with no other of its host is extracted by those and by the density of its text.
 
 A host is dealt into groups of bounded size, and each group induces its wrapper from all its pages.
 So the pages are shuffled once and parsed once, and a huge host spreads over the whole cluster.
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.article import article_text
 from starloom.llm.columns import column, text_of
 from starloom.llm.page_tree import parse_page
 from starloom.llm.tasks import map_groups
@@ -62,7 +63,7 @@ def _extract_group(group: pa.Table) -> pa.Table:
     group = group.sort_by("draw")
     trees = [parse_page(html) for html in decoded(group["html"])]
     common = Wrapper(trees) if group["host"][0].as_py() else None
-    texts = [(common or Wrapper([tree])).extract(tree) for tree in trees]
+    texts = [article_text(tree, common or Wrapper([tree])) for tree in trees]
     return pa.table(
         {"page_id": group["page_id"], "url": group["url"], "text": pa.array(texts, pa.string())}
     )

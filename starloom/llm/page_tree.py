@@ -15,7 +15,8 @@ MAX_POSITIONAL = 8
 MAX_NAMES = 64
 
 # Kinds of HTML elements.
-PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre figcaption caption summary".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset("p pre figcaption caption summary".split())
 PROSE = PARAGRAPHS | frozenset("ul ol li dl dt dd blockquote figure details".split())
 TABLE_PARTS = frozenset("table thead tbody tfoot tr td th".split())
 _FURNITURE = frozenset("nav aside header footer form menu dialog".split())
@@ -45,11 +46,18 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     nav navbar navigation menu menubar topbar toolbar breadcrumb breadcrumbs pagination pager search
     header masthead banner footer contentinfo copyright sidebar aside complementary widget
     cookie cookies consent gdpr notice alert newsletter subscribe signup login popup modal dialog
-    share sharing social related recommended trending comment comments reply replies disqus
+    share sharing social related recommended trending comment comments reply replies respond disqus
     """.split()
 )
-# A class such as "has-sidebar" or "tag-cookies" says nothing about the element itself.
-_INCIDENTAL_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+# Words of place and shape that are glued to those, as in "topnav" or "commentlist".
+_GLUED_ON = re.compile(
+    r"^(?:main|site|page|top|bottom|left|right|sub|user|reader)"
+    r"|(?:area|bar|block|box|container|form|links|list|posts|section|slot|unit|wrap|wrapper)$"
+)
+# A class such as "has-sidebar" or "comments-open" says nothing about the element itself.
+_INCIDENTAL_CLASS = re.compile(
+    r"\b(?:has|with|no|tag|category)[-_]\S+|\b[a-z]+[-_](?:open|closed|enabled|disabled|free)\b"
+)
 _HUGE_REFERENCE = re.compile(r"&#\d{100,}")
 
 # A comment, tag or declaration. As in a browser, one that is left open runs to the end of the page,
@@ -73,7 +81,10 @@ class Block(NamedTuple):
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """One element, or ``instances`` siblings of the same kind. Only equal labels can align."""
+    """One element, or ``instances`` siblings of the same kind. Only equal labels can align.
+
+    The root also has the page's ``title``.
+    """
 
     tag: str
     name: str = ""
@@ -81,6 +92,7 @@ class Node:
     instances: int = 1
     children: list["Node"] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
+    title: str = ""
 
     @property
     def label(self) -> tuple:
@@ -100,6 +112,8 @@ def parse_page(html: str) -> Node:
             continue
         elif tag in _RAW_TEXT:
             position = re.compile(rf"</{tag}|\Z", re.IGNORECASE).search(html, position).start()
+            if tag == "title" and not builder.root.title:
+                builder.root.title = " ".join(_unescaped(html[markup.end() : position]).split())
         elif tag:
             builder.start(tag, attributes)
     builder.add_text(html[position:])
@@ -152,7 +166,7 @@ class _TreeBuilder:
     def add_text(self, text: str) -> None:
         current = self._open[-1]
         if text and not current.is_muted:
-            text = unescape(_HUGE_REFERENCE.sub("&#65533", text)) if "&" in text else text
+            text = _unescaped(text)
             self._text.append(text)
             self._linked += len(text) if current.is_link else 0
 
@@ -177,12 +191,19 @@ class _TreeBuilder:
         return tag
 
 
+def _unescaped(text: str) -> str:
+    return unescape(_HUGE_REFERENCE.sub("&#65533", text)) if "&" in text else text
+
+
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """An element's name without numbers, whether it is marked as furniture, and if it is hidden."""
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-    naming = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+    # A heading's id is an anchor made of its own words, such as "related-work".
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    naming = " ".join(values.get(key, "") for key in keys)
     words = re.findall("[a-z]+", _INCIDENTAL_CLASS.sub("", naming))
+    words += [_GLUED_ON.sub("", word) for word in words]
     is_marked = not (_FURNITURE_WORDS if tag in _BLOCKS else _ADVERT_WORDS).isdisjoint(words)
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return re.sub(r"[-_]\d+", "", "".join(naming.split()[:1])), is_marked, is_hidden
@@ -198,10 +219,9 @@ def _folded(node: Node) -> Node:
     counts = Counter(child.label for child in node.children)
     firsts, children = {}, []
     for child in node.children:
-        first = firsts.setdefault(child.label, child)
-        is_item = child.name or child.tag in PROSE or child.tag in ("tr", "section", "article")
         is_listed = node.instances > 1 or counts[child.label] > MAX_POSITIONAL
-        if first is not child and (is_item or is_listed):
+        first = firsts.setdefault(child.label, child) if is_listed or _is_item(child) else child
+        if first is not child:
             first.instances += 1
             first.children += child.children
             first.blocks += child.blocks
@@ -209,3 +229,10 @@ def _folded(node: Node) -> Node:
             children.append(child)
     node.children = [_folded(child) for child in children]
     return node
+
+
+def _is_item(node: Node) -> bool:
+    """Whether siblings with its label are of one kind. Rows that lay out a page are not."""
+    if node.tag == "tr":
+        return not any(cell.children for cell in node.children)
+    return bool(node.name) or node.tag in PROSE or node.tag in ("section", "article")

@@ -1,33 +1,39 @@
 """A wrapper: the common tree of several pages, which knows what is constant and what varies."""
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 
-from starloom.llm.page_tree import PARAGRAPHS, PROSE, TABLE_PARTS, Block, Node
+from starloom.llm.page_tree import HEADINGS, PROSE, TABLE_PARTS, Node
 
-# In the search for the article, recurring text and text inside furniture count this little,
-# an <article> this many times, and a part this heavy against the heaviest is content too.
+# Text that is probably template counts this little in the search for the article.
 TEMPLATE_WEIGHT = 0.05
-ARTICLE_WEIGHT = 10
-RIVAL_SHARE = 0.4
 # A slot is a menu or a constant if this share of its text is links or recurs on other pages.
 TEMPLATE_SHARE = 0.8
-# A plain paragraph of the article is a constant only if nearly all pages have it, and this many.
-MIN_WITNESSES = 3
+# Lines of fewer characters than this on average are names, dates or captions, not prose.
+SHORT_LINE = 48
+
+_RECORD_TAGS = ("div", "li", "article", "section")
 
 
 class Slot:
-    """A node of the common tree, with the texts that the pages hold there."""
+    """A node of the common tree, with the texts that the pages hold there.
+
+    ``followers`` are the paragraphs among its siblings that come after it on some page.
+    """
 
     def __init__(self, label: tuple):
         self.label = label
+        self.tag, self.name, self.is_furniture = label
         self.children: list[Slot] = []
+        self.followers: set[Slot] = set()
         self.texts = Counter()
-        self.pages = self.blocks = self.chars = self.linked = 0
+        self.pages = self.instances = self.blocks = self.chars = self.linked = 0
 
     def learn(self, node: Node) -> None:
         self.pages += 1
+        self.instances += node.instances
         if node.blocks:
             self.texts.update({block.text for block in node.blocks})
             self.blocks += len(node.blocks)
@@ -38,6 +44,15 @@ class Slot:
     def is_menu(self) -> bool:
         return self.linked > TEMPLATE_SHARE * self.chars
 
+    @property
+    def is_constant(self) -> bool:
+        return self.recurring >= TEMPLATE_SHARE
+
+    @property
+    def is_prose(self) -> bool:
+        is_long = self.chars > SHORT_LINE * self.blocks
+        return is_long and not (self.is_menu or self.is_furniture or self.tag in HEADINGS)
+
     @cached_property
     def recurring(self) -> float:
         """The share of the slot's text that more than one page has."""
@@ -50,110 +65,88 @@ class Slot:
         discount = 1 - self.recurring * (1 - TEMPLATE_WEIGHT)
         return (self.chars - self.linked) * discount / (self.pages or 1)
 
+    @cached_property
+    def is_listing(self) -> bool:
+        """Whether the slot is a box of links, or of records after which no prose goes on."""
+        if self.tag in TABLE_PARTS or not self.children or (self.tag in PROSE and not self.name):
+            return False
+        is_woven_in = any(slot.is_prose and not slot.is_constant for slot in self.followers)
+        return self._is_all_entries(with_records=not is_woven_in)
+
+    def _is_all_entries(self, with_records: bool) -> bool:
+        if (self.is_menu and not self.children) or (with_records and self._is_record):
+            return True
+        parts = [
+            child
+            for child in self.children
+            if not (child.is_furniture or child.tag in HEADINGS) and child._may_vary
+        ]
+        if not parts or (self.chars and not (self.is_menu or self.is_constant)):
+            return False
+        return all(part._is_all_entries(with_records) for part in parts)
+
+    @property
+    def _may_vary(self) -> bool:
+        return bool(self.children) or self.is_menu or (self.chars > 0 and not self.is_constant)
+
+    @cached_property
+    def _is_record(self) -> bool:
+        """Whether it repeats, each time with a byline or link and a text, as comments do."""
+        if self.tag not in _RECORD_TAGS or self.instances <= self.pages:
+            return False
+        fields = [slot for slot in walk(self) if slot.blocks >= TEMPLATE_SHARE * self.instances]
+        is_signed = any(
+            slot.is_menu or not (slot.is_prose or slot.tag in PROSE | TABLE_PARTS)
+            for slot in fields
+        )
+        has_lead_in = self in fields and not self.is_prose
+        return (is_signed or has_lead_in) and any(slot.is_prose for slot in fields)
+
 
 class Wrapper:
-    """Induced from some pages by aligning each with the tree of those before it."""
+    """Induced from some pages by aligning each with the tree of those before it.
+
+    ``slots`` has the slot of every node of those pages.
+    """
 
     def __init__(self, pages: Sequence[Node]):
-        self._slots: dict[Node, Slot] = {}
-        self._weights: dict[Node, float] = {}
-        self._root = Slot(pages[0].label)
+        self.slots: dict[Node, Slot] = {}
+        self.root = Slot(pages[0].label)
         seen = set()
         for page in pages:
-            self._slots.update(match_trees(self._root, page)[1])
+            self.slots.update(match_trees(self.root, page)[1])
             self._grow(page)
             # Copies of a page must not make its article look constant.
             content = tuple(block.text for node in _open_parts(page) for block in node.blocks)
             if content not in seen:
                 seen.add(content)
-                for node in _walk(page):
-                    self._slots[node].learn(node)
-
-    def extract(self, page: Node) -> str:
-        """The main text of one of the pages: its content slots, without their constants."""
-        beside: list[Node] = []
-        nodes = [node for node in self._content(page, beside) if node.blocks]
-        if not nodes:
-            return ""
-        main = max(nodes, key=lambda node: self._slots[node].weight)
-        # If even the main text recurs, the pages are versions of one article.
-        are_versions = self._slots[main].recurring > 0.5
-        for node in beside:
-            slot = self._slots[node]
-            if node.tag == "h1" and are_versions:
-                nodes.append(node)
-            elif slot.recurring < TEMPLATE_SHARE and (node.tag == "h1" or not slot.is_menu):
-                nodes.append(node)
-        blocks = [b for node in nodes for b in self._varying(node, node is main, are_versions)]
-        return "\n".join(block.text for block in sorted(blocks))
+                self._learn(page)
+
+    def _learn(self, node: Node) -> float:
+        """Let the slots count the node and all under it. Returns where its first text stands."""
+        self.slots[node].learn(node)
+        start = node.blocks[0].position if node.blocks else math.inf
+        paragraphs = [child for child in node.children if child.tag == "p" and child.blocks]
+        for child in node.children:
+            begins = self._learn(child)
+            start = min(start, begins)
+            if child.children:
+                later = (other for other in paragraphs if other.blocks[-1].position > begins)
+                self.slots[child].followers.update(self.slots[other] for other in later)
+        return start
 
     def _grow(self, node: Node) -> None:
         """Give each node that found no partner a new slot, after that of its sibling."""
-        siblings, place = self._slots[node].children, 0
+        siblings, place = self.slots[node].children, 0
         for child in node.children:
-            if child in self._slots:
-                place = siblings.index(self._slots[child], place)
+            if child in self.slots:
+                place = siblings.index(self.slots[child], place)
             else:
-                self._slots[child] = Slot(child.label)
-                siblings.insert(place, self._slots[child])
+                self.slots[child] = Slot(child.label)
+                siblings.insert(place, self.slots[child])
             place += 1
             self._grow(child)
 
-    def _weight(self, node: Node) -> float:
-        if node not in self._weights:
-            weight = self._slots[node].weight + sum(map(self._weight, node.children))
-            if node.is_furniture:
-                weight *= TEMPLATE_WEIGHT if _wraps_page(node) else 0
-            elif node.tag not in PROSE and node.tag != "tr":
-                # A list of records, such as comments or teasers, is not one long text.
-                weight /= node.instances**0.5 if node.children else 1
-                weight *= ARTICLE_WEIGHT if node.tag == "article" else 1
-            self._weights[node] = weight
-        return self._weights[node]
-
-    def _content(self, node: Node, beside: list[Node]) -> Iterator[Node]:
-        """Descend to where the varying text is, and take all that stands there.
-
-        Headlines and prose that are passed on the way are added to ``beside``.
-        """
-        parts = [child for child in node.children if not self._is_paragraph(child, node)]
-        heaviest = max(map(self._weight, parts), default=0)
-        in_parts = sum(map(self._weight, parts))
-        own = self._slots[node].weight + sum(map(self._weight, node.children)) - in_parts
-        if node.tag == "article" or own >= RIVAL_SHARE * heaviest:
-            yield from _inside(node)
-            if node.tag != "body":
-                beside += _headlines(child for child in node.children if child.is_furniture)
-            return
-        has_article = any(inner.tag == "article" for inner in _inside(node))
-        for child in node.children:
-            if self._weight(child) >= RIVAL_SHARE * heaviest:
-                yield from self._content(child, beside)
-            elif not (child.is_furniture or has_article):
-                beside += _inside(child) if child.tag in PROSE else _headlines([child])
-
-    def _is_paragraph(self, node: Node, parent: Node) -> bool:
-        """Whether the node is prose, or one of several like elements that hold a line each."""
-        if node.tag in PROSE:
-            return True
-        slot = self._slots[node]
-        if node.children or node.name or slot.blocks >= 1.5 * slot.pages:
-            return False
-        return any(other.label == node.label for other in parent.children if other is not node)
-
-    def _varying(self, node: Node, is_main: bool, are_versions: bool) -> list[Block]:
-        slot = self._slots[node]
-        if node.tag not in PARAGRAPHS and slot.is_menu:
-            return []
-        is_plain = not node.name and (node.tag in PROSE or node.tag in TABLE_PARTS)
-        if is_main or is_plain or node.tag == "h1":
-            if are_versions:
-                return node.blocks
-        elif slot.recurring >= TEMPLATE_SHARE:
-            return []
-        witnesses = max(MIN_WITNESSES, 0.9 * self._root.pages)
-        return [block for block in node.blocks if slot.texts[block.text] < witnesses]
-
 
 def match_trees(slot: Slot, node: Node) -> tuple[int, tuple[tuple[Node, Slot], ...]]:
     """Simple tree matching (Yang, 1991): the largest top-down matching that keeps sibling order.
@@ -177,34 +170,25 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, tuple[tuple[Node, Slot], .
     return best[-1][0] + 1 + is_familiar, (*best[-1][1], (node, slot))
 
 
-def _walk(node: Node) -> Iterator[Node]:
-    yield node
-    for child in node.children:
-        yield from _walk(child)
+def walk[Tree: (Node, Slot)](tree: Tree) -> Iterator[Tree]:
+    """The node or slot and all under it, in page order."""
+    yield tree
+    for child in tree.children:
+        yield from walk(child)
 
 
-def _inside(node: Node) -> Iterator[Node]:
-    """The node and all under it, except furniture."""
-    yield node
-    for child in node.children:
-        if not child.is_furniture:
-            yield from _inside(child)
+def wraps_page(node: Node) -> bool:
+    """Whether what looks like furniture may hold the article, as a page-wide form does."""
+    if node.tag not in ("div", "form", "section", "main"):
+        return False
+    has_regions = node.tag == "form" and sum(bool(child.children) for child in node.children) > 1
+    signs = ("article", "main", "h1", "h2") if has_regions else ("article", "main", "h1")
+    return any(inner.tag in signs for inner in walk(node))
 
 
 def _open_parts(node: Node) -> Iterator[Node]:
     """The node and all under it where the article could be."""
     yield node
     for child in node.children:
-        if not child.is_furniture or _wraps_page(child):
+        if not child.is_furniture or wraps_page(child):
             yield from _open_parts(child)
-
-
-def _headlines(nodes) -> list[Node]:
-    return [inner for node in nodes for inner in _inside(node) if inner.tag == "h1"]
-
-
-def _wraps_page(node: Node) -> bool:
-    """Whether what looks like furniture may hold the article, as a page-wide form does."""
-    if node.tag not in ("div", "form", "section", "main"):
-        return False
-    return any(inner.tag in ("article", "main", "h1") for inner in _walk(node))
