@@ -6,7 +6,8 @@ intersection. Bounds derived from the set sizes leave only a few blocks of it to
 1. Equal sets become one row.
 2. ``incidence`` drops the columns that only one row holds, and orders the others rarest first.
 3. A row that has too few columns left to reach the threshold is dropped.
-4. ``tiles`` multiplies the blocks of rows that share one of their rarest columns.
+4. Where links are counted, similar rows that now are equal become one row.
+5. ``tiles`` multiplies the blocks of rows that share one of their rarest columns.
 
 Shingles are compared by hash. Nothing is sampled or capped.
 """
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.names import unused_name
 from starloom.llm import incidence
-from starloom.llm.columns import column, text_of
+from starloom.llm.columns import column, text_of, with_row_key
 from starloom.llm.components import connected_components
 from starloom.llm.tiles import spanning_forests
-from starloom.scaling import KeyFilter, lookup, materialize
+from starloom.scaling import KeyFilter, lookup, materialize, sparse_lookup
 
 
 def similarity_classes(
@@ -78,6 +79,11 @@ def _classes(
     sized = rows.join(sets.select("set_id", "n_shingles", "copies"), "set_id")
     spare = F.expr(f"size(columns) - (n_shingles * {percent} + 99) div 100")
     rows = materialize(sized.withColumn("prefix", spare + 1).where("prefix > 0"))
+    if count_links:
+        twins = _twins(rows, percent)
+        rows = sparse_lookup(rows, twins, ["set_id"], "left")
+        rows = _as_one_set(rows.where("twin_id IS NULL OR twin_id = set_id"))
+        members = _as_one_set(lookup(members, twins, ["set_id"], "left"))
 
     forests = spanning_forests(rows, percent, count_links)
     roots = connected_components(forests.select("set_id", "root")).toDF("set_id", "root")
@@ -114,6 +120,32 @@ def _equal_sets(profiles: DataFrame) -> DataFrame:
     return materialize(members.drop("fingerprint"))
 
 
+def _twins(rows: DataFrame, percent: int) -> DataFrame:
+    """Each ``set_id`` that has twins, with their smallest ``twin_id`` and all their copies.
+
+    Twins are linked sets of one size that differ only in shingles that no other set holds, as do
+    the letters made from one form. They have the same links, so one can stand for any number.
+    """
+    is_close = f"{100 + percent} * bigint(size(columns)) >= {2 * percent} * n_shingles"
+    keyed, key = with_row_key(rows.where(is_close), "n_shingles", "columns")
+    keyed = materialize(keyed.select("set_id", "copies", key))
+    families = materialize(
+        keyed.groupBy(key)
+        .agg(F.min("set_id"), F.sum("copies"), F.count("*"))
+        .toDF(key, "twin_id", "twin_copies", "sets")
+        .where("sets > 1")
+    )
+    return materialize(lookup(keyed, families, [key]).select("set_id", "twin_id", "twin_copies"))
+
+
+def _as_one_set(rows: DataFrame) -> DataFrame:
+    merged = {
+        "set_id": F.coalesce("twin_id", "set_id"),
+        "copies": F.coalesce("twin_copies", "copies"),
+    }
+    return rows.withColumns(merged).drop("twin_id", "twin_copies")
+
+
 def _keep_leaders(
     docs: DataFrame, id_col: str, text_col: str, members: DataFrame, leader: str
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from starloom.llm import incidence, sparse_product, tiles
+from starloom.llm import incidence, jaccard, sparse_product, tiles
 from starloom.llm.components import connected_components
 from starloom.llm.jaccard import drop_near_duplicates, similarity_classes
 from tests.llm.corpus import (
@@ -75,6 +75,20 @@ def test_tiles_and_hot_columns_do_not_change_the_result(spark, large):
     assert list(map(tuple, found)) == brute_force(texts, 3, 60)
 
 
+def test_letters_from_one_form_are_multiplied_as_one_row(spark):
+    rng = random.Random(5)
+    head, tail, short = prose(rng, 60), prose(rng, 60), prose(rng, 24)
+    texts = [f"{head} number{n} {tail}" for n in range(300)] + [f"{head} number0 {tail}"] * 3
+    texts += [f"{head} {tail} page{n}" for n in range(200)] + [f"{head} {tail}"]
+    # These are alike too, but too far apart: each links only with the text that they all extend.
+    texts += [f"{short} {prose(rng, 4)}" for _ in range(5)] + [short]
+    rng.shuffle(texts)
+    with patch.object(jaccard, "spanning_forests", wraps=tiles.spanning_forests) as multiply:
+        found = by_id(similarity_classes(documents(spark, texts)))
+    assert list(map(tuple, found)) == brute_force(texts, 5, 80)
+    assert multiply.call_args.args[0].count() == 3 + 6
+
+
 def test_crowds_are_spanned_without_losing_a_link(spark):
     texts = tangled_corpus(3)
     with patch.object(tiles, "STRIP_ROWS", 5), patch.object(tiles, "FEW_STRIPS", 1):
