@@ -133,6 +133,7 @@ def mix(
     targets: Sequence[Target] = TARGETS,
     *,
     id_col: str = "doc_id",
+    tokens_col: str = "n_tokens",
     seed: int = 0,
     **options,
 ) -> DataFrame:
@@ -141,9 +142,10 @@ def mix(
     Each drawn row gains its ``sampling_rate`` and a ``copy_no`` from 1, which replace columns of
     those names. A rate below 1 is a probability; above 1, which needs ``max_epochs``, a row comes
     several times. The draw is a hash of the id and ``seed``, so a rerun or a retried task picks
-    the same rows, and rows with equal or null ids share one draw. No rows give no rows.
+    the same rows, and rows with equal ids share one draw. A row without an id is drawn by its cell
+    and its number of tokens instead. No rows give no rows.
     """
-    cells = calibrate(docs, targets, **options).cells
+    cells = calibrate(docs, targets, tokens_col=tokens_col, **options).cells
     cell, rate = unused_name("_cell", docs), unused_name("_rate", docs)
     rates = cells.select(_cell_key(cells.columns[:-2]).alias(cell), F.round("rate", 9).alias(rate))
     keyed = docs.withColumn(cell, _cell_key([target.column for target in targets]))
@@ -151,7 +153,9 @@ def mix(
         rated = keyed.join(F.broadcast(rates), cell)
     else:
         rated = lookup(keyed, rates, [cell])
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), column(id_col)), 11) / float(1 << 53)
+    stand_in = F.when(column(id_col).isNull(), F.xxhash64(cell, column(tokens_col)))
+    ticket = F.xxhash64(F.lit(seed), column(id_col), stand_in)
+    draw = F.shiftrightunsigned(ticket, 11) / float(1 << 53)
     copies = F.ceil(F.col(rate) - draw).cast("int")
     added = {"sampling_rate": F.col(rate), "copy_no": F.explode(F.sequence(F.lit(1), copies))}
     return rated.where(copies > 0).withColumns(added).drop(cell, rate)

@@ -86,6 +86,11 @@ def test_a_scarce_source_is_repeated_if_allowed_and_reported_if_not(spark):
     assert not capped.converged and capped.gap == pytest.approx(1 / 3)
 
 
+def test_rows_without_an_id_are_not_all_drawn_or_dropped_together(spark):
+    docs = table(spark, SCHEMA, [(None, "web", "en", "law", 1000 + n) for n in range(1000)])
+    assert mix(docs, [Target("source")], budget=0.3).count() == pytest.approx(300, abs=50)
+
+
 def test_odd_rows(spark):
     odd = [(None, "a", None, None, 5), (1, "a", None, None, 5), (1, "a", None, None, 5)]
     odd += [(2, "empty", None, None, None), (3, "empty", None, None, -4), (4, "other", "x", "y", 9)]
