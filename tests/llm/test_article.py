@@ -91,3 +91,22 @@ def test_the_title_tells_a_lone_headline_from_the_name_of_the_site():
         "<div><h2>Tea &amp; toast at noon</h2><p>The story.</p></div><div><p>A box beside it.</div>"
     )
     assert article_text(page, Wrapper([page])) == "Tea & toast at noon\nThe story."
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_any_jumble_of_tags_gives_some_of_its_words_once_and_in_order(seed):
+    rng = random.Random(seed)
+    tags = "div div article section main header form h1 h2 p p ul li table tr td a title".split()
+    names = ["", "", " class=qa", " class=qb", " class=sidebar"]
+
+    def piece(number: int) -> str:
+        tag, word = rng.choice(tags), f" {number:0{rng.choice([3, 90])}} "
+        return rng.choice([f"<{tag}{rng.choice(names)}>", f"</{tag}>", word])
+
+    for _ in range(300):
+        pages = ["".join(map(piece, range(rng.randint(0, 120)))) for _ in range(rng.randint(1, 5))]
+        trees = [parse_page(page) for page in pages + pages[:1]]
+        wrapper = Wrapper(trees)
+        for tree in trees:
+            numbers = list(map(int, article_text(tree, wrapper).split()))
+            assert numbers == sorted(set(numbers))
