@@ -12,7 +12,7 @@ from starloom.llm.licenses import scan_licenses
 from starloom.llm.lm_scoring import score_texts, train_text_model
 from starloom.llm.mixing import mix, with_tokens_and_topic
 from starloom.llm.quality import apply_rules
-from starloom.llm.secret_rules import GENERIC_RULES
+from starloom.llm.secret_rules import FORMAT_RULES, GENERIC_RULES
 from starloom.llm.secret_scan import scan_secrets
 from starloom.scaling import lookup
 
@@ -29,7 +29,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets, with counts and a digest of the generic kinds."""
+    """Each document's secrets, with counts and a digest of the generic kinds.
+
+    The span of an assignment runs from its name to the end of its value.
+    """
 
     def listed(secrets: Column) -> Column:
         spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -39,7 +42,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     generic = [rule.kind for rule in GENERIC_RULES]
-    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    rules = [*(rule._replace(whole_match=True) for rule in GENERIC_RULES), *FORMAT_RULES]
+    return scan_secrets(read_corpus_table(spark, data_dir, "documents"), rules=rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in generic),
         F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),

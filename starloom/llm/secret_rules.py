@@ -14,14 +14,16 @@ class SecretRule(NamedTuple):
     """One kind of secret.
 
     Matches are leftmost and do not overlap. The secret is the match's ``group``, and it counts if
-    it has ``min_length`` characters. The pattern must mean the same to RE2 and to Python's ``re``
-    in ASCII mode, so it has no look-arounds or back-references.
+    it has ``min_length`` characters. Its span is that group, or with ``whole_match`` all that was
+    matched, such as the name that it is assigned to. The pattern must mean the same to RE2 and to
+    Python's ``re`` in ASCII mode, so it has no look-arounds or back-references.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -33,7 +35,7 @@ class SecretRule(NamedTuple):
         for match in re.finditer(self.pattern, text, re.ASCII):
             start, end = match.span(self.group)
             if end - start >= self.min_length:
-                yield start, end
+                yield match.span() if self.whole_match else (start, end)
 
 
 # Secrets that are known by their surroundings or their bare shape.

@@ -45,7 +45,7 @@ def test_queries_equal_their_statements(spark, corpus_dir, query, statement):
 
 def test_secret_digests(spark, corpus_dir, docs):
     for row, doc in zip(by_id(queries.secret_findings(spark, corpus_dir)), docs, strict=True):
-        secrets = plain_secrets(doc.text)
+        secrets = plain_secrets(doc.text, whole_match=True)
         assert row.spans == ",".join(":".join(map(str, secret)) for secret in secrets)
         assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
         assert row.n_hex == sum(kind == "hex" for kind, *_ in secrets)

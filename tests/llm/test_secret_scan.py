@@ -16,10 +16,10 @@ HISTORY = "path string, revision int, text string"
 HEX = "0123456789abcdef" * 2
 
 
-def brute_force(text: str | None) -> list[tuple]:
+def brute_force(text: str | None, whole_match: bool = False) -> list[tuple]:
     searches = [(ASSIGN, re.I | re.A, 2, 6), ("AKIA[A-Z0-9]+", 0, 0, 20), ("[0-9a-f]+", 0, 0, 24)]
     spans = [
-        (match.start(group), number, match.end(group))
+        (match.start(0 if whole_match else group), number, match.end(group))
         for number, (pattern, flags, group, least) in enumerate(searches)
         for match in re.finditer(pattern, text or "", flags)
         if len(match[group]) >= least
@@ -37,6 +37,15 @@ def test_spans_equal_brute_force(spark, any_size):
     assert [list(map(tuple, row.secrets)) for row in found] == list(map(brute_force, texts))
 
 
+def test_a_whole_match_includes_the_name_but_only_the_value_must_be_long():
+    value_only = GENERIC_RULES[0]
+    whole = value_only._replace(whole_match=True)
+    text = 'password = short, Token: "made-up"'
+    assert [text[start:end] for start, end in value_only.spans(text)] == ["made-up"]
+    assert [text[start:end] for start, end in whole.spans(text)] == ['Token: "made-up']
+    assert whole.version != value_only.version
+
+
 def test_known_formats(spark):
     cases = {
         "private_key": "-----BEGIN PRIVATE KEY-----\nTUFERS1VUA==\n-----END PRIVATE KEY-----",
