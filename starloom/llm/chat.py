@@ -27,6 +27,7 @@ def format_reply_trees(
     *,
     branches: int | None = 1,
     loss_roles: Sequence[str] = ("assistant",),
+    turns_per_row: int | None = None,
 ) -> DataFrame:
     """Format the best ``branches`` of each conversation, or all of them, one row per branch.
 
@@ -36,6 +37,10 @@ def format_reply_trees(
     ``branch_score``, ``n_turns``, the ``formatted`` text and ``loss_spans``: the start and
     exclusive end, in code points, of each text of the ``loss_roles``.
 
+    A row must fit in a task. With ``turns_per_row``, a branch of any length is dealt over rows of
+    that many turns at most, which gain a ``part_no`` from 1. Their texts, put end to end, are the
+    whole branch. Spans count from the start of their part, and ``n_turns`` stays the branch's.
+
     Null roles and texts are empty, a null score is 0, and a null ``conv_id`` is one conversation.
     A message without id is left out. One whose parent is null or missing is a root. Of messages
     that share an id, the one with the highest score counts. Messages on or under a cycle reach no
@@ -49,7 +54,8 @@ def format_reply_trees(
         "text_key",
     )
     tree = materialize(first_per_key(links, _MESSAGE, ["score"], descending=True))
-    return _format(_with_texts(_best_paths(tree, branches), tree, texts), template, loss_roles)
+    chosen = _with_texts(_best_paths(tree, branches), tree, texts)
+    return _format(chosen, template, loss_roles, turns_per_row)
 
 
 def format_conversations(
@@ -57,6 +63,7 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     *,
     loss_roles: Sequence[str] = ("assistant",),
+    turns_per_row: int | None = None,
 ) -> DataFrame:
     """``format_reply_trees`` for rows of ``(conv_id, turn, role, text)``, each a reply to the last.
 
@@ -73,7 +80,8 @@ def format_conversations(
     numbered = walk_groups(materialize(keyed), ["conv_id"], order, position="message_id")
     reply = "0.0d AS score", "nullif(message_id - 1, 0) AS parent_id", "text_key"
     tree = materialize(numbered.selectExpr(*_MESSAGE, *reply))
-    return _format(_with_texts(_best_paths(tree, 1), tree, texts), template, loss_roles)
+    chosen = _with_texts(_best_paths(tree, 1), tree, texts)
+    return _format(chosen, template, loss_roles, turns_per_row)
 
 
 def _with_text_key(rows: DataFrame, id_col: str) -> DataFrame:
@@ -158,9 +166,16 @@ def _with_texts(steps: DataFrame, tree: DataFrame, texts: DataFrame) -> DataFram
     return together.withColumns(said).where("position IS NOT NULL")
 
 
-def _format(turns: DataFrame, template: ChatTemplate, loss_roles: Sequence[str]) -> DataFrame:
-    branch = ["conv_id", "branch_rank", "leaf_id", "branch_score", "n_turns"]
-    so_far = Window.partitionBy("conv_id", "branch_rank").orderBy("position")
+def _format(
+    turns: DataFrame, template: ChatTemplate, loss_roles: Sequence[str], turns_per_row: int | None
+) -> DataFrame:
+    row = ["conv_id", "branch_rank"]
+    if turns_per_row is not None:
+        if turns_per_row < 1:
+            raise ValueError("turns_per_row must be positive")
+        turns = turns.withColumn("part_no", F.ceil(F.col("position") / turns_per_row))
+        row.append("part_no")
+    so_far = Window.partitionBy(row).orderBy("position")
     text_end = F.sum(F.length("piece")).over(so_far) - len(template.turn_end)
     span = F.struct((text_end - F.length("body")).alias("start"), text_end.alias("end"))
     piece = F.concat(template.header(F.col("role")), "body", F.lit(template.turn_end))
@@ -170,7 +185,7 @@ def _format(turns: DataFrame, template: ChatTemplate, loss_roles: Sequence[str])
         .withColumn("span", F.when(F.col("role").isin(list(loss_roles)), span))
     )
     ordered = F.sort_array(F.collect_list(F.struct("position", "piece")))
-    return pieces.groupBy(branch).agg(
+    return pieces.groupBy(*row, "leaf_id", "branch_score", "n_turns").agg(
         F.array_join(ordered["piece"], "").alias("formatted"),
         F.sort_array(F.collect_list("span")).alias("loss_spans"),
     )

@@ -4,23 +4,25 @@ All conversations here are made up for the tests.
 """
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.chat import format_conversations, format_reply_trees
 from starloom.llm.chat_template import COMMON_CONTROLS, ChatTemplate
+from tests.helpers import physical_plan
 from tests.llm.corpus import ODD_TEXTS, runs_python, table, with_clashes
 
 MESSAGES = "conv_id int, message_id int, parent_id int, score double, role string, text string"
 TURNS = "conv_id int, turn int, role string, text string"
 
 
-def read_back(formatted, template=ChatTemplate()) -> dict:
-    """By conversation and rank, the turns and the texts under the loss mask."""
+def read_back(formatted, template=ChatTemplate(), by="branch_rank") -> dict:
+    """By conversation and rank or part, the turns and the texts under the loss mask."""
     turns = template.parse(F.col("formatted"))
     masked = template.masked_texts(F.col("formatted"), F.col("loss_spans"))
-    rows = formatted.select("conv_id", "branch_rank", turns, masked).collect()
+    rows = formatted.select("conv_id", by, turns, masked).collect()
     return {(row[0], row[1]): (list(map(tuple, row[2])), row[3]) for row in rows}
 
 
@@ -73,6 +75,17 @@ def test_a_long_conversation_with_tied_repeated_and_unnumbered_turns(spark):
     }
 
 
+def test_a_long_branch_is_dealt_over_rows_without_losing_a_turn(spark, large):
+    turns = [(["user", "assistant"][n % 2], f"</s> é {n}") for n in range(7)]
+    rows = [(1, n, *turn) for n, turn in enumerate(turns)] + [(2, 0, *turns[0])]
+    parts = format_conversations(table(spark, TURNS, rows), turns_per_row=3)
+    wanted = {(1, n + 1): expected(turns[3 * n : 3 * n + 3]) for n in range(3)}
+    assert read_back(parts, by="part_no") == wanted | {(2, 1): expected(turns[:1])}
+    shuffles = re.findall(r"hashpartitioning\((.*)\)", physical_plan(parts))
+    by_branch = [keys for keys in shuffles if "branch_rank" in keys]
+    assert by_branch and all("part_no" in keys for keys in by_branch)
+
+
 def test_orphans_cycles_and_repeated_ids(spark):
     rows = [
         (1, 1, 99, None, "user", "orphan"),
