@@ -13,16 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from starloom.scaling.scratch import materialize
-from starloom.scaling.sizing import groups_are_small
+from starloom.scaling.sizing import groups_are_small, shuffle_partitions
 
 # monotonically_increasing_id() counts rows in its lower 33 bits and partitions above them.
 _ROW_BITS = 33
+# Runs that are cut at random keys differ in size, so each partition is dealt several.
+_RUNS_PER_PARTITION = 8
+# Those keys enter the plan as one JSON literal, which by default would cut moments to milliseconds.
+_WHOLE_MOMENTS = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Add each row's position in the whole table, from 1 and without gaps."""
     runs = _sorted_runs(rows, order_by)
-    before = _totals_before_run(runs, {name: F.lit(1)})[name]
+    is_one_run = len(runs.inputFiles()) <= 1
+    before = "0L" if is_one_run else _totals_before_run(runs, {name: F.lit(1)})[name]
     position = f"{before} + _row - shiftleft(_run, {_ROW_BITS}) + 1"
     return runs.selectExpr(*rows.columns, f"{position} AS {name}")
 
@@ -30,11 +38,8 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFram
 def running_totals(rows: DataFrame, order_by: Sequence[str], **amounts: Column) -> DataFrame:
     """Add, for each whole-number amount, its sum over this row and all earlier ones."""
     so_far = Window.partitionBy("_run").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    runs = materialize(
-        rows.repartitionByRange(*order_by)
-        .withColumn("_run", F.spark_partition_id())
-        .withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-    )
+    sums = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    runs = materialize(rows.withColumn("_run", _run_number(rows, order_by)).withColumns(sums))
     before = _totals_before_run(runs, amounts)
     return runs.selectExpr(*rows.columns, *(f"{before[n]} + {n} AS {n}" for n in amounts))
 
@@ -80,10 +85,26 @@ def _sorted_runs(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return materialize(numbered).withColumn("_run", F.shiftright("_row", _ROW_BITS))
 
 
+def _run_number(rows: DataFrame, order_by: Sequence[str]) -> Column:
+    """How many of some randomly drawn keys sort before the row's own, found by binary search.
+
+    Unlike a range partition's id, this is known before the shuffle, so a window needs no second.
+    """
+    key, count = F.struct(*order_by), _RUNS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    drawn = rows.select(key.alias("key")).orderBy(F.xxhash64("key")).limit(count)
+    listed = drawn.agg(F.collect_list("key").alias("keys"))
+    (written,) = listed.select(F.to_json("keys", _WHOLE_MOMENTS)).first()
+    bounds = F.sort_array(F.from_json(F.lit(written), listed.schema[0].dataType, _WHOLE_MOMENTS))
+
+    def advance(run: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, run + step - 1) < key, run + step).otherwise(run)
+
+    steps = [1 << power for power in reversed(range(count.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def _totals_before_run(runs: DataFrame, amounts: Mapping[str, Column]) -> dict[str, str]:
     """For each amount, SQL for its total over all the runs before a row's own."""
-    if len(runs.inputFiles()) <= 1:
-        return dict.fromkeys(amounts, "0L")
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
     per_run = {row["_run"]: row for row in runs.groupBy("_run").agg(*sums).collect()}
     earlier = [per_run.get(run) for run in range(max(per_run, default=0))]

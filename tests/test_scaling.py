@@ -9,8 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starloom import scaling
+from starloom.scaling import ordering
 from starloom.scaling.scratch import shared_folder
-from tests.helpers import bag, frame, measured, physical_plan, rows_of, settings
+from tests.helpers import bag, frame, measured, physical_plan, rows_of, settings, watching_writes
 
 
 @pytest.fixture
@@ -89,6 +90,25 @@ def test_sparse_lookup_equals_a_plain_join_and_shuffles_little(spark, large, ske
     assert measured(found, "shuffleRecordsWritten") < 100
 
 
+@pytest.mark.parametrize("count", [0, 3000])
+def test_running_totals_shuffle_once_whatever_the_keys_are(spark, large, count):
+    rows = spark.range(count).selectExpr(
+        "if(id % 3 = 0, NULL, 'é\"' || id % 2) AS name",
+        "timestampadd(MICROSECOND, id % 7, timestamp_ntz'2024-03-10 02:30:00') AS moment",
+        "cast(id % 5 / 4 AS decimal(10,2)) AS price",
+        "array(id % 11, id) AS path",
+    )
+    with watching_writes(physical_plan) as plans:
+        totalled = scaling.running_totals(rows, rows.columns, total=F.lit(1))
+    place = F.row_number().over(Window.orderBy(*rows.columns))
+    assert totalled.orderBy("total").collect() == rows.withColumn("total", place).collect()
+    (plan,) = plans
+    assert plan.count("Exchange") <= 1 and "from_json" not in plan
+    if count:
+        runs = rows.groupBy(ordering._run_number(rows, rows.columns)).count()
+        assert runs.agg(F.max("count")).first()[0] < count / 4
+
+
 def test_numbers_and_running_totals_equal_a_single_window(any_size, skewed):
     everything = Window.orderBy("key", "seq")
     amount = F.zeroifnull("amount")
