@@ -14,7 +14,7 @@ from starloom.llm.mixing import mix, with_tokens_and_topic
 from starloom.llm.quality import apply_rules
 from starloom.llm.secret_rules import FORMAT_RULES, GENERIC_RULES
 from starloom.llm.secret_scan import scan_secrets
-from starloom.scaling import lookup
+from starloom.scaling import lookup, materialize
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,7 +25,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn for a mix of half the tokens, flatter in source, language and topic."""
     docs = with_tokens_and_topic(read_corpus_table(spark, data_dir, "documents"))
-    return mix(docs).select("doc_id", "source", "lang", "topic", "n_tokens", "sampling_rate")
+    # Raking and drawing both read these few columns, so the texts need be read only once.
+    described = materialize(docs.select("doc_id", "source", "lang", "topic", "n_tokens"))
+    return mix(described).drop("copy_no")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
