@@ -1,65 +1,66 @@
 """Scoring texts with a hashed maximum-entropy language model that Spark trains on the corpus.
 
-A word's class is a hash of its ending. The commonest words of a class have a slot each, and the
-others share its last slot in proportion to their counts, so the model is a proper distribution
-over the whole vocabulary. ``maxent`` predicts class and slot from the words before.
+A word's class is a hash of its ending. ``maxent`` predicts the class, and then the word in it, from
+the words before. Every word of the vocabulary is a context and an outcome of its own.
 
-The vocabulary is a table of any size. Only its frequent words are broadcast; the counts of all
-others reach their documents through a join. Words are compared by hash.
+The vocabulary is a table of any size. Only its commonest words are broadcast; the tokens of all
+others find theirs through a join, and are then learned and scored in the same way. Words are
+compared by hash.
 """
 
+import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import bounds_of, mix, places, runs
+from starloom.llm.arrays import bounds_of, mix, runs
 from starloom.llm.columns import column, text_of
-from starloom.llm.maxent import CLASSES, SLOTS, WEIGHTS, FactoredSoftmax
+from starloom.llm.maxent import FactoredSoftmax, histories
 from starloom.llm.tasks import annotate, as_lists, map_batches, pieces, sum_arrays
+from starloom.llm.word_tree import CLASSES, PSEUDO_COUNT, WordTree
 from starloom.llm.words import Words
 from starloom.scaling import lookup, materialize
 
-PSEUDO_COUNT = 0.5
-# A word is frequent if it makes up one in this many tokens, so there are at most as many such.
+# At most this many words are broadcast. The model does not depend on it.
 MAX_FREQUENT_WORDS = 1 << 21
 # Words are counted within this much text before Spark sees them.
 COUNTING_BYTES = 16 << 20
+MIN_HASH_BITS = 16
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _END_OF_TEXT = 0
 _IS_PUNCTUATION = np.array([code < 0x80 and not chr(code).isalnum() for code in range(256)])
+_HISTORY = ("before_1", "before_2", "before_3")
+_NGRAM = ("word", *_HISTORY)
+_NGRAM_SCHEMA = ", ".join(f"{name} bigint" for name in _NGRAM)
 
 
 class Lexicon:
-    """The frequent words with their counts and symbols, and the smoothed count of each symbol."""
+    """The frequent words with their symbols."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, class_masses: np.ndarray):
-        order = np.lexsort((words, -counts, words % CLASSES))
-        self.words, self.counts = pd.Index(words[order]), counts[order]
-        classes = words[order] % CLASSES
-        slots = np.minimum(places(runs(classes)[1]), SLOTS - 1)
+    def __init__(self, words: np.ndarray, symbols: np.ndarray):
         # The last entry is for words that are not frequent, whose place is -1.
-        self._slots = np.append(slots, SLOTS - 1)
+        self.words, self._symbols = pd.Index(words), np.append(symbols, -1)
 
-        own = slots < SLOTS - 1
-        self.masses = np.zeros((CLASSES, SLOTS))
-        self.masses[classes[own], slots[own]] = self.counts[own] + PSEUDO_COUNT
-        # The shared slot also holds the unknown word of its class.
-        self.masses[:, -1] = class_masses - self.masses.sum(axis=1) + PSEUDO_COUNT
-
-    def encode(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's symbol, and its place among the frequent words or -1."""
-        found = self.words.get_indexer(tokens)
-        return tokens % CLASSES * SLOTS + self._slots[found], found
+    def encode(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token's symbol, or -1 if that has to be looked up in the vocabulary."""
+        return self._symbols[self.words.get_indexer(tokens)]
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """A trained model. ``vocabulary`` has each training ``word`` and its count ``n``."""
+    """A trained model.
+
+    ``vocabulary`` has each training ``word``, its count ``n``, and its ``place`` among the words of
+    the same class and count.
+    """
 
     vocabulary: DataFrame
     n_tokens: int
@@ -68,33 +69,49 @@ class TextModel:
     softmax: FactoredSoftmax
 
 
-def train_text_model(docs: DataFrame, *, text_col: str = "text", steps: int = 4) -> TextModel:
+def train_text_model(
+    docs: DataFrame, *, text_col: str = "text", steps: int = 4, max_hash_bits: int = 20
+) -> TextModel:
     """Count all tokens, and then fit the weights in one pass over all texts.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text,
     even a null or empty one. Texts are dealt by hash into ``steps`` batches. Spark sums a batch's
     gradient over all partitions before the weights take a step, so the model does not depend on
     the partitioning, apart from rounding, and a lost task can simply run again.
+
+    A feature's hash table grows with the corpus up to ``2 ** max_hash_bits`` weights, since every
+    task holds it. A fuller table leaves out no word or n-gram, but more of them share a weight.
     """
     texts = docs.select(text_of(text_col).alias("text"))
     counted = map_batches(texts, _count_tokens, "word bigint, n bigint")
-    vocabulary = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    totals = np.zeros((CLASSES, 2), np.int64)
-    by_class = vocabulary.groupBy(F.pmod("word", CLASSES)).agg(F.sum("n"), F.count("*"))
-    for word_class, *sums in by_class.collect():
-        totals[word_class] = sums
-    n_tokens, n_distinct = totals.sum(axis=0).tolist()
-    frequent = vocabulary.where(F.col("n") >= n_tokens / MAX_FREQUENT_WORDS).toArrow()
-    class_masses = totals @ [1, PSEUDO_COUNT]
-    lexicon = Lexicon(frequent["word"].to_numpy(), frequent["n"].to_numpy(), class_masses)
+    tier = F.pmod("word", CLASSES), F.col("n")
+    place = F.row_number().over(Window.partitionBy(*tier).orderBy("word")) - 1
+    summed = counted.groupBy("word").agg(F.sum("n").alias("n"))
+    vocabulary = materialize(summed.withColumn("place", place))
+    tiers = vocabulary.groupBy(*tier).count().toArrow()
+    classes, counts, sizes = (values.to_numpy() for values in tiers.columns)
+    n_tokens, n_distinct = int(counts @ sizes), int(sizes.sum())
+    tree = WordTree(classes, counts, sizes)
+    rare_count = tree.count_at(MAX_FREQUENT_WORDS)
+    frequent = vocabulary.where(F.col("n") > rare_count).toArrow()
+    lexicon = Lexicon(frequent["word"].to_numpy(), _symbols(tree, frequent))
 
     # Each task sends a whole gradient, so a step's tasks are made as large as those of a scan.
     context = docs.sparkSession.sparkContext
     tasks = max(texts.rdd.getNumPartitions() // max(steps, 1), context.defaultParallelism)
-    softmax = FactoredSoftmax(lexicon.masses)
+    rare_tasks = math.ceil(tasks * (counts * sizes)[counts <= rare_count].sum() / (n_tokens or 1))
+    shared = context.broadcast(lexicon)
+    dealt = texts.withColumn("step", F.pmod(F.xxhash64("text"), steps))
+    rare = _rare_tokens(dealt, shared, vocabulary) if steps and rare_tasks else None
+    bits = min(max((n_tokens * CLASSES).bit_length(), MIN_HASH_BITS), max_hash_bits)
+    softmax = FactoredSoftmax(tree, bits)
     for step in range(steps):
-        batch = texts.where(F.pmod(F.xxhash64("text"), steps) == step).coalesce(tasks)
-        softmax = softmax.updated(*_gradient(batch, lexicon, softmax))
+        batch = dealt.where(F.col("step") == step).coalesce(tasks)
+        if rare is not None:
+            further = rare.where(F.col("step") == step).coalesce(rare_tasks)
+            batch = batch.unionByName(further, allowMissingColumns=True)
+        softmax = softmax.updated(*_gradient(batch, shared, softmax))
+    shared.destroy()
     return TextModel(vocabulary, n_tokens, n_distinct, lexicon, softmax)
 
 
@@ -111,24 +128,34 @@ def score_texts(
     repeated. Other columns are ignored. No rows give no rows, and under a model trained on none,
     every token is unknown.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.softmax))
+    lexicon, softmax = map(docs.sparkSession.sparkContext.broadcast, (model.lexicon, model.softmax))
     texts = docs.select(column(id_col).alias("doc_id"), column(text_col).alias("text"))
-    schema = "n_tokens bigint, log_counts double, log_context double, rare array<bigint>"
-    described = annotate(texts, "text", lambda batch: _describe(*shared.value, batch), schema)
+    described = annotate(
+        texts,
+        "text",
+        lambda batch: _describe(lexicon.value, softmax.value, batch),
+        f"n_tokens bigint, log_counts double, log_p double, rare array<struct<{_NGRAM_SCHEMA}>>",
+    )
     partly = materialize(described.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
-    rare = partly.select("row", F.explode("rare").alias("word"))
+    def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            logs = softmax.value.log_probabilities(*_looked_up(softmax.value.tree, batch))
+            yield pa.record_batch({"row": batch["row"], "n": batch["n"], "log_p": logs})
+
+    rare = lookup(partly.select("row", F.inline("rare")), model.vocabulary, ["word"], "left")
     counted = (
-        lookup(rare, model.vocabulary, ["word"])
+        map_batches(rare.fillna(0), score_rare, "row bigint, n bigint, log_p double")
         .groupBy("row")
         .agg(
-            F.count("*").alias("rare_known"),
+            F.count_if(F.col("n") > 0).alias("rare_known"),
             F.sum(F.log10(1 + F.col("n") / PSEUDO_COUNT)).alias("rare_gain"),
+            F.sum("log_p").alias("rare_log_p"),
         )
     )
     log_counts = F.col("log_counts") + F.coalesce("rare_gain", F.lit(0.0))
     log_total = np.log10(model.n_tokens + PSEUDO_COUNT * (model.n_distinct + 1)).item()
-    score = log_counts + F.col("log_context")
+    score = F.col("log_p") + F.coalesce("rare_log_p", F.lit(0.0))
     sized = partly.withColumn("n_frequent", F.expr("n_tokens - size(rare)")).drop("rare")
     return lookup(sized, counted, ["row"], "left", skewed=False).select(
         F.col("doc_id").alias(id_col),
@@ -160,35 +187,86 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"word": tokens[starts], "n": counts})
 
 
-def _gradient(texts: DataFrame, lexicon: Lexicon, softmax: FactoredSoftmax) -> np.ndarray:
-    """The observed and the expected counts of all weights over the texts."""
-    shared = texts.sparkSession.sparkContext.broadcast((lexicon, softmax))
+def _symbols(tree: WordTree, entries: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return tree.symbols(*(entries[name].to_numpy() for name in ("word", "n", "place")))
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        words, weights = shared.value
-        counts = np.zeros((2, WEIGHTS))
+
+def _looked_up(tree: WordTree, tokens: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols and the history of tokens that were joined to the vocabulary."""
+    return _symbols(tree, tokens), np.stack([tokens[name].to_numpy() for name in _HISTORY])
+
+
+def _ngrams(tokens: np.ndarray, history: np.ndarray, chosen: np.ndarray) -> dict:
+    return dict(zip(_NGRAM, (tokens[chosen], *history.take(chosen, axis=1))))
+
+
+def _rare_tokens(texts: DataFrame, lexicon: Broadcast, vocabulary: DataFrame) -> DataFrame:
+    """The tokens that the lexicon lacks, with their step, history and entry in the vocabulary."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in pieces(batch["text"]):
                 tokens, lengths = _tokens(batch["text"][rows])
-                counts += weights.statistics(words.encode(tokens)[0], lengths)
+                rare = np.flatnonzero(lexicon.value.encode(tokens) < 0)
+                steps = np.repeat(batch["step"][rows].to_numpy(), lengths)
+                ngrams = _ngrams(tokens, histories(tokens, lengths), rare)
+                yield pa.record_batch({"step": steps[rare], **ngrams})
+
+    found = map_batches(texts, find, f"step bigint, {_NGRAM_SCHEMA}")
+    return materialize(lookup(found, vocabulary, ["word"], skewed=False))
+
+
+def _gradient(rows: DataFrame, lexicon: Broadcast, softmax: FactoredSoftmax) -> np.ndarray:
+    """The observed and the expected counts of all weights over rows of texts and of rare tokens."""
+    shared, shape = rows.sparkSession.sparkContext.broadcast(softmax), (2, len(softmax.weights))
+
+    def statistics(batch: pa.RecordBatch) -> np.ndarray:
+        model, texts, counts = shared.value, batch["text"].drop_null(), np.zeros(shape, np.float32)
+        for piece in pieces(texts):
+            tokens, lengths = _tokens(texts[piece])
+            symbols, history = lexicon.value.encode(tokens), histories(tokens, lengths)
+            found = np.flatnonzero(symbols >= 0)
+            model.statistics(symbols[found], history.take(found, axis=1), counts)
+        if batch["text"].null_count:
+            model.statistics(*_looked_up(model.tree, batch.filter(batch["text"].is_null())), counts)
         return counts
 
-    counts = sum_arrays(texts, tally, 2 * WEIGHTS).reshape(2, WEIGHTS)
+    def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        # Each batch is summed apart, or single precision would lose small terms in large sums.
+        totals = np.zeros(shape, np.float32)
+        for batch in batches:
+            totals += statistics(batch)
+        return totals
+
+    with _freeing_shuffles(rows.sparkSession):
+        counts = sum_arrays(rows, tally, math.prod(shape)).reshape(shape)
     shared.destroy()
-    return counts
+    return counts.astype(np.float32)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, so that gradients do not pile up."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _describe(lexicon: Lexicon, softmax: FactoredSoftmax, texts: pa.Array) -> dict:
-    """Each text's sums, with its rare words taken as unknown and listed for the join."""
+    """Each text's sums. Its rare tokens are counted as unknown, and listed to be scored later."""
     tokens, lengths = _tokens(texts)
-    symbols, found = lexicon.encode(tokens)
-    bounds, rare = bounds_of(lengths), np.flatnonzero(found < 0)
-    counts = np.zeros(len(tokens))
-    counts[found >= 0] = lexicon.counts[found[found >= 0]]
-    context = softmax.log_probabilities(symbols, lengths) - np.log10(lexicon.masses.take(symbols))
+    symbols, history = lexicon.encode(tokens), histories(tokens, lengths)
+    found, rare = np.flatnonzero(symbols >= 0), np.flatnonzero(symbols < 0)
+    counts, logs = np.zeros((2, len(tokens)))
+    counts[found] = softmax.tree.counts(symbols[found])
+    logs[found] = softmax.log_probabilities(symbols[found], history.take(found, axis=1))
+    bounds, ngrams = bounds_of(lengths), pa.record_batch(_ngrams(tokens, history, rare))
     return {
         "n_tokens": lengths,
         "log_counts": np.add.reduceat(np.log10(counts + PSEUDO_COUNT), bounds[:-1]),
-        "log_context": np.add.reduceat(context, bounds[:-1]),
-        "rare": as_lists(np.searchsorted(rare, bounds), tokens[rare]),
+        "log_p": np.add.reduceat(logs, bounds[:-1]),
+        "rare": as_lists(np.searchsorted(rare, bounds), ngrams.to_struct_array()),
     }

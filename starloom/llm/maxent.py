@@ -1,21 +1,19 @@
 """A class-factored softmax over hashed n-gram and skip features, on NumPy batches.
 
-A token is one of ``CLASSES * SLOTS`` symbols. One softmax picks its class and another its slot in
-the class, so a token costs ``CLASSES + SLOTS`` outputs instead of their product. A feature is a
-context hashed to one row of weights, so a token touches only a few rows of the table.
+One softmax picks a token's class, and a hierarchical one picks its word in the class, by a two-way
+choice at each fork of a ``WordTree``. So every word has weights of its own, yet a token costs only
+the logarithm of the vocabulary. A feature is a context of whole words. It is hashed to one row of
+weights for the classes, and together with a fork to one weight for that fork.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 
-from starloom.llm.arrays import places
+from starloom.llm.arrays import GOLDEN, mix, places
+from starloom.llm.word_tree import CLASSES, WordTree
 
-CLASSES, SLOTS = 64, 16
-# Rows per feature. They are prime, so that a context can be hashed by division.
-CLASS_ROWS, SLOT_ROWS = 4093, 16381
-CLASS_FEATURES, SLOT_FEATURES = 4, 3
+CLASS_FEATURES, WORD_FEATURES = 5, 4
 # Pseudo-events on both sides of each update, which keep rare features near zero.
 DAMPING = 4.0
 # The sum of the step sizes of the features that fire together. Below 2, updates do not diverge.
@@ -23,98 +21,113 @@ STEP = 1.5
 # Weights stay within this, so that their exponentials fit single precision.
 MAX_WEIGHT = 8
 BATCH_TOKENS = 2048
+FORK_BATCH_TOKENS = 16384
 
-_SHAPES = (CLASS_FEATURES * CLASS_ROWS, CLASSES), (SLOT_FEATURES * SLOT_ROWS, SLOTS)
-WEIGHTS = sum(rows * outputs for rows, outputs in _SHAPES)
-_BEFORE_TEXT = CLASSES * SLOTS
+_BEFORE_TEXT = -1
 
 
-class _Choices(NamedTuple):
-    """One softmax for each token: its features' rows, its row of priors and the output chosen."""
-
-    rows: np.ndarray
-    prior_rows: np.ndarray
-    chosen: np.ndarray
+def histories(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The three tokens before each, nearest first, for texts of these lengths laid end to end."""
+    place = places(lengths)
+    return np.stack([np.where(place >= n, np.roll(tokens, n), _BEFORE_TEXT) for n in (1, 2, 3)])
 
 
 class FactoredSoftmax:
-    """The probability of each symbol in its context. With zero weights it follows ``masses``."""
-
-    def __init__(self, masses: np.ndarray, weights: np.ndarray | None = None):
-        self.masses = masses
-        self.weights = np.zeros(WEIGHTS, np.float32) if weights is None else weights
-        by_class = masses.sum(axis=1, keepdims=True)
-        priors = by_class.T / masses.sum(), masses / by_class
-        with np.errstate(divide="ignore"):
-            self._priors = [np.log(prior).astype(np.float32) for prior in priors]
-
-    def log_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The log10 probability of each symbol, for sequences of these lengths laid end to end."""
-        result = np.zeros(len(symbols))
-        for factor, choices in enumerate(_choices(symbols, lengths)):
-            for batch, odds, totals in self._batches(factor, choices):
-                chosen = odds[np.arange(len(odds)), choices.chosen[batch]]
-                result[batch] += np.log10(chosen / totals)
+    """The probability of each symbol after its history. With zero weights it follows the counts.
+
+    A feature has ``2 ** bits`` weights for the forks, and half as many for the classes.
+    """
+
+    def __init__(self, tree: WordTree, bits: int, weights: np.ndarray | None = None):
+        self.tree, self.bits = tree, bits
+        self._class_rows = (1 << bits) // (2 * CLASSES)
+        self._class_weights = CLASS_FEATURES * self._class_rows * CLASSES
+        size = self._class_weights + (WORD_FEATURES << bits)
+        self.weights = np.zeros(size, np.float32) if weights is None else weights
+        self._priors = np.log(tree.class_masses / tree.class_masses.sum()).astype(np.float32)
+
+    def log_probabilities(self, symbols: np.ndarray, history: np.ndarray) -> np.ndarray:
+        """The log10 probability of each symbol."""
+        result, classes = np.zeros(len(symbols)), self.tree.classes(symbols)
+        for batch, _, odds, totals in self._class_batches(history):
+            result[batch] = np.log10(odds[np.arange(len(odds)), classes[batch]] / totals)
+        for tokens, _, _, against in self._fork_batches(symbols, history):
+            result[tokens] -= np.log10(1 + against)
         return result
 
-    def statistics(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The observed and expected count of each weight. Their difference is the gradient."""
-        counts = np.zeros((2, WEIGHTS), np.float32)
-        for factor, choices in enumerate(_choices(symbols, lengths)):
-            observed, expected = (_tables(half)[factor] for half in counts)
-            cells = choices.rows * observed.shape[1] + choices.chosen
-            np.add.at(observed.ravel(), cells.ravel(), np.float32(1))
-            for batch, odds, totals in self._batches(factor, choices):
-                odds /= totals[:, None]
-                for rows in choices.rows[:, batch]:
-                    _add_rows(expected, rows, odds)
+    def statistics(
+        self, symbols: np.ndarray, history: np.ndarray, counts: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The observed and expected count of each weight, added to ``counts`` if that is given.
+
+        Their difference is the gradient. At a fork, the part that both share is left out of them.
+        """
+        counts = np.zeros((2, len(self.weights)), np.float32) if counts is None else counts
+        observed, expected = map(self._class_table, counts)
+        classes = self.tree.classes(symbols)
+        for batch, rows, odds, totals in self._class_batches(history):
+            np.add.at(observed.ravel(), (rows * CLASSES + classes[batch]).ravel(), np.float32(1))
+            odds /= totals[:, None]
+            for own in rows:
+                _add_rows(expected, own, odds)
+        for _, cells, branches, against in self._fork_batches(symbols, history):
+            cells += (1 - branches) * len(self.weights)
+            # Unpickled arrays carry a copy of their type, with which ``add.at`` is far slower.
+            missed = (against / (1 + against)).view(np.float32)
+            for own in cells:
+                np.add.at(counts.ravel(), own, missed)
         return counts
 
     def updated(self, observed: np.ndarray, expected: np.ndarray) -> "FactoredSoftmax":
         """The model after one step up the gradient, scaled per weight as in iterative scaling."""
         change = np.log1p((observed - expected) / (expected + DAMPING))
-        for table, features in zip(_tables(change), (CLASS_FEATURES, SLOT_FEATURES)):
-            table *= STEP / features
-        weights = np.clip(self.weights + change, -MAX_WEIGHT, MAX_WEIGHT)
-        return FactoredSoftmax(self.masses, weights.astype(np.float32))
-
-    def _batches(self, factor: int, choices: _Choices) -> Iterator[tuple]:
-        """For each batch of tokens, the unnormalized odds of all outputs and their sums."""
-        table = _tables(self.weights)[factor]
-        for start in range(0, len(choices.chosen), BATCH_TOKENS):
+        change[: self._class_weights] *= STEP / CLASS_FEATURES
+        change[self._class_weights :] *= STEP / WORD_FEATURES
+        weights = np.clip(self.weights + change.astype(np.float32), -MAX_WEIGHT, MAX_WEIGHT)
+        return FactoredSoftmax(self.tree, self.bits, weights)
+
+    def _class_table(self, flat: np.ndarray) -> np.ndarray:
+        return flat[: self._class_weights].reshape(-1, CLASSES)
+
+    def _class_batches(self, history: np.ndarray) -> Iterator[tuple]:
+        """For each batch of tokens, their features' rows, the classes' odds and their sums."""
+        table = self._class_table(self.weights)
+        starts = np.arange(CLASS_FEATURES)[:, None] * self._class_rows
+        for start in range(0, history.shape[1], BATCH_TOKENS):
             batch = slice(start, start + BATCH_TOKENS)
-            logits = self._priors[factor].take(choices.prior_rows[batch], axis=0)
-            for rows in choices.rows[:, batch]:
-                logits += table.take(rows, axis=0)
+            rows = (_contexts(history[:, batch]).view(np.int64) & (self._class_rows - 1)) + starts
+            logits = table.take(rows[0], axis=0) + self._priors
+            for own in rows[1:]:
+                logits += table.take(own, axis=0)
             odds = np.exp(logits, out=logits)
-            yield batch, odds, np.einsum("ij->i", odds)
-
-
-def _choices(symbols: np.ndarray, lengths: np.ndarray) -> tuple[_Choices, _Choices]:
-    """The features for the class and for the slot of each token."""
-    place = places(lengths)
-    last, second, third = (
-        np.where(place >= lag, np.roll(symbols, lag), _BEFORE_TEXT) for lag in (1, 2, 3)
-    )
-    classes, slots = np.divmod(symbols, SLOTS)
-    # The bigram and the trigram, and the two skip bigrams.
-    for_class = [last, second * (_BEFORE_TEXT + 1) + last, second, third]
-    # The bigram by symbol and by class, and the skip bigram by class.
-    for_slot = [context * CLASSES + classes for context in (last, last // SLOTS, second // SLOTS)]
-    return (
-        _Choices(_hashed(for_class, CLASS_ROWS), np.zeros_like(classes), classes),
-        _Choices(_hashed(for_slot, SLOT_ROWS), classes, slots),
-    )
-
-
-def _hashed(contexts: list[np.ndarray], rows: int) -> np.ndarray:
-    return np.stack([context % rows + feature * rows for feature, context in enumerate(contexts)])
-
-
-def _tables(flat: np.ndarray) -> list[np.ndarray]:
-    """Views of a vector with one number per weight, as the class table and the slot table."""
-    parts = np.split(flat, [_SHAPES[0][0] * _SHAPES[0][1]])
-    return [part.reshape(shape) for part, shape in zip(parts, _SHAPES)]
+            yield batch, rows, odds, np.einsum("ij->i", odds)
+
+    def _fork_batches(self, symbols: np.ndarray, history: np.ndarray) -> Iterator[tuple]:
+        """For each batch of forks, their tokens, weights, branches and the odds against those."""
+        starts = self._class_weights + (np.arange(WORD_FEATURES)[:, None] << self.bits)
+        for start in range(0, len(symbols), FORK_BATCH_TOKENS):
+            batch = slice(start, start + FORK_BATCH_TOKENS)
+            contexts = _contexts(history[:, batch])[:WORD_FEATURES]
+            for forks in self.tree.forks(symbols[batch]):
+                hashes = contexts.take(forks.tokens, axis=1)
+                hashes *= forks.numbers.view(np.uint64)
+                hashes >>= 64 - self.bits
+                cells = hashes.view(np.int64)
+                cells += starts
+                logits = self.weights.take(cells).sum(axis=0) + forks.priors
+                logits *= 1 - 2 * forks.branches.astype(np.float32)
+                yield start + forks.tokens, cells, forks.branches, np.exp(logits, out=logits)
+
+
+def _contexts(history: np.ndarray) -> np.ndarray:
+    """A hash of each feature's context. The forks use the first ``WORD_FEATURES`` of them.
+
+    They are the bigram, the trigram, the trigram of classes, which still tells something after
+    words that are seldom seen, and the two skip bigrams.
+    """
+    last, second, third = history.view(np.uint64)
+    classes = second % CLASSES * CLASSES + last % CLASSES
+    return mix(np.stack([last, second * GOLDEN + last, classes, second, third]) + GOLDEN)
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:

@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 
 from starloom.llm import lm_scoring
+from starloom.llm.arrays import places
 from starloom.llm.lm_scoring import score_texts, train_text_model
-from starloom.llm.maxent import CLASSES, SLOTS, WEIGHTS, FactoredSoftmax
+from starloom.llm.maxent import FactoredSoftmax, histories
+from starloom.llm.word_tree import CLASSES, WordTree
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lowered, prose, table, with_clashes, words
 
 
@@ -31,27 +33,43 @@ def chained_texts(rng: random.Random, count: int, lag: int) -> list[str]:
 
 
 @pytest.fixture
-def softmax() -> FactoredSoftmax:
-    rng = np.random.default_rng(1)
-    weights = rng.normal(0, 0.5, WEIGHTS).astype(np.float32)
-    return FactoredSoftmax(rng.random((CLASSES, SLOTS)) + 0.01, weights)
+def tiers() -> tuple[np.ndarray, ...]:
+    """Five counts in every class, with up to eleven words each."""
+    classes, counts = np.repeat(np.arange(CLASSES), 5), np.tile([1, 2, 3, 10, 500], CLASSES)
+    return classes, counts, np.random.default_rng(0).integers(1, 12, len(classes))
 
 
-def test_probabilities_sum_to_one_in_any_context(softmax):
-    symbols = np.arange(CLASSES * SLOTS)
+@pytest.fixture
+def softmax(tiers) -> FactoredSoftmax:
+    rng, blank = np.random.default_rng(1), FactoredSoftmax(WordTree(*tiers), 16)
+    weights = rng.normal(0, 0.5, len(blank.weights)).astype(np.float32)
+    return FactoredSoftmax(blank.tree, blank.bits, weights)
+
+
+@pytest.fixture
+def symbols(tiers, softmax) -> np.ndarray:
+    """Those of all words, the unknown ones included."""
+    (classes, counts, sizes), zeros = tiers, np.zeros(CLASSES, int)
+    known = softmax.tree.symbols(classes.repeat(sizes), counts.repeat(sizes), places(sizes))
+    return np.concatenate([known, softmax.tree.symbols(np.arange(CLASSES), zeros, zeros)])
+
+
+def test_probabilities_sum_to_one_in_any_context(softmax, symbols):
     for context in ([], [5], [900, 17, 3, 44]):
         texts = np.column_stack([np.tile(np.array(context, int), (len(symbols), 1)), symbols])
-        logs = softmax.log_probabilities(texts.ravel(), np.full(len(texts), texts.shape[1]))
-        assert (10 ** logs.reshape(texts.shape)[:, -1]).sum() == pytest.approx(1, abs=1e-4)
+        history = histories(texts.ravel(), np.full(len(texts), texts.shape[1]))
+        logs = softmax.log_probabilities(symbols, history.reshape(3, *texts.shape)[:, :, -1])
+        assert (10**logs).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_observed_less_expected_is_the_gradient(softmax):
-    symbols, lengths = np.random.default_rng(2).integers(0, 40, 50), np.array([20, 30])
-    gradient = np.subtract(*softmax.statistics(symbols, lengths))
+def test_observed_less_expected_is_the_gradient(softmax, symbols):
+    symbols = symbols[np.random.default_rng(2).integers(0, 40, 50)]
+    history = histories(symbols, np.array([20, 30]))
+    gradient = np.subtract(*softmax.statistics(symbols, history))
     direction = np.sign(gradient) * 1e-3
     below, above = (
-        FactoredSoftmax(softmax.masses, softmax.weights + sign * direction)
-        .log_probabilities(symbols, lengths)
+        FactoredSoftmax(softmax.tree, softmax.bits, softmax.weights + sign * direction)
+        .log_probabilities(symbols, history)
         .sum()
         for sign in (-1, 1)
     )
@@ -89,6 +107,32 @@ def test_word_order_is_learned_even_across_a_gap(spark, lag):
     assert max(row.perplexity for row in scored[:20]) < min(row.perplexity for row in scored[20:])
 
 
+@pytest.mark.parametrize("frequent", [1 << 21, 50])
+def test_word_order_is_learned_among_thousands_of_words_of_one_class(spark, frequent):
+    rng = random.Random(5)
+    phrases = [(f"a{n}ing", f"b{n}ing") for n in range(3000)]
+    texts = [" ".join(map(" ".join, rng.sample(phrases, 100))) for _ in range(1200)]
+    with patch.object(lm_scoring, "MAX_FREQUENT_WORDS", frequent):
+        model = train_text_model(documents(spark, texts))
+    pairs = list(zip(phrases[::2], phrases[1::2]))
+    intact = [f"{a} {b} {c} {d}" for (a, b), (c, d) in pairs]
+    exchanged = [f"{a} {d} {c} {b}" for (a, b), (c, d) in pairs]
+    scored = by_id(score_texts(documents(spark, intact + exchanged), model))
+    assert all(one.score > other.score + 1 for one, other in zip(scored, scored[len(pairs) :]))
+
+
+def test_scores_do_not_depend_on_which_words_are_broadcast(spark, large):
+    rng = random.Random(6)
+    docs = documents(spark, chained_texts(rng, 60, 1) + [prose(rng, 30)])
+    scores = []
+    for frequent in (1 << 21, 40):
+        with patch.object(lm_scoring, "MAX_FREQUENT_WORDS", frequent):
+            model = train_text_model(docs.where("doc_id < 50"), steps=2)
+        assert 0 < len(model.lexicon.words) <= frequent
+        scores.append([row.score for row in by_id(score_texts(docs, model))])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-5)
+
+
 def test_the_model_does_not_depend_on_partitioning(spark):
     docs = documents(spark, chained_texts(random.Random(4), 60, 1))
     one, many = (train_text_model(docs.repartition(count), steps=2) for count in (1, 4))
