@@ -8,14 +8,16 @@ descends from there to where that text stands.
 from collections.abc import Iterable, Iterator
 
 from starloom.llm.page_tree import HEADINGS, PARAGRAPHS, PROSE, TABLE_PARTS, Block, Node
-from starloom.llm.wrapper import TEMPLATE_WEIGHT, Wrapper, walk, wraps_page
+from starloom.llm.wrapper import TEMPLATE_WEIGHT, Slot, Wrapper, walk, wraps_page
 
 # The article's frame has at least this share of the page's weight.
 FRAME_SHARE = 0.25
 # An <article> counts this many times, and a part this heavy against the heaviest is content too.
 ARTICLE_WEIGHT = 10
 RIVAL_SHARE = 0.4
-# A plain paragraph of the article is a constant only if nearly all pages have it, and this many.
+# A plain paragraph of the article is a constant only if this share of the pages with its slot have
+# it, and this many.
+CONSTANT_SHARE = 0.9
 MIN_WITNESSES = 3
 # Overruling an <article> takes more, since a few articles may well quote the same passage.
 ARTICLE_WITNESSES = 8
@@ -30,8 +32,7 @@ class _Search:
     def __init__(self, page: Node, wrapper: Wrapper):
         self._page, self._slots = page, wrapper.slots
         is_marked_up = any(node.tag == "article" for node in walk(page))
-        least = ARTICLE_WITNESSES if is_marked_up else MIN_WITNESSES
-        self._witnesses = max(least, 0.9 * wrapper.root.pages)
+        self._witnesses = ARTICLE_WITNESSES if is_marked_up else MIN_WITNESSES
         self._weights: dict[Node, float] = {}
         self._path = max(self._headline_paths((page,)), key=self._headline_rank, default=(page,))
         # Where nothing else is text, as in an interview or a thread, the records are the article.
@@ -184,4 +185,10 @@ class _Search:
                 return node.blocks
         elif slot.is_constant:
             return []
-        return [block for block in node.blocks if slot.texts[block.text] < self._witnesses]
+        return [block for block in node.blocks if not self._is_constant(slot, block.text)]
+
+    def _is_constant(self, slot: Slot, text: str) -> bool:
+        return any(
+            with_text >= max(self._witnesses, CONSTANT_SHARE * with_slot)
+            for with_text, with_slot in slot.tallies(text)
+        )

@@ -5,23 +5,33 @@ across pages are template; the article is the varying text under the headline. M
 comments vary too, so their shape in the wrapper and the markup's own names for them count as well.
 A page with no other of its host is extracted by those and by the density of its text.
 
-A host is dealt into groups of bounded size, and each group induces its wrapper from all its pages.
-So the pages are shuffled once and parsed once, and a huge host spreads over the whole cluster.
+Spark counts, over all distinct pages of a host and of each layout in it, how many have each slot
+and each text there, and these counts decide what is constant. Only for aligning is a host dealt
+into groups of bounded size, with the pages of a layout together. So the pages are shuffled once,
+and a huge host spreads over the whole cluster. They are parsed anew to be counted, dealt and
+extracted, which spares storing them.
 """
 
+from collections import defaultdict
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.article import article_text
+from starloom.llm.census import content_key, layout_key, marks, tallies
 from starloom.llm.columns import column, text_of
-from starloom.llm.page_tree import parse_page
-from starloom.llm.tasks import map_groups
+from starloom.llm.page_tree import Node, parse_page
+from starloom.llm.tasks import annotate, map_groups
 from starloom.llm.words import decoded
-from starloom.llm.wrapper import Wrapper
+from starloom.llm.wrapper import Wrapper, content_of
 from starloom.scaling import lookup, materialize
 
+# A layout with fewer pages in a group is aligned with all the group's pages, to learn its shape.
+MIN_LAYOUT_PAGES = 5
+
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
+_OUTLINE = "layout bigint, content bigint, marks array<bigint>"
 
 
 def extract_main_text(
@@ -39,7 +49,7 @@ def extract_main_text(
 
     Null or empty HTML gives an empty text, and malformed or very long HTML is read whole. A page
     without a URL is extracted on its own. Every row gives one row, and copies of a page count once
-    in the wrapper. Other columns are ignored. No rows give no rows.
+    on their host. Other columns are ignored. No rows give no rows.
     """
     host = F.regexp_extract(F.lower(text_of(url_col)), _HOST, 1)
     rows = pages.select(
@@ -48,22 +58,88 @@ def extract_main_text(
         text_of(html_col).alias("html"),
         host.alias("host"),
     )
-    groups = F.ceil(F.count("*") / group_size).alias("groups")
-    large_hosts = materialize(rows.groupBy("host").agg(groups).where("groups > 1"))
-    dealt = (
-        lookup(rows, large_hosts, ["host"], "left")
-        .withColumn("draw", F.xxhash64("page_id", "url", "html"))
-        .withColumn("part", F.pmod("draw", F.coalesce("groups", F.lit(1))))
+    rows = rows.withColumn("draw", F.xxhash64("page_id", "url", "html"))
+    outlines = annotate(rows.drop("page_id", "url"), "html", _outline, _OUTLINE)
+    outlines = materialize(outlines.drop("html"))
+    groups = F.ceil(F.count("*") / group_size)
+    hosts = materialize(outlines.groupBy("host").agg(groups.alias("groups")).where("groups > 1"))
+    layouts = materialize(
+        outlines.groupBy("host", "layout").agg(groups.alias("span")).where("span > 1")
+    )
+
+    def dealt(laid_out: DataFrame) -> DataFrame:
+        """Each layout gets as many of its host's groups as it fills, from a hashed one on."""
+        sized = lookup(laid_out, hosts, ["host"], "left", keys_from=outlines)
+        sized = lookup(sized, layouts, ["host", "layout"], "left", keys_from=outlines)
+        part = F.expr("pmod(pmod(layout, groups) + pmod(draw, span), groups)")
+        return sized.fillna(1, ["groups", "span"]).withColumn("part", part).drop("groups", "span")
+
+    grouped = dealt(annotate(rows, "html", _layout, "layout bigint")).unionByName(
+        _shared_marks(outlines, dealt(outlines)), allowMissingColumns=True
     )
     schema = rows.selectExpr("page_id", "url", "html AS text").schema.toNullable()
-    return map_groups(dealt, ["host", "part"], _extract_group, schema).toDF(id_col, url_col, "text")
+    texts = map_groups(grouped, ["host", "part"], _extract_group, schema)
+    return texts.toDF(id_col, url_col, "text")
+
+
+def _layout(pages: pa.Array) -> dict:
+    return {"layout": pa.array([layout_key(parse_page(html)) for html in decoded(pages)])}
+
+
+def _outline(pages: pa.Array) -> dict:
+    trees = map(parse_page, decoded(pages))
+    layouts, contents, found = zip(*((layout_key(t), content_key(t), marks(t)) for t in trees))
+    return {"layout": pa.array(layouts), "content": pa.array(contents), "marks": pa.array(found)}
+
+
+def _shared_marks(outlines: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Each group's marks that several pages have, with their pages in the host and the layout."""
+    mark, key = F.explode("marks").alias("mark"), F.xxhash64("host", "mark").alias("key")
+    distinct = (
+        outlines.where("host != ''")
+        .groupBy("host", "content")
+        .agg(F.min(F.struct("layout", "marks")).alias("first"))
+        .select("host", "first.*")
+    )
+    counts = materialize(
+        distinct.select("host", "layout", mark)
+        .groupBy(key, "layout")
+        .agg(F.count("*").alias("in_layout"))
+        .withColumn("in_host", F.expr("sum(in_layout) OVER (PARTITION BY key)"))
+        .where("in_host > 1")
+    )
+    wanted = dealt.select("host", "part", "layout", mark).select("*", key)
+    shared = lookup(wanted, counts.select("key", "in_host").distinct(), ["key"])
+    return lookup(shared, counts.drop("in_host"), ["key", "layout"], "left").drop("key").distinct()
 
 
 def _extract_group(group: pa.Table) -> pa.Table:
-    group = group.sort_by("draw")
+    """The texts of a group, whose rows are its pages and the counts of their marks."""
+    counts = group.filter(group["mark"].is_valid())
+    group = group.filter(group["mark"].is_null()).sort_by("draw")
     trees = [parse_page(html) for html in decoded(group["html"])]
-    common = Wrapper(trees) if group["host"][0].as_py() else None
-    texts = [article_text(tree, common or Wrapper([tree])) for tree in trees]
+    has_host = group["host"][0].as_py()
+    wrappers = _wrappers(trees, counts) if has_host else [Wrapper([tree]) for tree in trees]
+    texts = list(map(article_text, trees, wrappers))
     return pa.table(
         {"page_id": group["page_id"], "url": group["url"], "text": pa.array(texts, pa.string())}
     )
+
+
+def _wrappers(trees: list[Node], counts: pa.Table) -> list[Wrapper]:
+    """The wrapper for each page of a group."""
+    in_host, in_layout = {}, defaultdict(dict)
+    for row in counts.select(["layout", "mark", "in_host", "in_layout"]).to_pylist():
+        in_host[row["mark"]] = row["in_host"]
+        in_layout[row["layout"]][row["mark"]] = row["in_layout"] or 1
+    layouts, members, counted = list(map(layout_key, trees)), defaultdict(list), {}
+    for tree, layout in zip(trees, layouts):
+        members[layout].append(tree)
+        counted |= tallies(tree, in_host, in_layout[layout])
+    own = {
+        layout: Wrapper(pages, counted)
+        for layout, pages in members.items()
+        if len(set(map(content_of, pages))) >= MIN_LAYOUT_PAGES
+    }
+    common = Wrapper(trees, counted) if len(own) < len(members) else None
+    return [own.get(layout, common) for layout in layouts]

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from starloom.llm.page_tree import HEADINGS, PROSE, TABLE_PARTS, Node
 
@@ -13,10 +14,27 @@ TEMPLATE_WEIGHT = 0.05
 TEMPLATE_SHARE = 0.8
 # Lines of fewer characters than this on average are names, dates or captions, not prose.
 SHORT_LINE = 48
+# A text recurs if several pages have it, and more than this share of those with its slot. So the
+# reprints and revisions of a large host do not make its articles look like template.
+RECURRING_SHARE = 1 / 32
 
 _RECORD_TAGS = ("div", "li", "article", "section")
 
 
+class Tally(NamedTuple):
+    """How many distinct pages hold a text in a slot, and how many have that slot."""
+
+    with_text: int
+    with_slot: int
+
+    @property
+    def recurs(self) -> bool:
+        return self.with_text > max(1, RECURRING_SHARE * self.with_slot)
+
+
+type Tallies = dict[Node, dict[str, set[Tally]]]
+
+
 class Slot:
     """A node of the common tree, with the texts that the pages hold there.
 
@@ -29,6 +47,7 @@ class Slot:
         self.children: list[Slot] = []
         self.followers: set[Slot] = set()
         self.texts = Counter()
+        self.counted: dict[str, set[Tally]] = {}
         self.pages = self.instances = self.blocks = self.chars = self.linked = 0
 
     def learn(self, node: Node) -> None:
@@ -40,6 +59,10 @@ class Slot:
             self.chars += sum(len(block.text) for block in node.blocks)
             self.linked += sum(block.linked for block in node.blocks)
 
+    def tallies(self, text: str) -> set[Tally]:
+        """How common a text is here: on all pages if those were counted, else on the wrapper's."""
+        return self.counted.get(text) or {Tally(self.texts[text], self.pages)}
+
     @property
     def is_menu(self) -> bool:
         return self.linked > TEMPLATE_SHARE * self.chars
@@ -55,8 +78,11 @@ class Slot:
 
     @cached_property
     def recurring(self) -> float:
-        """The share of the slot's text that more than one page has."""
-        sizes = [(len(text) * pages, pages > 1) for text, pages in self.texts.items()]
+        """The share of the slot's text that recurs on other pages."""
+        sizes = [
+            (len(text) * pages, any(tally.recurs for tally in self.tallies(text)))
+            for text, pages in self.texts.items()
+        ]
         return sum(size for size, recurs in sizes if recurs) / (sum(size for size, _ in sizes) or 1)
 
     @cached_property
@@ -106,10 +132,11 @@ class Slot:
 class Wrapper:
     """Induced from some pages by aligning each with the tree of those before it.
 
-    ``slots`` has the slot of every node of those pages.
+    ``slots`` has the slot of every node of those pages. If they are only some of a host's pages,
+    ``tallies`` says how common their texts are on all of them.
     """
 
-    def __init__(self, pages: Sequence[Node]):
+    def __init__(self, pages: Sequence[Node], tallies: Tallies | None = None):
         self.slots: dict[Node, Slot] = {}
         self.root = Slot(pages[0].label)
         seen = set()
@@ -117,10 +144,14 @@ class Wrapper:
             self.slots.update(match_trees(self.root, page)[1])
             self._grow(page)
             # Copies of a page must not make its article look constant.
-            content = tuple(block.text for node in _open_parts(page) for block in node.blocks)
+            content = content_of(page)
             if content not in seen:
                 seen.add(content)
                 self._learn(page)
+        if tallies:
+            for node, slot in self.slots.items():
+                for text, found in tallies.get(node, {}).items():
+                    slot.counted.setdefault(text, set()).update(found)
 
     def _learn(self, node: Node) -> float:
         """Let the slots count the node and all under it. Returns where its first text stands."""
@@ -186,6 +217,11 @@ def wraps_page(node: Node) -> bool:
     return any(inner.tag in signs for inner in walk(node))
 
 
+def content_of(page: Node) -> tuple[str, ...]:
+    """The texts where the article could be. Pages that agree in them are copies."""
+    return tuple(block.text for node in _open_parts(page) for block in node.blocks)
+
+
 def _open_parts(node: Node) -> Iterator[Node]:
     """The node and all under it where the article could be."""
     yield node
