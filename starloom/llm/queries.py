@@ -60,11 +60,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether benchmark items have leaked into each document, with the one that overlaps most."""
+    """Whether benchmark items have leaked into each document, with the one that overlaps most.
+
+    ``item_ids`` lists all of them in ascending order, joined by commas.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
     worst = F.max(F.struct("question_overlap", "longest_run", "bm25", "item_id"))
-    by_document = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), worst.alias("worst"))
+    by_document = leaks.groupBy("doc_id").agg(
+        F.count("*").alias("n_items"),
+        worst.alias("worst"),
+        F.sort_array(F.collect_list("item_id")).cast("array<string>").alias("item_ids"),
+    )
     return lookup(docs.select("doc_id"), by_document, ["doc_id"], "left", skewed=False).selectExpr(
         "doc_id",
         "n_items IS NOT NULL AS contaminated",
@@ -72,6 +79,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "worst.item_id",
         "coalesce(worst.bm25, 0) AS bm25",
         "coalesce(worst.question_overlap, 0) AS overlap",
+        "concat_ws(',', item_ids) AS item_ids",
     )
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import html
+import random
 import re
 import zlib
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.llm import queries, statements
 from starloom.llm.queries import read_corpus_table
 from tests.helpers import bag, rows_of
-from tests.llm.corpus import ODD_TEXTS, by_id, dataset, documents, stated
+from tests.llm.corpus import ODD_TEXTS, by_id, dataset, documents, prose, stated, table
 from tests.llm.test_secret_scan import brute_force as plain_secrets
 
 
@@ -70,6 +71,17 @@ def test_documents_that_quote_an_item_are_contaminated(spark, corpus_dir, docs):
     assert any(flags) and flags == [bool(windows(doc.text) & quotes) for doc in docs]
 
 
+def test_every_item_that_a_document_holds_is_named(spark, tmp_path):
+    # The benchmark items are made up for the test.
+    rng = random.Random(1)
+    items = {item_id: prose(rng, 30) for item_id in (100, 9, 10, 4)}
+    texts = [f"{items[10]} {items[100]} {items[9]}", items[4], prose(rng, 30), None]
+    benchmark = table(spark, "item_id bigint, text string", items.items())
+    folder = dataset(tmp_path, documents=documents(spark, texts), benchmark=benchmark)
+    found = [(row.n_items, row.item_ids) for row in by_id(queries.benchmark_leaks(spark, folder))]
+    assert found == [(3, "9,10,100"), (1, "4"), (0, ""), (0, "")]
+
+
 def test_the_language_model_beats_unigrams_on_held_out_documents(spark, corpus_dir):
     rows = queries.language_model_scores(spark, corpus_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 1) for row in rows)
