@@ -2,9 +2,12 @@
 
 from unittest.mock import patch
 
+import pytest
+
 from starloom import filesystem
 from starloom.jobs.load import land_files
 from starloom.operators.files import sequence_files
+from starloom.sources.csv_files import read_order_files
 from starloom.sources.inbox import find_files
 from tests.helpers import physical_plan, texts_of
 
@@ -39,3 +42,18 @@ def test_small_files_share_tasks_and_their_listing_is_a_table(spark, tmp_path, w
     landed = land_files(warehouse, sequence_files(found.files), found.paths)
     assert texts_of(landed, "file_name", "order_id") == [(name, name) for name in names]
     assert len(landed.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("others", [[], ["unnamed.csv"]])
+def test_many_named_files_are_looked_up_together(spark, tmp_path, others):
+    names = [f"{prefix}{n}.csv" for n in range(100) for prefix in ("a ", "_", "b[1]")]
+    paths = write_orders(tmp_path / "in", names + others)[: len(names)]
+    with calls_to_jvm(spark) as calls:
+        found = find_files(spark, paths, str(tmp_path / "spare"))
+    assert sum(call.args[0].startswith("c\n") for call in calls.call_args_list) < 1500
+    assert len(found.paths) == (201 if others else 2)
+    records = found.files.join(read_order_files(spark, found.paths), "path", "full")
+    expected = [(position, name, name) for position, name in enumerate(names)]
+    assert texts_of(records, "position", "file_name", "order_id") == expected
+    with pytest.raises(FileNotFoundError, match="gone.csv"):
+        find_files(spark, [*paths, str(tmp_path / "in" / "gone.csv")], str(tmp_path / "unused"))
