@@ -9,6 +9,8 @@ from starloom.jobs.load import land_files
 from starloom.operators.files import sequence_files
 from starloom.sources.csv_files import read_order_files
 from starloom.sources.inbox import find_files
+from starloom.streaming import inbox
+from starloom.streaming.runner import Schedule
 from tests.helpers import physical_plan, texts_of
 
 
@@ -57,3 +59,17 @@ def test_many_named_files_are_looked_up_together(spark, tmp_path, others):
     assert texts_of(records, "position", "file_name", "order_id") == expected
     with pytest.raises(FileNotFoundError, match="gone.csv"):
         find_files(spark, [*paths, str(tmp_path / "in" / "gone.csv")], str(tmp_path / "unused"))
+
+
+def test_the_loads_of_a_watched_inbox_share_one_stored_listing(tmp_path, warehouse):
+    for number in (1, 2):
+        write_orders(tmp_path / "in" / f"upload-{number}", [f"{number}.csv"])
+    seen = []
+
+    def observe(_, files, *rest):
+        seen.append(("binaryFile" in physical_plan(files), texts_of(files, "file_name")))
+
+    with patch.object(inbox, "load_listed_files", observe):
+        schedule = Schedule(str(tmp_path / "progress"))
+        inbox.watch_inbox(warehouse, str(tmp_path / "in"), schedule).awaitTermination()
+    assert seen == [(False, [("1.csv",)]), (False, [("2.csv",)])]
