@@ -1,6 +1,7 @@
 """The sales cube over product, day and street, and slices of it. A null id means "all"."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, GroupedData
@@ -8,22 +9,38 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import row_count, sales_sum
 from starloom.operators.hierarchy import Hierarchy
-from starloom.scaling import is_small, lookup, settle, spread
+from starloom.scaling import has_hot_key, is_small, lookup, rereadable, settle, spread
 from starloom.schemas import CUBE_KEY, MONEY_SUM
 
+# A task holds the cells of about this many facts, however many facts there are.
+FACTS_PER_TASK = 150_000
+
 
 def cube_cells(facts: DataFrame, fixed: Sequence[str] = ()) -> GroupedData:
     """Group facts by every subset of the dimensions that contains all the ``fixed`` ones."""
     free = [name for name in CUBE_KEY if name not in fixed]
-    subsets = [
-        [*fixed, *chosen] for size in range(len(free) + 1) for chosen in combinations(free, size)
-    ]
-    return facts.groupingSets(subsets, *CUBE_KEY)
+    return facts.groupingSets([[*fixed, *chosen] for chosen in _subsets(free)], *CUBE_KEY)
 
 
 def sales_cube(facts: DataFrame) -> DataFrame:
-    """Total sales for each product, day and street that occur, with all subtotals."""
-    return cube_cells(spread(facts.select(*CUBE_KEY, "total_sales"))).agg(sales_sum())
+    """Total sales for each product, day and street that occur, with all subtotals.
+
+    Most cells hold a single fact, so summing them before a shuffle saves nothing and takes much
+    memory. Large input is instead shuffled by street for all cells that have a street, and by
+    product for the others that have a product.
+    """
+    facts = facts.select(*CUBE_KEY, "total_sales")
+    if is_small(facts):
+        return cube_cells(spread(facts)).agg(sales_sum())
+    facts = rereadable(facts)
+    tasks = _tasks_for(facts)
+    parts = (
+        _cells_of_each(facts, "location_id", ["product_id", "time_id"], tasks),
+        _cells_of_each(facts, "product_id", ["time_id"], tasks),
+        facts.rollup("time_id").agg(sales_sum()),
+    )
+    cells = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+    return cells.select(*CUBE_KEY, "total_sales_sum")
 
 
 def totals_first(cube: DataFrame) -> DataFrame:
@@ -99,6 +116,35 @@ def serve_slices(
     return answers.select("request_id", *CUBE_KEY, "total_sales_sum")
 
 
+def _subsets(names: Sequence[str]) -> list[tuple[str, ...]]:
+    return [chosen for size in range(len(names) + 1) for chosen in combinations(names, size)]
+
+
+def _tasks_for(facts: DataFrame) -> int:
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    return max(facts.count() // FACTS_PER_TASK, cores)
+
+
+def _cells_of_each(facts: DataFrame, key: str, free: Sequence[str], tasks: int) -> DataFrame:
+    """The cells of each value of ``key`` with every subset of the ``free`` dimensions.
+
+    The facts of a frequent value would crowd one task, so they are summed before their shuffle.
+    """
+    is_hot, subsets = has_hot_key(facts, [key], tasks), _subsets(free)
+    hot = facts.where(is_hot).groupingSets([[key, *chosen] for chosen in subsets], key, *free)
+    # Grouping sets would shuffle the rows again; exploded rows stay where they are.
+    cells = [
+        F.struct(
+            F.lit(number).alias("subset"),
+            *(F.when(F.lit(name in chosen), F.col(name)).alias(name) for name in free),
+        )
+        for number, chosen in enumerate(subsets)
+    ]
+    dealt = facts.where(~is_hot).select(key, *free, "total_sales").repartition(tasks, key)
+    rest = dealt.select(key, "total_sales", F.inline(F.array(cells))).groupBy(key, "subset", *free)
+    return rest.agg(sales_sum()).drop("subset").unionByName(hot.agg(sales_sum()))
+
+
 def _only(facts: DataFrame, leaves: DataFrame, dimension: str) -> DataFrame:
     """The facts at the leaves. A range on their ids lets a large scan skip row groups."""
     if not is_small(facts):

@@ -2,20 +2,22 @@
 
 from starloom.scaling.asof import History
 from starloom.scaling.concurrency import together
-from starloom.scaling.joins import lookup, sparse_lookup
+from starloom.scaling.joins import has_hot_key, lookup, sparse_lookup
 from starloom.scaling.membership import KeyFilter
 from starloom.scaling.ordering import number_rows, running_totals, walk_groups
 from starloom.scaling.scratch import materialize, new_folder, scratch_scope
-from starloom.scaling.sizing import is_small, settle, shuffle_partitions, spread
+from starloom.scaling.sizing import is_small, rereadable, settle, shuffle_partitions, spread
 
 __all__ = [
     "History",
     "KeyFilter",
+    "has_hot_key",
     "is_small",
     "lookup",
     "materialize",
     "new_folder",
     "number_rows",
+    "rereadable",
     "running_totals",
     "scratch_scope",
     "settle",

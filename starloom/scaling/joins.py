@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.names import unused_name
@@ -84,6 +84,11 @@ def sparse_lookup(
     return joined.unionByName(keys.absent(rows), allowMissingColumns=True)
 
 
+def has_hot_key(rows: DataFrame, on: Sequence[str], partitions: int) -> Column:
+    """Whether a row's key would crowd one of so many partitions. The rows are scanned once."""
+    return F.expr(f"{_salts_per_key(rows, on, partitions) or 1} > 1")
+
+
 def _join(
     rows: DataFrame,
     table: DataFrame,
@@ -100,7 +105,7 @@ def _join(
     return joined if how in ("semi", "anti") else joined.drop(*theirs.values())
 
 
-def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> str | None:
+def _salts_per_key(rows: DataFrame, on: Sequence[str], partitions: int | None = None) -> str | None:
     """SQL for the number of pieces to cut a key into, or ``None`` if no key is hot.
 
     The sample steers only the layout of the join, never its result.
@@ -109,7 +114,7 @@ def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> str | None:
     sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(SAMPLE_FRACTION, seed=0)
     counted = sample.rollup("key_hash").count().where(f"count >= {MIN_SAMPLED_ROWS}")
     counts = dict(counted.orderBy(F.desc("count")).take(HOT_KEYS + 1))
-    per_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    per_partition = counts.pop(None, 0) / (partitions or shuffle_partitions(rows.sparkSession))
     pieces = {
         f"{value}L": math.ceil(count / (per_partition * PIECE_SIZE))
         for value, count in counts.items()

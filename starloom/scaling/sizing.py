@@ -66,6 +66,11 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """Materialize rows that will be read several times, unless they come straight from tables."""
+    return rows if is_plain_scan(rows) else materialize(rows)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of small input before heavy work. Large input is split already."""
     if not is_small(rows):

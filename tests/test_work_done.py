@@ -102,3 +102,20 @@ def test_equal_slice_requests_are_aggregated_once(spark, data_dir):
         work.append(measured(served, "numOutputRows", "Generate"))
         cells.append(rows_of(served).total())
     assert work[0] == work[1] and 0 < 5 * cells[0] == cells[1]
+
+
+def test_a_large_cube_shuffles_each_fact_at_most_twice(spark, large):
+    facts = made_up_facts(spark, 0, 10_000)
+    assert measured(cube.sales_cube(facts), "shuffleRecordsWritten") < 21_000
+
+
+def test_a_large_cube_is_exact_with_frequent_and_null_ids(spark, large):
+    facts = made_up_facts(spark, 0, 20_000).selectExpr(
+        "CASE order_id % 3 WHEN 0 THEN 'PID_1' WHEN 1 THEN product_id END AS product_id",
+        "if(order_id % 4 = 0, 'S1', nullif(location_id, 'S2')) AS location_id",
+        "if(order_id % 7 = 0, NULL, time_id) AS time_id",
+        "total_sales",
+    )
+    for rows in (facts, facts.where("total_sales < 0")):
+        expected = rows.cube(*schemas.CUBE_KEY).sum("total_sales")
+        assert rows_of(cube.sales_cube(rows)) == rows_of(expected)
