@@ -119,3 +119,9 @@ def test_a_large_cube_is_exact_with_frequent_and_null_ids(spark, large):
     for rows in (facts, facts.where("total_sales < 0")):
         expected = rows.cube(*schemas.CUBE_KEY).sum("total_sales")
         assert rows_of(cube.sales_cube(rows)) == rows_of(expected)
+
+
+def test_an_unfiltered_slice_gets_more_tasks_for_more_facts(spark, large):
+    with patch.object(cube, "FACTS_PER_TASK", 100, create=True):
+        plan = physical_plan(cube.slice_cube(made_up_facts(spark, 0, 3700)))
+    assert re.search(r"hashpartitioning\(location_id#\d+, 37\)", plan)
