@@ -88,8 +88,8 @@ def serve_slices(
 ) -> DataFrame:
     """The slice for every ``time_node``, ``location_node`` and ``product_id`` in ``requests``.
 
-    The facts are read once. Each lists the filters it would pass, which are bounded by the depth
-    of the hierarchies, and keeps those that are asked for. Equal requests share one aggregate.
+    The facts are counted, and read once. Each lists the filters it would pass, which are bounded by
+    the hierarchies' depth, and keeps those that are asked for. Equal requests share one aggregate.
     """
     filters = {"location_id": "location_node", "time_id": "time_node", "product_id": "product_node"}
     facts = spread(facts.select(*CUBE_KEY, "total_sales"))
@@ -107,6 +107,10 @@ def serve_slices(
 
     requests, nodes = requests.withColumnRenamed("product_id", "product_node"), [*filters.values()]
     rows = lookup(rows, requests.select(*nodes), nodes, "semi", nulls_match=True)
+    if not is_small(facts):
+        # Each row now falls into up to eight cells, which its task holds until they are shuffled.
+        rows = rows.withColumn("origin", F.spark_partition_id())
+        rows = rows.repartition(_tasks_for(facts), "origin", *CUBE_KEY).drop("origin")
     for name, node in filters.items():
         rows = rows.withColumn(
             name, F.expr(f"explode(if({node} IS NULL, array({name}, NULL), array({name})))")

@@ -125,3 +125,15 @@ def test_an_unfiltered_slice_gets_more_tasks_for_more_facts(spark, large):
     with patch.object(cube, "FACTS_PER_TASK", 100, create=True):
         plan = physical_plan(cube.slice_cube(made_up_facts(spark, 0, 3700)))
     assert re.search(r"hashpartitioning\(location_id#\d+, 37\)", plan)
+
+
+def test_served_slices_get_more_tasks_for_more_facts(spark, data_dir, request):
+    _, time, places = stored_star(spark, data_dir)
+    request.getfixturevalue("large")
+    facts = made_up_facts(spark, 0, 1300)
+    requests = frame(spark, schemas.SLICE_REQUESTS, [(1, None, None, None)])
+    with patch.object(cube, "FACTS_PER_TASK", 100, create=True):
+        served = cube.serve_slices(facts, time, places, requests)
+    assert re.search(r"hashpartitioning\(.*, 13\)", physical_plan(served))
+    expected = facts.cube(*schemas.CUBE_KEY).sum("total_sales")
+    assert rows_of(served.drop("request_id")) == rows_of(expected)
