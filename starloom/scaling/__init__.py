@@ -3,7 +3,7 @@
 from starloom.scaling.asof import History
 from starloom.scaling.concurrency import together
 from starloom.scaling.joins import has_hot_key, lookup, sparse_lookup
-from starloom.scaling.membership import KeyFilter
+from starloom.scaling.membership import KeyFilter, split_off_repeats
 from starloom.scaling.ordering import number_rows, running_totals, walk_groups
 from starloom.scaling.scratch import materialize, new_folder, scratch_scope
 from starloom.scaling.sizing import is_small, rereadable, settle, shuffle_partitions, spread
@@ -23,6 +23,7 @@ __all__ = [
     "settle",
     "shuffle_partitions",
     "sparse_lookup",
+    "split_off_repeats",
     "spread",
     "together",
     "walk_groups",

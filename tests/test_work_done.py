@@ -8,7 +8,7 @@ import pytest
 from starloom import Warehouse, load_landing, scaling, schemas, slice_warehouse
 from starloom.jobs import store
 from starloom.operators import cube
-from starloom.operators.cleansing import cleanse_orders
+from starloom.operators.cleansing import cleanse_orders, distinct_lines
 from starloom.plans import slices
 from starloom.plans.workspace import copied_warehouse, stored_star
 from starloom.scaling import joins
@@ -16,7 +16,7 @@ from starloom.sources.dataset import read_table
 from starloom.sources.warehouse import STAR_TABLES
 from starloom.streaming import lines, sales
 from starloom.streaming.runner import replay
-from tests.helpers import frame, measured, physical_plan, rows_of, watching_writes
+from tests.helpers import frame, landing, measured, physical_plan, rows_of, watching_writes
 
 
 def made_up_facts(spark, start: int, end: int):
@@ -137,3 +137,21 @@ def test_served_slices_get_more_tasks_for_more_facts(spark, data_dir, request):
     assert re.search(r"hashpartitioning\(.*, 13\)", physical_plan(served))
     expected = facts.cube(*schemas.CUBE_KEY).sum("total_sales")
     assert rows_of(served.drop("request_id")) == rows_of(expected)
+
+
+def test_only_lines_that_may_be_copies_are_shuffled_whole(spark, large):
+    rows = [(str(n), "Cable", "1", "600", "1/1/23", "1 A St") for n in range(2000)]
+    copy = ("7", "Cable", "1", "600.00", "1/1/23", "1 A St")
+    with watching_writes(lambda rows: measured(rows, "shuffleRecordsWritten")) as shuffled:
+        distinct = distinct_lines(landing(spark, [*rows, copy]))
+    assert rows_of(distinct, "copies") == {(1,): 1999, (2,): 1}
+    assert shuffled[-1] < 100
+
+
+def test_new_facts_are_shuffled_whole_only_into_their_folders(spark, large, warehouse):
+    warehouse.facts.replace(made_up_facts(spark, 0, 1000))
+    batch = made_up_facts(spark, 990, 3000).union(made_up_facts(spark, 2990, 3000))
+    with watching_writes(lambda rows: measured(rows, "shuffleRecordsWritten")) as shuffled:
+        appended = store.append_new_facts(warehouse, batch)
+    assert rows_of(appended) == rows_of(made_up_facts(spark, 1000, 3000))
+    assert shuffled[-1] < 2200
