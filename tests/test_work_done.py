@@ -9,6 +9,7 @@ from starloom import Warehouse, load_landing, scaling, schemas, slice_warehouse
 from starloom.jobs import store
 from starloom.operators import cube
 from starloom.operators.cleansing import cleanse_orders, distinct_lines
+from starloom.operators.prices import asof_price
 from starloom.plans import slices
 from starloom.plans.workspace import copied_warehouse, stored_star
 from starloom.scaling import joins
@@ -155,3 +156,14 @@ def test_new_facts_are_shuffled_whole_only_into_their_folders(spark, large, ware
         appended = store.append_new_facts(warehouse, batch)
     assert rows_of(appended) == rows_of(made_up_facts(spark, 1000, 3000))
     assert shuffled[-1] < 2200
+
+
+def test_orders_are_shuffled_once_for_product_and_price(spark, large):
+    cable = ("PK_0001", "PID_0001", "Cable", "5", "2023-01-01", "Y", "I")
+    sales = [(n, " CABLE", 2, "1", f"{2022 + n % 2}-06-01", "1 A St") for n in range(1000)]
+    orders, products = frame(spark, schemas.ORDERS, sales), frame(spark, schemas.PRODUCTS, [cable])
+    with watching_writes(lambda rows: measured(rows, "shuffleRecordsWritten")) as shuffled:
+        valued = scaling.materialize(asof_price(orders, products))
+    expected = {("PID_0001", None): 500, ("PID_0001", 10): 500}
+    assert rows_of(valued, "product_id", "total_sales") == expected
+    assert sum(shuffled) < 1200
