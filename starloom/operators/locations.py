@@ -29,21 +29,20 @@ def location_dimension(normalized: DataFrame) -> DataFrame:
             "upper(state) AS state_id",
             "lower(city) AS city_key",
             "lower(street) AS street_key",
-        )
+        ),
+        packed=True,
     )
     state, city = ["state_id"], ["state_id", "city_key"]
     street = [*city, "street_key"]
 
-    def shown(identity: list[str], part: str) -> DataFrame:
-        return settle(spellings.groupBy(*identity).agg(F.min(part).alias(part)))
-
-    def per_zip(identity: list[str]) -> DataFrame:
-        return spellings.select(*identity, "zip_code").distinct()
+    def shown(identity: list[str], part: str, *more: Column) -> DataFrame:
+        return settle(spellings.groupBy(*identity).agg(F.min(part).alias(part), *more))
 
+    city_zips = spellings.select(*city, "zip_code").distinct()
     cities = walk_groups(shown(city, "city"), state, ["city"], position="city_no")
     cities = lookup(cities, shown(state, "state"), state, keys_from=spellings)
     cities = settle(
-        lookup(per_zip(city), cities, city, keys_from=spellings).selectExpr(
+        lookup(city_zips, cities, city, keys_from=spellings).selectExpr(
             "*",
             "state_id || zip_code AS zip_id",
             "state || ' ' || zip_code AS zip_name",
@@ -57,8 +56,9 @@ def location_dimension(normalized: DataFrame) -> DataFrame:
                      state_id, state, {STATE}, NULL) AS ({", ".join(LOCATIONS)})"""
     ).distinct()
 
-    streets = walk_groups(shown(street, "street"), city, ["street"], position="street_no")
-    streets = lookup(per_zip(street), streets, street, keys_from=spellings)
+    streets = shown(street, "street", F.collect_set("zip_code").alias("zip_code"))
+    streets = walk_groups(streets.drop("street_key"), city, ["street"], position="street_no")
+    streets = streets.withColumn("zip_code", F.explode("zip_code"))
     street_members = lookup(streets, cities, [*city, "zip_code"], keys_from=spellings).selectExpr(
         f"city_id || '{ID_LETTERS[STREET]}' || street_no AS location_id",
         "street || ', ' || city_name AS location_name",

@@ -9,6 +9,7 @@ from starloom import Warehouse, load_landing, scaling, schemas, slice_warehouse
 from starloom.jobs import store
 from starloom.operators import cube
 from starloom.operators.cleansing import cleanse_orders, distinct_lines
+from starloom.operators.locations import location_dimension
 from starloom.operators.prices import asof_price
 from starloom.plans import slices
 from starloom.plans.workspace import copied_warehouse, stored_star
@@ -167,3 +168,14 @@ def test_orders_are_shuffled_once_for_product_and_price(spark, large):
     expected = {("PID_0001", None): 500, ("PID_0001", 10): 500}
     assert rows_of(valued, "product_id", "total_sales") == expected
     assert sum(shuffled) < 1200
+
+
+def test_streets_keep_their_zip_codes_without_a_join(spark, large):
+    parts = [("1 A St", "Ash", "TX", "1"), ("1 a st", "ash", "tx", "2"), ("2 B", "Ash", "TX", "2")]
+    members = location_dimension(spark.createDataFrame(parts, list(schemas.ADDRESS_PARTS)))
+    assert "street_key" not in physical_plan(members)
+    assert sorted(rows_of(members.where("location_level = 0"), "location_id", "location_name")) == [
+        ("TX1C1S1", "1 A St, Ash, TX 1"),
+        ("TX2C1S1", "1 A St, Ash, TX 2"),
+        ("TX2C1S2", "2 B, Ash, TX 2"),
+    ]
