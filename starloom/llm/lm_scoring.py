@@ -93,8 +93,7 @@ def train_text_model(
     n_tokens, n_distinct = int(counts @ sizes), int(sizes.sum())
     tree = WordTree(classes, counts, sizes)
     rare_count = tree.count_at(MAX_FREQUENT_WORDS)
-    frequent = vocabulary.where(F.col("n") > rare_count).toArrow()
-    lexicon = Lexicon(frequent["word"].to_numpy(), _symbols(tree, frequent))
+    lexicon = _lexicon(tree, vocabulary.where(F.col("n") > rare_count))
 
     # Each task sends a whole gradient, so a step's tasks are made as large as those of a scan.
     context = docs.sparkSession.sparkContext
@@ -191,6 +190,11 @@ def _symbols(tree: WordTree, entries: pa.Table | pa.RecordBatch) -> np.ndarray:
     return tree.symbols(*(entries[name].to_numpy() for name in ("word", "n", "place")))
 
 
+def _lexicon(tree: WordTree, frequent: DataFrame) -> Lexicon:
+    entries = frequent.toArrow()
+    return Lexicon(entries["word"].to_numpy(), _symbols(tree, entries))
+
+
 def _looked_up(tree: WordTree, tokens: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The symbols and the history of tokens that were joined to the vocabulary."""
     return _symbols(tree, tokens), np.stack([tokens[name].to_numpy() for name in _HISTORY])
@@ -239,9 +243,9 @@ def _gradient(rows: DataFrame, lexicon: Broadcast, softmax: FactoredSoftmax) ->
         return totals
 
     with _freeing_shuffles(rows.sparkSession):
-        counts = sum_arrays(rows, tally, math.prod(shape)).reshape(shape)
+        counts = sum_arrays(rows, tally, math.prod(shape), single=True).reshape(shape)
     shared.destroy()
-    return counts.astype(np.float32)
+    return counts
 
 
 @contextmanager

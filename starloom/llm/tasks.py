@@ -75,12 +75,17 @@ def map_groups(
 
 
 def sum_arrays(
-    rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], np.ndarray], length: int
+    rows: DataFrame,
+    tally: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    length: int,
+    single: bool = False,
 ) -> np.ndarray:
     """The sum of the arrays, all of one ``length``, that ``tally`` makes from each partition.
 
-    Spark does the summing, so only one array comes back however many partitions there are.
+    Spark does the summing, so only one array comes back however many partitions there are. It sums
+    in double precision; with ``single``, the finished sums are rounded before they are sent back.
     """
+    dtype, kind = (np.float32, "float") if single else (np.float64, "double")
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = tally(batches).astype(np.float32).ravel()
@@ -95,11 +100,11 @@ def sum_arrays(
             for start, part in zip(batch["start"].to_pylist(), batch["part"]):
                 sums[start] = sums.get(start, 0) + part.values.to_numpy().astype(np.float64)
         for start, part in sums.items():
-            yield pa.record_batch({"start": [start], "part": [part]})
+            yield pa.record_batch({"start": [start], "part": [part.astype(dtype, copy=False)]})
 
     parts = map_batches(rows, scatter, "start bigint, part array<float>").repartition("start")
-    sums = map_batches(parts, gather, "start bigint, part array<double>").toArrow()
-    result = np.zeros(length)
+    sums = map_batches(parts, gather, f"start bigint, part array<{kind}>").toArrow()
+    result = np.zeros(length, dtype)
     for start, part in zip(sums["start"].to_pylist(), sums["part"]):
         result[start : start + len(part)] = part.values.to_numpy()
     return result

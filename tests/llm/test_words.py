@@ -47,6 +47,15 @@ def test_arrays_are_summed_over_partitions(spark):
     assert np.array_equal(sum_arrays(spark.range(0, 3000, 1, 5), tally, length), expected)
 
 
+def test_sums_can_come_back_in_single_precision(spark):
+    def tally(batches):
+        (number,) = (value for batch in batches for value in batch["id"].to_pylist())
+        return np.array([1 if number else 2**24])
+
+    sums = sum_arrays(spark.range(0, 3, 1, 3), tally, 1, single=True)
+    assert sums.dtype == np.float32 and sums.tolist() == [2**24 + 2]
+
+
 def test_excerpts_count_code_points(spark):
     spans = F.expr("array((0, 2), (2, 2), (1, 4))").cast("array<struct<start:int,end:int>>")
     cut = documents(spark, ["\ufeff😀é\0z"]).select(excerpts(F.col("text"), spans))
