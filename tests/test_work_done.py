@@ -135,8 +135,9 @@ def test_served_slices_get_more_tasks_for_more_facts(spark, data_dir, request):
     facts = made_up_facts(spark, 0, 1300)
     requests = frame(spark, schemas.SLICE_REQUESTS, [(1, None, None, None)])
     with patch.object(cube, "FACTS_PER_TASK", 100, create=True):
-        served = cube.serve_slices(facts, time, places, requests)
-    assert re.search(r"hashpartitioning\(.*, 13\)", physical_plan(served))
+        with watching_writes(physical_plan) as plans:
+            served = scaling.materialize(cube.serve_slices(facts, time, places, requests))
+    assert re.search(r"hashpartitioning\(.*, 13\)", "".join(plans))
     expected = facts.cube(*schemas.CUBE_KEY).sum("total_sales")
     assert rows_of(served.drop("request_id")) == rows_of(expected)
 
@@ -172,8 +173,10 @@ def test_orders_are_shuffled_once_for_product_and_price(spark, large):
 
 def test_streets_keep_their_zip_codes_without_a_join(spark, large):
     parts = [("1 A St", "Ash", "TX", "1"), ("1 a st", "ash", "tx", "2"), ("2 B", "Ash", "TX", "2")]
-    members = location_dimension(spark.createDataFrame(parts, list(schemas.ADDRESS_PARTS)))
-    assert "street_key" not in physical_plan(members)
+    addresses = spark.createDataFrame(parts, list(schemas.ADDRESS_PARTS))
+    with watching_writes(physical_plan) as plans:
+        members = scaling.materialize(location_dimension(addresses))
+    assert not re.search(r"Join \[.*street_key", "".join(plans))
     assert sorted(rows_of(members.where("location_level = 0"), "location_id", "location_name")) == [
         ("TX1C1S1", "1 A St, Ash, TX 1"),
         ("TX2C1S1", "1 A St, Ash, TX 2"),
