@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounds_of, mix, runs
 from starloom.llm.columns import column, text_of
-from starloom.llm.maxent import FactoredSoftmax, histories
+from starloom.llm.maxent import FactoredSoftmax, histories, log_ratios
 from starloom.llm.tasks import annotate, as_lists, map_batches, pieces, sum_arrays
 from starloom.llm.word_tree import CLASSES, PSEUDO_COUNT, WordTree
 from starloom.llm.words import Words
@@ -33,6 +33,8 @@ MAX_FREQUENT_WORDS = 1 << 21
 # Words are counted within this much text before Spark sees them.
 COUNTING_BYTES = 16 << 20
 MIN_HASH_BITS = 16
+# A task sends a whole gradient however little it reads, so one is started only for so many tokens.
+TOKENS_PER_GRADIENT = 1 << 21
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _END_OF_TEXT = 0
@@ -98,6 +100,7 @@ def train_text_model(
     # Each task sends a whole gradient, so a step's tasks are made as large as those of a scan.
     context = docs.sparkSession.sparkContext
     tasks = max(texts.rdd.getNumPartitions() // max(steps, 1), context.defaultParallelism)
+    tasks = min(tasks, n_tokens // (max(steps, 1) * TOKENS_PER_GRADIENT) + 1)
     rare_tasks = math.ceil(tasks * (counts * sizes)[counts <= rare_count].sum() / (n_tokens or 1))
     shared = context.broadcast(lexicon)
     dealt = texts.withColumn("step", F.pmod(F.xxhash64("text"), steps))
@@ -109,7 +112,7 @@ def train_text_model(
         if rare is not None:
             further = rare.where(F.col("step") == step).coalesce(rare_tasks)
             batch = batch.unionByName(further, allowMissingColumns=True)
-        softmax = softmax.updated(*_gradient(batch, shared, softmax))
+        softmax.take_step(_gradient(batch, shared, softmax))
     shared.destroy()
     return TextModel(vocabulary, n_tokens, n_distinct, lexicon, softmax)
 
@@ -221,7 +224,7 @@ def _rare_tokens(texts: DataFrame, lexicon: Broadcast, vocabulary: DataFrame) ->
 
 
 def _gradient(rows: DataFrame, lexicon: Broadcast, softmax: FactoredSoftmax) -> np.ndarray:
-    """The observed and the expected counts of all weights over rows of texts and of rare tokens."""
+    """The ``log_ratios`` of all weights over rows of texts and of rare tokens."""
     shared, shape = rows.sparkSession.sparkContext.broadcast(softmax), (2, len(softmax.weights))
 
     def statistics(batch: pa.RecordBatch) -> np.ndarray:
@@ -243,9 +246,9 @@ def _gradient(rows: DataFrame, lexicon: Broadcast, softmax: FactoredSoftmax) ->
         return totals
 
     with _freeing_shuffles(rows.sparkSession):
-        counts = sum_arrays(rows, tally, math.prod(shape), single=True).reshape(shape)
+        ratios = sum_arrays(rows, tally, shape[1], single=True, combine=log_ratios)
     shared.destroy()
-    return counts
+    return ratios
 
 
 @contextmanager

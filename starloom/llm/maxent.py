@@ -32,6 +32,11 @@ def histories(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.stack([np.where(place >= n, np.roll(tokens, n), _BEFORE_TEXT) for n in (1, 2, 3)])
 
 
+def log_ratios(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """The gradient, scaled per weight as in iterative scaling."""
+    return np.log1p((observed - expected) / (expected + DAMPING))
+
+
 class FactoredSoftmax:
     """The probability of each symbol after its history. With zero weights it follows the counts.
 
@@ -78,13 +83,12 @@ class FactoredSoftmax:
                 np.add.at(counts.ravel(), own, missed)
         return counts
 
-    def updated(self, observed: np.ndarray, expected: np.ndarray) -> "FactoredSoftmax":
-        """The model after one step up the gradient, scaled per weight as in iterative scaling."""
-        change = np.log1p((observed - expected) / (expected + DAMPING))
-        change[: self._class_weights] *= STEP / CLASS_FEATURES
-        change[self._class_weights :] *= STEP / WORD_FEATURES
-        weights = np.clip(self.weights + change.astype(np.float32), -MAX_WEIGHT, MAX_WEIGHT)
-        return FactoredSoftmax(self.tree, self.bits, weights)
+    def take_step(self, ratios: np.ndarray) -> None:
+        """Move the weights one step along their ``log_ratios``. Both arrays change in place."""
+        ratios[: self._class_weights] *= STEP / CLASS_FEATURES
+        ratios[self._class_weights :] *= STEP / WORD_FEATURES
+        self.weights += ratios
+        np.clip(self.weights, -MAX_WEIGHT, MAX_WEIGHT, out=self.weights)
 
     def _class_table(self, flat: np.ndarray) -> np.ndarray:
         return flat[: self._class_weights].reshape(-1, CLASSES)

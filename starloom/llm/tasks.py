@@ -79,18 +79,22 @@ def sum_arrays(
     tally: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
     length: int,
     single: bool = False,
+    combine: Callable[..., np.ndarray] | None = None,
 ) -> np.ndarray:
     """The sum of the arrays, all of one ``length``, that ``tally`` makes from each partition.
 
     Spark does the summing, so only one array comes back however many partitions there are. It sums
     in double precision; with ``single``, the finished sums are rounded before they are sent back.
+    With ``combine``, ``tally`` makes a stack of arrays. The tasks pass their sums to ``combine``,
+    which works element by element and makes zero of zeros, and only its result comes back.
     """
     dtype, kind = (np.float32, "float") if single else (np.float64, "double")
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = tally(batches).astype(np.float32).ravel()
+        totals = tally(batches).astype(np.float32, copy=False)
+        totals = totals if combine else totals.ravel()
         for start in range(0, length, SLICE_LENGTH):
-            part = totals[start : start + SLICE_LENGTH]
+            part = totals[..., start : start + SLICE_LENGTH].ravel()
             if part.any():
                 yield pa.record_batch({"start": [start], "part": [part]})
 
@@ -100,7 +104,10 @@ def sum_arrays(
             for start, part in zip(batch["start"].to_pylist(), batch["part"]):
                 sums[start] = sums.get(start, 0) + part.values.to_numpy().astype(np.float64)
         for start, part in sums.items():
-            yield pa.record_batch({"start": [start], "part": [part.astype(dtype, copy=False)]})
+            part = part.astype(dtype, copy=False)
+            if combine:
+                part = combine(*part.reshape(-1, min(SLICE_LENGTH, length - start)))
+            yield pa.record_batch({"start": [start], "part": [part]})
 
     parts = map_batches(rows, scatter, "start bigint, part array<float>").repartition("start")
     sums = map_batches(parts, gather, f"start bigint, part array<{kind}>").toArrow()

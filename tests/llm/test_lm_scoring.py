@@ -139,6 +139,28 @@ def test_the_model_does_not_depend_on_partitioning(spark):
     assert np.allclose(one.softmax.weights, many.softmax.weights, atol=1e-4)
 
 
+def test_gradients_follow_the_tokens_and_come_back_as_one_number_per_weight(spark):
+    texts, summing = chained_texts(random.Random(7), 60, 1), lm_scoring.sum_arrays
+    tasks, lengths, weights = [], [], []
+
+    def observed_sum(rows, *arguments, **options):
+        sums = summing(rows, *arguments, **options)
+        tasks.append(rows.rdd.getNumPartitions())
+        lengths.append(len(sums))
+        return sums
+
+    for count, per_gradient in ((10, 1000), (60, 1000), (60, 10_000)):
+        with (
+            patch.object(lm_scoring, "TOKENS_PER_GRADIENT", per_gradient, create=True),
+            patch.object(lm_scoring, "sum_arrays", observed_sum),
+        ):
+            model = train_text_model(documents(spark, texts[:count]).repartition(8), steps=1)
+        weights.append(model.softmax.weights)
+    assert tasks == [1, 4, 1]
+    assert lengths == [len(own) for own in weights]
+    assert weights[1].any() and np.allclose(weights[1], weights[2], atol=1e-4)
+
+
 def test_odd_rows_under_a_model_of_no_rows(spark):
     docs = table(spark, "doc_id int, text string", [(1, "a b"), (1, "a b"), (1, "c"), (None, None)])
     docs = with_clashes(docs, "score", "row", "word", "n")
