@@ -1,12 +1,14 @@
 """How much the large-scale plans shuffle, read and write."""
 
 import re
+import threading
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom import Warehouse, load_landing, scaling, schemas, slice_warehouse
-from starloom.jobs import store
+from starloom.jobs import load, store
 from starloom.operators import cube
 from starloom.operators.cleansing import cleanse_orders, distinct_lines
 from starloom.operators.locations import location_dimension
@@ -182,3 +184,35 @@ def test_streets_keep_their_zip_codes_without_a_join(spark, large):
         ("TX2C1S1", "1 A St, Ash, TX 2"),
         ("TX2C1S2", "2 B, Ash, TX 2"),
     ]
+
+
+def test_products_are_merged_while_the_normalized_stage_is_written(spark, warehouse):
+    sale = (1, " Cable ", 2, "5", "2023-01-01", "1 A St, Ash, TX 1")
+    load.stage_orders(warehouse, frame(spark, schemas.ORDERS, [sale]))
+    merging, merge, write = threading.Event(), store.merge_products, warehouse.normalized.replace
+
+    def announced_merge(*arguments, **options):
+        merging.set()
+        return merge(*arguments, **options)
+
+    def slow_write(*arguments):
+        assert merging.wait(timeout=20)
+        return write(*arguments)
+
+    with (
+        patch.object(store, "merge_products", announced_merge),
+        patch.object(warehouse.normalized, "replace", slow_write),
+    ):
+        load.store_dimensions(warehouse)
+    assert rows_of(warehouse.products.read(), "product_name", "price_each") == {("Cable", 5): 1}
+    assert warehouse.locations.read().count() == 4
+
+
+def test_facts_of_a_new_quarter_are_not_filtered_against_the_history(spark, large, warehouse):
+    history = made_up_facts(spark, 0, 100)
+    batch = history.withColumn("time_id", F.lit("D202401010101"))
+    warehouse.facts.replace(history)
+    with patch("starloom.operators.facts.KeyFilter", wraps=scaling.KeyFilter) as key_filter:
+        appended = store.append_new_facts(warehouse, batch.union(batch))
+    assert rows_of(appended) == rows_of(batch)
+    key_filter.assert_not_called()
