@@ -3,11 +3,12 @@
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from starloom import filesystem
 from starloom.jobs.load import land_files
 from starloom.operators.files import sequence_files
-from starloom.sources.csv_files import read_order_files
+from starloom.sources.csv_files import WHOLE_FILE_BYTES, read_order_files
 from starloom.sources.inbox import find_files
 from starloom.streaming import inbox
 from starloom.streaming.runner import Schedule
@@ -73,3 +74,19 @@ def test_the_loads_of_a_watched_inbox_share_one_stored_listing(tmp_path, warehou
         schedule = Schedule(str(tmp_path / "progress"))
         inbox.watch_inbox(warehouse, str(tmp_path / "in"), schedule).awaitTermination()
     assert seen == [(False, [("1.csv",)]), (False, [("2.csv",)])]
+
+
+@pytest.mark.parametrize("long_lines, listings", [(0, 1), (64, 2)])
+def test_files_are_listed_again_only_if_one_is_large(
+    spark, tmp_path, warehouse, long_lines, listings
+):
+    write_orders(tmp_path / "in", ["a.csv"])
+    long_line = f"1,{'x' * (WHOLE_FILE_BYTES // 64)},3,4,5,6\n"
+    (tmp_path / "in" / "b.csv").write_text("h\n" + long_line * long_lines)
+    found = find_files(spark, [str(tmp_path / "in")], str(tmp_path / "spare"))
+    read = DataFrameReader.text
+    with patch.object(DataFrameReader, "text", autospec=True, side_effect=read) as scans:
+        landed = land_files(warehouse, sequence_files(found.files), found.paths)
+    expected = [("a.csv", 1), *(("b.csv", n + 1) for n in range(long_lines))]
+    assert texts_of(landed, "file_name", "record_no") == expected
+    assert scans.call_count == listings
