@@ -12,7 +12,7 @@ from starloom.sources.csv_files import WHOLE_FILE_BYTES, read_order_files
 from starloom.sources.inbox import find_files
 from starloom.streaming import inbox
 from starloom.streaming.runner import Schedule
-from tests.helpers import physical_plan, texts_of
+from tests.helpers import measured, physical_plan, texts_of, watching_writes
 
 
 def write_orders(folder, names) -> list[str]:
@@ -90,3 +90,17 @@ def test_files_are_listed_again_only_if_one_is_large(
     expected = [("a.csv", 1), *(("b.csv", n + 1) for n in range(long_lines))]
     assert texts_of(landed, "file_name", "record_no") == expected
     assert scans.call_count == listings
+
+
+def test_a_long_listing_is_joined_to_files_and_not_to_records(spark, large, tmp_path, warehouse):
+    names = [f"{n}.csv" for n in range(5)]
+    (tmp_path / "in").mkdir()
+    for name in names:
+        (tmp_path / "in" / name).write_text("h\n" + f"{name},2,3,4,5,6\n" * 200)
+    found = find_files(spark, [str(tmp_path / "in")], str(tmp_path / "spare"))
+    files = sequence_files(found.files.where("file_name != '0.csv'"))
+    with watching_writes(lambda rows: measured(rows, "shuffleRecordsWritten")) as shuffled:
+        landed = land_files(warehouse, files, found.paths)
+    expected = [(name, name, n + 1) for name in names[1:] for n in range(200)]
+    assert texts_of(landed, "file_name", "order_id", "record_no") == expected
+    assert sum(shuffled) < 20
