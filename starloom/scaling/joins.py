@@ -85,8 +85,12 @@ def sparse_lookup(
 
 
 def has_hot_key(rows: DataFrame, on: Sequence[str], partitions: int) -> Column:
-    """Whether a row's key would crowd one of so many partitions. The rows are scanned once."""
-    return F.expr(f"{_salts_per_key(rows, on, partitions) or 1} > 1")
+    """Whether a row's key would crowd one of so many partitions. The rows are scanned once.
+
+    All such keys are looked for. There can be only a few for each partition.
+    """
+    hot = _hot_keys(rows, on, partitions, most=math.ceil(partitions / HOT_SIZE))
+    return F.expr(f"{_key_hash(on)} IN ({', '.join(hot)})" if hot else "false")
 
 
 def _join(
@@ -105,22 +109,31 @@ def _join(
     return joined if how in ("semi", "anti") else joined.drop(*theirs.values())
 
 
-def _salts_per_key(rows: DataFrame, on: Sequence[str], partitions: int | None = None) -> str | None:
-    """SQL for the number of pieces to cut a key into, or ``None`` if no key is hot.
+def _key_hash(on: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(on)})"
+
 
-    The sample steers only the layout of the join, never its result.
+def _hot_keys(rows: DataFrame, on: Sequence[str], partitions: int, most: int) -> dict[str, int]:
+    """The hashes of the hottest keys, as SQL, each with the number of pieces to cut it into.
+
+    The sample steers only the layout of the work, never its result.
     """
-    key_hash = f"xxhash64({', '.join(on)})"
-    sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(SAMPLE_FRACTION, seed=0)
+    sample = rows.selectExpr(f"{_key_hash(on)} AS key_hash").sample(SAMPLE_FRACTION, seed=0)
     counted = sample.rollup("key_hash").count().where(f"count >= {MIN_SAMPLED_ROWS}")
-    counts = dict(counted.orderBy(F.desc("count")).take(HOT_KEYS + 1))
-    per_partition = counts.pop(None, 0) / (partitions or shuffle_partitions(rows.sparkSession))
-    pieces = {
+    counts = dict(counted.orderBy(F.desc("count")).take(most + 1))
+    per_partition = counts.pop(None, 0) / partitions
+    return {
         f"{value}L": math.ceil(count / (per_partition * PIECE_SIZE))
         for value, count in counts.items()
         if count >= per_partition * HOT_SIZE
     }
+
+
+def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> str | None:
+    """SQL for the number of pieces to cut a key into, or ``None`` if no key is hot."""
+    pieces = _hot_keys(rows, on, shuffle_partitions(rows.sparkSession), HOT_KEYS)
     if not pieces:
         return None
+    key_hash = _key_hash(on)
     by_hash = ", ".join(f"{value}, {number}" for value, number in pieces.items())
     return f"if({key_hash} IN ({', '.join(pieces)}), map({by_hash})[{key_hash}], 1)"

@@ -216,3 +216,9 @@ def test_facts_of_a_new_quarter_are_not_filtered_against_the_history(spark, larg
         appended = store.append_new_facts(warehouse, batch.union(batch))
     assert rows_of(appended) == rows_of(batch)
     key_filter.assert_not_called()
+
+
+def test_every_key_that_would_crowd_a_task_is_found(spark):
+    rows = spark.range(1_000_000).selectExpr("if(id < 900000, id % 150, id) AS street")
+    hot = rows.where(scaling.has_hot_key(rows, ["street"], partitions=200))
+    assert rows_of(hot.groupBy("street").count()) == {(street, 6000): 1 for street in range(150)}
