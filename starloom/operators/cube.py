@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import row_count, sales_sum
 from starloom.operators.hierarchy import Hierarchy
-from starloom.scaling import has_hot_key, is_small, lookup, rereadable, settle, spread
+from starloom.scaling import has_hot_key, is_small, lookup, rereadable, settle, spread, together
 from starloom.schemas import CUBE_KEY, MONEY_SUM
 
 # A task holds the cells of about this many facts, however many facts there are.
 FACTS_PER_TASK = 150_000
+# Up to this many facts are summed in one step. Small files can hold millions, so they are counted.
+FEW_FACTS = 300_000
 
 
 def cube_cells(facts: DataFrame, fixed: Sequence[str] = ()) -> GroupedData:
@@ -30,16 +32,16 @@ def sales_cube(facts: DataFrame) -> DataFrame:
     product for the others that have a product.
     """
     facts = facts.select(*CUBE_KEY, "total_sales")
-    if is_small(facts):
+    if is_small(facts) and facts.count() <= FEW_FACTS:
         return cube_cells(spread(facts)).agg(sales_sum())
     facts = rereadable(facts)
     tasks = _tasks_for(facts)
-    parts = (
-        _cells_of_each(facts, "location_id", ["product_id", "time_id"], tasks),
-        _cells_of_each(facts, "product_id", ["time_id"], tasks),
-        facts.rollup("time_id").agg(sales_sum()),
+    parts = together(
+        facts.sparkSession,
+        lambda: _cells_of_each(facts, ["location_id"], ["product_id", "time_id"], tasks),
+        lambda: _cells_of_each(facts, ["product_id"], ["time_id"], tasks),
     )
-    cells = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+    cells = _stacked(*parts, facts.rollup("time_id").agg(sales_sum()))
     return cells.select(*CUBE_KEY, "total_sales_sum")
 
 
@@ -129,13 +131,24 @@ def _tasks_for(facts: DataFrame) -> int:
     return max(facts.count() // FACTS_PER_TASK, cores)
 
 
-def _cells_of_each(facts: DataFrame, key: str, free: Sequence[str], tasks: int) -> DataFrame:
-    """The cells of each value of ``key`` with every subset of the ``free`` dimensions.
+def _stacked(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
 
-    The facts of a frequent value would crowd one task, so they are summed before their shuffle.
+
+def _cells_of_each(
+    facts: DataFrame, keys: Sequence[str], free: Sequence[str], tasks: int
+) -> DataFrame:
+    """The cells of each value of the ``keys`` with every subset of the ``free`` dimensions.
+
+    The facts of a frequent value would crowd one task. Its total and its cells by the last
+    dimension, the day, are few, and are summed before their shuffle. Its cells by product are
+    about as many as its facts, so for those the facts are dealt again, by value and product.
     """
-    is_hot, subsets = has_hot_key(facts, [key], tasks), _subsets(free)
-    hot = facts.where(is_hot).groupingSets([[key, *chosen] for chosen in subsets], key, *free)
+    is_hot, subsets = has_hot_key(facts, keys, tasks), _subsets(free)
+    hot, (*finer, day) = facts.where(is_hot), free
+    parts = [hot.groupingSets([[*keys], [*keys, day]], *keys, day).agg(sales_sum())]
+    if finer:
+        parts.append(_cells_of_each(hot, [*keys, *finer], [day], _tasks_for(hot)))
     # Grouping sets would shuffle the rows again; exploded rows stay where they are.
     cells = [
         F.struct(
@@ -144,9 +157,9 @@ def _cells_of_each(facts: DataFrame, key: str, free: Sequence[str], tasks: int)
         )
         for number, chosen in enumerate(subsets)
     ]
-    dealt = facts.where(~is_hot).select(key, *free, "total_sales").repartition(tasks, key)
-    rest = dealt.select(key, "total_sales", F.inline(F.array(cells))).groupBy(key, "subset", *free)
-    return rest.agg(sales_sum()).drop("subset").unionByName(hot.agg(sales_sum()))
+    dealt = facts.where(~is_hot).select(*keys, *free, "total_sales").repartition(tasks, *keys)
+    rest = dealt.select(*keys, "total_sales", F.inline(F.array(cells)))
+    return _stacked(rest.groupBy(*keys, "subset", *free).agg(sales_sum()).drop("subset"), *parts)
 
 
 def _only(facts: DataFrame, leaves: DataFrame, dimension: str) -> DataFrame:

@@ -218,7 +218,23 @@ def test_facts_of_a_new_quarter_are_not_filtered_against_the_history(spark, larg
     key_filter.assert_not_called()
 
 
+def test_the_cells_of_a_busy_street_are_not_formed_by_the_task_that_reads_them(spark, large):
+    facts = made_up_facts(spark, 0, 10_000).withColumns(
+        {"location_id": F.expr("'S' || order_id % 2"), "product_id": F.expr("'PID_' || order_id")}
+    )
+    assert measured(cube.sales_cube(facts), "shuffleRecordsWritten") < 21_000
+    expected = facts.cube(*schemas.CUBE_KEY).sum("total_sales")
+    assert rows_of(cube.sales_cube(facts)) == rows_of(expected)
+
+
 def test_every_key_that_would_crowd_a_task_is_found(spark):
     rows = spark.range(1_000_000).selectExpr("if(id < 900000, id % 150, id) AS street")
     hot = rows.where(scaling.has_hot_key(rows, ["street"], partitions=200))
     assert rows_of(hot.groupBy("street").count()) == {(street, 6000): 1 for street in range(150)}
+
+
+def test_many_facts_in_small_files_are_dealt_before_their_cells_are_formed(spark, warehouse):
+    facts = warehouse.batch_facts.replace(made_up_facts(spark, 0, 400_000))
+    assert scaling.is_small(facts)
+    plan = physical_plan(cube.sales_cube(facts))
+    assert re.search(r"hashpartitioning\(location_id#\d+, \d+\)", plan)
