@@ -2,7 +2,7 @@
 
 from starloom.scaling.asof import History
 from starloom.scaling.concurrency import together
-from starloom.scaling.joins import has_hot_key, lookup, sparse_lookup
+from starloom.scaling.joins import bounded_lookup, has_hot_key, lookup, sparse_lookup
 from starloom.scaling.membership import KeyFilter, split_off_repeats
 from starloom.scaling.ordering import number_rows, running_totals, walk_groups
 from starloom.scaling.scratch import materialize, new_folder, scratch_scope
@@ -11,6 +11,7 @@ from starloom.scaling.sizing import is_small, rereadable, settle, shuffle_partit
 __all__ = [
     "History",
     "KeyFilter",
+    "bounded_lookup",
     "has_hot_key",
     "is_small",
     "lookup",

@@ -54,6 +54,17 @@ def test_lookup_spreads_a_hot_key_even_if_its_rows_are_identical(spark, large, s
     assert largest_task_share(joined) < 0.33
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_bounded_lookup_equals_a_plain_join_and_leaves_hot_rows_in_place(spark, large, skewed, how):
+    rows = skewed.withColumn("key", F.expr("if(seq % 4 = 0, NULL, key)"))
+    labels = [("hot", 1), ("hot", 2), ("k1", 3), ("unused", 4), (None, 5)]
+    table = frame(spark, {"key": "string", "label": "int"}, labels)
+    plain = rows.join(table.toDF("other", "label"), F.expr("key = other AND label < amount"), how)
+    found = scaling.bounded_lookup(rows, table, ["key"], how, where="label < amount")
+    assert rows_of(found) == rows_of(plain.drop("other"))
+    assert measured(found, "shuffleRecordsWritten") < 8000
+
+
 def test_few_rows_filter_a_large_table_before_it_is_shuffled(spark):
     table = spark.range(100_000).withColumn("label", F.col("id") * 2)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):

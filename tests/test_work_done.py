@@ -11,7 +11,9 @@ from starloom import Warehouse, load_landing, scaling, schemas, slice_warehouse
 from starloom.jobs import load, store
 from starloom.operators import cube
 from starloom.operators.cleansing import cleanse_orders, distinct_lines
-from starloom.operators.locations import location_dimension
+from starloom.operators.facts import build_fact
+from starloom.operators.locations import location_dimension, new_locations
+from starloom.operators.normalize import normalize_orders
 from starloom.operators.prices import asof_price
 from starloom.plans import slices
 from starloom.plans.workspace import copied_warehouse, stored_star
@@ -238,3 +240,39 @@ def test_many_facts_in_small_files_are_dealt_before_their_cells_are_formed(spark
     assert scaling.is_small(facts)
     plan = physical_plan(cube.sales_cube(facts))
     assert re.search(r"hashpartitioning\(location_id#\d+, \d+\)", plan)
+
+
+def test_sales_of_best_sellers_on_busy_streets_become_facts_without_a_shuffle(spark, large):
+    orders = spark.range(10_000).selectExpr(
+        "id AS order_id",
+        "if(id < 20, 'Lamp', 'Cable') AS product",
+        "2 AS quantity_ordered",
+        "1 AS price_each",
+        "timestamp_ntz'2023-06-01' AS order_date",
+        "if(id BETWEEN 10 AND 29, 2, 1) || ' A St, Ash, TX 1' AS purchase_address",
+    )
+    versions = [
+        ("PK_0001", "PID_0001", "Cable", "5", "2023-01-01", "Y", "I"),
+        ("PK_0002", "PID_0002", "Lamp", "7", "2023-01-01", "Y", "I"),
+    ]
+    streets = [(f"TX1C1S{n}", f"{n} A St, Ash, TX 1", 0, "TX1C1") for n in range(1, 1001)]
+    dimensions = frame(spark, schemas.PRODUCTS, versions), frame(spark, schemas.LOCATIONS, streets)
+    with watching_writes(lambda rows: measured(rows, "shuffleRecordsWritten")) as shuffled:
+        facts = scaling.materialize(build_fact(normalize_orders(orders), *dimensions))
+    assert rows_of(facts, "product_id", "location_id", "total_sales") == {
+        ("PID_0001", "TX1C1S1", 10): 9970,
+        ("PID_0001", "TX1C1S2", 10): 10,
+        ("PID_0002", "TX1C1S1", 14): 10,
+        ("PID_0002", "TX1C1S2", 14): 10,
+    }
+    assert sum(shuffled) < 1.2 * len(streets)
+
+
+def test_streets_that_turn_out_to_be_stored_are_not_written_again(spark, large):
+    above = [("TX", "TX", 3, None), ("TX1", "TX 1", 2, "TX"), ("TX1C1", "Ash, TX 1", 1, "TX1")]
+    streets = [(f"TX1C1S{n}", f"{n} A St, Ash, TX 1", 0, "TX1C1") for n in range(1, 1001)]
+    members, stored = (frame(spark, schemas.LOCATIONS, above + streets[:n]) for n in (1000, 999))
+    with watching_writes(lambda rows: rows.count()) as written:
+        added = new_locations(members, stored)
+    assert rows_of(added) == {("TX1C1S1999", "1000 A St, Ash, TX 1", 0, "TX1C1"): 1}
+    assert sum(written[1:]) < 100
