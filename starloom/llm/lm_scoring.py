@@ -12,9 +12,9 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,6 +35,8 @@ COUNTING_BYTES = 16 << 20
 MIN_HASH_BITS = 16
 # A task sends a whole gradient however little it reads, so one is started only for so many tokens.
 TOKENS_PER_GRADIENT = 1 << 21
+# About so many tokens are summed apart, or single precision would lose small terms in large sums.
+TOKENS_PER_SUM = 1 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _END_OF_TEXT = 0
@@ -45,15 +47,40 @@ _NGRAM_SCHEMA = ", ".join(f"{name} bigint" for name in _NGRAM)
 
 
 class Lexicon:
-    """The frequent words with their symbols."""
+    """The frequent words with their symbols.
+
+    Words are hashes, so in sorted order their first bits tell within a few places where they stand.
+    """
 
     def __init__(self, words: np.ndarray, symbols: np.ndarray):
-        # The last entry is for words that are not frequent, whose place is -1.
-        self.words, self._symbols = pd.Index(words), np.append(symbols, -1)
+        order = np.argsort(words)
+        # The last entry ends every search.
+        self._words = np.append(words[order], np.iinfo(np.int64).max)
+        self._symbols = np.append(symbols[order], -1)
+        self._bits = len(self._words).bit_length()
+
+    @property
+    def words(self) -> np.ndarray:
+        """The frequent words, in ascending order."""
+        return self._words[:-1]
 
     def encode(self, tokens: np.ndarray) -> np.ndarray:
         """Each token's symbol, or -1 if that has to be looked up in the vocabulary."""
-        return self._symbols[self.words.get_indexer(tokens)]
+        places = self._starts.take(self._buckets(tokens)).astype(np.int64)
+        met = self._words.take(places)
+        early = np.flatnonzero(met < tokens)
+        while len(early):
+            places[early] = following = places.take(early) + 1
+            met[early] = words = self._words.take(following)
+            early = early.compress(words < tokens.take(early))
+        return np.where(met == tokens, self._symbols.take(places), -1)
+
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        return bounds_of(np.bincount(self._buckets(self._words))).astype(np.int32)
+
+    def _buckets(self, words: np.ndarray) -> np.ndarray:
+        return (words >> (64 - self._bits)) + (1 << (self._bits - 1))
 
 
 @dataclass(frozen=True)
@@ -227,23 +254,26 @@ def _gradient(rows: DataFrame, lexicon: Broadcast, softmax: FactoredSoftmax) ->
     """The ``log_ratios`` of all weights over rows of texts and of rare tokens."""
     shared, shape = rows.sparkSession.sparkContext.broadcast(softmax), (2, len(softmax.weights))
 
-    def statistics(batch: pa.RecordBatch) -> np.ndarray:
-        model, texts, counts = shared.value, batch["text"].drop_null(), np.zeros(shape, np.float32)
-        for piece in pieces(texts):
-            tokens, lengths = _tokens(texts[piece])
-            symbols, history = lexicon.value.encode(tokens), histories(tokens, lengths)
-            found = np.flatnonzero(symbols >= 0)
-            model.statistics(symbols[found], history.take(found, axis=1), counts)
-        if batch["text"].null_count:
-            model.statistics(*_looked_up(model.tree, batch.filter(batch["text"].is_null())), counts)
-        return counts
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            texts = batch["text"].drop_null()
+            for piece in pieces(texts):
+                tokens, lengths = _tokens(texts[piece])
+                symbols, history = lexicon.value.encode(tokens), histories(tokens, lengths)
+                found = np.flatnonzero(symbols >= 0)
+                yield symbols[found], history.take(found, axis=1)
+            if batch["text"].null_count:
+                yield _looked_up(shared.value.tree, batch.filter(batch["text"].is_null()))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        # Each batch is summed apart, or single precision would lose small terms in large sums.
-        totals = np.zeros(shape, np.float32)
-        for batch in batches:
-            totals += statistics(batch)
-        return totals
+        totals, counts, n_tokens = np.zeros(shape, np.float32), np.zeros(shape, np.float32), 0
+        for symbols, history in examples(batches):
+            shared.value.statistics(symbols, history, counts)
+            n_tokens += len(symbols)
+            if n_tokens >= TOKENS_PER_SUM:
+                totals += counts
+                counts[:], n_tokens = 0, 0
+        return np.add(counts, totals, out=counts)
 
     with _freeing_shuffles(rows.sparkSession):
         ratios = sum_arrays(rows, tally, shape[1], single=True, combine=log_ratios)

@@ -4,14 +4,16 @@ One softmax picks a token's class, and a hierarchical one picks its word in the
 choice at each fork of a ``WordTree``. So every word has weights of its own, yet a token costs only
 the logarithm of the vocabulary. A feature is a context of whole words. It is hashed to one row of
 weights for the classes, and together with a fork to one weight for that fork.
+
+Odds are products of factors, the exponentials of the weights, which are taken once per model.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 
-from starloom.llm.arrays import GOLDEN, mix, places
-from starloom.llm.word_tree import CLASSES, WordTree
+from starloom.llm.arrays import GOLDEN, bounds_of, mix, runs
+from starloom.llm.word_tree import CLASSES, Forks, WordTree
 
 CLASS_FEATURES, WORD_FEATURES = 5, 4
 # Pseudo-events on both sides of each update, which keep rare features near zero.
@@ -20,16 +22,24 @@ DAMPING = 4.0
 STEP = 1.5
 # Weights stay within this, so that their exponentials fit single precision.
 MAX_WEIGHT = 8
-BATCH_TOKENS = 2048
-FORK_BATCH_TOKENS = 16384
+# The product of the probabilities of so many forks fits double precision, however small they are.
+LEVELS_PER_LOG = 8
+# So many tokens visit one feature's table before the next, which keeps it in the processor's cache.
+BATCH_TOKENS = 90_000
+FORK_BATCH_TOKENS = 180_000
+# Rows of class weights are fetched so many at a time.
+BLOCK_ROWS = 512
 
 _BEFORE_TEXT = -1
 
 
 def histories(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The three tokens before each, nearest first, for texts of these lengths laid end to end."""
-    place = places(lengths)
-    return np.stack([np.where(place >= n, np.roll(tokens, n), _BEFORE_TEXT) for n in (1, 2, 3)])
+    history, starts = np.empty((3, len(tokens)), np.int64), bounds_of(lengths)[:-1][lengths > 0]
+    for own, nearer in zip(history, (tokens, *history)):
+        own[1:] = nearer[:-1]
+        own[starts] = _BEFORE_TEXT
+    return history
 
 
 def log_ratios(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -49,16 +59,18 @@ class FactoredSoftmax:
         self._class_weights = CLASS_FEATURES * self._class_rows * CLASSES
         size = self._class_weights + (WORD_FEATURES << bits)
         self.weights = np.zeros(size, np.float32) if weights is None else weights
-        self._priors = np.log(tree.class_masses / tree.class_masses.sum()).astype(np.float32)
+        self._priors = (tree.class_masses / tree.class_masses.sum()).astype(np.float32)
+        self._is_untrained, self._kept_factors = weights is None, None
 
     def log_probabilities(self, symbols: np.ndarray, history: np.ndarray) -> np.ndarray:
         """The log10 probability of each symbol."""
-        result, classes = np.zeros(len(symbols)), self.tree.classes(symbols)
-        for batch, _, odds, totals in self._class_batches(history):
-            result[batch] = np.log10(odds[np.arange(len(odds)), classes[batch]] / totals)
-        for tokens, _, _, against in self._fork_batches(symbols, history):
-            result[tokens] -= np.log10(1 + against)
-        return result
+        result = np.empty(len(symbols))
+        for batch in _ranges(len(symbols), FORK_BATCH_TOKENS):
+            own, contexts = symbols[batch], _contexts(history[:, batch])
+            result[batch] = self._word_logs(own, contexts)
+            for part in _ranges(len(own), BATCH_TOKENS):
+                result[batch][part] += self._class_logs(own[part], contexts[:, part])
+        return result / np.log(10)
 
     def statistics(
         self, symbols: np.ndarray, history: np.ndarray, counts: np.ndarray | None = None
@@ -68,19 +80,11 @@ class FactoredSoftmax:
         Their difference is the gradient. At a fork, the part that both share is left out of them.
         """
         counts = np.zeros((2, len(self.weights)), np.float32) if counts is None else counts
-        observed, expected = map(self._class_table, counts)
-        classes = self.tree.classes(symbols)
-        for batch, rows, odds, totals in self._class_batches(history):
-            np.add.at(observed.ravel(), (rows * CLASSES + classes[batch]).ravel(), np.float32(1))
-            odds /= totals[:, None]
-            for own in rows:
-                _add_rows(expected, own, odds)
-        for _, cells, branches, against in self._fork_batches(symbols, history):
-            cells += (1 - branches) * len(self.weights)
-            # Unpickled arrays carry a copy of their type, with which ``add.at`` is far slower.
-            missed = (against / (1 + against)).view(np.float32)
-            for own in cells:
-                np.add.at(counts.ravel(), own, missed)
+        for batch in _ranges(len(symbols), FORK_BATCH_TOKENS):
+            own, contexts = symbols[batch], _contexts(history[:, batch])
+            self._count_forks(own, contexts, counts)
+            for part in _ranges(len(own), BATCH_TOKENS):
+                self._count_classes(own[part], contexts[:, part], counts)
         return counts
 
     def take_step(self, ratios: np.ndarray) -> None:
@@ -89,38 +93,101 @@ class FactoredSoftmax:
         ratios[self._class_weights :] *= STEP / WORD_FEATURES
         self.weights += ratios
         np.clip(self.weights, -MAX_WEIGHT, MAX_WEIGHT, out=self.weights)
-
-    def _class_table(self, flat: np.ndarray) -> np.ndarray:
-        return flat[: self._class_weights].reshape(-1, CLASSES)
-
-    def _class_batches(self, history: np.ndarray) -> Iterator[tuple]:
-        """For each batch of tokens, their features' rows, the classes' odds and their sums."""
-        table = self._class_table(self.weights)
-        starts = np.arange(CLASS_FEATURES)[:, None] * self._class_rows
-        for start in range(0, history.shape[1], BATCH_TOKENS):
-            batch = slice(start, start + BATCH_TOKENS)
-            rows = (_contexts(history[:, batch]).view(np.int64) & (self._class_rows - 1)) + starts
-            logits = table.take(rows[0], axis=0) + self._priors
-            for own in rows[1:]:
-                logits += table.take(own, axis=0)
-            odds = np.exp(logits, out=logits)
-            yield batch, rows, odds, np.einsum("ij->i", odds)
-
-    def _fork_batches(self, symbols: np.ndarray, history: np.ndarray) -> Iterator[tuple]:
-        """For each batch of forks, their tokens, weights, branches and the odds against those."""
-        starts = self._class_weights + (np.arange(WORD_FEATURES)[:, None] << self.bits)
-        for start in range(0, len(symbols), FORK_BATCH_TOKENS):
-            batch = slice(start, start + FORK_BATCH_TOKENS)
-            contexts = _contexts(history[:, batch])[:WORD_FEATURES]
-            for forks in self.tree.forks(symbols[batch]):
-                hashes = contexts.take(forks.tokens, axis=1)
-                hashes *= forks.numbers.view(np.uint64)
-                hashes >>= 64 - self.bits
-                cells = hashes.view(np.int64)
-                cells += starts
-                logits = self.weights.take(cells).sum(axis=0) + forks.priors
-                logits *= 1 - 2 * forks.branches.astype(np.float32)
-                yield start + forks.tokens, cells, forks.branches, np.exp(logits, out=logits)
+        self._is_untrained, self._kept_factors = False, None
+
+    def _factors(self) -> np.ndarray:
+        """The exponentials of the weights. Those of the first feature carry the classes' priors."""
+        if self._kept_factors is None:
+            factors = np.exp(self.weights, out=np.empty(len(self.weights), np.float32))
+            self._class_tables(factors)[0] *= self._priors
+            self._kept_factors = factors
+        return self._kept_factors
+
+    def _class_tables(self, flat: np.ndarray) -> np.ndarray:
+        return flat[: self._class_weights].reshape(CLASS_FEATURES, -1, CLASSES)
+
+    def _rows(self, contexts: np.ndarray) -> np.ndarray:
+        return contexts.view(np.int64) & (self._class_rows - 1)
+
+    def _class_odds(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, the classes' odds and their sum."""
+        tables = self._class_tables(self._factors())
+        odds = tables[0].take(rows[0], axis=0)
+        for table, own in zip(tables[1:], rows[1:]):
+            for block in _ranges(len(odds), BLOCK_ROWS):
+                odds[block] *= table.take(own[block], axis=0)
+        return odds, np.einsum("ij->i", odds)
+
+    def _class_logs(self, symbols: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        odds, totals = self._class_odds(self._rows(contexts))
+        chosen = odds.take(np.arange(len(odds)) * CLASSES + self.tree.classes(symbols))
+        return np.log(chosen / totals)
+
+    def _count_classes(self, symbols: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> None:
+        rows, classes = self._rows(contexts), self.tree.classes(symbols)
+        observed, expected = map(self._class_tables, counts)
+        for table, own in zip(observed, rows):
+            np.add.at(table.ravel(), own * CLASSES + classes, np.float32(1))
+        if self._is_untrained:
+            # Every context predicts the priors, so it is enough to count the contexts.
+            for table, own in zip(expected, rows):
+                sizes = np.bincount(own, minlength=len(table)).astype(np.float32)
+                table += np.outer(sizes, self._priors)
+            return
+        odds, totals = self._class_odds(rows)
+        odds *= 1 / totals[:, None]
+        for table, own in zip(expected, rows):
+            _add_rows(table, own, odds)
+
+    def _cells(self, contexts: np.ndarray, forks: Forks) -> np.ndarray:
+        hashes = contexts[forks.paths] * forks.numbers.view(np.uint64)
+        hashes >>= 64 - self.bits
+        return hashes.view(np.int64)
+
+    def _fork_odds(self, levels: list[Forks], contexts: np.ndarray) -> list[np.ndarray]:
+        """For each level of forks, the odds of branch 1 in the contexts of their paths."""
+        odds = [forks.priors.copy() for forks in levels]
+        if not self._is_untrained:
+            tables = self._factors()[self._class_weights :].reshape(WORD_FEATURES, -1)
+            for table, own in zip(tables, contexts):
+                for forks, product in zip(levels, odds):
+                    # No cell is out of range; this mode is merely the fastest.
+                    product *= table.take(self._cells(own, forks), mode="wrap")
+        return odds
+
+    def _word_logs(self, symbols: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        tokens, levels = self.tree.forks(symbols)
+        odds = self._fork_odds(levels, contexts[:WORD_FEATURES].take(tokens, axis=1))
+        logs = np.zeros(len(tokens))
+        for some in _ranges(len(levels), LEVELS_PER_LOG):
+            product = np.ones(len(tokens))
+            for forks, own in zip(levels[some], odds[some]):
+                product[forks.paths] *= _probabilities(own, forks.branches)
+            logs += np.log(product, out=np.zeros(len(tokens)), where=product != 1)
+        return np.bincount(tokens, logs, len(symbols))
+
+    def _count_forks(self, symbols: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> None:
+        tokens, levels = self.tree.forks(symbols)
+        contexts = contexts[:WORD_FEATURES].take(tokens, axis=1)
+        others = [1 - forks.branches for forks in levels]
+        missed = list(map(_probabilities, self._fork_odds(levels, contexts), others))
+        sides = [branches * np.int64(len(self.weights)) for branches in others]
+        for feature, own in enumerate(contexts):
+            table = counts.ravel()[self._class_weights + (feature << self.bits) :]
+            for forks, side, values in zip(levels, sides, missed):
+                cells = self._cells(own, forks)
+                cells += side
+                # Unpickled arrays carry a copy of their type, with which ``add.at`` is far slower.
+                np.add.at(table, cells, values.view(np.float32))
+
+
+def _probabilities(odds: np.ndarray, branches: np.ndarray) -> np.ndarray:
+    """The probability of each of these branches, from the odds of branch 1."""
+    return (odds * branches + (1 - branches)) / (1 + odds)
+
+
+def _ranges(length: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, length, size))
 
 
 def _contexts(history: np.ndarray) -> np.ndarray:
@@ -131,11 +198,18 @@ def _contexts(history: np.ndarray) -> np.ndarray:
     """
     last, second, third = history.view(np.uint64)
     classes = second % CLASSES * CLASSES + last % CLASSES
-    return mix(np.stack([last, second * GOLDEN + last, classes, second, third]) + GOLDEN)
+    contexts = last, second * GOLDEN + last, classes, second, third
+    return np.stack([mix(context + GOLDEN) for context in contexts])
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] += values`` with repeats. Seen as complex numbers, two floats go at a time."""
-    pairs = table.shape[1] // 2
-    cells = np.add.outer(rows * pairs, np.arange(pairs))
-    np.add.at(table.ravel().view(np.complex64), cells.ravel(), values.ravel().view(np.complex64))
+    """``table[rows] += values`` with repeats. Rows that occur equally often are summed together."""
+    sizes = np.bincount(rows, minlength=len(table))
+    by_size, ranks = np.argsort(sizes), np.empty(len(table), np.min_scalar_type(len(table) - 1))
+    ranks[by_size], sizes = np.arange(len(table)), sizes[by_size]
+    order, bounds = np.argsort(ranks.take(rows), kind="stable"), bounds_of(sizes)
+    sums = np.empty_like(table)
+    for start, count in zip(*runs(sizes)):
+        members = order[bounds[start] : bounds[start + count]].reshape(count, sizes[start])
+        values.take(members.T, axis=0).sum(axis=0, out=sums[start : start + count])
+    table += sums.take(ranks, axis=0)

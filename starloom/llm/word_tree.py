@@ -6,7 +6,6 @@ no faster than the square root of the number of tokens.
 """
 
 import heapq
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +15,9 @@ PSEUDO_COUNT = 0.5
 
 
 class Forks(NamedTuple):
-    """A fork for each of some tokens: its number, the branch taken and branch 1's log odds."""
+    """A fork for each of a range of paths: its number, the branch taken and branch 1's odds."""
 
-    tokens: np.ndarray
+    paths: slice
     numbers: np.ndarray
     branches: np.ndarray
     priors: np.ndarray
@@ -38,7 +37,7 @@ class WordTree:
 
         # The tiers are the first nodes, and the forks above them follow. A root has no parent.
         self._parents = np.full(2 * len(keys) - CLASSES, -1)
-        self._branches = np.zeros(len(self._parents), np.int64)
+        self._branches = np.zeros(len(self._parents), np.int8)
         self._priors = np.zeros(len(self._parents), np.float32)
         fork = len(keys)
         for word_class in range(CLASSES):
@@ -47,11 +46,16 @@ class WordTree:
             while len(heap) > 1:
                 (light, zero), (heavy, one) = heapq.heappop(heap), heapq.heappop(heap)
                 self._parents[zero] = self._parents[one] = fork
-                self._priors[zero] = self._priors[one] = np.log(heavy / light)
+                self._priors[zero] = self._priors[one] = heavy / light
                 self._branches[one] = 1
                 heapq.heappush(heap, (light + heavy, fork))
                 fork += 1
 
+        self._depths, nodes = np.zeros(len(keys), np.int16), self._parents[: len(keys)]
+        while (is_fork := nodes >= 0).any():
+            self._depths += is_fork
+            nodes = np.where(is_fork, self._parents[nodes], -1)
+
     def symbols(self, words: np.ndarray, counts: np.ndarray, places: np.ndarray) -> np.ndarray:
         """A number of its own for each word, from its count and its place in its tier.
 
@@ -73,20 +77,42 @@ class WordTree:
         is_reached = np.cumsum(self._sizes[::-1]) > rank
         return int(self._counts[::-1][is_reached].max(initial=0))
 
-    def forks(self, symbols: np.ndarray) -> Iterator[Forks]:
-        """All forks between each symbol and the root of its class, a level at a time."""
+    def forks(self, symbols: np.ndarray) -> tuple[np.ndarray, list[Forks]]:
+        """The token of each path, and the forks of all paths, a level at a time.
+
+        A token has one path between the root of its class and its tier, and one within the tier.
+        Longer paths come first, so those that reach a level are a range and need not be sought.
+        """
         places, tiers = np.divmod(symbols, len(self._keys))
-        tokens, nodes = np.arange(len(symbols)), tiers
-        while len(kept := np.flatnonzero((parents := self._parents.take(nodes)) >= 0)):
-            tokens, below, nodes = tokens.take(kept), nodes.take(kept), parents.take(kept)
-            yield Forks(tokens, nodes, self._branches.take(below), self._priors.take(below))
+        upper, widths = _longest_first(self._depths.take(tiers))
+        nodes, levels = tiers.take(upper), []
+        for width in widths:
+            below, nodes = nodes[:width], self._parents.take(nodes[:width])
+            branches, priors = self._branches.take(below), self._priors.take(below)
+            levels.append(Forks(slice(width), nodes, branches, priors))
 
         # A tier is halved by each bit of the place in turn, from the lowest.
-        tokens, sizes, depth = np.arange(len(symbols)), self._sizes.take(tiers), 0
-        while len(kept := np.flatnonzero(sizes > 1)):
-            tokens, sizes, places, tiers = (a.take(kept) for a in (tokens, sizes, places, tiers))
-            way = (1 << depth) | (places & ((1 << depth) - 1))
+        sizes = self._sizes.take(tiers)
+        full_levels = np.frexp(sizes)[1].astype(np.int64) - 1
+        lower, widths = _longest_first(full_levels + (_way(places, full_levels) < sizes))
+        sizes, places, tiers = (values.take(lower) for values in (sizes, places, tiers))
+        for depth, width in enumerate(widths):
+            sizes, places, tiers = sizes[:width], places[:width], tiers[:width]
+            numbers = _way(places, depth) * len(self._parents) + tiers
             branches, odd = (places >> depth) & 1, sizes >> 1
-            priors = np.log(odd.astype(np.float32) / (sizes - odd).astype(np.float32))
-            yield Forks(tokens, way * len(self._parents) + tiers, branches, priors)
-            sizes, depth = (sizes + 1 - branches) >> 1, depth + 1
+            priors = odd.astype(np.float32) / (sizes - odd).astype(np.float32)
+            paths = slice(len(upper), len(upper) + width)
+            levels.append(Forks(paths, numbers, branches.astype(np.int8), priors))
+            sizes = (sizes + 1 - branches) >> 1
+        return np.concatenate([upper, lower]), levels
+
+
+def _way(places: np.ndarray, depth: int | np.ndarray) -> np.ndarray:
+    """A place's node after ``depth`` halvings. It is a fork if it is below the size of the tier."""
+    return (1 << depth) | (places & ((1 << depth) - 1))
+
+
+def _longest_first(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The paths that have a fork, by falling length; and how many of them reach each level."""
+    order = np.argsort(-lengths.astype(np.int16), kind="stable")
+    return order[: np.count_nonzero(lengths)], len(lengths) - np.cumsum(np.bincount(lengths))[:-1]

@@ -8,9 +8,9 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from starloom.llm import lm_scoring
+from starloom.llm import lm_scoring, maxent
 from starloom.llm.arrays import places
-from starloom.llm.lm_scoring import score_texts, train_text_model
+from starloom.llm.lm_scoring import Lexicon, score_texts, train_text_model
 from starloom.llm.maxent import FactoredSoftmax, histories
 from starloom.llm.word_tree import CLASSES, WordTree
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lowered, prose, table, with_clashes, words
@@ -76,6 +76,71 @@ def test_observed_less_expected_is_the_gradient(softmax, symbols):
     assert (above - below) * math.log(10) / 2 == pytest.approx(gradient @ direction, rel=1e-2)
 
 
+@pytest.fixture
+def examples(symbols) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols with their history; a few are very common and most are rare."""
+    drawn = symbols[np.random.default_rng(3).zipf(1.2, 3000) % len(symbols)]
+    return drawn, histories(drawn, np.full(60, 50))
+
+
+def test_further_tokens_cost_no_exponentials(softmax, examples):
+    softmax.log_probabilities(*examples)
+    with patch.object(np, "exp", wraps=np.exp) as exp:
+        softmax.log_probabilities(*examples)
+        softmax.statistics(*examples)
+    assert exp.call_count == 0
+
+
+def test_a_token_costs_fewer_scattered_additions_than_there_are_classes(softmax, examples):
+    with patch.object(np, "add", wraps=np.add) as add:
+        softmax.statistics(*examples)
+    assert 0 < sum(call.args[1].size for call in add.at.call_args_list) < CLASSES * len(examples[0])
+
+
+def test_results_do_not_depend_on_the_batches(softmax, examples):
+    logs, counts = softmax.log_probabilities(*examples), softmax.statistics(*examples)
+    with patch.multiple(maxent, BATCH_TOKENS=7, FORK_BATCH_TOKENS=100):
+        assert np.allclose(softmax.log_probabilities(*examples), logs, rtol=1e-6)
+        assert np.allclose(softmax.statistics(*examples), counts, rtol=1e-4)
+
+
+def test_a_model_follows_its_weights_before_and_after_each_step(softmax, examples):
+    model = FactoredSoftmax(softmax.tree, softmax.bits)
+    for _ in range(3):
+        rebuilt = FactoredSoftmax(model.tree, model.bits, model.weights.copy())
+        counts = model.statistics(*examples)
+        assert np.allclose(counts, rebuilt.statistics(*examples), rtol=1e-4)
+        assert np.allclose(model.log_probabilities(*examples), rebuilt.log_probabilities(*examples))
+        model.take_step(maxent.log_ratios(*counts))
+
+
+def test_a_long_path_of_unlikely_branches_keeps_its_probability():
+    depth, zero, one = 30, np.array([0]), np.array([1])
+    blank = FactoredSoftmax(WordTree(zero, one, one << depth), 16)
+    adverse = FactoredSoftmax(blank.tree, 16, blank.weights - maxent.MAX_WEIGHT)
+    last = blank.tree.symbols(zero, one, (one << depth) - 1)
+    odds = math.exp(-maxent.WORD_FEATURES * maxent.MAX_WEIGHT)
+    expected = depth * math.log10(odds) + math.log10(odds * 3 * 2**depth)
+    assert adverse.log_probabilities(last, histories(zero, one)) == pytest.approx([expected])
+
+
+@pytest.mark.parametrize("size", [0, 1, 300, 1102])
+def test_the_lexicon_finds_exactly_its_words(size):
+    rng, limits = np.random.default_rng(size), np.iinfo(np.int64)
+    scattered = rng.integers(limits.min, limits.max, 1000)
+    hashes = rng.permutation([*scattered, *range(-50, 50), limits.min, limits.max])
+    found = Lexicon(hashes[:size], np.arange(size)).encode(hashes)
+    assert found.tolist() == [*range(size), *[-1] * (len(hashes) - size)]
+
+
+def test_a_history_ends_at_the_start_of_its_text():
+    assert histories(np.arange(1, 8), np.array([4, 0, 1, 2, 0])).tolist() == [
+        [-1, 1, 2, 3, -1, -1, 6],
+        [-1, -1, 1, 2, -1, -1, -1],
+        [-1, -1, -1, 1, -1, -1, -1],
+    ]
+
+
 @pytest.mark.parametrize("frequent", [1 << 21, 50])
 def test_unigram_scores_are_exact_whichever_words_are_broadcast(spark, large, frequent):
     rng = random.Random(3)
