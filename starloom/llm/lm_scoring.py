@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import bounds_of, mix, runs
 from starloom.llm.columns import column, text_of
 from starloom.llm.maxent import FactoredSoftmax, histories, log_ratios
-from starloom.llm.tasks import annotate, as_lists, map_batches, pieces, sum_arrays
+from starloom.llm.tasks import annotate, as_lists, flattened, map_batches, pieces, sum_arrays
 from starloom.llm.word_tree import CLASSES, PSEUDO_COUNT, WordTree
 from starloom.llm.words import Words
 from starloom.scaling import lookup, materialize
@@ -32,6 +32,8 @@ from starloom.scaling import lookup, materialize
 MAX_FREQUENT_WORDS = 1 << 21
 # Words are counted within this much text before Spark sees them.
 COUNTING_BYTES = 16 << 20
+# Words whose hashes share so many first bits are a shard, and their counts are shuffled together.
+SHARD_BITS = 12
 MIN_HASH_BITS = 16
 # A task sends a whole gradient however little it reads, so one is started only for so many tokens.
 TOKENS_PER_GRADIENT = 1 << 21
@@ -41,6 +43,7 @@ TOKENS_PER_SUM = 1 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _END_OF_TEXT = 0
 _IS_PUNCTUATION = np.array([code < 0x80 and not chr(code).isalnum() for code in range(256)])
+_CLASS_OF_ENDING = (mix(np.arange(1 << 16, dtype=np.uint64)) % CLASSES).astype(np.uint8)
 _HISTORY = ("before_1", "before_2", "before_3")
 _NGRAM = ("word", *_HISTORY)
 _NGRAM_SCHEMA = ", ".join(f"{name} bigint" for name in _NGRAM)
@@ -66,6 +69,15 @@ class Lexicon:
 
     def encode(self, tokens: np.ndarray) -> np.ndarray:
         """Each token's symbol, or -1 if that has to be looked up in the vocabulary."""
+        places, is_met = self._search(tokens)
+        return np.where(is_met, self._symbols.take(places), -1)
+
+    def lacks(self, tokens: np.ndarray) -> np.ndarray:
+        """Whether each token has to be looked up in the vocabulary."""
+        places, is_met = self._search(tokens)
+        return ~is_met | (places == len(self.words))
+
+    def _search(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places = self._starts.take(self._buckets(tokens)).astype(np.int64)
         met = self._words.take(places)
         early = np.flatnonzero(met < tokens)
@@ -73,7 +85,7 @@ class Lexicon:
             places[early] = following = places.take(early) + 1
             met[early] = words = self._words.take(following)
             early = early.compress(words < tokens.take(early))
-        return np.where(met == tokens, self._symbols.take(places), -1)
+        return places, met == tokens
 
     @cached_property
     def _starts(self) -> np.ndarray:
@@ -112,11 +124,9 @@ def train_text_model(
     task holds it. A fuller table leaves out no word or n-gram, but more of them share a weight.
     """
     texts = docs.select(text_of(text_col).alias("text"))
-    counted = map_batches(texts, _count_tokens, "word bigint, n bigint")
     tier = F.pmod("word", CLASSES), F.col("n")
     place = F.row_number().over(Window.partitionBy(*tier).orderBy("word")) - 1
-    summed = counted.groupBy("word").agg(F.sum("n").alias("n"))
-    vocabulary = materialize(summed.withColumn("place", place))
+    vocabulary = materialize(_word_counts(texts).withColumn("place", place))
     tiers = vocabulary.groupBy(*tier).count().toArrow()
     classes, counts, sizes = (values.to_numpy() for values in tiers.columns)
     n_tokens, n_distinct = int(counts @ sizes), int(sizes.sum())
@@ -201,19 +211,50 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words(texts)
     data = words.data
     last = words.ends - 1
-    last -= _IS_PUNCTUATION[data[last]] & (last > words.starts)
-    endings = data[last - 1].astype(np.uint64) << 8 | data[last]
-    tokens = words.hashes() // CLASSES * CLASSES + mix(endings) % CLASSES
+    last -= _IS_PUNCTUATION.take(data.take(last)) & (last > words.starts)
+    endings = data.take(last - 1).astype(np.uint16) << 8 | data.take(last)
+    tokens = words.hashes()
+    tokens &= ~np.uint64(CLASSES - 1)
+    tokens |= _CLASS_OF_ENDING.take(endings)
     return np.insert(tokens.view(np.int64), words.bounds[1:], _END_OF_TEXT), words.counts + 1
 
 
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """Each ``word`` with its count ``n``. Spark handles a word as a row only once it is summed."""
+    counted = map_batches(texts, _count_tokens, "shard bigint, word array<bigint>, n array<bigint>")
+    by_shard = counted.repartition("shard").sortWithinPartitions("shard")
+    return map_batches(by_shard, _merge_counts, "word bigint, n bigint")
+
+
+def _shards(words: np.ndarray) -> np.ndarray:
+    return words >> (64 - SHARD_BITS)
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in (batch["text"][rows] for rows in pieces(batch["text"], COUNTING_BYTES)):
             tokens = np.concatenate([_tokens(texts[rows])[0] for rows in pieces(texts)])
             tokens.sort()
             starts, counts = runs(tokens)
-            yield pa.record_batch({"word": tokens[starts], "n": counts})
+            words = tokens[starts]
+            firsts, sizes = runs(_shards(words))
+            lists = (as_lists(bounds_of(sizes), values) for values in (words, counts))
+            yield pa.record_batch([_shards(words[firsts]), *lists], ["shard", "word", "n"])
+
+
+def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum counts that arrive by ascending shard. Only the sums of the latest shard are held."""
+    held = pa.record_batch({"word": np.empty(0, np.int64), "n": np.empty(0, np.int64)})
+    for batch in filter(len, batches):
+        words, counts = (np.append(held[name], flattened(batch[name])[0]) for name in ("word", "n"))
+        order = np.argsort(words, kind="stable")
+        starts, _ = runs(words.take(order))
+        words, counts = words.take(order[starts]), np.add.reduceat(counts.take(order), starts)
+        summed = pa.record_batch({"word": words, "n": counts})
+        finished = np.searchsorted(_shards(words), _shards(words[-1]))
+        held = summed[finished:]
+        yield summed[:finished]
+    yield held
 
 
 def _symbols(tree: WordTree, entries: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -241,7 +282,7 @@ def _rare_tokens(texts: DataFrame, lexicon: Broadcast, vocabulary: DataFrame) ->
         for batch in batches:
             for rows in pieces(batch["text"]):
                 tokens, lengths = _tokens(batch["text"][rows])
-                rare = np.flatnonzero(lexicon.value.encode(tokens) < 0)
+                rare = np.flatnonzero(lexicon.value.lacks(tokens))
                 steps = np.repeat(batch["step"][rows].to_numpy(), lengths)
                 ngrams = _ngrams(tokens, histories(tokens, lengths), rare)
                 yield pa.record_batch({"step": steps[rare], **ngrams})
@@ -297,13 +338,14 @@ def _describe(lexicon: Lexicon, softmax: FactoredSoftmax, texts: pa.Array) -> di
     tokens, lengths = _tokens(texts)
     symbols, history = lexicon.encode(tokens), histories(tokens, lengths)
     found, rare = np.flatnonzero(symbols >= 0), np.flatnonzero(symbols < 0)
-    counts, logs = np.zeros((2, len(tokens)))
-    counts[found] = softmax.tree.counts(symbols[found])
-    logs[found] = softmax.log_probabilities(symbols[found], history.take(found, axis=1))
+    known = symbols.take(found)
+    log_counts, logs = np.full(len(tokens), np.log10(PSEUDO_COUNT)), np.zeros(len(tokens))
+    log_counts[found] = softmax.tree.log_counts(known)
+    logs[found] = softmax.log_probabilities(known, history.take(found, axis=1))
     bounds, ngrams = bounds_of(lengths), pa.record_batch(_ngrams(tokens, history, rare))
     return {
         "n_tokens": lengths,
-        "log_counts": np.add.reduceat(np.log10(counts + PSEUDO_COUNT), bounds[:-1]),
+        "log_counts": np.add.reduceat(log_counts, bounds[:-1]),
         "log_p": np.add.reduceat(logs, bounds[:-1]),
         "rare": as_lists(np.searchsorted(rare, bounds), ngrams.to_struct_array()),
     }

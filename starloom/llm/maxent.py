@@ -9,6 +9,7 @@ Odds are products of factors, the exponentials of the weights, which are taken o
 """
 
 from collections.abc import Iterator
+from itertools import batched, groupby
 
 import numpy as np
 
@@ -29,8 +30,11 @@ BATCH_TOKENS = 90_000
 FORK_BATCH_TOKENS = 180_000
 # Rows of class weights are fetched so many at a time.
 BLOCK_ROWS = 512
+# The contexts of so many tokens are hashed at a time.
+BLOCK_HASHES = 16_384
 
 _BEFORE_TEXT = -1
+_CLASS_PAIR_HASHES = mix(np.arange(CLASSES**2, dtype=np.uint64) + GOLDEN)
 
 
 def histories(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -159,11 +163,12 @@ class FactoredSoftmax:
         tokens, levels = self.tree.forks(symbols)
         odds = self._fork_odds(levels, contexts[:WORD_FEATURES].take(tokens, axis=1))
         logs = np.zeros(len(tokens))
-        for some in _ranges(len(levels), LEVELS_PER_LOG):
-            product = np.ones(len(tokens))
-            for forks, own in zip(levels[some], odds[some]):
-                product[forks.paths] *= _probabilities(own, forks.branches)
-            logs += np.log(product, out=np.zeros(len(tokens)), where=product != 1)
+        for _, nested in groupby(zip(levels, odds), lambda level: level[0].paths.start):
+            for (widest, first), *narrower in batched(nested, LEVELS_PER_LOG):
+                product = _probabilities(first, widest.branches).astype(np.float64)
+                for forks, own in narrower:
+                    product[: len(own)] *= _probabilities(own, forks.branches)
+                logs[widest.paths] += np.log(product)
         return np.bincount(tokens, logs, len(symbols))
 
     def _count_forks(self, symbols: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> None:
@@ -196,10 +201,14 @@ def _contexts(history: np.ndarray) -> np.ndarray:
     They are the bigram, the trigram, the trigram of classes, which still tells something after
     words that are seldom seen, and the two skip bigrams.
     """
-    last, second, third = history.view(np.uint64)
-    classes = second % CLASSES * CLASSES + last % CLASSES
-    contexts = last, second * GOLDEN + last, classes, second, third
-    return np.stack([mix(context + GOLDEN) for context in contexts])
+    contexts = np.empty((CLASS_FEATURES, history.shape[1]), np.uint64)
+    for block in _ranges(history.shape[1], BLOCK_HASHES):
+        last, second, third = history[:, block].view(np.uint64)
+        classes = (second & (CLASSES - 1)) * CLASSES + (last & (CLASSES - 1))
+        contexts[2, block] = _CLASS_PAIR_HASHES.take(classes.view(np.int64))
+        for feature, context in ((0, last), (1, second * GOLDEN + last), (3, second), (4, third)):
+            contexts[feature, block] = mix(context + GOLDEN)
+    return contexts
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:

@@ -96,20 +96,24 @@ def sum_arrays(
         for start in range(0, length, SLICE_LENGTH):
             part = totals[..., start : start + SLICE_LENGTH].ravel()
             if part.any():
-                yield pa.record_batch({"start": [start], "part": [part]})
+                yield pa.record_batch({"start": [start], "part": [part.tobytes()]})
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for batch in batches:
             for start, part in zip(batch["start"].to_pylist(), batch["part"]):
-                sums[start] = sums.get(start, 0) + part.values.to_numpy().astype(np.float64)
+                values = np.frombuffer(part.as_buffer(), np.float32)
+                if start not in sums:
+                    sums[start] = np.zeros(len(values))
+                sums[start] += values
         for start, part in sums.items():
             part = part.astype(dtype, copy=False)
             if combine:
                 part = combine(*part.reshape(-1, min(SLICE_LENGTH, length - start)))
             yield pa.record_batch({"start": [start], "part": [part]})
 
-    parts = map_batches(rows, scatter, "start bigint, part array<float>").repartition("start")
+    # Spark copies bytes whole, whereas it converts a list number by number.
+    parts = map_batches(rows, scatter, "start bigint, part binary").repartition("start")
     sums = map_batches(parts, gather, f"start bigint, part array<{kind}>").toArrow()
     result = np.zeros(length, dtype)
     for start, part in zip(sums["start"].to_pylist(), sums["part"]):

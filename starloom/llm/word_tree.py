@@ -32,13 +32,14 @@ class WordTree:
         self._keys = keys[order]
         self._sizes = np.concatenate([np.ones(CLASSES, np.int64), sizes])[order]
         self._counts, self._classes = np.divmod(self._keys, CLASSES)
+        self._log_counts = np.log10(self._counts + PSEUDO_COUNT)
         masses = self._sizes * (self._counts + PSEUDO_COUNT)
         self.class_masses = np.bincount(self._classes, masses)
 
         # The tiers are the first nodes, and the forks above them follow. A root has no parent.
         self._parents = np.full(2 * len(keys) - CLASSES, -1)
-        self._branches = np.zeros(len(self._parents), np.int8)
-        self._priors = np.zeros(len(self._parents), np.float32)
+        # A node has the prior odds of its parent, negated if it is that fork's branch 1.
+        self._signed_priors = np.zeros(len(self._parents), np.float32)
         fork = len(keys)
         for word_class in range(CLASSES):
             tiers = np.flatnonzero(self._classes == word_class)
@@ -46,8 +47,7 @@ class WordTree:
             while len(heap) > 1:
                 (light, zero), (heavy, one) = heapq.heappop(heap), heapq.heappop(heap)
                 self._parents[zero] = self._parents[one] = fork
-                self._priors[zero] = self._priors[one] = heavy / light
-                self._branches[one] = 1
+                self._signed_priors[zero], self._signed_priors[one] = heavy / light, -heavy / light
                 heapq.heappush(heap, (light + heavy, fork))
                 fork += 1
 
@@ -68,9 +68,9 @@ class WordTree:
         """The class of each symbol."""
         return self._classes.take(symbols % len(self._keys))
 
-    def counts(self, symbols: np.ndarray) -> np.ndarray:
-        """The training count of each symbol."""
-        return self._counts.take(symbols % len(self._keys))
+    def log_counts(self, symbols: np.ndarray) -> np.ndarray:
+        """The log10 of each symbol's training count with ``PSEUDO_COUNT`` added."""
+        return self._log_counts.take(symbols % len(self._keys))
 
     def count_at(self, rank: int) -> int:
         """The count of the word that comes after the ``rank`` commonest, or 0 if there is none."""
@@ -87,9 +87,9 @@ class WordTree:
         upper, widths = _longest_first(self._depths.take(tiers))
         nodes, levels = tiers.take(upper), []
         for width in widths:
-            below, nodes = nodes[:width], self._parents.take(nodes[:width])
-            branches, priors = self._branches.take(below), self._priors.take(below)
-            levels.append(Forks(slice(width), nodes, branches, priors))
+            priors = self._signed_priors.take(nodes[:width], mode="wrap")
+            nodes = self._parents.take(nodes[:width], mode="wrap")
+            levels.append(Forks(slice(width), nodes, (priors < 0).view(np.int8), np.abs(priors)))
 
         # A tier is halved by each bit of the place in turn, from the lowest.
         sizes = self._sizes.take(tiers)

@@ -7,12 +7,14 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.llm import lm_scoring, maxent
 from starloom.llm.arrays import places
 from starloom.llm.lm_scoring import Lexicon, score_texts, train_text_model
 from starloom.llm.maxent import FactoredSoftmax, histories
 from starloom.llm.word_tree import CLASSES, WordTree
+from tests.helpers import measured, settings, watching_writes
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lowered, prose, table, with_clashes, words
 
 
@@ -104,6 +106,12 @@ def test_results_do_not_depend_on_the_batches(softmax, examples):
         assert np.allclose(softmax.statistics(*examples), counts, rtol=1e-4)
 
 
+def test_contexts_do_not_depend_on_the_blocks_they_are_hashed_in(softmax, examples):
+    logs = softmax.log_probabilities(*examples)
+    with patch.object(maxent, "BLOCK_HASHES", 7):
+        assert np.array_equal(softmax.log_probabilities(*examples), logs)
+
+
 def test_a_model_follows_its_weights_before_and_after_each_step(softmax, examples):
     model = FactoredSoftmax(softmax.tree, softmax.bits)
     for _ in range(3):
@@ -131,6 +139,7 @@ def test_the_lexicon_finds_exactly_its_words(size):
     hashes = rng.permutation([*scattered, *range(-50, 50), limits.min, limits.max])
     found = Lexicon(hashes[:size], np.arange(size)).encode(hashes)
     assert found.tolist() == [*range(size), *[-1] * (len(hashes) - size)]
+    assert np.array_equal(Lexicon(hashes[:size], np.arange(size)).lacks(hashes), found < 0)
 
 
 def test_a_history_ends_at_the_start_of_its_text():
@@ -161,6 +170,24 @@ def test_unigram_scores_are_exact_whichever_words_are_broadcast(spark, large, fr
         assert row.score == pytest.approx(expected + len(own) * spread, rel=1e-5)
 
 
+def test_a_word_is_one_shuffled_row_however_many_tasks_meet_it(spark):
+    text = " ".join(f"w{number}" for number in range(40_000))
+    docs = spark.range(0, 4, 1, 4).withColumn("text", F.lit(text))
+    with watching_writes(lambda rows: measured(rows, "shuffleRecordsWritten")) as shuffled:
+        model = train_text_model(docs, steps=0)
+    assert (model.n_tokens, model.n_distinct) == (4 * 40_001, 40_001)
+    assert 0 < sum(shuffled) < 2 * model.n_distinct
+
+
+def test_word_counts_are_exact_when_a_shard_spans_batches(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, 40, "ab") for _ in range(30)]
+    counts = Counter(token for text in texts for token in tokens(text))
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "100"}):
+        model = train_text_model(documents(spark, texts).repartition(5), steps=0)
+    assert sorted(row.n for row in model.vocabulary.collect()) == sorted(counts.values())
+
+
 @pytest.mark.parametrize("lag", [1, 2])
 def test_word_order_is_learned_even_across_a_gap(spark, lag):
     rng = random.Random(lag)
